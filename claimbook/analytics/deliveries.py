@@ -10,7 +10,7 @@ from claimbook.functions.text import base_name, is_csv_name
 from claimbook.model import DEFAULT_YEAR
 from claimbook.sources.archives import is_sound
 from claimbook.sources.delimited import LATIN_1, all_records, open_files
-from claimbook.sources.statements import REPEATED_HEADER, open_loose
+from claimbook.sources.statements import REPEATED_HEADER, open_statements
 
 # The names under which a quarter's archive is published, in order of preference.
 ARCHIVE_NAMES = ("{quarter}{year}.zip", "{quarter} {year}.zip", "Demonstracoes_Contabeis_{quarter}{year}.zip")
@@ -76,10 +76,10 @@ def show_column_roles(files: DataFrame, roles: StatementRoles = StatementRoles()
     """Per statement file, its layout and the column that each role would take."""
 
     def column_for(role: Role) -> Column:
-        return F.get("header", role.position(F.col("header")) - 1)
+        return F.try_element_at("header", role.position(F.col("header")))
 
     return (
-        open_loose(files)
+        open_statements(files=files)
         .where(F.col("header").isNotNull())
         .select(
             "file_path",

@@ -8,23 +8,26 @@ from claimbook.model import MONEY
 
 _MANTISSA = r"([0-9]++\.?[0-9]*+|\.[0-9]++)"
 # Exponents of five digits or more never reach the decimal parser, which would try to expand them.
-_NUMBER = rf"^ *[+-]?{_MANTISSA}([eE][+-]?0*[0-9]{{1,4}})? *\z"
-_VANISHING = rf"^ *[+-]?{_MANTISSA}[eE]-0*+[0-9]{{5,}} *\z"
-_ZERO = r"^ *[+-]?(0++\.?0*+|\.0++)([eE][+-]?[0-9]++)? *\z"
-_DIGITS = r"^[0-9]++\z"
-_TWENTY_SIGNIFICANT_DIGITS = r"^[^1-9]*+[1-9](?:\.?[0-9]){18}[0.]*+[1-9]"
+_NUMBER = rf" *[+-]?{_MANTISSA}([eE][+-]?0*[0-9]{{1,4}})? *\z"
+_VANISHING = rf" *[+-]?{_MANTISSA}[eE]-0*+[0-9]{{5,}} *\z"
+_ZERO = r" *[+-]?(0++\.?0*+|\.0++)([eE][+-]?[0-9]++)? *\z"
+_PLAINLY_WHOLE = r" *[+-]?[0-9]++(\.0*+)? *\z"
+# No 64-bit value has this many, but rounding could make such a number look whole.
+_TWENTY_SIGNIFICANT_DIGITS = r"[^1-9]*+[1-9](?:\.?[0-9]){18}[0.]*+[1-9]"
 
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Read a key or a year: ``012``, ``12.0``, ``1.2E1`` and `` 12 `` are all 12; ``12.5`` is null."""
-    value = text.try_cast("decimal(38,19)")
-    # A value with twenty significant digits, or one that underflows, only looks whole after rounding.
-    is_whole = text.rlike(_NUMBER) & ~text.rlike(_TWENTY_SIGNIFICANT_DIGITS) & (value != 0) & (value % 1 == 0)
-    return (
-        F.when(text.rlike(_DIGITS), text.try_cast(data_type))
-        .when(is_whole, value.try_cast(data_type))
-        .when(text.rlike(_ZERO), F.lit(0).cast(data_type))
+    written_out = text.try_cast("decimal(38,19)").cast("string")
+    digits = (
+        F.when(text.rlike(f"^{_PLAINLY_WHOLE}"), F.substring_index(text, ".", 1))
+        .when(text.rlike(f"^{_ZERO}"), "0")
+        .when(
+            text.rlike(f"^(?!{_TWENTY_SIGNIFICANT_DIGITS}){_NUMBER}"),
+            F.regexp_extract(written_out, r"^(-?[1-9][0-9]*)\.0*\z", 1),
+        )
     )
+    return digits.try_cast(data_type)
 
 
 def statement_amount(text: Column) -> Column:
@@ -40,6 +43,6 @@ def plain_amount(text: Column) -> Column:
 def _cents(text: Column) -> Column:
     """Convert decimal-point text to money, rounding half away from zero."""
     return F.coalesce(
-        F.when(text.rlike(_NUMBER), text.try_cast(MONEY)),
-        F.when(text.rlike(f"{_ZERO}|{_VANISHING}"), F.lit(0).cast(MONEY)),
+        F.when(text.rlike(f"^{_NUMBER}"), text.try_cast(MONEY)),
+        F.when(text.rlike(f"^(?:{_ZERO}|{_VANISHING})"), 0),
     )

@@ -27,7 +27,7 @@ class Role:
     def position(self, header: Column) -> Column:
         """The role's position in an array of names, from 1; null if no name fits."""
         found = F.array_position(F.transform(header, lambda name: name.rlike(self.pattern)), True)
-        return F.nullif(found.cast("int"), F.lit(0))
+        return F.nullifzero(found.cast("int"))
 
     def find(self, names: Sequence[str]) -> str | None:
         """The name that fills the role, or None."""

@@ -23,15 +23,12 @@ def not_null(*names: str) -> Column:
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that later steps use more than once.
+    """Add new columns whose expressions are costly and that later steps use more than once.
 
     The optimizer copies a plain projection into every filter and branch that uses it. It does not
     look through a generator, so the values are produced by one that yields a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    generated = rows.select("*", F.explode(F.array(values)).alias("_computed"))
-    names = dict.fromkeys([*rows.columns, *columns])
-    return generated.select([f"_computed.{name}" if name in columns else name for name in names])
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from claimbook.plans.summary_report import write_summary_report
 from claimbook.sinks.locale_csv import read_locale_csv
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sinks.warehouse import Warehouse
+from claimbook.sources.consolidated import ClaimExport
 from claimbook.sources.files import scan_files
 from claimbook.sources.registry import first_available, open_registry
 
@@ -61,16 +62,15 @@ class Workspace:
 
     def derive_placeholders(self) -> DataFrame:
         """Stage 2: write a stand-in registry for the providers in the claims."""
-        return write_placeholder_registry(self._published(self.claims), self.placeholders.path)
+        return write_placeholder_registry(self._claims(), self.placeholders.path)
 
     def summarize(self, require_registry: bool = True) -> DataFrame:
         """Stage 3: write the summary report."""
-        return write_summary_report(self._published(self.claims), self._registry(require_registry), self.report.path)
+        return write_summary_report(self._claims(), self._registry(require_registry), self.report.path)
 
     def load(self) -> LoadReport:
         """Stage 4: replace both warehouse tables."""
-        claims = self._published(self.claims)
-        return load_warehouse(self.warehouse, claims, self._registry(), self.period_from_file_name)
+        return load_warehouse(self.warehouse, self._claims(), self._registry(), self.period_from_file_name)
 
     def run(self, archives: DataFrame, files: DataFrame, refresh: bool = False) -> list[str]:
         """Run the stages that are not finished, and return their names. ``refresh`` starts from the ingest again.
@@ -113,11 +113,11 @@ class Workspace:
             .select(KEY, "razao_social", "stored_lines", "stored_total", "report_total")
         )
 
-    def _published(self, output: VersionedFolder) -> DataFrame:
-        return scan_files(self.spark, output.require(), "csv")
+    def _claims(self) -> ClaimExport:
+        return ClaimExport(read_locale_csv(self.spark, self.claims.path))
 
     def _registry(self, required: bool = True) -> DataFrame | None:
         registry = first_available(self.spark, self.registries)
         if registry is None and (required or self.placeholders.current()):
-            return open_registry(self._published(self.placeholders))
+            return open_registry(scan_files(self.spark, self.placeholders.require(), "csv"))
         return registry

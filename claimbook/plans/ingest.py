@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimbook.functions.roles import StatementRoles
+from claimbook.model import SOURCE_FILE_HEADER
 from claimbook.operators.columns import column_named
 from claimbook.scratch import pin
-from claimbook.sinks.locale_csv import write_locale_csv
+from claimbook.sinks.locale_csv import read_locale_csv, write_locale_csv
 from claimbook.sinks.versions import publish_table
 from claimbook.sources import statements
 from claimbook.sources.archives import list_members, unpack
@@ -21,16 +22,21 @@ log = logging.getLogger(__name__)
 # The columns that lead a consolidated file. Later stages take the leftmost header that fits a role,
 # so they find these, whatever each statement called them.
 ROLE_HEADERS = {
+    "file_path": "LINHA_CAMINHO",
     "registro": "LINHA_REGISTRO",
+    "descricao": "LINHA_DESCRICAO",
     "valor": "LINHA_VALOR",
     "ano": "LINHA_ANO",
     "trimestre": "LINHA_TRIMESTRE",
 }
 
+_CLAIM_SCHEMA = "file_path string, arquivo_origem string, registro string, descricao string, valor decimal(18,2)"
+_FILL_SCHEMA = "column_name string, n_files bigint, n_values bigint, n_nulls bigint"
+
 
 @dataclass(frozen=True)
 class IngestResult:
-    """The claim lines, the skipped files, and where how many rows went (``folder`` is None if nowhere)."""
+    """The claim lines as written, the skipped files, and where how many rows went (``folder`` is None if nowhere)."""
 
     claims: DataFrame
     skipped: DataFrame
@@ -55,34 +61,40 @@ def ingest_claims(
     One pass takes stock of headers and defects, and a second writes the lines. The skipped files are
     listed in the table ``<output>-skipped``. If no file is usable, nothing is written.
     """
-    opened = statements.open_archived(archives).unionByName(statements.open_loose(files))
-    judged = statements.require_description(opened, roles)
+    judged = statements.require_description(statements.open_statements(archives, files), roles)
     files_by_column, skipped = _take_stock(judged)
     columns = list(files_by_column)
-    claims = statements.keep_claims(statements.statement_records(judged, roles, columns))
-    lines = claims.select("file_path", "arquivo_origem", "registro", "descricao", "valor")
+    spark = judged.sparkSession
     if not columns:
         log.warning("no usable statement; nothing was written")
-        return IngestResult(lines, skipped, None, 0)
-
-    leading = [F.col(role).alias(_unused(header, columns)) for role, header in ROLE_HEADERS.items()]
-    consolidated = claims.select(*leading, *statements.united_columns(columns))
-    written = Observation()
-    folder = write_locale_csv(consolidated.observe(written, F.count("*").alias("n")), output)
+        return IngestResult(empty_table(spark, _CLAIM_SCHEMA), skipped, None, 0)
+
+    headers = {role: _unused(header, columns) for role, header in ROLE_HEADERS.items()}
+    consolidated = statements.keep_claims(statements.statement_records(judged, roles, columns)).select(
+        *(F.col(role).alias(header) for role, header in headers.items()), *statements.united_columns(columns)
+    )
+    counter = Observation()
+    folder = write_locale_csv(consolidated.observe(counter, F.count("*").alias("n_rows")), output)
     publish_table(skipped, f"{output.rstrip('/')}-skipped")
-    log.info("wrote %d claim lines to %s", written.get["n"], folder)
-    return IngestResult(lines, skipped, folder, written.get["n"])
+    n_rows = counter.get["n_rows"]
+    log.info("wrote %d claim lines to %s", n_rows, folder)
+
+    claims = read_locale_csv(spark, output, consolidated.schema).select(
+        F.col(headers["file_path"]).alias("file_path"),
+        F.col(SOURCE_FILE_HEADER).alias("arquivo_origem"),
+        *(F.col(headers[role]).alias(role) for role in ("registro", "descricao", "valor")),
+    )
+    return IngestResult(claims, skipped, folder, n_rows)
 
 
 def unite_statements(files: DataFrame, output: str) -> UnionResult:
     """Write all records of all statement files to one table at ``output``, as text, united by column name."""
-    opened = statements.open_loose(files)
+    opened = statements.open_statements(files=files)
     files_by_column, skipped = _take_stock(opened)
     columns = list(files_by_column)
     if not columns:
         log.warning("no usable statement; nothing was written")
-        fill_schema = "column_name string, n_files bigint, n_values bigint, n_nulls bigint"
-        return UnionResult(None, empty_table(files.sparkSession, fill_schema), skipped)
+        return UnionResult(None, empty_table(files.sparkSession, _FILL_SCHEMA), skipped)
 
     lines = statements.statement_records(opened, columns=columns)
     table = publish_table(lines.select(statements.united_columns(columns)), output)

@@ -13,8 +13,7 @@ from claimbook.functions.periods import FIRST_YEAR, LAST_YEAR, QUARTERS
 from claimbook.functions.roles import ClaimRoles
 from claimbook.scratch import pin
 from claimbook.sinks.warehouse import Warehouse
-from claimbook.sources.consolidated import conform_expenses, date_by_file_name, open_claims
-from claimbook.sources.delimited import with_roles
+from claimbook.sources.consolidated import Claims, conform_expenses, date_by_file_name
 from claimbook.sources.registry import conform_providers, with_key_and_name
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,7 @@ class LoadReport:
 
 def load_warehouse(
     warehouse: Warehouse,
-    claim_files: DataFrame,
+    claims: Claims,
     registry: DataFrame | None,
     period_from_file_name: bool = False,
     roles: ClaimRoles = ClaimRoles(),
@@ -42,8 +41,7 @@ def load_warehouse(
     else:
         warehouse.replace_providers(conform_providers(registry))
 
-    claims = open_claims(claim_files)
-    if with_roles(claims, key_at=roles.key, amount_at=roles.amount).isEmpty():
+    if not claims.have(key=roles.key, amount=roles.amount):
         not_refreshed.append("despesas")
     else:
         # Each task counts in a range of its own: ids are unique without another shuffle, but have gaps.

@@ -10,8 +10,8 @@ from claimbook.functions.roles import ClaimRoles
 from claimbook.model import KEY
 from claimbook.operators.ordering import number_rows
 from claimbook.sinks.locale_csv import write_locale_csv
-from claimbook.sources.consolidated import claim_keys, open_claims
-from claimbook.sources.delimited import LATIN_1, with_roles
+from claimbook.sources.consolidated import Claims, claim_keys
+from claimbook.sources.delimited import LATIN_1
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +36,12 @@ def placeholder_providers(keys: DataFrame) -> DataFrame:
     )
 
 
-def write_placeholder_registry(claim_files: DataFrame, output: str, roles: ClaimRoles = ClaimRoles()) -> DataFrame:
+def write_placeholder_registry(claims: Claims, output: str, roles: ClaimRoles = ClaimRoles()) -> DataFrame:
     """Write a stand-in registry for every provider in the claims to ``output``, and return it.
 
     It goes into a new version folder, so it can never overwrite a real registry.
     """
-    claims = open_claims(claim_files)
-    if with_roles(claims, key_at=roles.key).isEmpty():
+    if not claims.have(key=roles.key):
         raise MissingInputError("no claims file has a key column")
     providers = placeholder_providers(claim_keys(claims, roles))
     folder = write_locale_csv(providers.toDF(*REGISTRY_HEADER), output, LATIN_1)

@@ -10,23 +10,21 @@ from claimbook.functions.roles import ClaimRoles
 from claimbook.model import KEY, NO_REGISTRY_NAME, UNUSABLE_REGISTRY_NAME
 from claimbook.scratch import pin, stage
 from claimbook.sinks.locale_csv import write_locale_csv
-from claimbook.sources.consolidated import open_claims, summary_lines
-from claimbook.sources.delimited import with_roles
+from claimbook.sources.consolidated import Claims, summary_lines
 from claimbook.sources.registry import conform_providers, with_key_and_name
 
 log = logging.getLogger(__name__)
 
 
 def write_summary_report(
-    claim_files: DataFrame, registry: DataFrame | None, output: str, roles: ClaimRoles = ClaimRoles()
+    claims: Claims, registry: DataFrame | None, output: str, roles: ClaimRoles = ClaimRoles()
 ) -> DataFrame:
     """Write the summary as CSV to ``output``, largest total first, and return it.
 
     ``registry`` holds opened registry files. If there are none, or none is usable, the summary is still
     written, under a name that says so.
     """
-    claims = open_claims(claim_files)
-    if with_roles(claims, key_at=roles.summary_key, amount_at=roles.amount).isEmpty():
+    if not claims.have(key=roles.summary_key, amount=roles.amount):
         raise MissingInputError("no claims file has both a key and an amount column")
     summary = pin(_summarize(summary_lines(claims, roles), registry))
     folder = write_locale_csv(summary.orderBy(*largest_first()), output)

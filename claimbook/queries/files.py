@@ -24,12 +24,13 @@ def archive_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_statement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the statements inside sound archives, claim or not, with its fields named by role."""
-    return statements.statement_records(statements.open_archived(load(spark, data_dir, "statement_archives")))
+    opened = statements.open_statements(archives=load(spark, data_dir, "statement_archives"))
+    return statements.statement_records(opened)
 
 
 def loose_statement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the loose statement files, claim or not, with its fields named by role."""
-    opened = statements.open_loose(load(spark, data_dir, "statement_files"))
+    opened = statements.open_statements(files=load(spark, data_dir, "statement_files"))
     return statements.statement_records(opened).drop("member_path")
 
 
@@ -70,5 +71,5 @@ def periods_from_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.groupBy(*PERIOD, "from_name").agg(F.count("*").alias("n_lines"), total_of(AMOUNT).alias("total"))
 
 
-def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consolidated.open_claims(load(spark, data_dir, "consolidated_files"))
+def _claims(spark: SparkSession, data_dir: str) -> consolidated.ClaimFiles:
+    return consolidated.ClaimFiles(load(spark, data_dir, "consolidated_files"))

@@ -10,6 +10,7 @@ from claimbook.plans.placeholder_registry import write_placeholder_registry
 from claimbook.plans.summary_report import write_summary_report
 from claimbook.scratch import new_folder
 from claimbook.sinks.warehouse import Warehouse
+from claimbook.sources.consolidated import ClaimFiles
 from claimbook.sources.registry import first_copies
 from claimbook.sources.tables import load
 
@@ -22,14 +23,14 @@ def ingest_claims(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the expense summary of the consolidated claims, labelled from the first readable registry copies."""
-    claims = load(spark, data_dir, "consolidated_files")
+    claims = ClaimFiles(load(spark, data_dir, "consolidated_files"))
     registry = first_copies(load(spark, data_dir, "registry_files"))
     return write_summary_report(claims, registry, output or new_folder(spark, "summary"))
 
 
 def placeholder_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a stand-in registry for every provider in the consolidated claims."""
-    claims = load(spark, data_dir, "consolidated_files")
+    claims = ClaimFiles(load(spark, data_dir, "consolidated_files"))
     return write_placeholder_registry(claims, output or new_folder(spark, "placeholder_registry"))
 
 
@@ -39,7 +40,7 @@ def warehouse_load(
     """Create and fill both warehouse tables from files, and return the five biggest spenders in them."""
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"), database)
     registry = first_copies(load(spark, data_dir, "registry_files"))
-    load_warehouse(warehouse, load(spark, data_dir, "consolidated_files"), registry)
+    load_warehouse(warehouse, ClaimFiles(load(spark, data_dir, "consolidated_files")), registry)
     return top_providers(warehouse.expenses(), warehouse.providers())
 
 

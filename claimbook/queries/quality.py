@@ -7,15 +7,14 @@ from claimbook.queries.sql_terms import TIME, VALID_PERIOD
 from claimbook.scratch import new_folder
 from claimbook.sinks.locale_csv import read_locale_csv, write_locale_csv
 from claimbook.sinks.versions import publish_table
-from claimbook.sources.consolidated import open_claims
-from claimbook.sources.delimited import records
+from claimbook.sources.delimited import UTF_8, open_files, unsplit_records
 from claimbook.sources.tables import load, load_stored
 
 
 def load_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write an audit table with the row counts of the consolidated claims and of both stored tables."""
     expenses, providers = load_stored(spark, data_dir)
-    claims = records(open_claims(load(spark, data_dir, "consolidated_files")))
+    claims = unsplit_records(open_files(load(spark, data_dir, "consolidated_files"), UTF_8)).where("NOT is_header")
     counts = quality.row_counts({"consolidado": claims, "operadoras": providers, "despesas": expenses})
     return publish_table(counts, output or new_folder(spark, "load_counts"))
 

@@ -30,27 +30,30 @@ def write_locale_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> str:
     Each file has the header; in name order they follow the order of ``rows``. Null and empty text
     are both written as an empty field.
     """
-    text = rows.select([_as_text(field).alias(field.name) for field in rows.schema])
+    fractions = [field for field in rows.schema if isinstance(field.dataType, FractionalType)]
+    text = rows.withColumns({field.name: _with_comma(field) for field in fractions})
     with VersionedFolder(rows.sparkSession, path).publishing() as folder:
         text.write.options(**_DIALECT, encoding=encoding, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
     return folder
 
 
-def read_locale_csv(spark: SparkSession, path: str, schema: StructType | str, encoding: str = UTF_8) -> DataFrame:
-    """Read the export that :func:`write_locale_csv` last wrote to ``path``."""
+def read_locale_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, encoding: str = UTF_8
+) -> DataFrame:
+    """Read the export that :func:`write_locale_csv` last wrote to ``path``; without a schema, as text."""
+    reader, folder = spark.read.options(**_DIALECT, encoding=encoding, multiLine=True), VersionedFolder(spark, path)
+    if schema is None:
+        return reader.csv(folder.require())
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(StructType([StructField(field.name, StringType()) for field in fields]))
-    text = reader.options(**_DIALECT, encoding=encoding, multiLine=True).csv(VersionedFolder(spark, path).require())
-    return text.select([_from_text(field).alias(field.name) for field in fields])
+    text = reader.schema(StructType([StructField(field.name, StringType()) for field in fields])).csv(folder.require())
+    return text.withColumns({field.name: _from_text(field) for field in fields if field.dataType != StringType()})
 
 
-def _as_text(field: StructField) -> Column:
+def _with_comma(field: StructField) -> Column:
     value = column_named(field.name)
     if isinstance(field.dataType, DecimalType):
         return swap(value.cast("string"), ".", ",")
-    if isinstance(field.dataType, FractionalType):
-        return swap(F.call_function("format_number", value, F.lit(_WITHOUT_EXPONENT)), ".", ",")
-    return value
+    return swap(F.call_function("format_number", value, F.lit(_WITHOUT_EXPONENT)), ".", ",")
 
 
 def _from_text(field: StructField) -> Column:

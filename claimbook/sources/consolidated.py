@@ -1,4 +1,7 @@
-"""Consolidated claim files: UTF-8 CSV with ``;`` and a decimal comma, whose headers may differ."""
+"""Consolidated claims: UTF-8 CSV with ``;`` and a decimal comma, whose columns are found by role."""
+
+from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,55 +10,92 @@ from claimbook.functions.numbers import plain_amount, whole_number
 from claimbook.functions.periods import period_in_name
 from claimbook.functions.roles import ClaimRoles, Role
 from claimbook.model import AMOUNT, DEFAULT_QUARTER, DEFAULT_YEAR, EXPENSE_DESCRIPTION, KEY, SOURCE_FILE_HEADER
-from claimbook.operators.columns import computed_once
-from claimbook.sources.delimited import UTF_8, field, open_files, records, with_roles
+from claimbook.operators.columns import column_named, computed_once
+from claimbook.sources.delimited import UTF_8, field, open_files, records, with_optional_roles, with_roles
+
+
+class Claims(Protocol):
+    """Consolidated claim files, however they are held."""
+
+    def have(self, **roles: Role) -> bool:
+        """Whether any file has a column for each of these roles."""
+
+    def texts(self, defaults: Mapping[str, str | None], **roles: Role) -> DataFrame:
+        """Every record's ``file_path``, ``landed_at`` and its text in each role.
+
+        A file without a column for some role gets that role's default, and is skipped if there is none.
+        """
+
+
+class ClaimFiles:
+    """Files held in rows, each with a header of its own."""
 
+    def __init__(self, files: DataFrame):
+        self.opened = open_files(files, UTF_8)
 
-def open_claims(files: DataFrame) -> DataFrame:
-    """Decode the files and take their headers, for the other functions of this module."""
-    return open_files(files, UTF_8)
+    def have(self, **roles: Role) -> bool:
+        return not with_roles(self.opened, **roles).isEmpty()
 
+    def texts(self, defaults: Mapping[str, str | None], **roles: Role) -> DataFrame:
+        bound = with_optional_roles(self.opened, **roles).dropna(subset=[name for name in roles if name not in defaults])
+        values = [field(name, absent=defaults.get(name)).alias(name) for name in roles]
+        return records(bound).select("file_path", "landed_at", *values)
 
-def claim_keys(claims: DataFrame, roles: ClaimRoles = ClaimRoles()) -> DataFrame:
+
+class ClaimExport:
+    """Files with one header, as Spark's CSV reader gives them in text columns. It skips the columns not asked for."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+    def have(self, **roles: Role) -> bool:
+        return all(role.find(self.table.columns) is not None for role in roles.values())
+
+    def texts(self, defaults: Mapping[str, str | None], **roles: Role) -> DataFrame:
+        found = {name: role.find(self.table.columns) for name, role in roles.items()}
+        values = [
+            (F.lit(defaults.get(name)).cast("string") if header is None else column_named(header)).alias(name)
+            for name, header in found.items()
+        ]
+        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+        lines = self.table.select("_metadata.file_path", landed_at, *values)
+        return lines if all(found[name] is not None or name in defaults for name in roles) else lines.limit(0)
+
+
+def claim_keys(claims: Claims, roles: ClaimRoles = ClaimRoles()) -> DataFrame:
     """The distinct provider keys, null included, of the files that have a key column."""
-    texts = computed_once(records(with_roles(claims, key_at=roles.key)), key=field("key_at"))
-    return texts.select(whole_number(F.col("key")).alias(KEY)).distinct()
+    return claims.texts({}, key=roles.key).select(whole_number(F.col("key")).alias(KEY)).distinct()
 
 
-def summary_lines(claims: DataFrame, roles: ClaimRoles = ClaimRoles()) -> DataFrame:
+def summary_lines(claims: Claims, roles: ClaimRoles = ClaimRoles()) -> DataFrame:
     """Key and amount of every record, as the summary reads them."""
-    lines = records(with_roles(claims, key_at=roles.summary_key, amount_at=roles.amount))
-    texts = computed_once(lines, key=field("key_at"), amount=field("amount_at"))
     parsed = {KEY: whole_number(F.col("key")), AMOUNT: plain_amount(F.col("amount"))}
-    return computed_once(texts, **parsed).select(KEY, AMOUNT)
+    return computed_once(claims.texts({}, key=roles.summary_key, amount=roles.amount), **parsed).select(KEY, AMOUNT)
 
 
 def conform_expenses(
-    claims: DataFrame, year: int = DEFAULT_YEAR, quarter: str = DEFAULT_QUARTER, roles: ClaimRoles = ClaimRoles()
+    claims: Claims, year: int = DEFAULT_YEAR, quarter: str = DEFAULT_QUARTER, roles: ClaimRoles = ClaimRoles()
 ) -> DataFrame:
     """Every record of the files that have key and amount, in the columns of the expense table but without id.
 
     ``year`` and ``quarter`` stand in for a column that a file lacks, not for an empty field.
     """
-    header = F.col("header")
-    bound = with_roles(claims, key_at=roles.key, amount_at=roles.amount).withColumns(
-        {
-            "year_at": roles.year.position(header),
-            "quarter_at": roles.quarter.position(header),
-            "source_at": Role.named(SOURCE_FILE_HEADER).position(header),
-        }
-    )
-    texts = computed_once(
-        records(bound), key=field("key_at"), amount=field("amount_at"), year=field("year_at", absent=str(year))
+    texts = claims.texts(
+        {"year": str(year), "trimestre": quarter, "arquivo_origem": None},
+        key=roles.key,
+        amount=roles.amount,
+        year=roles.year,
+        trimestre=roles.quarter,
+        arquivo_origem=Role.named(SOURCE_FILE_HEADER),
     )
     return texts.select(
         "file_path",
         whole_number(F.col("key")).alias(KEY),
-        field("quarter_at", absent=quarter).alias("trimestre"),
+        "trimestre",
         whole_number(F.col("year"), "int").alias("ano"),
         plain_amount(F.col("amount")).alias(AMOUNT),
         F.lit(EXPENSE_DESCRIPTION).alias("descricao"),
-        field("source_at").alias("arquivo_origem"),
+        "arquivo_origem",
         F.col("landed_at").alias("recebido_em"),
     )
 

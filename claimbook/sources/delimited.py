@@ -13,6 +13,8 @@ Records end in LF or CRLF, and blank lines are not records. A field that starts
 runs to the closing quote and may hold separators and line breaks; ``""`` is one quote.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,27 +31,38 @@ BLOCK_BYTES = 1 << 20
 BLOCK_RECORDS = 10_000
 
 # Patterns for ';'. Another separator is substituted for it.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^;\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD = rf"((?:{_QUOTED})?+[^;]*+);"
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^;\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD = rf"((?:{_QUOTED})?+[^;]*);"
 
 
-def open_files(files: DataFrame, encoding: str, comma_fallback: bool = False) -> DataFrame:
+def open_files(
+    files: DataFrame, encoding: str, comma_fallback: bool = False, tidy_name: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Replace ``file_bytes`` by ``text``, ``separator`` and ``header``, an array that is null for an empty file.
 
     The separator is ``;``. With ``comma_fallback`` it is ``,`` where ``;`` would give a single column.
     """
-    opened = files.withColumns({"text": _decode(F.col("file_bytes"), encoding), "separator": F.lit(";")})
+    text, separator = _decode(F.col("file_bytes"), encoding), F.lit(";")
     if comma_fallback:
-        separator = F.when(F.size("header") == 1, ",").otherwise(";")
-        opened = _with_header(opened).withColumn("separator", separator)
-    return _with_header(opened).drop("file_bytes")
+        separator = F.when(text.rlike(rf"\A(?:\r?\n)*+(?:{_QUOTED})?+[^;\n]*+;"), separator).otherwise(",")
+
+    def names(record: Column) -> Column:
+        return F.transform(_split(record), tidy_name) if tidy_name else _split(record)
+
+    # Exploding an array of one keeps the optimizer from searching the text again for each use of the header.
+    header = F.explode(F.transform(F.array(F.regexp_substr("text", _pattern(_RECORD))), names))
+    return files.withColumns({"text": text, "separator": separator}).withColumn("header", header).drop("file_bytes")
 
 
 def with_roles(opened: DataFrame, **roles: Role) -> DataFrame:
     """Keep the files that have a column for every role, and add its position under the argument's name."""
-    positions = {name: role.position(F.col("header")) for name, role in roles.items()}
-    return opened.withColumns(positions).dropna(subset=list(positions))
+    return with_optional_roles(opened, **roles).dropna(subset=list(roles))
+
+
+def with_optional_roles(opened: DataFrame, **roles: Role) -> DataFrame:
+    """Add each role's position under the argument's name; null where a file has no such column."""
+    return opened.withColumns({name: role.position(F.col("header")) for name, role in roles.items()})
 
 
 def records(opened: DataFrame) -> DataFrame:
@@ -58,7 +71,7 @@ def records(opened: DataFrame) -> DataFrame:
     Records with more fields than the header are dropped. Short ones stay, and :func:`field` gives
     null for what they lack.
     """
-    return all_records(opened).where(~F.col("is_header") & (F.size("fields") <= F.col("n_columns")))
+    return all_records(opened).where("NOT is_header AND size(fields) <= n_columns")
 
 
 def all_records(opened: DataFrame) -> DataFrame:
@@ -66,20 +79,28 @@ def all_records(opened: DataFrame) -> DataFrame:
 
     An empty file gives one row in which these are null, so no file goes unaccounted for.
     """
-    carried = [name for name in opened.columns if name not in CONTENT_COLUMNS]
+    return computed_once(unsplit_records(opened), fields=_split(F.col("record"))).drop("record", "separator")
+
+
+def unsplit_records(opened: DataFrame) -> DataFrame:
+    """Like :func:`all_records`, with the text of each ``record`` instead of its fields."""
     block = _pattern(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{BLOCK_RECORDS}}}+")
     cut = F.when(F.octet_length("text") > BLOCK_BYTES, F.regexp_extract_all("text", block, 0))
-    blocks = opened.select(
-        *carried,
-        "separator",
-        F.array_size("header").alias("n_columns"),
-        F.posexplode_outer(cut.otherwise(F.array("text"))).alias("block_no", "block"),
-    ).repartition("file_path", "block_no", "block")
+    blocks = (
+        opened.select(
+            "*",
+            F.array_size("header").alias("n_columns"),
+            F.posexplode_outer(cut.otherwise(F.array("text"))).alias("block_no", "block"),
+        )
+        .drop("text", "header")
+        .repartition("file_path", "block_no", "block")
+    )
     found = F.regexp_extract_all("block", _pattern(_RECORD), 0)
-    lines = blocks.select("*", F.posexplode_outer(found).alias("record_no", "record"))
-    is_header = F.col("block_no") + F.col("record_no") == 0
-    split = computed_once(lines, fields=_split(F.col("record")))
-    return split.select(*carried, "n_columns", is_header.alias("is_header"), "fields")
+    return (
+        blocks.select("*", F.posexplode_outer(found).alias("record_no", "record"))
+        .withColumn("is_header", F.expr("block_no + record_no = 0"))
+        .drop("block", "block_no", "record_no")
+    )
 
 
 def field(position: Column | str, absent: str | None = None) -> Column:
@@ -87,9 +108,8 @@ def field(position: Column | str, absent: str | None = None) -> Column:
 
     A null position means that the file lacks the column, and gives ``absent``.
     """
-    position = F.col(position) if isinstance(position, str) else position
-    value = _unquote(F.get("fields", position - 1))
-    return value if absent is None else F.when(position.isNull(), absent).otherwise(value)
+    value = F.nullif(F.try_element_at("fields", position), F.lit(""))
+    return value if absent is None else F.nvl2(position, value, F.lit(absent))
 
 
 def _decode(content: Column, encoding: str) -> Column:
@@ -98,25 +118,17 @@ def _decode(content: Column, encoding: str) -> Column:
     return F.decode(content, encoding)
 
 
-def _with_header(opened: DataFrame) -> DataFrame:
-    first = F.col("first_record")
-    names = F.transform(_split(first), lambda name: F.coalesce(_unquote(name), F.lit("")))
-    opened = computed_once(opened, first_record=F.regexp_substr("text", _pattern(_RECORD)))
-    return computed_once(opened, header=names).drop("first_record")
-
-
 def _pattern(for_semicolon: str) -> Column:
-    return F.when(F.col("separator") == ";", for_semicolon).otherwise(for_semicolon.replace(";", ","))
+    return F.when(F.expr("separator = ';'"), for_semicolon).otherwise(for_semicolon.replace(";", ","))
 
 
 def _split(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, "separator"), _pattern(_FIELD), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, F.col("separator")))
+    """A record's values. Most records hold no quote and take the cheap way."""
+    raw_fields = F.regexp_extract_all(F.concat(record, "separator"), _pattern(_FIELD), 1)
+    plain = F.split(record, F.col("separator"))
+    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(plain)
 
 
 def _unquote(raw: Column) -> Column:
-    """A field's value; null if it is empty."""
-    is_quoted = raw.startswith('"') & raw.endswith('"') & (raw != '"')
-    inside = swap(F.substring(raw, 2, F.length(raw) - 2), '""', '"')
-    return F.when(raw.isin("", '""'), None).when(is_quoted, inside).otherwise(raw)
+    inside = F.substring(raw, 2, F.length(raw) - 2)
+    return F.when(raw.like('"%"'), swap(inside, '""', '"')).otherwise(raw)

@@ -9,8 +9,15 @@ from claimbook import filesystem
 from claimbook.functions.numbers import whole_number
 from claimbook.functions.roles import RegistryRoles
 from claimbook.model import KEY, UNKNOWN_CATEGORY, UNKNOWN_STATE, UNKNOWN_TAX_ID
-from claimbook.operators.columns import computed_once
-from claimbook.sources.delimited import CONTENT_COLUMNS, LATIN_1, field, open_files, records, with_roles
+from claimbook.sources.delimited import (
+    CONTENT_COLUMNS,
+    LATIN_1,
+    field,
+    open_files,
+    records,
+    with_optional_roles,
+    with_roles,
+)
 from claimbook.sources.files import scan_files
 
 LOCAL, DOWNLOAD = "local", "download"
@@ -48,18 +55,12 @@ def conform_providers(registry: DataFrame, roles: RegistryRoles = RegistryRoles(
 
     Fillers stand in for a column that a file lacks, not for an empty field. Tax ids stay text.
     """
-    header = F.col("header")
-    bound = with_key_and_name(registry, roles).withColumns(
-        {
-            "state_at": roles.state.position(header),
-            "tax_id_at": roles.tax_id.position(header),
-            "category_at": roles.category.position(header),
-        }
+    bound = with_optional_roles(
+        with_key_and_name(registry, roles), state_at=roles.state, tax_id_at=roles.tax_id, category_at=roles.category
     )
-    keyed = computed_once(records(bound), key=field("key_at"))
-    return keyed.select(
-        *registry.drop(*CONTENT_COLUMNS).columns,
-        whole_number(F.col("key")).alias(KEY),
+    return records(bound).select(
+        *(name for name in registry.columns if name not in CONTENT_COLUMNS),
+        whole_number(field("key_at")).alias(KEY),
         field("tax_id_at", absent=UNKNOWN_TAX_ID).alias("cnpj"),
         field("name_at").alias("razao_social"),
         field("state_at", absent=UNKNOWN_STATE).alias("uf"),

@@ -10,9 +10,9 @@ from claimbook.functions.numbers import statement_amount
 from claimbook.functions.roles import StatementRoles
 from claimbook.functions.text import CLAIM_WORDS, base_name, is_csv_name, mentions, normalize_name
 from claimbook.model import DEFAULT_QUARTER, DEFAULT_YEAR, SOURCE_FILE_HEADER
-from claimbook.operators.columns import computed_once
-from claimbook.sources import archives as zip_archives
-from claimbook.sources.delimited import LATIN_1, field, open_files, records
+from claimbook.operators.columns import union_by_name
+from claimbook.sources.archives import unpack
+from claimbook.sources.delimited import LATIN_1, field, open_files, records, with_optional_roles
 
 # Why a file or an archive is skipped.
 DAMAGED_ARCHIVE = "damaged_archive"
@@ -24,28 +24,29 @@ NO_DESCRIPTION = "no_description"
 MAX_UNITED_COLUMNS = 10_000
 
 
-def open_loose(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """Open the ``*.csv`` files among ``files``.
-
-    Each row has ``file_path``, ``member_path``, ``part_no``, the base name ``arquivo_origem``, the text,
-    the trimmed and upper-cased ``header``, and a ``defect`` that is null if the file can be read.
-    """
-    csv_files = files.where(is_csv_name(F.col("file_path"))).select(
-        "file_path", F.lit(None).cast("string").alias("member_path"), F.lit(0).alias("part_no"), "file_bytes"
-    )
-    return _open(csv_files, encoding).withColumn("defect", _header_defect())
-
-
-def open_archived(archives: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """Like :func:`open_loose` for the members of archives, a large member in several parts.
+def open_statements(
+    archives: DataFrame | None = None, files: DataFrame | None = None, encoding: str = LATIN_1
+) -> DataFrame:
+    """Open the ``*.csv`` files inside ``archives`` and among the loose ``files``.
 
-    Each archive also has a row for itself, without ``part_no`` or text.
+    Each row has ``file_path``, ``member_path``, the base name ``arquivo_origem``, the text, the trimmed and
+    upper-cased ``header``, and a ``defect`` that is null if the file can be read. A large member comes in
+    several rows, counted by ``part_no``. Each archive also has a row for itself, without ``part_no`` or text.
     """
-    parts = zip_archives.unpack(archives, csv_only=True).select(
-        "file_path", "member_path", "part_no", "is_sound", F.concat("header_bytes", "content").alias("file_bytes")
+    sources = []
+    if archives is not None:
+        parts = unpack(archives, csv_only=True).withColumn("file_bytes", F.concat("header_bytes", "content"))
+        sources.append(parts.select("file_path", "member_path", "part_no", "is_sound", "file_bytes"))
+    if files is not None:
+        whole = {"member_path": F.lit(None).cast("string"), "part_no": F.lit(0), "is_sound": F.lit(True)}
+        sources.append(files.where(is_csv_name(F.col("file_path"))).select("file_path", "file_bytes").withColumns(whole))
+    defect = (
+        F.when(~F.col("is_sound"), DAMAGED_ARCHIVE)
+        .when(F.isnull("header"), F.when(F.isnotnull("part_no"), EMPTY))
+        .when(F.size(F.array_distinct("header")) < F.size("header"), REPEATED_HEADER)
     )
-    defect = F.when(~F.col("is_sound"), DAMAGED_ARCHIVE).when(F.col("part_no").isNotNull(), _header_defect())
-    return _open(parts, encoding).withColumn("defect", defect).drop("is_sound")
+    opened = open_files(union_by_name(sources), encoding, tidy_name=normalize_name)
+    return opened.withColumns({"arquivo_origem": base_name(F.coalesce("member_path", "file_path")), "defect": defect})
 
 
 def require_description(statements: DataFrame, roles: StatementRoles = StatementRoles()) -> DataFrame:
@@ -84,22 +85,19 @@ def statement_records(
     roles; a file without period columns gets the default period. ``cells`` holds the values of
     ``columns``, for :func:`united_columns`.
     """
-    header = F.col("header")
-    wanted = F.lit(list(columns)).cast("array<string>")
-    bound = usable(statements).withColumns(
-        {
-            "key_at": roles.key.position(header),
-            "description_at": roles.description.position(header),
-            "amount_at": roles.amount.position(header),
-            "year_at": roles.year.position(header),
-            "quarter_at": roles.quarter.position(header),
-            "columns_at": F.transform(wanted, lambda name: F.array_position(header, name).cast("int")),
-        }
+    bound = with_optional_roles(
+        usable(statements),
+        key_at=roles.key,
+        description_at=roles.description,
+        amount_at=roles.amount,
+        year_at=roles.year,
+        quarter_at=roles.quarter,
     )
-    cells = [
-        F.col("arquivo_origem") if name == SOURCE_FILE_HEADER else field(F.get("columns_at", number))
-        for number, name in enumerate(columns)
-    ]
+    cells = []
+    if columns:
+        positions = F.transform(F.lit(list(columns)), lambda name: F.nullifzero(F.array_position("header", name)))
+        bound = bound.withColumn("columns_at", positions.cast("array<int>"))
+        cells = [F.transform("columns_at", lambda position: field(position)).alias("cells")]
     return records(bound).select(
         "file_path",
         "member_path",
@@ -109,26 +107,18 @@ def statement_records(
         field("amount_at").alias("valor"),
         field("year_at", absent=str(DEFAULT_YEAR)).alias("ano"),
         field("quarter_at", absent=DEFAULT_QUARTER).alias("trimestre"),
-        *([F.array(*cells).alias("cells")] if cells else []),
+        *cells,
     )
 
 
 def keep_claims(lines: DataFrame, words: Sequence[str] = CLAIM_WORDS) -> DataFrame:
     """Keep the :func:`statement_records` whose description names a claim, and make ``valor`` money."""
-    lines = computed_once(lines, descricao=F.col("descricao"), valor=F.col("valor"))
     return lines.where(mentions(F.col("descricao"), words)).withColumn("valor", statement_amount(F.col("valor")))
 
 
 def united_columns(columns: Sequence[str]) -> list[Column]:
-    """The ``cells`` of :func:`statement_records` as columns under their own names."""
-    return [F.get("cells", number).alias(name) for number, name in enumerate(columns)]
-
-
-def _open(files: DataFrame, encoding: str) -> DataFrame:
-    opened = computed_once(open_files(files, encoding), header=F.transform("header", normalize_name))
-    return opened.withColumn("arquivo_origem", base_name(F.coalesce("member_path", "file_path")))
-
-
-def _header_defect() -> Column:
-    is_repeated = F.size(F.array_distinct("header")) < F.size("header")
-    return F.when(F.col("header").isNull(), EMPTY).when(is_repeated, REPEATED_HEADER)
+    """The ``cells`` of :func:`statement_records` under their own names, with the file's name in place of its own."""
+    return [
+        F.expr("arquivo_origem" if name == SOURCE_FILE_HEADER else f"cells[{number}]").alias(name)
+        for number, name in enumerate(columns)
+    ]

@@ -24,7 +24,7 @@ class ArchiveIngest(StreamJob):
     )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        opened = statements.require_description(statements.open_archived(feed))
+        opened = statements.require_description(statements.open_statements(archives=feed))
         claims = statements.keep_claims(statements.statement_records(opened)).withColumn("kind", F.lit("claim"))
         receipts = feed.select(
             "file_path", is_sound(F.col("file_bytes")).alias("is_sound"), F.lit("receipt").alias("kind")
