@@ -17,7 +17,8 @@ _CONSTANT = 1e-12
 def provider_segments(expenses: DataFrame, k: int = 5, min_quarters: int = 4, seed: int = 0) -> DataFrame:
     """Cluster providers by k-means on the mean and deviation of their log totals, both standardized.
 
-    ``segment`` counts from 1, from the smallest spenders to the largest.
+    ``segment`` counts from 1, from the smallest spenders to the largest. With at most ``k`` different
+    profiles, each is a segment of its own.
     """
     profiles = pin(
         provider_quarter_totals(positive_lines(expenses))
@@ -27,9 +28,13 @@ def provider_segments(expenses: DataFrame, k: int = 5, min_quarters: int = 4, se
         .where(F.col("n") >= min_quarters)
         .drop("n")
     )
-    scales = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
-    if scales.log_level[0] is None:
-        return profiles.withColumn("segment", F.lit(1))
+    point = F.array(*FEATURES)
+    different = sorted(values for (values,) in profiles.select(point).distinct().take(k + 1))
+    if len(different) <= k:
+        position = F.array_position(F.lit(different).cast("array<array<double>>"), point)
+        return profiles.withColumn("segment", position.cast("int"))
+
+    scales = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     standardized = [
         (F.col(name) - mean) / deviation if deviation > _CONSTANT else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, scales)

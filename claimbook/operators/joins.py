@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.operators.columns import not_null
 from claimbook.scratch import pin, stage
 
-# A key is split so that each of its salts gets about this many rows.
-ROWS_PER_SALT = 200_000
-# Rows are sampled so thinly that a key is seen this many times per salt it needs.
-SIGHTINGS_PER_SALT = 50
+# A key with more rows than this is split.
+HOT_KEY_ROWS = 200_000
+# Rows are sampled so thinly that a key of that size is seen about this often.
+HOT_KEY_SIGHTINGS = 50
+# Salts are hashed to partitions and some collide, so a key gets many small ones rather than a few large ones.
+ROWS_PER_SALT = 25_000
+MAX_SALTS = 100_000
 # Bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows and joins unsalted.
 MAX_HOT_KEYS = 10_000
 
@@ -51,6 +55,8 @@ def join_spread(
         if fits_broadcast(lookup):
             return join(rows, F.broadcast(lookup), list(on), how)
 
+    if how != "left" and not null_safe:
+        rows = rows.where(not_null(*on))
     hot_keys = F.broadcast(pin(_hot_keys(rows, on)))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # The salt does not depend on row order, so a task that is run again routes its rows the same way.
@@ -67,7 +73,8 @@ def join_spread(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys that need more than one salt. The sample only steers the split; it cannot change the result."""
-    seen = rows.select(*on).sample(min(1.0, SIGHTINGS_PER_SALT / ROWS_PER_SALT), seed=0).groupBy(*on).count()
-    needs = seen.select(*on, F.ceil(F.col("count") / SIGHTINGS_PER_SALT).alias("_n_salts"))
-    return needs.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS)
+    """The hot keys and their numbers of salts. The sample only steers the split; it cannot change the result."""
+    fraction = min(1.0, HOT_KEY_SIGHTINGS / HOT_KEY_ROWS)
+    sizes = rows.select(*on).sample(fraction, seed=0).groupBy(*on).agg((F.count("*") / fraction).alias("_n_rows"))
+    hot = sizes.where(F.col("_n_rows") > HOT_KEY_ROWS).orderBy(F.desc("_n_rows")).limit(MAX_HOT_KEYS)
+    return hot.select(*on, F.least(F.ceil(F.col("_n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_n_salts"))

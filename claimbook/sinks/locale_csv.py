@@ -17,6 +17,7 @@ _DIALECT = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -126,9 +126,11 @@ def _parts(stream: IO[bytes], part_bytes: int, between_records: bool) -> Iterato
     pending = stream.read(part_bytes)
     while more := stream.read(part_bytes):
         end = _WHOLE_LINES.match(pending).end() if between_records else len(pending)
-        if end:
+        is_only_blank_lines = between_records and not pending[:end].strip(b"\r\n")
+        if not is_only_blank_lines:
             yield pending[:end]
-        pending = pending[end:] + more
+            pending = pending[end:]
+        pending += more
     yield pending
 
 

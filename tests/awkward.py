@@ -5,10 +5,12 @@ import random
 import zipfile
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.sources.tables import SCHEMAS
 
@@ -51,6 +53,11 @@ STATEMENT = (
 RENAMED = b'\n"ANO";"TRI";"CD_OPS";"DESC_CONTA";"VALOR"\n"2022";"2T";"1.0";"Sinistro";"7,005"\n"";"";"8";"evento";""\n'
 
 
+def texts_over(alphabet: str, longest: int) -> list[str]:
+    """Every text of these characters up to a length, the empty one included."""
+    return ["".join(letters) for length in range(longest + 1) for letters in product(alphabet, repeat=length)]
+
+
 def zipped(members: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A ZIP archive of the given members."""
     buffer = io.BytesIO()
@@ -66,6 +73,16 @@ def arrow_table(name: str, rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, name: str, rows) -> DataFrame:
+    """Rows as a DataFrame with the schema of one of the input tables."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def landed(spark: SparkSession, contents: dict[str, bytes]) -> DataFrame:
+    """Files by path, as a DataFrame of landed files."""
+    return frame(spark, "statement_files", file_rows(contents))
+
+
 def write_tables(folder: Path, rows_by_table: dict) -> str:
     """Write a data folder and return its path."""
     for name, rows in rows_by_table.items():

@@ -1,4 +1,4 @@
-"""The reading of files done plainly, one file at a time, with Python's standard library."""
+"""The library's work done plainly, one file and one row at a time, with Python's standard library."""
 
 import csv
 import io
@@ -7,6 +7,8 @@ import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
+from os.path import commonprefix
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -45,6 +47,18 @@ def grouped(pairs) -> dict:
     return groups
 
 
+def edit_distance(first: str, second: str, limit: int = 3) -> int:
+    """The edit distance, or ``limit`` if it is at least that."""
+    if abs(len(first) - len(second)) >= limit:
+        return limit
+    shared = len(commonprefix([first, second]))
+    first, second = first[shared:], second[shared:]
+    if not (first and second):
+        return len(first) + len(second)
+    rests = ((first[1:], second), (first, second[1:]), (first[1:], second[1:]))
+    return 1 + min(edit_distance(*rest, limit - 1) for rest in rests)
+
+
 @dataclass
 class Sheet:
     """A parsed CSV file."""
@@ -71,6 +85,13 @@ class Sheet:
         return [row[self.header.index(name)] or None if name in self.header else absent for row in kept]
 
 
+def written_csv(folder: str, encoding: str = "utf-8") -> Sheet:
+    """The CSV files of a folder, which must agree in their header, joined in name order."""
+    sheets = [Sheet.parse(path.read_bytes(), encoding) for path in sorted(Path(folder).glob("*.csv"))]
+    assert len({tuple(sheet.header) for sheet in sheets}) == 1
+    return Sheet(sheets[0].header, [row for sheet in sheets for row in sheet.rows])
+
+
 def members(content: bytes) -> list[tuple[str, bytes]] | None:
     """An archive's files, or None if it is damaged."""
     try:

@@ -1,11 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from claimbook import filesystem
 from tests import awkward
 
 
@@ -51,12 +53,31 @@ def as_if_large(configure, monkeypatch):
     """Make small inputs take the ways of large ones: no broadcasts, many partitions, salts, blocks and slices."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("claimbook.operators.joins.ROWS_PER_SALT", 2)
-    monkeypatch.setattr("claimbook.operators.joins.SIGHTINGS_PER_SALT", 2)
+    monkeypatch.setattr("claimbook.operators.joins.HOT_KEY_ROWS", 2)
     monkeypatch.setattr("claimbook.sources.delimited.BLOCK_BYTES", 16)
     monkeypatch.setattr("claimbook.sources.delimited.BLOCK_RECORDS", 2)
     monkeypatch.setattr("claimbook.analytics.history.ID_RUN_BITS", 2)
 
 
+@pytest.fixture
+def stop_before_publishing():
+    """Make a job fail when it has written an output, whose path holds the given name, but not yet published it."""
+    create_marker = filesystem.create_marker
+
+    @contextmanager
+    def stopping(name):
+        def create_or_stop(spark, path):
+            if f"{name}/_published/" in path:
+                raise RuntimeError("stopped by the test")
+            create_marker(spark, path)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(filesystem, "create_marker", create_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables."""
