@@ -12,8 +12,9 @@ from claimbook.operators.joins import join_spread
 from claimbook.operators.ordering import top_per_group
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A KLL sketch of this size is off by less than 0.04% of the ranks, 99 times in 100.
-QUANTILE_SKETCH_SIZE = 8192
+# A KLL sketch of this size is off by less than 0.08% of the ranks, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4096
+SKETCHES_PER_MERGE = 1000
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -24,10 +25,16 @@ def amount_quantiles(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     """Estimated quantiles of the positive amounts per state and year. Each is an amount that occurs."""
     lines = positive_lines(expenses).select(KEY, "ano", (F.col(AMOUNT) * 100).cast("bigint").alias("cents"))
     located = fill_unknown(join_spread(lines, smallest_attributes(providers, "uf"), [KEY], "left"), "uf")
-    sketch = F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE)
-    estimates = located.groupBy("uf", "ano").agg(
-        F.count("*").alias("n_lines"),
-        F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values()))).alias("cents"),
+    # Sketches are merged in two levels, or one task would get a state's sketch from every task of the scan.
+    sketches = (
+        located.withColumn("tasks", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("uf", "ano", "tasks")
+        .agg(F.count("*").alias("n_lines"), F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = sketches.groupBy("uf", "ano").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(list(QUANTILES.values()))).alias("cents"),
     )
     amounts = [
         (F.get("cents", number).cast("decimal(18,0)") / 100).cast(MONEY).alias(name)

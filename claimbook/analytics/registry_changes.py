@@ -9,6 +9,7 @@ from claimbook.functions.aggregates import total_of
 from claimbook.functions.periods import period_columns, quarter_index_at
 from claimbook.model import KEY, PROVIDER_ATTRIBUTES, UNKNOWN_STATE
 from claimbook.operators.columns import not_null, union_by_name
+from claimbook.operators.joins import join_spread
 from claimbook.operators.ordering import SLICE, cut_into_slices
 from claimbook.sources.registry import DOWNLOAD, LOCAL, conform_providers, open_registry, with_key_and_name
 
@@ -40,6 +41,13 @@ def missing_providers(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     return keys.withColumns({name: F.lit(FILLERS[name]) for name in PROVIDER_ATTRIBUTES})
 
 
+def mark_placeholders(providers: DataFrame, registered: DataFrame) -> DataFrame:
+    """Add ``is_placeholder``: whether a row has a key that the ``registered`` providers lack."""
+    known = registered.select(KEY, F.lit(False).alias("is_placeholder")).distinct()
+    marked = join_spread(providers, known, [KEY], "left")
+    return marked.withColumn("is_placeholder", F.coalesce("is_placeholder", not_null(KEY)))
+
+
 def record_versions(updates: DataFrame) -> DataFrame:
     """Every version of each provider's record, valid from its first update until the next that differs.
 

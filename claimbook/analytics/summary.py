@@ -37,8 +37,8 @@ def expense_summary(expenses: DataFrame, providers: DataFrame | None) -> DataFra
 def unlabelled_summary(expenses: DataFrame, reason: str) -> DataFrame:
     """The summary with every line under the name ``reason``."""
     log.warning("no usable provider registry; all expenses are reported as %r", reason)
-    labelled = positive_lines(expenses).withColumns({"Razao_Social": F.lit(reason), "UF": F.lit(UNKNOWN_STATE)})
-    return labelled.groupBy(*SUMMARY_KEY).agg(*moments(AMOUNT)).select(*SUMMARY_KEY, *summary_figures())
+    overall = positive_lines(expenses).agg(*moments(AMOUNT)).where(F.col("n_lines") > 0)
+    return overall.select(F.lit(reason).alias("Razao_Social"), F.lit(UNKNOWN_STATE).alias("UF"), *summary_figures())
 
 
 def summary_moments(expenses: DataFrame, providers: DataFrame, *latest_of: str) -> DataFrame:

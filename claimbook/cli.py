@@ -39,7 +39,7 @@ _ARGUMENTS = {
     "--database": {"help": "also declare the tables in this database of Spark's catalog"},
     "--amount-column": {"help": "read amounts from this statement column instead of the leftmost balance"},
     "--period-from-file-name": {"action": "store_true", "help": "date lines by names like 2T2023.csv"},
-    "--refresh": {"action": "store_true", "help": "start from the ingest even if it is finished"},
+    "--refresh": {"action": "store_true", "help": "also run the stages that are finished"},
     "--search": {"help": "text that the name must contain; %% and _ are wildcards"},
     "--page": {"type": int, "default": 1},
     "--limit": {"type": int, "default": lookups.DEFAULT_PAGE_SIZE, "help": "rows per page"},
@@ -164,7 +164,7 @@ def _workspace(arguments: Arguments) -> Workspace:
 
 def _warehouse(arguments: Arguments) -> Warehouse:
     warehouse = _workspace(arguments).warehouse
-    if not warehouse.is_loaded():
+    if not (warehouse.has_providers() or warehouse.has_expenses()):
         raise MissingInputError(f"nothing has been loaded into {warehouse.location}")
     return warehouse
 

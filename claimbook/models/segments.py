@@ -1,6 +1,6 @@
 """Peer groups of providers, by how much they spend and how much that varies."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from claimbook.model import KEY
 from claimbook.scratch import pin
 
 FEATURES = ("log_level", "volatility")
+# K-means can end with an empty cluster; it is then started again from other centres.
+MAX_ATTEMPTS = 5
 # Below this deviation a feature holds only floating-point noise, which scaling must not blow up.
 _CONSTANT = 1e-12
 
@@ -40,12 +42,11 @@ def provider_segments(expenses: DataFrame, k: int = 5, min_quarters: int = 4, se
         for name, (mean, deviation) in zip(FEATURES, scales)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=k, seed=seed, initSteps=4, maxIter=100, tol=0.01).fit(points)
-    segment = F.get(F.lit(_segment_numbers(model)), "prediction")
-    return model.transform(points).select(*profiles.columns, segment.alias("segment"))
-
-
-def _segment_numbers(model: KMeansModel) -> list[int]:
-    """The segment of each cluster: its centre's rank by level."""
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    return [sorted(centres).index(centre) + 1 for centre in centres]
+    for attempt in range(MAX_ATTEMPTS):
+        clustered = KMeans(k=k, seed=seed + attempt, initSteps=4, maxIter=100, tol=0.01).fit(points).transform(points)
+        levels = clustered.groupBy("prediction").agg(*map(F.avg, FEATURES)).collect()
+        if len(levels) == k:
+            break
+    by_level = [row.prediction for row in sorted(levels, key=lambda row: row[1:])]
+    segment = F.array_position(F.lit(by_level), F.col("prediction")).cast("int")
+    return clustered.select(*profiles.columns, segment.alias("segment"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimbook.operators.columns import union_by_name
 from claimbook.operators.joins import join_spread
+from claimbook.operators.partitions import spread
 from claimbook.scratch import pin, stage
 
 MAX_DISTANCE = 2
@@ -22,7 +23,7 @@ MAX_BUCKET_ROWS = 256
 
 def near_pairs(texts: DataFrame, column: str, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Every pair ``text_a < text_b`` of the column's values whose edit ``distance`` is 1 or 2."""
-    values = pin(texts.select(F.col(column).alias("text")).dropna().distinct())
+    values = pin(spread(texts.select(F.col(column).alias("text")).dropna().distinct(), "text"))
     # An entry looks for partners whose remainder is ``shortfall`` characters longer than its own.
     # An anchor has only ever been cut at its own thirds, and can be that longer partner.
     entries = values.select(

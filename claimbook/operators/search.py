@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.text import swap
 from claimbook.operators.joins import join_spread
+from claimbook.operators.partitions import spread
 
 GRAM_LENGTHS = (3, 2, 1)
 
@@ -35,7 +36,7 @@ def search_all(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     all rows: each is filed under its rarest piece of up to three literal characters, and meets only
     the rows that contain that piece.
     """
-    folded = rows.withColumn("_text", F.when(F.col(text).isNotNull(), fold(F.col(text))))
+    folded = spread(rows, *rows.columns).withColumn("_text", F.when(F.col(text).isNotNull(), fold(F.col(text))))
     pieces = F.array_distinct(F.concat(*(_grams(F.col("_text"), ".", length) for length in GRAM_LENGTHS)))
     # Every row has the empty piece, under which terms without literal characters are filed.
     by_piece = folded.withColumn("_piece", F.explode(F.array_append(F.coalesce(pieces, F.array()), "")))

@@ -1,7 +1,9 @@
 """The four stages from landed files to the warehouse, run in order and resumable."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from claimbook.sinks.locale_csv import read_locale_csv
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sinks.warehouse import Warehouse
 from claimbook.sources.consolidated import ClaimExport
-from claimbook.sources.files import scan_files
+from claimbook.sources.files import fingerprint, scan_files
 from claimbook.sources.registry import first_available, open_registry
 
 log = logging.getLogger(__name__)
@@ -73,24 +75,27 @@ class Workspace:
         return load_warehouse(self.warehouse, self._claims(), self._registry(), self.period_from_file_name)
 
     def run(self, archives: DataFrame, files: DataFrame, refresh: bool = False) -> list[str]:
-        """Run the stages that are not finished, and return their names. ``refresh`` starts from the ingest again.
+        """Run the stages that are not finished, and return their names. ``refresh`` runs them all.
 
-        A later stage is finished once it has completed for the very claims that are now published.
+        A stage is finished once it has completed with the same landed files, claims and settings. So a run
+        after a stop goes on where that one ended, and a run after a new delivery starts from the ingest.
         """
+        present = [path for path in self.registries if filesystem.exists(self.spark, path)]
+        registries = [fingerprint(scan_files(self.spark, path, "csv")) for path in present]
+        stages = {
+            "ingest": (partial(self.ingest, archives, files), (fingerprint(archives.unionByName(files)), self.roles)),
+            "placeholders": (self.derive_placeholders, ()),
+            "summary": (self.summarize, registries),
+            "load": (self.load, (registries, self.period_from_file_name)),
+        }
         ran = []
-        if refresh or self.claims.current() is None:
-            self.ingest(archives, files)
-            ran.append("ingest")
-        claims_version = self.claims.require().rpartition("/")[2]
-        stages = {"placeholders": self.derive_placeholders, "summary": self.summarize, "load": self.load}
-        for name, run_stage in stages.items():
-            finished = f"{self._progress}/{claims_version}-{name}"
-            if filesystem.exists(self.spark, finished):
+        for name, (run_stage, inputs) in stages.items():
+            if refresh or self._last_receipt(name) != self._receipt(inputs):
+                run_stage()
+                self._file_receipt(name, self._receipt(inputs))
+                ran.append(name)
+            else:
                 log.info("stage %s is already finished", name)
-                continue
-            run_stage()
-            filesystem.create_marker(self.spark, finished)
-            ran.append(name)
         if "load" not in ran:
             self.warehouse.create_tables()
         return ran
@@ -113,6 +118,19 @@ class Workspace:
             .select(KEY, "razao_social", "stored_lines", "stored_total", "report_total")
         )
 
+    def _receipt(self, inputs: object) -> str:
+        """A digest of a stage's own inputs and of the claims that are now published."""
+        claims_version = (self.claims.current() or "").rpartition("/")[2]
+        return hashlib.sha256(repr((claims_version, inputs)).encode()).hexdigest()
+
+    def _last_receipt(self, stage: str) -> str | None:
+        names = filesystem.list_names(self.spark, f"{self._progress}/{stage}")
+        return names[-1].partition("-")[2] if names else None
+
+    def _file_receipt(self, stage: str, receipt: str) -> None:
+        folder = f"{self._progress}/{stage}"
+        filesystem.create_marker(self.spark, f"{folder}/{len(filesystem.list_names(self.spark, folder)):08d}-{receipt}")
+
     def _claims(self) -> ClaimExport:
         return ClaimExport(read_locale_csv(self.spark, self.claims.path))
 

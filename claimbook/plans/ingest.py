@@ -59,7 +59,7 @@ def ingest_claims(
     """Write the claim lines of all statements, with every source column, as CSV to ``output``.
 
     One pass takes stock of headers and defects, and a second writes the lines. The skipped files are
-    listed in the table ``<output>-skipped``. If no file is usable, nothing is written.
+    listed in the table ``<output>/skipped``. If no file is usable, nothing is written.
     """
     judged = statements.require_description(statements.open_statements(archives, files), roles)
     files_by_column, skipped = _take_stock(judged)
@@ -75,7 +75,7 @@ def ingest_claims(
     )
     counter = Observation()
     folder = write_locale_csv(consolidated.observe(counter, F.count("*").alias("n_rows")), output)
-    publish_table(skipped, f"{output.rstrip('/')}-skipped")
+    _publish_skipped(skipped, output)
     n_rows = counter.get["n_rows"]
     log.info("wrote %d claim lines to %s", n_rows, folder)
 
@@ -88,7 +88,10 @@ def ingest_claims(
 
 
 def unite_statements(files: DataFrame, output: str) -> UnionResult:
-    """Write all records of all statement files to one table at ``output``, as text, united by column name."""
+    """Write all records of all statement files to one table at ``output``, as text, united by column name.
+
+    The skipped files are listed in the table ``<output>/skipped``.
+    """
     opened = statements.open_statements(files=files)
     files_by_column, skipped = _take_stock(opened)
     columns = list(files_by_column)
@@ -98,6 +101,7 @@ def unite_statements(files: DataFrame, output: str) -> UnionResult:
 
     lines = statements.statement_records(opened, columns=columns)
     table = publish_table(lines.select(statements.united_columns(columns)), output)
+    _publish_skipped(skipped, output)
     fill = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -128,5 +132,9 @@ def _take_stock(opened: DataFrame) -> tuple[dict[str, int], DataFrame]:
     return statements.count_files_by_column(stock), skipped
 
 
+def _publish_skipped(skipped: DataFrame, output: str) -> None:
+    publish_table(skipped, f"{output}/skipped")
+
+
 def _unused(name: str, taken: Collection[str]) -> str:
     return _unused(f"{name}_", taken) if name in taken else name

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.analytics.statement_lines import ACCOUNT_KEY, LINE_ID, latest_lines, parse_lines
+from claimbook.model import PERIOD
 from claimbook.operators.columns import not_null
 from claimbook.sinks.period_table import PeriodTable, partition_column
 from claimbook.sources.tables import SCHEMAS
@@ -14,11 +15,12 @@ CURRENT_SCHEMA = (
 
 
 class StatementLedger:
-    """Every line ever ``delivered``, once, and the ``current`` line of each provider, period and account."""
+    """Every line ever ``delivered``, the ``current`` line of each account, and the lines ``set_aside``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._delivered = PeriodTable(spark, f"{location}/delivered", SCHEMAS["statement_lines"])
         self._current = PeriodTable(spark, f"{location}/current", CURRENT_SCHEMA)
+        self._set_aside = PeriodTable(spark, f"{location}/set_aside", SCHEMAS["statement_lines"])
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in statement lines, rewriting only the periods they touch.
@@ -30,6 +32,8 @@ class StatementLedger:
         self._delivered.replace_periods(known.unionByName(delivery.select(known.columns)).distinct())
         parsed = parse_lines(self._delivered.read(touched))
         self._current.replace_periods(latest_lines(parsed, *LINE_ID, "saldo_inicial", "saldo_final"))
+        unkeyed = parsed.where(~not_null(*ACCOUNT_KEY)).select(known.columns)
+        self._set_aside.replace_periods(unkeyed.hint("rebalance", *PERIOD))
 
     def current(self) -> DataFrame:
         """The line that arrived last for each account, and how many versions of it there were."""
@@ -37,5 +41,4 @@ class StatementLedger:
 
     def set_aside(self) -> DataFrame:
         """The delivered lines, unchanged, that lack a provider, a period or an account."""
-        lines = self._delivered.read()
-        return parse_lines(lines).where(~not_null(*ACCOUNT_KEY)).select(lines.columns)
+        return self._set_aside.read()

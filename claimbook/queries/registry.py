@@ -1,7 +1,6 @@
 """Maintaining the provider registry."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimbook.analytics import registry_changes
 from claimbook.plans.load import apply_registry_updates, insert_missing_providers
@@ -30,9 +29,9 @@ SELECT *, 'kept', NULL FROM {FIRST_RECORDS} ANTI JOIN operadora_updates USING (r
 def complete_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert a stand-in into a stored copy of the provider table for each expense key that it lacks."""
     warehouse = _stored_copy(spark, data_dir, output)
-    existing = warehouse.providers().withColumn("is_placeholder", F.lit(False))
-    inserted = insert_missing_providers(warehouse, load(spark, data_dir, "despesas"))
-    return existing.unionByName(inserted.withColumn("is_placeholder", F.lit(True)))
+    expenses, registered = load_stored(spark, data_dir)
+    insert_missing_providers(warehouse, expenses)
+    return registry_changes.mark_placeholders(warehouse.providers(), registered)
 
 
 COMPLETE_REGISTRY_SQL = """
@@ -88,5 +87,6 @@ FROM located GROUP BY ALL
 
 def _stored_copy(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
-    warehouse.replace_providers(load(spark, data_dir, "operadoras"))
+    if not warehouse.has_providers():
+        warehouse.replace_providers(load(spark, data_dir, "operadoras"))
     return warehouse

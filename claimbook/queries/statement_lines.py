@@ -66,7 +66,8 @@ def reload_quarter(
 ) -> DataFrame:
     """Replace one quarter in a stored copy of the expense table by a fresh delivery, and total every period."""
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
-    warehouse.replace_expenses(load(spark, data_dir, "despesas"))
+    if not warehouse.has_expenses():
+        warehouse.replace_expenses(load(spark, data_dir, "despesas"))
     loading.reload_quarter(warehouse, load(spark, data_dir, "statement_lines"), year, quarter)
     return period_totals(warehouse.expenses())
 

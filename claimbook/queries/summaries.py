@@ -1,12 +1,10 @@
 """Summaries and totals of the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimbook.analytics import summary, totals
 from claimbook.analytics.providers import join_providers
 from claimbook.model import AMOUNT, KEY, PERIOD, PROVIDER_ATTRIBUTES
-from claimbook.operators.columns import union_by_name
 from claimbook.queries.sql_terms import QUARTER_NUMBER, SMALLEST_ATTRIBUTES, VALID_PERIOD
 from claimbook.sources.tables import load, load_stored
 
@@ -64,26 +62,6 @@ FROM ({EXPENSE_SUMMARY_SQL}) QUALIFY place <= 3
 """
 
 
-def summary_without_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary that is delivered when the registry is ``absent``, and when it is ``unusable`` for lack of names."""
-    expenses, providers = load_stored(spark, data_dir)
-    registries = {"absent": None, "unusable": providers.drop("razao_social")}
-    return union_by_name(
-        summary.expense_summary(expenses, registry).select(F.lit(scenario).alias("scenario"), "*")
-        for scenario, registry in registries.items()
-    )
-
-
-SUMMARY_WITHOUT_REGISTRY_SQL = """
-WITH figures AS (
-    SELECT 'ND' AS UF, sum(valor_despesa)::DOUBLE AS Total_Despesas, avg(valor_despesa) AS Media_Trimestral,
-           stddev_samp(valor_despesa) AS Desvio_Padrao
-    FROM despesas WHERE valor_despesa > 0 HAVING count(*) > 0)
-SELECT 'absent' AS scenario, 'SEM CADASTRO' AS Razao_Social, * FROM figures
-UNION ALL SELECT 'unusable', 'ERRO COLUNAS', * FROM figures
-"""
-
-
 def overall_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum and the mean of all expense lines."""
     return totals.overall_totals(load(spark, data_dir, "despesas"))

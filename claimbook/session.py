@@ -1,10 +1,10 @@
-"""The Spark session for command-line runs."""
+"""The Spark session."""
 
 from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "claimbook") -> SparkSession:
-    """Return a session in UTC. Master, memory and shuffle width are left to ``spark-submit``."""
+    """Return a session for command-line runs. Master, memory and shuffle width are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -12,3 +12,8 @@ def build_session(app_name: str = "claimbook") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one local process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -25,9 +25,13 @@ class Warehouse:
         self._providers = VersionedFolder(spark, f"{self.location}/operadoras")
         self._expenses = PeriodTable(spark, f"{self.location}/despesas", EXPENSE_SCHEMA)
 
-    def is_loaded(self) -> bool:
-        """Whether either table has ever been given rows."""
-        return self._providers.current() is not None or bool(self._expenses.folders())
+    def has_providers(self) -> bool:
+        """Whether the provider table has ever been loaded."""
+        return self._providers.current() is not None
+
+    def has_expenses(self) -> bool:
+        """Whether the expense table holds any line."""
+        return bool(self._expenses.folders())
 
     def providers(self) -> DataFrame:
         """The provider table; empty before the first load."""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.roles import Role
 from claimbook.functions.text import swap
 from claimbook.operators.columns import computed_once
+from claimbook.operators.partitions import spread
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
@@ -86,18 +87,16 @@ def unsplit_records(opened: DataFrame) -> DataFrame:
     """Like :func:`all_records`, with the text of each ``record`` instead of its fields."""
     block = _pattern(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{BLOCK_RECORDS}}}+")
     cut = F.when(F.octet_length("text") > BLOCK_BYTES, F.regexp_extract_all("text", block, 0))
-    blocks = (
-        opened.select(
-            "*",
-            F.array_size("header").alias("n_columns"),
-            F.posexplode_outer(cut.otherwise(F.array("text"))).alias("block_no", "block"),
-        )
-        .drop("text", "header")
-        .repartition("file_path", "block_no", "block")
-    )
+    blocks = opened.select(
+        "*",
+        F.array_size("header").alias("n_columns"),
+        F.posexplode_outer(cut.otherwise(F.array("text"))).alias("block_no", "block"),
+    ).drop("text", "header")
+    file_identity = [name for name in opened.columns if name not in CONTENT_COLUMNS]
     found = F.regexp_extract_all("block", _pattern(_RECORD), 0)
     return (
-        blocks.select("*", F.posexplode_outer(found).alias("record_no", "record"))
+        spread(blocks, *file_identity, "block_no")
+        .select("*", F.posexplode_outer(found).alias("record_no", "record"))
         .withColumn("is_header", F.expr("block_no + record_no = 0"))
         .drop("block", "block_no", "record_no")
     )

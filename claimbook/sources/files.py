@@ -22,3 +22,9 @@ def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
+
+
+def fingerprint(files: DataFrame) -> str:
+    """A value that changes when a file is added, removed or landed again. No content is read."""
+    count, checksum = files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_path", "landed_at"))).first()
+    return f"{count}:{checksum}"

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimbook.session import is_single_machine
+
 # State grows with the data, so it is kept on disk, not on the executors' heaps.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +36,11 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for new data at an interval like ``"5 minutes"``, or stops once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(feed.sparkSession, STATE_DEFAULTS):
+        settings = dict(STATE_DEFAULTS)
+        if is_single_machine(self.spark):
+            # Each partition has a state store of its own, and Spark's default of 200 only slows one machine down.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _defaults(feed.sparkSession, settings):
             return self.writer(feed).trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

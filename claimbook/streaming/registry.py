@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimbook.analytics.registry_changes import latest_updates
-from claimbook.functions.periods import day_number, day_start, days_later
+from claimbook.functions.periods import day_number, days_later
 from claimbook.model import AMOUNT, KEY
 from claimbook.operators.joins import join_spread
 from claimbook.streaming.job import StreamJob
@@ -48,14 +48,14 @@ class WithdrawalAlerts(StreamJob):
         self.updates = updates
         self.days = days
         line = "id bigint, registro_ans bigint, recebido_em timestamp, valor_despesa decimal(18,2)"
-        self._lines = AppendTable(spark, f"{location}/lines", line)
+        self._lines = AppendTable(spark, f"{location}/lines", f"{line}, span bigint")
         self._watches = AppendTable(
             spark, f"{location}/watches", "update_id bigint, registro_ans bigint, withdrawn_at timestamp, span bigint"
         )
         self._alerts = AppendTable(spark, f"{location}/alerts", f"update_id bigint, withdrawn_at timestamp, {line}")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        lines = feed.select("id", KEY, "recebido_em", AMOUNT)
+        lines = feed.select("id", KEY, "recebido_em", AMOUNT, _span(F.col("recebido_em")).alias("span"))
         withdrawals = self.updates.where(~F.col("ativa")).select("update_id", KEY, "vigente_em")
         events = lines.unionByName(withdrawals, allowMissingColumns=True).where(F.col(KEY).isNotNull())
         return events.writeStream.foreachBatch(self._match)
@@ -74,8 +74,7 @@ class WithdrawalAlerts(StreamJob):
             first, last = watches.agg(F.min("span"), F.max("span")).first()
             if first is not None:
                 # Bounds that are plain constants let Parquet skip the files of all other times.
-                start, end = (day_start(F.lit(span * SPAN_DAYS)) for span in (first, last + 1))
-                earlier = self._lines.read(before=batch_id).where(F.col("recebido_em").between(start, end))
+                earlier = self._lines.read(before=batch_id).where(F.col("span").between(first, last))
                 alerts = alerts.unionByName(self._pairs(earlier, watches))
         self._alerts.write(alerts, batch_id)
 
@@ -92,7 +91,7 @@ class WithdrawalAlerts(StreamJob):
 
     def _pairs(self, lines: DataFrame, watches: DataFrame) -> DataFrame:
         received, withdrawn_at = F.col("recebido_em"), F.col("withdrawn_at")
-        near = join_spread(lines.withColumn("span", _span(received)), watches, [KEY, "span"])
+        near = join_spread(lines, watches, [KEY, "span"])
         return near.where((received >= withdrawn_at) & (received < days_later(withdrawn_at, self.days))).drop("span")
 
 

@@ -49,7 +49,7 @@ def test_ingest_writes_all_columns_reports_skips_and_replaces_on_rerun(spark, tm
     cells = set(zip(*map(sheet.column, ("ARQUIVO_ORIGEM", "LINHA_VALOR", "VL_SALDO_FINAL", "VALOR"))))
     assert {("a.csv", "1234,56", "9,00", None), ("b.csv", "7,01", None, "7,005")} < cells
     assert_same_rows(
-        read_table(spark, f"{output}-skipped"),
+        read_table(spark, f"{output}/skipped"),
         [
             ("good.zip", "e.csv", "empty"),
             ("bad.zip", None, "damaged_archive"),
@@ -184,8 +184,9 @@ def test_full_run_resumes_after_a_stop(spark, tmp_path, stop_before_publishing):
     assert_same_rows(workspace.compare_outputs(), expected)
 
     without_claims = landed(spark, {"a.csv": b"REG;DESC\n1;Caixa\n"})
-    assert len(workspace.run(inputs[0], without_claims, refresh=True)) == 4
+    assert len(workspace.run(inputs[0], without_claims)) == 4
     assert workspace.compare_outputs().isEmpty()
+    assert Workspace(spark, str(tmp_path), period_from_file_name=True).run(inputs[0], without_claims) == ["load"]
 
 
 def test_a_stage_without_its_input_stops(spark, tmp_path):
