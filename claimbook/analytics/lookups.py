@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimbook.analytics.providers import first_records
 from claimbook.model import KEY, PROVIDER_ATTRIBUTES
 from claimbook.operators.joins import join_spread
-from claimbook.operators.ordering import SLICE, number_in_groups, number_rows, slice_offsets
+from claimbook.operators.ordering import INDEX, SLICE, cut_into_slices, number_in_groups, number_rows, slice_offsets
 from claimbook.operators.search import fold, search, search_all
 from claimbook.scratch import stage
 
@@ -94,11 +94,12 @@ def answer_list_requests(requests: DataFrame, providers: DataFrame) -> DataFrame
         "rank", (F.col("page_no").cast("bigint") - 1) * F.col("page_size") + F.col("place")
     )
 
-    listing = number_rows(providers.select(*LISTED_COLUMNS), LIST_ORDER, "position", keep_slice=True)
-    found = search_all(listing, "razao_social", pages.select("term").distinct())
-    matches = stage(found.select("term", SLICE, "position"))
-    ranked = number_in_groups(matches, slice_offsets(matches, "term"), "term", ["position"], "rank")
-    entries = places.hint("merge").join(ranked, ["term", "rank"]).join(listing, "position")
+    listing = cut_into_slices(providers.select(*LISTED_COLUMNS), LIST_ORDER)
+    found = search_all(listing.select("razao_social", SLICE, INDEX), "razao_social", pages.select("term").distinct())
+    matches = stage(found.select("term", SLICE, INDEX))
+    ranked = number_in_groups(matches, slice_offsets(matches, "term"), "term", [INDEX], "rank")
+    # The hint keeps the exploded places, whose size the optimizer underestimates, from being broadcast.
+    entries = places.hint("merge").join(ranked, ["term", "rank"]).join(listing, [SLICE, INDEX])
 
     answers = join_spread(asked, entries.select(*page, "place", *LISTED_COLUMNS), page, "left")
     outcome = F.when(~is_valid, "invalid").when(F.col("place").isNull(), "empty").otherwise("ok")

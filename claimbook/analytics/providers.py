@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.model import KEY, PROVIDER_ATTRIBUTES, UNKNOWN_CATEGORY, UNKNOWN_NAME, UNKNOWN_STATE, UNKNOWN_TAX_ID
-from claimbook.operators.joins import fits_broadcast, join_null_safe, join_spread
+from claimbook.operators.joins import fits_broadcast, join_null_safe, join_salted, join_spread
 
 FILLERS = {"cnpj": UNKNOWN_TAX_ID, "razao_social": UNKNOWN_NAME, "uf": UNKNOWN_STATE, "modalidade": UNKNOWN_CATEGORY}
 
@@ -28,11 +28,11 @@ def join_copies(
     copies = providers.groupBy(KEY, *columns).agg(F.count("*").alias("copies"))
     is_small = fits_broadcast(copies)
     if not as_summary:
-        return figures.join(F.broadcast(copies), KEY) if is_small else join_spread(copies, figures, [KEY])
+        return figures.join(F.broadcast(copies), KEY) if is_small else join_salted(copies, figures, [KEY])
     if is_small:
         joined = join_null_safe(figures, F.broadcast(copies), [KEY], "left")
     else:
-        joined = join_spread(copies, figures, [KEY], "right", null_safe=True)
+        joined = join_salted(copies, figures, [KEY], "right", null_safe=True)
     return joined.fillna({"copies": 1})
 
 

@@ -23,7 +23,7 @@ def has_valid_period() -> Column:
 
 def quarter_index() -> Column:
     """The quarter index of a row with a valid period."""
-    return F.col("ano").cast("bigint") * 4 + (F.ascii("trimestre") - ord("1"))
+    return F.col("ano").cast("bigint") * 4 + F.array_position(F.lit(list(QUARTERS)), F.col("trimestre")) - 1
 
 
 def period_columns(index: Column, prefix: str = "") -> list[Column]:

@@ -1,60 +1,106 @@
 """A like-for-like cost index: log totals fitted as a provider effect plus a period effect.
 
 The provider effects, of which there may be millions, are never solved for. Centring each provider on
-its own mean removes them exactly (Frisch-Waugh-Lovell), and leaves one equation per period. Spark
-sums up those equations; only they are collected.
+its own mean removes them exactly (Frisch-Waugh-Lovell) and leaves one equation per period. These are
+solved by conjugate gradients, which need no matrix: only vectors with one value per period, and for
+each *pattern* of filed periods the number of providers that have it.
 """
 
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.analytics.totals import positive_lines, provider_quarter_totals
 from claimbook.functions.periods import period_columns
 from claimbook.model import KEY
+from claimbook.scratch import pin
 
+# Patterns are collected if they hold at most this many periods in all. Otherwise each step is a Spark job.
+MAX_COLLECTED_PERIODS = 1_000_000
+_TOLERANCE = 1e-13
 
-def market_cost_index(expenses: DataFrame) -> DataFrame:
-    """The index per period, 100 in the earliest; null where no chain of providers leads back to it."""
-    equations = _normal_equations(provider_quarter_totals(positive_lines(expenses))).toArrow()
-    solved = expenses.sparkSession.createDataFrame(_solve(equations))
-    return solved.select(*period_columns(F.col("quarter")), "n_providers", (100 * F.exp("effect")).alias("cost_index"))
+Pooling = Callable[[np.ndarray], np.ndarray]
 
+# Tasks receive these helpers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _normal_equations(totals: DataFrame) -> DataFrame:
-    """Per two periods that share providers: how many, their weight, and their centred logs in the first period.
 
-    Providers that filed in the same periods are merged first, so periods are paired once per pattern.
-    """
-    providers = totals.groupBy(KEY).agg(
-        F.sort_array(F.collect_list(F.struct("quarter", F.log("total").alias("log")))).alias("filings"),
-        F.avg(F.log("total")).alias("mean_log"),
+def market_cost_index(expenses: DataFrame) -> DataFrame:
+    """The index per period, 100 in the earliest; null where no chain of providers leads back to it."""
+    filing = F.struct("quarter", F.log("total").alias("log"))
+    providers = pin(
+        provider_quarter_totals(positive_lines(expenses))
+        .groupBy(KEY)
+        .agg(F.sort_array(F.collect_list(filing)).alias("filings"), F.avg(filing["log"]).alias("mean_log"))
     )
-    patterns = (
-        providers.select(F.col("filings.quarter").alias("pattern"), "mean_log", F.inline("filings"))
-        .groupBy("pattern", "quarter")
-        .agg(F.count("*").alias("n"), F.sum(F.col("log") - F.col("mean_log")).alias("centred"))
-        .withColumn("weight", F.col("n") / F.size("pattern"))
+    periods = (
+        providers.select("mean_log", F.inline("filings"))
+        .groupBy("quarter")
+        .agg(F.count("*"), F.sum(F.col("log") - F.col("mean_log")))
     )
-    paired = patterns.select("quarter", "n", "weight", "centred", F.explode("pattern").alias("other"))
-    return paired.groupBy("quarter", "other").agg(*(F.sum(name).alias(name) for name in ("n", "weight", "centred")))
-
-
-def _solve(equations: pa.Table) -> pa.Table:
-    quarter, other, n, weight, centred = (column.to_numpy() for column in equations.columns)
-    quarters = np.unique(quarter)
-    row, column = np.searchsorted(quarters, quarter), np.searchsorted(quarters, other)
-    diagonal = np.flatnonzero(row == column)
-    diagonal = diagonal[np.argsort(row[diagonal])]
-    matrix = np.diag(n[diagonal].astype(float))
-    matrix[row, column] -= weight
-
-    is_base = np.arange(len(quarters)) == 0
-    connected = is_base.copy()
-    while (reached := column[connected[row] & ~connected[column]]).size:
-        connected[reached] = True
-    free = connected & ~is_base
-    effect = np.zeros(len(quarters))
-    effect[free] = np.linalg.solve(matrix[np.ix_(free, free)], centred[diagonal][free])
-    return pa.table({"quarter": quarters, "n_providers": n[diagonal], "effect": pa.array(effect, mask=~connected)})
+    quarters, n_providers, centred = (column.to_numpy() for column in periods.toArrow().sort_by("quarter").columns)
+    pool = _pooling(providers.groupBy(F.col("filings.quarter").alias("pattern")).count(), quarters)
+
+    is_earliest = np.arange(len(quarters)) == 0
+    is_connected = _reachable(pool, is_earliest)
+    effect = _solve(pool, n_providers, centred, is_connected & ~is_earliest)
+    solved = pa.table({"quarter": quarters, "n_providers": n_providers, "effect": pa.array(effect, mask=~is_connected)})
+    return expenses.sparkSession.createDataFrame(solved).select(
+        *period_columns(F.col("quarter")), "n_providers", (100 * F.exp("effect")).alias("cost_index")
+    )
+
+
+def _pool(patterns: pa.Table | pa.RecordBatch, quarters: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Average a value per period over each provider's periods, and sum those means over each period's providers."""
+    period = np.searchsorted(quarters, pc.list_flatten(patterns["pattern"]).to_numpy())
+    sizes = pc.list_value_length(patterns["pattern"]).to_numpy()
+    pattern = np.repeat(np.arange(len(sizes)), sizes)
+    means = np.bincount(pattern, values[period]) / sizes
+    return np.bincount(period, (means * patterns["count"].to_numpy())[pattern], len(quarters))
+
+
+def _pooling(patterns: DataFrame, quarters: np.ndarray) -> Pooling:
+    """:func:`_pool` over all patterns."""
+    few = MAX_COLLECTED_PERIODS // max(len(quarters), 1)
+    collected = patterns.limit(few + 1).toArrow()
+    if collected.num_rows <= few:
+        return partial(_pool, collected, quarters)
+    return partial(_pool_in_tasks, pin(patterns), quarters)
+
+
+def _pool_in_tasks(patterns: DataFrame, quarters: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"quarter": quarters, "pooled": _pool(batch, quarters, values)})
+
+    sums = patterns.mapInArrow(pool_batches, "quarter bigint, pooled double").groupBy("quarter").sum("pooled")
+    return sums.toArrow().sort_by("quarter").column(1).to_numpy()
+
+
+def _reachable(pool: Pooling, reached: np.ndarray) -> np.ndarray:
+    """The periods that a chain of shared providers links to the given ones."""
+    while (further := pool(reached.astype(float)) > 0).sum() > reached.sum():
+        reached = further
+    return reached
+
+
+def _solve(pool: Pooling, n_providers: np.ndarray, centred: np.ndarray, is_free: np.ndarray) -> np.ndarray:
+    """Solve ``n_providers * effect - pool(effect) = centred`` for the free periods; the others stay 0."""
+    effect, residual = np.zeros(len(centred)), centred * is_free
+    direction = residual / n_providers
+    error = residual @ direction
+    acceptable = error * _TOLERANCE**2
+    while error > acceptable:
+        response = (n_providers * direction - pool(direction)) * is_free
+        step = error / (direction @ response)
+        effect, residual = effect + step * direction, residual - step * response
+        error, earlier_error = residual @ (residual / n_providers), error
+        direction = residual / n_providers + error / earlier_error * direction
+    return effect

@@ -39,22 +39,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def join_spread(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task.
+    """An inner or left join that never sends all ``rows`` of a hot key to one task.
 
-    ``how`` is ``inner``, ``left`` or ``right``. A lookup within the broadcast limit is broadcast; if its
-    estimate is too large it is first written out and measured, because estimates of aggregates are
-    far too high. Beyond the limit the hot keys of ``rows`` are salted, and only their lookup rows are
-    repeated. ``lookup`` must not come from an explode, whose size the optimizer underestimates.
+    A lookup within the broadcast limit is broadcast, and any other goes to :func:`join_salted`. If its
+    estimate is too large it is first written out and measured, because estimates of aggregates are far too
+    high. Those of an explode are too low, so such a lookup has to be staged by the caller.
     """
+    if not fits_broadcast(lookup):
+        lookup = stage(lookup)
+    if not fits_broadcast(lookup):
+        return join_salted(rows, lookup, on, how, null_safe)
+    join = join_null_safe if null_safe else DataFrame.join
+    return join(rows, F.broadcast(lookup), list(on), how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """An inner, left or right join that salts the hot keys of ``rows`` and repeats only their lookup rows."""
     if how not in ("inner", "left", "right"):
         raise ValueError(f"unsupported join type: {how}")
     join = join_null_safe if null_safe else DataFrame.join
-    if how != "right":
-        if not fits_broadcast(lookup):
-            lookup = stage(lookup)
-        if fits_broadcast(lookup):
-            return join(rows, F.broadcast(lookup), list(on), how)
-
     if how != "left" and not null_safe:
         rows = rows.where(not_null(*on))
     hot_keys = F.broadcast(pin(_hot_keys(rows, on)))

@@ -16,7 +16,7 @@ from claimbook.scratch import pin
 
 Order = Sequence[Column | str]
 
-SLICE = "slice"
+SLICE, INDEX = "slice", "index_in_slice"
 # ``monotonically_increasing_id`` keeps a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
@@ -39,24 +39,22 @@ def cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     """
     # Rows that tie in the whole order are told apart by where they were read, so that copies spread too.
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    position = {SLICE: F.spark_partition_id(), "index_in_slice": F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)}
+    position = {SLICE: F.spark_partition_id(), INDEX: F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)}
     return pin(ranged.sortWithinPartitions(*order).withColumns(position).drop("_origin"))
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, keep_slice: bool = False) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on in the given order."""
-    sliced = cut_into_slices(rows, order)
-    before, _ = _before_slice(sliced, F.count("*"), "bigint")
-    numbered = sliced.withColumn(name, before + F.col("index_in_slice") + 1).drop("index_in_slice")
-    return numbered if keep_slice else numbered.drop(SLICE)
+    return _number(cut_into_slices(rows, order), name).drop(SLICE, INDEX)
 
 
 def rank_with_running_total(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """Add ``place``, the exact ``running_total`` of a money column up to it, and the ``grand_total``."""
-    ranked = number_rows(rows, order, "place", keep_slice=True)
-    before, grand_total = _before_slice(ranked, F.sum(amount), MONEY_TOTAL)
-    within = F.sum(amount).over(Window.partitionBy(SLICE).orderBy("place"))
-    return ranked.withColumns({"running_total": before + within, "grand_total": grand_total}).drop(SLICE)
+    sliced = cut_into_slices(rows, order)
+    before, grand_total = _before_slice(sliced, F.sum(amount), MONEY_TOTAL)
+    within = F.sum(amount).over(Window.partitionBy(SLICE).orderBy(INDEX))
+    totals = {"running_total": before + within, "grand_total": grand_total}
+    return _number(sliced, "place").withColumns(totals).drop(SLICE, INDEX)
 
 
 def slice_offsets(rows: DataFrame, group: str, descending: bool = False) -> DataFrame:
@@ -75,7 +73,12 @@ def number_in_groups(rows: DataFrame, offsets: DataFrame, group: str, order: Ord
     """
     within = F.row_number().over(Window.partitionBy(group, SLICE).orderBy(*order))
     joined = rows.join(offsets.drop("n_rows"), [group, SLICE])
-    return joined.withColumn(name, F.col("n_before") + within).drop(SLICE, "n_before")
+    return joined.withColumn(name, F.col("n_before") + within).drop("n_before")
+
+
+def _number(sliced: DataFrame, name: str) -> DataFrame:
+    before, _ = _before_slice(sliced, F.count("*"), "bigint")
+    return sliced.withColumn(name, before + F.col(INDEX) + 1)
 
 
 def _before_slice(sliced: DataFrame, measure: Column, data_type: str) -> tuple[Column, Column]:

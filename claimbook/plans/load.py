@@ -11,6 +11,7 @@ from claimbook.analytics.registry_changes import merge_updates, missing_provider
 from claimbook.analytics.statement_lines import as_expenses
 from claimbook.functions.periods import FIRST_YEAR, LAST_YEAR, QUARTERS
 from claimbook.functions.roles import ClaimRoles
+from claimbook.model import PERIOD
 from claimbook.scratch import pin
 from claimbook.sinks.warehouse import Warehouse
 from claimbook.sources.consolidated import Claims, conform_expenses, date_by_file_name
@@ -44,9 +45,13 @@ def load_warehouse(
     if not claims.have(key=roles.key, amount=roles.amount):
         not_refreshed.append("despesas")
     else:
-        # Each task counts in a range of its own: ids are unique without another shuffle, but have gaps.
-        expenses = conform_expenses(claims, roles=roles).withColumn("id", F.monotonically_increasing_id() + 1)
-        warehouse.replace_expenses(date_by_file_name(expenses) if period_from_file_name else expenses)
+        expenses = conform_expenses(claims, roles=roles)
+        if period_from_file_name:
+            expenses = date_by_file_name(expenses)
+        # Rebalancing gives each period few, large files. Then each writing task counts in a range of its
+        # own, so ids have gaps but stay unique even if a task is run again.
+        rebalanced = expenses.hint("rebalance", *PERIOD)
+        warehouse.replace_expenses(rebalanced.withColumn("id", F.monotonically_increasing_id() + 1))
 
     if not_refreshed:
         warehouse.create_tables()

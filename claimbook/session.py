@@ -7,7 +7,6 @@ def build_session(app_name: str = "claimbook") -> SparkSession:
     """Return a session for command-line runs. Master, memory and shuffle width are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()

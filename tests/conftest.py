@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
@@ -57,6 +59,7 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr("claimbook.sources.delimited.BLOCK_BYTES", 16)
     monkeypatch.setattr("claimbook.sources.delimited.BLOCK_RECORDS", 2)
     monkeypatch.setattr("claimbook.analytics.history.ID_RUN_BITS", 2)
+    monkeypatch.setattr("claimbook.models.cost_index.MAX_COLLECTED_PERIODS", 0)
 
 
 @pytest.fixture
