@@ -1,73 +1,78 @@
 """An exact self-join of texts that are at most two edits apart.
 
-Cut the longer text of such a pair into thirds: two edits leave at least one third intact, and it
-appears in the other text at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So
-only texts that share a third have to be compared.
+Cut the longer text of such a pair into three segments, anywhere: two edits leave one of them intact,
+and it appears in the other text at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+So only texts that share a segment have to be compared.
 
-Names often share long stock phrases, which would make those buckets huge. But taking the shared third
-out of both texts leaves remainders that are again at most two edits apart. A crowded bucket is
-therefore cut again on the remainders, until it is small or so little is left that all its pairs match.
+Names often share long stock phrases, which would make those buckets huge. But taking the shared segment
+out of both texts leaves remainders that are again at most two edits apart. A crowded bucket is therefore
+cut again, this time through the stretch in which its remainders differ, until it is small or so little is
+left that all its pairs match.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.operators.columns import union_by_name
+from claimbook.operators.columns import computed_once, union_by_name
 from claimbook.operators.joins import join_spread
 from claimbook.operators.partitions import spread
 from claimbook.scratch import pin, stage
 
 MAX_DISTANCE = 2
-MAX_BUCKET_ROWS = 256
+# Up to about this size, comparing within a bucket is cheaper than cutting it again.
+MAX_BUCKET_ROWS = 512
 
 
 def near_pairs(texts: DataFrame, column: str, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Every pair ``text_a < text_b`` of the column's values whose edit ``distance`` is 1 or 2."""
     values = pin(spread(texts.select(F.col(column).alias("text")).dropna().distinct(), "text"))
-    # An entry looks for partners whose remainder is ``shortfall`` characters longer than its own.
-    # An anchor has only ever been cut at its own thirds, and can be that longer partner.
-    entries = values.select(
-        "text",
-        F.col("text").alias("remainder"),
-        F.lit(0).cast("bigint").alias("bucket"),
-        F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))).alias("shortfall"),
-    ).withColumn("is_anchor", F.col("shortfall") == 0)
-
-    settled = []
+    entries, settled = _first_entries(values), []
     while True:
-        entries = _take_out_thirds(entries)
+        entries = _take_out_segments(entries)
         crowded = stage(_crowded_buckets(entries, max_bucket_rows))
         if crowded.isEmpty():
             return _compare(union_by_name([*settled, entries]))
         entries = join_spread(entries, crowded, ["bucket"], "left")
         settled.append(entries.where(F.col("has_anchor").isNull()))
-        entries = pin(entries.where("has_anchor").drop("has_anchor").distinct())
+        entries = pin(spread(entries.where("has_anchor").drop("has_anchor"), "text").distinct())
+        entries = join_spread(entries, _telling_cuts(entries), ["bucket"])
+
 
+def _first_entries(values: DataFrame) -> DataFrame:
+    """Each text once per length that a partner may have, with cuts at the thirds of that length.
+
+    An entry looks for partners whose remainder is ``shortfall`` characters longer than its own. An
+    *anchor* has never been cut at a shifted place, and can be that longer partner.
+    """
+    shortfall = F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE)))
+    partner_length = F.length("text") + F.col("shortfall")
+    return values.withColumn("shortfall", shortfall).withColumns(
+        {
+            "remainder": F.col("text"),
+            "bucket": F.lit(0).cast("bigint"),
+            "is_anchor": F.col("shortfall") == 0,
+            "cuts": F.array(*(partner_length * third / 3 for third in range(4))).cast("array<int>"),
+        }
+    )
 
-def _take_out_thirds(entries: DataFrame) -> DataFrame:
-    """File each entry under every third that it could share with a partner, and take that third out."""
-    remainder, shortfall = F.col("remainder"), F.col("shortfall")
-    third, shift = F.col("third"), F.col("shift")
-    # The first third is flush left and the last flush right. The middle one matters only if both
+
+def _take_out_segments(entries: DataFrame) -> DataFrame:
+    """File each entry under every segment that it could share with a partner, and take that segment out."""
+    remainder, shortfall, segment, shift = map(F.col, ("remainder", "shortfall", "segment", "shift"))
+    # The first segment is flush left and the last flush right. The middle one matters only if both
     # others hold an edit, so it moves by at most one place.
-    cuts = [(0, 0), (1, -1), (1, 0), (1, 1), (2, shortfall)]
-    options = F.array(*(F.struct(F.lit(number).alias("third"), F.lit(by).alias("shift")) for number, by in cuts))
-    partner_length = F.length(remainder) + shortfall
+    places = [(0, 0), (1, -1), (1, 0), (1, 1), (2, shortfall)]
+    options = F.array(*(F.struct(F.lit(number).alias("segment"), F.lit(by).alias("shift")) for number, by in places))
     placed = (
-        entries.select("*", partner_length.alias("partner_length"), F.inline(options))
-        .where((third != 1) | (shortfall - shift <= 1))
-        .withColumns(
-            {
-                "start": (F.col("partner_length") * third / 3).cast("int") - shift,
-                "end": (F.col("partner_length") * (third + 1) / 3).cast("int") - shift,
-            }
-        )
+        entries.select("*", F.inline(options))
+        .where((segment != 1) | (shortfall - shift <= 1))
+        .withColumns({"start": F.get("cuts", segment) - shift, "end": F.get("cuts", segment + 1) - shift})
     )
     start, end = F.col("start"), F.col("end")
     return placed.where((start >= 0) & (end <= F.length(remainder))).select(
         "text",
         F.concat(F.left(remainder, start), F.substr(remainder, end + 1)).alias("remainder"),
-        F.xxhash64("bucket", "partner_length", third, F.substr(remainder, start + 1, end - start)).alias("bucket"),
+        F.xxhash64("bucket", "cuts", segment, F.substr(remainder, start + 1, end - start)).alias("bucket"),
         "shortfall",
         (F.col("is_anchor") & (shift == 0)).alias("is_anchor"),
     )
@@ -80,17 +85,30 @@ def _crowded_buckets(entries: DataFrame, max_bucket_rows: int) -> DataFrame:
     return sizes.where(F.col("n_rows") > max_bucket_rows).drop("n_rows")
 
 
+def _telling_cuts(entries: DataFrame) -> DataFrame:
+    """Per bucket, three non-empty segments that share out the places where its first and last anchor differ."""
+    ends = entries.where("is_anchor").groupBy("bucket")
+    differs = F.zip_with(F.split(F.min("remainder"), ""), F.split(F.max("remainder"), ""), lambda a, b: a != b)
+    places = F.array_compact(F.transform(differs, lambda is_different, place: F.when(is_different, place)))
+    compared = ends.agg(places.alias("places"), F.length(F.min("remainder")).alias("length"))
+
+    length, cuts = F.col("length"), [F.lit(0)]
+    for third in (1, 2):
+        telling = F.get("places", (F.size("places") * third / 3).cast("int"))
+        wanted = F.coalesce(telling, (length * third / 3).cast("int"))
+        cuts.append(F.least(F.greatest(wanted, cuts[-1] + 1), length - 3 + third))
+    return compared.select("bucket", F.array(*cuts, length).alias("cuts"))
+
+
 def _compare(entries: DataFrame) -> DataFrame:
-    anchors = entries.where("is_anchor").select("bucket", F.col("text").alias("anchor"))
-    distance = F.levenshtein("anchor", "text", MAX_DISTANCE)
-    return (
-        entries.select("bucket", "text")
-        .join(anchors.hint("merge"), "bucket")
-        .where((F.col("anchor") != F.col("text")) & (distance > 0))
-        .select(
-            F.least("anchor", "text").alias("text_a"),
-            F.greatest("anchor", "text").alias("text_b"),
-            distance.alias("distance"),
-        )
+    """Compare the short remainders within each bucket, and the whole texts only of the pairs that pass."""
+    filed = spread(entries.select("bucket", "is_anchor", "text", "remainder"), "bucket")
+    anchors = filed.where("is_anchor").drop("is_anchor").toDF("bucket", "anchor", "anchor_remainder")
+    is_near = F.levenshtein("anchor_remainder", "remainder", MAX_DISTANCE) >= 0
+    pairs = (
+        filed.join(anchors.hint("merge"), "bucket")
+        .where((F.col("anchor") != F.col("text")) & is_near)
+        .select(F.least("anchor", "text").alias("text_a"), F.greatest("anchor", "text").alias("text_b"))
         .distinct()
     )
+    return computed_once(pairs, distance=F.levenshtein("text_a", "text_b", MAX_DISTANCE)).where("distance > 0")
