@@ -30,10 +30,10 @@ def audit_keys(expenses: DataFrame, providers: DataFrame) -> DataFrame:
         .when(F.col(KEY).isNull(), "null_provider_key")
         .when(F.col("n_rows") > 1, "duplicate_provider")
     )
-    judged = provider_rows.join(lines, KEY, "full").select(
+    checked = provider_rows.join(lines, KEY, "full").select(
         violation.alias("violation"), KEY, F.coalesce("n_rows", "n_lines").alias("n")
     )
-    return judged.where(not_null("violation"))
+    return checked.where(not_null("violation"))
 
 
 def duplicate_lines(expenses: DataFrame) -> DataFrame:

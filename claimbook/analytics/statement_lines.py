@@ -37,7 +37,7 @@ def claim_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_claim(F.col("descricao")))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Each line once, with its key, its opening balance ``valor``, and the first ``verdict`` that applies."""
     parsed = computed_once(
         lines.distinct(), registro_ans=whole_number(F.col("reg_ans")), valor=statement_amount(F.col("vl_saldo_inicial"))

@@ -41,9 +41,9 @@ def trimmed_market_average(expenses: DataFrame, deviations: float = 3.0) -> Data
         .select(quarter_index().alias("quarter"), AMOUNT, F.log(AMOUNT).alias("log"))
         .withColumn("band", F.floor(F.col("log") * BANDS_PER_UNIT))
     )
-    cells = _judge(_summarize(lines, F.lit(0)), deviations)
+    cells = _mark(_summarize(lines, F.lit(0)), deviations)
     while not cells.where("is_unsure").isEmpty():
-        cells = _judge(cells.where("not is_unsure").unionByName(_split(lines, cells.where("is_unsure"))), deviations)
+        cells = _mark(cells.where("not is_unsure").unionByName(_split(lines, cells.where("is_unsure"))), deviations)
 
     def kept(name: str) -> Column:
         return F.when(F.col("is_kept"), F.col(name))
@@ -82,7 +82,7 @@ def _split(lines: DataFrame, cells: DataFrame) -> DataFrame:
     return _summarize(inside, F.struct(start, F.floor(share * PARTS_PER_SPLIT)))
 
 
-def _judge(cells: DataFrame, deviations: float) -> DataFrame:
+def _mark(cells: DataFrame, deviations: float) -> DataFrame:
     return stage(cells.groupBy("quarter").applyInArrow(lambda period: _trim(period, deviations), cells.schema))
 
 

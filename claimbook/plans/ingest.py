@@ -61,16 +61,16 @@ def ingest_claims(
     One pass takes stock of headers and defects, and a second writes the lines. The skipped files are
     listed in the table ``<output>/skipped``. If no file is usable, nothing is written.
     """
-    judged = statements.require_description(statements.open_statements(archives, files), roles)
-    files_by_column, skipped = _take_stock(judged)
+    checked = statements.require_description(statements.open_statements(archives, files), roles)
+    files_by_column, skipped = _take_stock(checked)
     columns = list(files_by_column)
-    spark = judged.sparkSession
+    spark = checked.sparkSession
     if not columns:
         log.warning("no usable statement; nothing was written")
         return IngestResult(empty_table(spark, _CLAIM_SCHEMA), skipped, None, 0)
 
     headers = {role: _unused(header, columns) for role, header in ROLE_HEADERS.items()}
-    consolidated = statements.keep_claims(statements.statement_records(judged, roles, columns)).select(
+    consolidated = statements.keep_claims(statements.statement_records(checked, roles, columns)).select(
         *(F.col(role).alias(header) for role, header in headers.items()), *statements.united_columns(columns)
     )
     counter = Observation()

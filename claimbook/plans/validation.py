@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbook.analytics.statement_lines import ACCEPTED, NOT_CLAIM, judge_lines
+from claimbook.analytics.statement_lines import ACCEPTED, NOT_CLAIM, check_lines
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sources.tables import SCHEMAS
 
@@ -13,7 +13,7 @@ _SCHEMA = f"{SCHEMAS['statement_lines']}, registro_ans bigint, valor decimal(18,
 
 
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Judge every line, store it with its raw fields under its ``destination``, and return all of them.
+    """Check every line, store it with its raw fields under its ``destination``, and return all of them.
 
     The destinations ``accepted``, ``quarantine`` and ``not_claim`` are folders written in a single pass,
     so they are always published together.
@@ -21,7 +21,7 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     verdict = F.col("verdict")
     destination = F.when(verdict.isin(ACCEPTED, NOT_CLAIM), verdict).otherwise(QUARANTINE)
     with VersionedFolder(lines.sparkSession, output).publishing() as folder:
-        judge_lines(lines).withColumn("destination", destination).write.partitionBy("destination").parquet(folder)
+        check_lines(lines).withColumn("destination", destination).write.partitionBy("destination").parquet(folder)
     return read_validated(lines.sparkSession, output)
 
 

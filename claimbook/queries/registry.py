@@ -76,7 +76,8 @@ def state_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_TOTALS_AS_OF_SQL = f"""
 WITH located AS (
     SELECT ano, trimestre, valor_despesa,
-           if(update_id IS NULL, (SELECT min(uf) FROM operadoras o WHERE o.registro_ans = d.registro_ans), u.uf) AS state
+           if(update_id IS NULL, (SELECT min(uf) FROM operadoras o WHERE o.registro_ans = d.registro_ans), u.uf)
+               AS state
     FROM (SELECT *, {NEXT_QUARTER_BEGINS} AS closes FROM despesas WHERE valor_despesa IS NOT NULL AND {VALID_PERIOD}) d
     LEFT JOIN operadora_updates u ON u.registro_ans = d.registro_ans AND vigente_em < closes
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY vigente_em DESC, update_id DESC) = 1)

@@ -23,9 +23,9 @@ _CURRENT_LINES = f"""(
 
 
 def validate_statement_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge every raw line, store the good claims and quarantine the others with a reason."""
-    judged = validate_lines(load(spark, data_dir, "statement_lines"), output or new_folder(spark, "validated"))
-    return judged.select(*LINE_ID, KEY, "valor", "verdict")
+    """Check every raw line, store the good claims and quarantine the others with a reason."""
+    checked = validate_lines(load(spark, data_dir, "statement_lines"), output or new_folder(spark, "validated"))
+    return checked.select(*LINE_ID, KEY, "valor", "verdict")
 
 
 VALIDATE_STATEMENT_LINES_SQL = f"""

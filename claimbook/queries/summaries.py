@@ -79,7 +79,8 @@ def format_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _display_sql(thousandths: str) -> str:
     return rf"""
-       CASE WHEN {thousandths} < 0 THEN '-' ELSE '' END || replace(format('{{:,}}', abs({thousandths}) // 1000), ',', '.')
+       CASE WHEN {thousandths} < 0 THEN '-' ELSE '' END
+       || replace(format('{{:,}}', abs({thousandths}) // 1000), ',', '.')
        || ',' || regexp_replace(lpad((abs({thousandths}) % 1000)::VARCHAR, 3, '0'), '^(..)0', '\1')"""
 
 

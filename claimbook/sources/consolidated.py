@@ -37,7 +37,8 @@ class ClaimFiles:
         return not with_roles(self.opened, **roles).isEmpty()
 
     def texts(self, defaults: Mapping[str, str | None], **roles: Role) -> DataFrame:
-        bound = with_optional_roles(self.opened, **roles).dropna(subset=[name for name in roles if name not in defaults])
+        required = [name for name in roles if name not in defaults]
+        bound = with_optional_roles(self.opened, **roles).dropna(subset=required)
         values = [field(name, absent=defaults.get(name)).alias(name) for name in roles]
         return records(bound).select("file_path", "landed_at", *values)
 

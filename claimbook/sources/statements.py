@@ -39,7 +39,8 @@ def open_statements(
         sources.append(parts.select("file_path", "member_path", "part_no", "is_sound", "file_bytes"))
     if files is not None:
         whole = {"member_path": F.lit(None).cast("string"), "part_no": F.lit(0), "is_sound": F.lit(True)}
-        sources.append(files.where(is_csv_name(F.col("file_path"))).select("file_path", "file_bytes").withColumns(whole))
+        csv_files = files.where(is_csv_name(F.col("file_path")))
+        sources.append(csv_files.select("file_path", "file_bytes").withColumns(whole))
     defect = (
         F.when(~F.col("is_sound"), DAMAGED_ARCHIVE)
         .when(F.isnull("header"), F.when(F.isnotnull("part_no"), EMPTY))

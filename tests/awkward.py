@@ -268,6 +268,7 @@ def _updates(chance: random.Random) -> list[tuple]:
 def _requests(chance: random.Random) -> list[tuple]:
     pages = ((None, None), (2, 3), (1, 100), (3, None), (0, 5), (1, 0), (1, 101), (2**31 - 1, 100))
     asked = [("list", term, *page, None) for term in _TERMS for page in pages] + [("list", None, 1, 2, None)] * 40
-    asked += [(route, None, None, None, key) for route in ("detail", "history") for key in (1, 1, 1, 3, 39, 90, 99, None)]
+    for route in ("detail", "history"):
+        asked += [(route, None, None, None, key) for key in (1, 1, 1, 3, 39, 90, 99, None)]
     chance.shuffle(asked)
     return [(number, NEW_YEAR, *request) for number, request in enumerate(asked)]

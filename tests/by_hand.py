@@ -68,7 +68,8 @@ class Sheet:
 
     @classmethod
     def parse(cls, content: bytes, encoding: str = "latin-1", separator: str = ";") -> "Sheet":
-        rows = [row for row in csv.reader(io.StringIO(content.decode(encoding), newline=""), delimiter=separator) if row]
+        text = io.StringIO(content.decode(encoding), newline="")
+        rows = [row for row in csv.reader(text, delimiter=separator) if row]
         return cls(rows[0] if rows else [], rows[1:])
 
     def normalized(self) -> "Sheet":

@@ -109,10 +109,13 @@ def test_trimming_within_one_band_and_on_the_limit(spark):
     close = [10**8 + round(chance.paretovariate(0.7) % 10**5 * chance.choice((-1, 1))) for _ in range(3000)]
     periods = {"1T": close, "2T": [7] * 30, "3T": [10] * 9 + [500], "4T": [10] * 10 + [500]}
     lines = [(None, 2023, quarter, amount) for quarter, amounts in periods.items() for amount in amounts]
-    assert_same_rows(
-        trimmed_market_average(frame(spark, "despesas", expense_rows(lines))).drop("ano"),
-        [("1T", *trim_by_hand(close)), ("2T", 30, 30, 7, 7, 7), ("3T", 10, 10, 59, 10, 500), ("4T", 11, 10, 10, 10, 10)],
-    )
+    expected = [
+        ("1T", *trim_by_hand(close)),
+        ("2T", 30, 30, 7, 7, 7),
+        ("3T", 10, 10, 59, 10, 500),
+        ("4T", 11, 10, 10, 10, 10),
+    ]
+    assert_same_rows(trimmed_market_average(frame(spark, "despesas", expense_rows(lines))).drop("ano"), expected)
 
 
 def test_cost_index_equals_least_squares_with_every_effect(spark, data_dir):
@@ -149,8 +152,8 @@ def test_forecast_covers_every_provider_and_beats_the_plain_mean(spark, data_dir
 def test_forecast_is_blind_to_the_target_and_later_periods(spark, awkward_dir):
     expenses, providers = load_stored(spark, awkward_dir)
     past = expenses.where("ano < 2023 OR (ano = 2023 AND trimestre < '3T')")
-    with_future, without = (forecast_expenses(lines, providers, 2023, "3T").drop("actual") for lines in (expenses, past))
-    assert_same_rows(with_future, rows_of(without))
+    knowing, blind = (forecast_expenses(lines, providers, 2023, "3T").drop("actual") for lines in (expenses, past))
+    assert_same_rows(knowing, rows_of(blind))
 
 
 def test_planted_freaks_rank_above_season_growth_and_peer_shocks(spark):

@@ -225,6 +225,6 @@ def test_history_documents(spark, data_dir, tmp_path):
 
     result = rows_of(lookups.history_documents(spark, data_dir, str(tmp_path)))
     assert_same_rows([(*row[:-1], json.loads(row[-1], parse_float=Decimal)) for row in result], expected)
-    written = [line for file in Path(published(spark, tmp_path)).glob("*.json") for line in file.read_bytes().splitlines()]
+    written = b"".join(file.read_bytes() for file in Path(published(spark, tmp_path)).glob("*.json")).splitlines()
     documents = [(json.loads(line, parse_float=Decimal)["documento"],) for line in written]
     assert_same_rows(documents, [row[-1:] for row in expected])

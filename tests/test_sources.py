@@ -66,8 +66,8 @@ def test_no_damage_to_an_archive_stops_the_job(spark):
     # Made-up damage: every byte of a sound archive is changed in turn, and it is cut off at every length.
     sound = zipped({"é.csv": STATEMENT})
     contents = {f"cut {at}": sound[:at] for at in range(len(sound))}
-    for flip in (1, 4, 0xFF):
-        contents |= {f"{flip} {at}": sound[:at] + bytes([byte ^ flip]) + sound[at + 1 :] for at, byte in enumerate(sound)}
+    for at, byte in enumerate(sound):
+        contents |= {f"{flip} {at}": sound[:at] + bytes([byte ^ flip]) + sound[at + 1 :] for flip in (1, 4, 0xFF)}
     parts = unpack(landed(spark, contents)).collect()
     assert {part.file_path for part in parts} == set(contents)
     assert not any(part.is_sound for part in parts if part.file_path.startswith("cut"))
