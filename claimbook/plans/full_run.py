@@ -1,9 +1,9 @@
 """The four stages from landed files to the warehouse, run in order and resumable."""
 
-import hashlib
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from claimbook.operators.joins import join_null_safe
 from claimbook.plans.ingest import IngestResult, ingest_claims
 from claimbook.plans.load import LoadReport, load_warehouse
 from claimbook.plans.placeholder_registry import write_placeholder_registry
+from claimbook.plans.progress import Progress
 from claimbook.plans.summary_report import write_summary_report
 from claimbook.sinks.locale_csv import read_locale_csv
 from claimbook.sinks.versions import VersionedFolder
@@ -53,51 +54,45 @@ class Workspace:
         self.placeholders = VersionedFolder(spark, f"{location}/placeholder_registry")
         self.report = VersionedFolder(spark, f"{location}/summary")
         self.warehouse = Warehouse(spark, f"{location}/warehouse", database)
-        self._progress = f"{location}/_progress"
+        self._progress = Progress(spark, f"{location}/_progress")
 
     def ingest(self, archives: DataFrame, files: DataFrame) -> IngestResult:
         """Stage 1: consolidate the claims of the landed files."""
-        result = ingest_claims(archives, files, self.claims.path, self.roles)
-        if result.folder is None:
-            raise MissingInputError("none of the landed files is a usable statement")
-        return result
+        return self._ingest(archives, files, fingerprint(archives.unionByName(files)))
 
     def derive_placeholders(self) -> DataFrame:
         """Stage 2: write a stand-in registry for the providers in the claims."""
-        return write_placeholder_registry(self._claims(), self.placeholders.path)
+        with self._recording("placeholders"):
+            return write_placeholder_registry(self._claims(), self.placeholders.path)
 
     def summarize(self, require_registry: bool = True) -> DataFrame:
         """Stage 3: write the summary report."""
-        return write_summary_report(self._claims(), self._registry(require_registry), self.report.path)
+        with self._recording("summary"):
+            return write_summary_report(self._claims(), self._registry(require_registry), self.report.path)
 
     def load(self) -> LoadReport:
         """Stage 4: replace both warehouse tables."""
-        return load_warehouse(self.warehouse, self._claims(), self._registry(), self.period_from_file_name)
+        with self._recording("load"):
+            return load_warehouse(self.warehouse, self._claims(), self._registry(), self.period_from_file_name)
 
     def run(self, archives: DataFrame, files: DataFrame, refresh: bool = False) -> list[str]:
         """Run the stages that are not finished, and return their names. ``refresh`` runs them all.
 
-        A stage is finished once it has completed with the same landed files, claims and settings. So a run
-        after a stop goes on where that one ended, and a run after a new delivery starts from the ingest.
+        A stage is finished once it has completed with the inputs and settings that it would get now. So a
+        run after a stop goes on where that one ended, and a run after a new delivery starts from the ingest.
         """
-        present = [path for path in self.registries if filesystem.exists(self.spark, path)]
-        registries = [fingerprint(scan_files(self.spark, path, "csv")) for path in present]
-        stages = {
-            "ingest": (partial(self.ingest, archives, files), (fingerprint(archives.unionByName(files)), self.roles)),
-            "placeholders": (self.derive_placeholders, ()),
-            "summary": (self.summarize, registries),
-            "load": (self.load, (registries, self.period_from_file_name)),
-        }
-        ran = []
-        for name, (run_stage, inputs) in stages.items():
-            if refresh or self._last_receipt(name) != self._receipt(inputs):
+        ran, landed = [], fingerprint(archives.unionByName(files))
+        if refresh or not self._progress.is_finished("ingest", (landed, *self._inputs("ingest"))):
+            self._ingest(archives, files, landed)
+            ran.append("ingest")
+        later_stages = {"placeholders": self.derive_placeholders, "summary": self.summarize, "load": self.load}
+        for name, run_stage in later_stages.items():
+            if not self._progress.is_finished(name, self._inputs(name)):
                 run_stage()
-                self._file_receipt(name, self._receipt(inputs))
                 ran.append(name)
-            else:
-                log.info("stage %s is already finished", name)
         if "load" not in ran:
             self.warehouse.create_tables()
+        log.info("stages run: %s", ", ".join(ran) or "none, all were finished")
         return ran
 
     def read_report(self) -> DataFrame:
@@ -118,18 +113,30 @@ class Workspace:
             .select(KEY, "razao_social", "stored_lines", "stored_total", "report_total")
         )
 
-    def _receipt(self, inputs: object) -> str:
-        """A digest of a stage's own inputs and of the claims that are now published."""
-        claims_version = (self.claims.current() or "").rpartition("/")[2]
-        return hashlib.sha256(repr((claims_version, inputs)).encode()).hexdigest()
-
-    def _last_receipt(self, stage: str) -> str | None:
-        names = filesystem.list_names(self.spark, f"{self._progress}/{stage}")
-        return names[-1].partition("-")[2] if names else None
+    def _ingest(self, archives: DataFrame, files: DataFrame, landed: str) -> IngestResult:
+        result = ingest_claims(archives, files, self.claims.path, self.roles)
+        if result.folder is None:
+            raise MissingInputError("none of the landed files is a usable statement")
+        self._progress.record("ingest", (landed, *self._inputs("ingest")))
+        return result
 
-    def _file_receipt(self, stage: str, receipt: str) -> None:
-        folder = f"{self._progress}/{stage}"
-        filesystem.create_marker(self.spark, f"{folder}/{len(filesystem.list_names(self.spark, folder)):08d}-{receipt}")
+    @contextmanager
+    def _recording(self, stage: str) -> Iterator[None]:
+        inputs = self._inputs(stage)
+        yield
+        self._progress.record(stage, inputs)
+
+    def _inputs(self, stage: str) -> tuple:
+        """The published versions and the settings that a stage's output stands or falls with."""
+        claims = basename(self.claims.current() or "")
+        if stage == "ingest":
+            return claims, self.roles
+        if stage == "placeholders":
+            return (claims,)
+        present = [path for path in self.registries if filesystem.exists(self.spark, path)]
+        registries = [fingerprint(scan_files(self.spark, path, "csv")) for path in present]
+        inputs = claims, basename(self.placeholders.current() or ""), registries
+        return (*inputs, self.period_from_file_name) if stage == "load" else inputs
 
     def _claims(self) -> ClaimExport:
         return ClaimExport(read_locale_csv(self.spark, self.claims.path))

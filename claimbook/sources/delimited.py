@@ -28,12 +28,14 @@ UTF_8 = "UTF-8"
 CONTENT_COLUMNS = ("text", "separator", "header")
 
 # A file above this size is cut into blocks of whole records, which are split by different tasks.
-BLOCK_BYTES = 1 << 20
-BLOCK_RECORDS = 10_000
+BLOCK_BYTES = 64 << 10
 
 # Patterns for ';'. Another separator is substituted for it.
 _QUOTED = r'"(?:[^"]+|"")*+"'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^;\n]){_QUOTED}|"|\r(?!\n))++'
+_LINE_ENDS = r"(?:\r?\n)*+"
+_STEP_LENGTH = 128
+_STEP = rf'[^"]{{1,{_STEP_LENGTH}}}+|(?<![^;\n]){_QUOTED}|"'
 _FIELD = rf"((?:{_QUOTED})?+[^;]*);"
 
 
@@ -46,7 +48,7 @@ def open_files(
     """
     text, separator = _decode(F.col("file_bytes"), encoding), F.lit(";")
     if comma_fallback:
-        separator = F.when(text.rlike(rf"\A(?:\r?\n)*+(?:{_QUOTED})?+[^;\n]*+;"), separator).otherwise(",")
+        separator = F.when(text.rlike(rf"\A{_LINE_ENDS}(?:{_QUOTED})?+[^;\n]*+;"), separator).otherwise(",")
 
     def names(record: Column) -> Column:
         return F.transform(_split(record), tidy_name) if tidy_name else _split(record)
@@ -85,7 +87,9 @@ def all_records(opened: DataFrame) -> DataFrame:
 
 def unsplit_records(opened: DataFrame) -> DataFrame:
     """Like :func:`all_records`, with the text of each ``record`` instead of its fields."""
-    block = _pattern(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{BLOCK_RECORDS}}}+")
+    # A block is a bounded number of steps that never end inside quotes, and then the rest of that record.
+    steps = rf"(?:{_STEP}){{0,{max(BLOCK_BYTES // _STEP_LENGTH, 1)}}}+"
+    block = _pattern(rf"(?!\z){_LINE_ENDS}{steps}(?:{_RECORD})?+{_LINE_ENDS}")
     cut = F.when(F.octet_length("text") > BLOCK_BYTES, F.regexp_extract_all("text", block, 0))
     blocks = opened.select(
         "*",

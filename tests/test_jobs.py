@@ -174,8 +174,10 @@ def test_full_run(spark, filled_dir):
 def test_full_run_resumes_after_a_stop(spark, tmp_path, stop_before_publishing):
     inputs = landed(spark, {}), landed(spark, {"b.csv": RENAMED})
     workspace = Workspace(spark, str(tmp_path))
+    claims = workspace.ingest(*inputs).folder
     with stop_before_publishing("summary"):
         workspace.run(*inputs)
+    assert workspace.claims.current() == claims
     assert list(tmp_path.glob("summary/*/*.csv")) and workspace.report.current() is None
 
     assert workspace.run(*inputs) == ["summary", "load"]

@@ -30,6 +30,7 @@ def random_csv(seed: int, n_records: int, encoding: str = LATIN_1) -> bytes:
 @pytest.mark.parametrize("encoding", [LATIN_1, UTF_8])
 def test_records_equal_those_of_the_standard_library(spark, as_if_large, encoding):
     contents = {str(seed): random_csv(seed, seed % 12, encoding) for seed in range(200)}
+    contents |= {f"plain {width}": (b"a;" + b"b" * width + b'\r\n"c\n";d\r\n') * 3 for width in range(120, 130)}
     expected = []
     for path, content in contents.items():
         sheet = by_hand.Sheet.parse(content, encoding)
