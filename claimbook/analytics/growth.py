@@ -30,7 +30,7 @@ def top_growth(
         .where(F.col("despesa_t1") > 0)
         .withColumn("crescimento_percentual", growth)
     )
-    return _as_doubles(top(growing, [F.desc("crescimento_percentual"), KEY, "razao_social"], k))
+    return _as_doubles(top(growing, "crescimento_percentual", [KEY, "razao_social"], k))
 
 
 def quarterly_provider_stats(expenses: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def top_providers(expenses: DataFrame, providers: DataFrame, k: int = 5) -> Data
         .groupBy("razao_social")
         .agg(F.min("uf").alias("uf"), F.sum(F.col("total") * F.col("copies")).alias("total"))
     )
-    return top(names, [F.desc("total"), "razao_social"], k).withColumn("total", F.col("total").cast("double"))
+    return top(names, "total", ["razao_social"], k).withColumn("total", F.col("total").cast("double"))
 
 
 def provider_ranking(expenses: DataFrame) -> DataFrame:
@@ -105,4 +105,4 @@ def _leading_states(totals: DataFrame, providers: DataFrame, k: int) -> DataFram
         .groupBy("uf")
         .agg(F.sum(F.col("total") * copies).alias("total"), F.sum(F.col("n_amounts") * copies).alias("n_amounts"))
     )
-    return top(states, [F.desc("total"), "uf"], k)
+    return top(states, "total", ["uf"], k)

@@ -70,7 +70,7 @@ def largest_first() -> list[Column | str]:
 
 def top_summary(summary: DataFrame, k: int = 3) -> DataFrame:
     """The summary's ``k`` largest rows."""
-    return top(summary, largest_first(), k)
+    return top(summary, "Total_Despesas", SUMMARY_KEY, k)
 
 
 def enrich_expenses(expenses: DataFrame, providers: DataFrame) -> DataFrame:

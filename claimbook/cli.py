@@ -1,6 +1,7 @@
 """The command line: run the stages, ask the warehouse, or run any query over a data folder."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -44,6 +45,7 @@ _ARGUMENTS = {
     "--page": {"type": int, "default": 1},
     "--limit": {"type": int, "default": lookups.DEFAULT_PAGE_SIZE, "help": "rows per page"},
     "--year": {"type": int, "default": DEFAULT_YEAR},
+    "--output": {"help": "where a job keeps what it writes; give it again to resume a stream or update a table"},
     "--save": {"help": "publish the result as a Parquet table here instead of printing it"},
 }
 
@@ -87,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     add("top-providers", "the names with the highest expenses", _show_report, "workspace")
     add("statistics", "the dashboard's figures", _show_report, "workspace")
     add("queries", "list the queries", _list_queries)
-    add("query", "run a query over a data folder", _run_query, "name data_dir --save")
+    add("query", "run a query over a data folder", _run_query, "name data_dir --output --save")
     return parser
 
 
@@ -143,7 +145,10 @@ def _run_query(arguments: Arguments) -> None:
     query = all_queries().get(arguments.name)
     if query is None:
         raise ValueError(f"there is no query named {arguments.name}")
-    result = query(build_session(), arguments.data_dir)
+    if arguments.output and "output" not in inspect.signature(query).parameters:
+        raise ValueError(f"{arguments.name} writes nothing; use --save to keep its result")
+    options = {"output": arguments.output} if arguments.output else {}
+    result = query(build_session(), arguments.data_dir, **options)
     if arguments.save:
         publish_table(result, arguments.save)
     else:

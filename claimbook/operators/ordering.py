@@ -21,9 +21,12 @@ SLICE, INDEX = "slice", "index_in_slice"
 _INDEX_MASK = (1 << 33) - 1
 
 
-def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows with their ``place``, counted from 1. Only those rows meet in one task."""
-    return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+def top(rows: DataFrame, by: str, ties: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` rows with the largest ``by``, nulls last, and their ``place``. Only those rows meet in one task."""
+    rank = F.struct(F.isnull(by), -F.col(by), *ties)
+    leaders = rows.orderBy(F.desc(by), *ties).limit(k)
+    listed = leaders.agg(F.sort_array(F.collect_list(F.struct(rank, F.struct("*").alias("row")))).alias("leaders"))
+    return listed.select(F.posexplode("leaders.row")).select((F.col("pos") + 1).alias("place"), "col.*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -46,6 +46,7 @@ class Workspace:
         period_from_file_name: bool = False,
         roles: StatementRoles = StatementRoles(),
     ):
+        location = location.rstrip("/")
         self.spark = spark
         self.registries = registries
         self.period_from_file_name = period_from_file_name

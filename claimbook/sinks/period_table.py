@@ -58,7 +58,7 @@ class PeriodTable:
         _publish(rows, self._replacements(load) if load else self._loads)
 
     def _replacements(self, load: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{load}-replacements")
+        return VersionedFolder(self.spark, f"{load}/_replacements")
 
 
 def _publish(rows: DataFrame, target: VersionedFolder) -> None:

@@ -13,7 +13,8 @@ from claimbook.sources.tables import read_parquet
 class Warehouse:
     """``operadoras`` and ``despesas`` under one location. Every change is all or nothing.
 
-    With a ``database``, both are also external tables of that database, kept current for SQL users.
+    With a ``database``, both are also external tables of that database. The catalog follows each change
+    one partition at a time, so a SQL query that starts in that moment may see old and new periods together.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):

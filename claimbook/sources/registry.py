@@ -1,5 +1,6 @@
 """The published provider registry: Latin-1 CSV with ``;`` or ``,``, in one or more copies."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from claimbook.sources.delimited import (
 )
 from claimbook.sources.files import scan_files
 
+log = logging.getLogger(__name__)
+
 LOCAL, DOWNLOAD = "local", "download"
 
 
@@ -42,6 +45,7 @@ def first_available(spark: SparkSession, locations: Sequence[str]) -> DataFrame
             registry = open_registry(scan_files(spark, location, "csv"))
             if not registry.isEmpty():
                 return registry
+        log.warning("there is no registry at %s", location)
     return None
 
 

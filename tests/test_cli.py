@@ -75,3 +75,12 @@ def test_queries_by_name(spark, awkward_dir, tmp_path, capsys):
     assert "market_average" in capsys.readouterr().out
     assert main(["query", "market_average", awkward_dir, "--save", str(tmp_path)]) == 0
     assert read_table(spark, str(tmp_path)).count() == 8
+
+
+def test_a_job_run_again_on_its_output_changes_nothing(spark, awkward_dir, tmp_path, capsys):
+    answers = []
+    for _ in range(2):
+        assert main(["query", "complete_registry", awkward_dir, "--output", str(tmp_path)]) == 0
+        answers.append((sorted(capsys.readouterr().out.split("\n")), sorted(tmp_path.rglob("*"))))
+    assert answers[0] == answers[1]
+    assert main(["query", "market_average", awkward_dir, "--output", str(tmp_path)]) == 1
