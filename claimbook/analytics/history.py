@@ -7,15 +7,12 @@ from claimbook.analytics.providers import smallest_attributes
 from claimbook.functions.aggregates import total_of
 from claimbook.model import AMOUNT, KEY, PERIOD
 from claimbook.operators.columns import not_null
-from claimbook.operators.ordering import SLICE, number_in_groups, slice_offsets
+from claimbook.operators.ordering import SLICE, number_in_groups, slice_offsets, with_runs
 from claimbook.scratch import stage
 
 LINE_COLUMNS = (*PERIOD, AMOUNT, "descricao")
 LINES_PER_DOCUMENT = 1000
 
-# Ids are unique, so lines whose ids agree in all but this many bits number about a million at most.
-ID_RUN_BITS = 20
-
 
 def provider_history(expenses: DataFrame, providers: DataFrame, key: int) -> DataFrame:
     """One provider's lines in order; none if it is not registered."""
@@ -64,8 +61,8 @@ def _numbered_lines(expenses: DataFrame, wanted: DataFrame) -> tuple[DataFrame,
     A provider's lines are sliced by period and run of ids, so even the largest is spread over many
     tasks. Providers are joined to the slices, not to the lines.
     """
-    id_run = F.shiftright("id", ID_RUN_BITS)
-    lines = expenses.select(KEY, "id", *LINE_COLUMNS, F.struct(*PERIOD, (-id_run).alias("run")).alias(SLICE))
+    newest_highest = F.struct(*PERIOD, (-F.col("run")).alias("run"))
+    lines = with_runs(expenses, "id", "run").select(KEY, "id", *LINE_COLUMNS, newest_highest.alias(SLICE))
     offsets = stage(wanted.join(slice_offsets(lines, KEY, descending=True), KEY, "left"))
     has_lines = not_null("is_registered", "n_rows")
     is_first_slice = F.coalesce("n_before", F.lit(0)) == 0

@@ -4,10 +4,12 @@ The rows are cut into consecutive slices. Each slice is sorted and numbered on i
 of the slices before it give its offset.
 """
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal, localcontext
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from claimbook.scratch import pin
 Order = Sequence[Column | str]
 
 SLICE, INDEX = "slice", "index_in_slice"
+# The mean length of a run. Runs grow longer once a table would have more than the maximum.
+ROWS_PER_RUN = 250_000
+MAX_RUNS = 100_000
 # ``monotonically_increasing_id`` keeps a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
@@ -60,6 +65,18 @@ def rank_with_running_total(rows: DataFrame, order: Order, amount: str) -> DataF
     return _number(sliced, "place").withColumns(totals).drop(SLICE, INDEX)
 
 
+def with_runs(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a run number that rises with a numeric column of mostly different values, however they are distributed.
+
+    Unlike :func:`cut_into_slices` this moves no row: a few sampled values become the borders of the runs.
+    """
+    sample = rows.select(F.col(column).cast("double")).sample(1 / ROWS_PER_RUN, seed=0)
+    borders = {value for (value,) in sample.orderBy(F.xxhash64(column)).take(MAX_RUNS)}
+    splits = [-math.inf, *sorted(borders or {0.0}), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
+    return bucketed.withColumn(name, F.col(name).cast("int"))
+
+
 def slice_offsets(rows: DataFrame, group: str, descending: bool = False) -> DataFrame:
     """Per group and ``slice``, its number of rows ``n_rows`` and that of the slices before it, ``n_before``."""
     slices = Window.partitionBy(group).orderBy(F.desc(SLICE) if descending else F.asc(SLICE))

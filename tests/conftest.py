@@ -57,7 +57,7 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr("claimbook.operators.joins.ROWS_PER_SALT", 2)
     monkeypatch.setattr("claimbook.operators.joins.HOT_KEY_ROWS", 2)
     monkeypatch.setattr("claimbook.sources.delimited.BLOCK_BYTES", 16)
-    monkeypatch.setattr("claimbook.analytics.history.ID_RUN_BITS", 2)
+    monkeypatch.setattr("claimbook.operators.ordering.ROWS_PER_RUN", 10)
     monkeypatch.setattr("claimbook.models.cost_index.MAX_COLLECTED_PERIODS", 0)
 
 
