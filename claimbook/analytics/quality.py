@@ -11,7 +11,7 @@ from claimbook.functions.periods import has_valid_period, period_columns, quarte
 from claimbook.model import AMOUNT, KEY, PERIOD
 from claimbook.operators.columns import not_null, union_by_name
 from claimbook.operators.joins import join_null_safe, join_spread
-from claimbook.operators.median import lower_median
+from claimbook.operators.median import far_above_median
 
 
 def row_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,8 +80,5 @@ def filing_gaps(expenses: DataFrame) -> DataFrame:
 def suspect_amounts(expenses: DataFrame, factor: int = 50) -> DataFrame:
     """Lines of at least ``factor`` times their provider's median positive amount."""
     lines = positive_lines(expenses).where(not_null(KEY)).select("id", KEY, AMOUNT)
-    medians = lower_median(lines, KEY, AMOUNT).withColumnRenamed("median", "median_amount")
-    compared = join_spread(lines, medians, [KEY]).where(F.col(AMOUNT) >= F.col("median_amount") * factor)
-    return compared.select(
-        "id", KEY, AMOUNT, "median_amount", ratio(F.col(AMOUNT), F.col("median_amount")).alias("times_median")
-    )
+    suspects = far_above_median(lines, KEY, AMOUNT, factor).withColumnRenamed("median", "median_amount")
+    return suspects.withColumn("times_median", ratio(F.col(AMOUNT), F.col("median_amount")))

@@ -1,30 +1,48 @@
-"""Exact medians of groups that are too large to sort in one task."""
+"""Comparing rows with the exact median of a group that may be too large to sort in one task."""
+
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.operators.joins import join_spread
 from claimbook.operators.ordering import SLICE, slice_offsets
+from claimbook.scratch import stage
 
-# Amounts in one band differ by less than 5%.
+# Amounts in one band differ by less than 5%, and all money fits into fewer than 1,000 bands.
 BANDS_PER_DOUBLING = 16
 
 
-def lower_median(rows: DataFrame, group: str, amount: str) -> DataFrame:
-    """Per non-null group, the ``median`` of its positive amounts: the one at position n/2, rounded up.
+def far_above_median(rows: DataFrame, group: str, amount: str, factor: int) -> DataFrame:
+    """The rows whose positive amount is at least ``factor`` times their non-null group's ``median``, with it.
 
-    A histogram on a logarithmic scale, of fewer than 1,000 bands per group, tells in which band the
-    median lies. Only that band's distinct amounts are then sorted.
+    The median is the amount at position n/2, rounded up. A histogram on a logarithmic scale tells in which
+    band it lies. A second pass fetches only that band and those far above it, a few percent of the rows.
     """
-    banded = rows.select(group, amount, F.floor(F.log2(amount) * BANDS_PER_DOUBLING).alias(SLICE))
+    band, middle_band = F.col(SLICE), F.col("middle_band")
+    banded = rows.withColumn(SLICE, F.floor(F.log2(amount) * BANDS_PER_DOUBLING))
+    bands_apart = math.floor(math.log2(factor) * BANDS_PER_DOUBLING) - 1
+    is_middle, is_high = band == middle_band, band >= middle_band + bands_apart
+    fetched = stage(join_spread(banded, _middle_bands(banded, group), [group]).where(is_middle | is_high))
+    medians = _medians(fetched.where(is_middle), group, amount)
+    compared = join_spread(fetched.where(is_high).select(rows.columns), medians, [group])
+    return compared.where(F.col(amount) >= F.col("median") * factor).select(*rows.columns, "median")
+
+
+def _middle_bands(banded: DataFrame, group: str) -> DataFrame:
+    """Per group, the band that holds the median and the median's position ``wanted`` within it."""
     middle = F.shiftright(F.sum("n_rows").over(Window.partitionBy(group)) + 1, 1)
-    middle_bands = (
+    return (
         slice_offsets(banded, group)
         .withColumn("wanted", middle - F.col("n_before"))
         .where(F.col("wanted").between(1, F.col("n_rows")))
-        .select(group, SLICE, "wanted")
+        .select(group, F.col(SLICE).alias("middle_band"), "wanted")
     )
-    candidates = join_spread(banded, middle_bands, [group, SLICE]).groupBy(group, "wanted", amount).count()
-    reached = candidates.withColumn("reached", F.sum("count").over(Window.partitionBy(group).orderBy(amount)))
+
+
+def _medians(middle_rows: DataFrame, group: str, amount: str) -> DataFrame:
+    """Walk through the distinct amounts of each group's middle band up to the wanted position."""
+    counts = middle_rows.groupBy(group, "wanted", amount).count()
+    reached = counts.withColumn("reached", F.sum("count").over(Window.partitionBy(group).orderBy(amount)))
     holds_median = F.col("wanted").between(F.col("reached") - F.col("count") + 1, F.col("reached"))
     return reached.where(holds_median).select(group, F.col(amount).alias("median"))
