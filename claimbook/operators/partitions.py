@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from claimbook.session import shuffle_partitions
+
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash the rows over all cores, or over the configured number of shuffle partitions if that is more.
+    """Hash the rows over all cores, or over the number of shuffle partitions if that is more.
 
     The number is given outright because adaptive execution merges partitions by size, which would leave a
     few tasks with all the work of splitting a small text into very many rows.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *columns)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *columns)

@@ -16,3 +16,11 @@ def build_session(app_name: str = "claimbook") -> SparkSession:
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in one local process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Left open on a single machine, it is one per core, not 200."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_single_machine(spark):
+        return int(spark.conf.get(setting, str(spark.sparkContext.defaultParallelism)))
+    return int(spark.conf.get(setting))

@@ -9,8 +9,8 @@ from claimbook.operators.columns import column_named
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sources.delimited import UTF_8
 
-# A file with line breaks inside quotes is read by a single task, so files are kept small.
-RECORDS_PER_FILE = 250_000
+# A file with line breaks inside quotes is read by a single task, so its size is limited.
+RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "header": True,

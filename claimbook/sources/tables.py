@@ -43,7 +43,8 @@ def load_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read one table as a stream that takes in its files as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default a stream passes over a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream accepts a single file only if its path is a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

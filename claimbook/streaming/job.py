@@ -1,5 +1,6 @@
 """What all streaming jobs share: their checkpoint, trigger and state store."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimbook.session import is_single_machine
+from claimbook.session import shuffle_partitions
 
 # State grows with the data, so it is kept on disk, not on the executors' heaps.
 STATE_DEFAULTS = {
@@ -17,6 +18,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs share their session's settings, so they start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming job and the tables that it keeps under ``location``."""
@@ -36,11 +40,8 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for new data at an interval like ``"5 minutes"``, or stops once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = dict(STATE_DEFAULTS)
-        if is_single_machine(self.spark):
-            # Each partition has a state store of its own, and Spark's default of 200 only slows one machine down.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _defaults(feed.sparkSession, settings):
+        settings = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        with _STARTING, _defaults(feed.sparkSession, settings):
             return self.writer(feed).trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

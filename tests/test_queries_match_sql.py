@@ -1,8 +1,7 @@
 """Every query that has a SQL statement returns what the statement does."""
 
 import inspect
-
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from claimbook.catalog import all_queries
 from tests.compare import assert_matches_sql
@@ -12,6 +11,20 @@ def statement_of(query):
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize("query", [query for query in all_queries().values() if statement_of(query)])
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir)
+def test_queries_match_their_sql(spark, data_dir, subtests):
+    """Small queries mostly wait for Spark's planning, so several run at a time."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = {name: pool.submit(compare, query) for name, query in all_queries().items() if statement_of(query)}
+    for name, outcome in outcomes.items():
+        with subtests.test(name):
+            outcome.result()
+
+
+def test_every_statement_belongs_to_a_query():
+    modules = {inspect.getmodule(query) for query in all_queries().values()}
+    stated = {name.removesuffix("_SQL").lower() for module in modules for name in vars(module) if name.endswith("_SQL")}
+    assert stated and stated <= set(all_queries())

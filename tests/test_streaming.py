@@ -1,6 +1,8 @@
 """Streaming jobs give the same answer whatever the batches, their order, and the stops between them."""
 
+import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +21,7 @@ N_DELIVERIES = 3
 
 
 class Deliveries:
-    """A data folder into which the awkward tables arrive in shuffled portions."""
+    """A data folder into which the awkward tables arrive in shuffled portions, each dated before the last."""
 
     def __init__(self, folder: Path):
         folder.mkdir()
@@ -32,7 +34,10 @@ class Deliveries:
     def deliver(self, number: int) -> None:
         for name in FEEDS:
             portion = awkward.arrow_table(name, self.tables[name][number::N_DELIVERIES])
-            pq.write_table(portion, f"{self.data_dir}/{name}.parquet/{number}.parquet")
+            path = f"{self.data_dir}/{name}.parquet/{number}.parquet"
+            pq.write_table(portion, path)
+            dated = (awkward.NEW_YEAR - timedelta(days=100 * number)).timestamp()
+            os.utime(path, (dated, dated))
 
 
 def forget_commit(output: Path, batch_id: int) -> None:
