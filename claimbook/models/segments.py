@@ -1,6 +1,6 @@
 """Peer groups of providers, by how much they spend and how much that varies."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from claimbook.model import KEY
 from claimbook.scratch import pin
 
 FEATURES = ("log_level", "volatility")
-# K-means can end with an empty cluster; it is then started again from other centres.
 MAX_ATTEMPTS = 5
+# A fit that leaves no more than this share of the variance within its clusters is not tried again.
+TIGHT_FIT = 1 / 3
 # Below this deviation a feature holds only floating-point noise, which scaling must not blow up.
 _CONSTANT = 1e-12
 
@@ -42,11 +43,21 @@ def provider_segments(expenses: DataFrame, k: int = 5, min_quarters: int = 4, se
         for name, (mean, deviation) in zip(FEATURES, scales)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    for attempt in range(MAX_ATTEMPTS):
-        clustered = KMeans(k=k, seed=seed + attempt, initSteps=4, maxIter=100, tol=0.01).fit(points).transform(points)
-        levels = clustered.groupBy("prediction").agg(*map(F.avg, FEATURES)).collect()
-        if len(levels) == k:
-            break
+    clustered = _fit(points, k, seed).transform(points)
+    levels = clustered.groupBy("prediction").agg(*map(F.avg, FEATURES)).collect()
     by_level = [row.prediction for row in sorted(levels, key=lambda row: row[1:])]
     segment = F.array_position(F.lit(by_level), F.col("prediction")).cast("int")
     return clustered.select(*profiles.columns, segment.alias("segment"))
+
+
+def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    """K-means can end with an empty cluster or a loose fit. It is then started again, and the best run is kept."""
+    flaws = {}
+    for attempt in range(MAX_ATTEMPTS):
+        model = KMeans(k=k, seed=seed + attempt, initSteps=4, maxIter=100, tol=0.01).fit(points)
+        sizes = model.summary.clusterSizes
+        unexplained = model.summary.trainingCost / (sum(sizes) * len(FEATURES))
+        if all(sizes) and unexplained <= TIGHT_FIT:
+            return model
+        flaws[model] = (sizes.count(0), unexplained)
+    return min(flaws, key=flaws.get)

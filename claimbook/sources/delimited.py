@@ -30,13 +30,16 @@ CONTENT_COLUMNS = ("text", "separator", "header")
 # A file above this size is cut into blocks of whole records, which are split by different tasks.
 BLOCK_BYTES = 64 << 10
 
-# Patterns for ';'. Another separator is substituted for it.
+# Patterns for ';'; another separator is substituted for it. The possessive quantifiers (``*+``, ``++``)
+# keep Java's matcher from recursing, so a field may be of any length.
 _QUOTED = r'"(?:[^"]+|"")*+"'
-_RECORD = rf'(?:[^"\r\n]+|(?<![^;\n]){_QUOTED}|"|\r(?!\n))++'
+_QUOTED_AT_FIELD_START = rf"(?<![^;\n]){_QUOTED}"
+_FIELD = rf"((?:{_QUOTED})?+[^;]*);"
+# A record is made of plain text, quoted fields, stray quotes, and carriage returns that end no line.
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTED_AT_FIELD_START}|"|\r(?!\n))++'
 _LINE_ENDS = r"(?:\r?\n)*+"
 _STEP_LENGTH = 128
-_STEP = rf'[^"]{{1,{_STEP_LENGTH}}}+|(?<![^;\n]){_QUOTED}|"'
-_FIELD = rf"((?:{_QUOTED})?+[^;]*);"
+_STEP = rf'[^"]{{1,{_STEP_LENGTH}}}+|{_QUOTED_AT_FIELD_START}|"'
 
 
 def open_files(

@@ -194,6 +194,13 @@ def test_segments_are_tight_and_ordered(spark, data_dir):
         assert ((points - centres[segment]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+def test_a_loose_fit_is_tried_again_and_the_best_kept(spark, monkeypatch):
+    monkeypatch.setattr("claimbook.models.segments.TIGHT_FIT", 0)
+    lines = [(key, 2023, quarter, 100 ** (key % 5 + 1) + key) for key in range(20) for quarter in QUARTERS]
+    segments = provider_segments(frame(spark, "despesas", expense_rows(lines))).select("registro_ans", "segment")
+    assert_same_rows(segments, [(key, key % 5 + 1) for key in range(20)])
+
+
 @pytest.mark.parametrize("levels", [[5], [5] * 3, [1, 2, 3], [1000] * 60 + [1001, 1002, 1003, 10**9]])
 def test_segments_of_few_different_providers(spark, levels):
     lines = [(key, 2023, quarter, level) for key, level in enumerate(levels) for quarter in QUARTERS]
