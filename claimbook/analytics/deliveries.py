@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.roles import ClaimRoles, Role, StatementRoles
+from claimbook.functions.roles import ClaimRoles, RegistryRoles, Role, StatementRoles
 from claimbook.functions.text import base_name, is_csv_name
 from claimbook.model import DEFAULT_YEAR
+from claimbook.operators.columns import not_null
 from claimbook.sources.archives import is_sound
-from claimbook.sources.delimited import LATIN_1, all_records, open_files
-from claimbook.sources.statements import REPEATED_HEADER, open_statements
+from claimbook.sources.delimited import LATIN_1, all_records, open_files, with_optional_roles
+from claimbook.sources.registry import copy_preference
+from claimbook.sources.statements import REPEATED_HEADER, open_statements, usable
 
 # The names under which a quarter's archive is published, in order of preference.
 ARCHIVE_NAMES = ("{quarter}{year}.zip", "{quarter} {year}.zip", "Demonstracoes_Contabeis_{quarter}{year}.zip")
@@ -72,6 +74,28 @@ def audit_statement_files(files: DataFrame) -> DataFrame:
     )
 
 
+def malformed_records(archives: DataFrame, files: DataFrame) -> DataFrame:
+    """The statement records that reading has ``dropped`` as too long or ``padded`` as too short, verbatim."""
+    lines = all_records(usable(open_statements(archives, files))).withColumn("n_fields", F.size("fields"))
+    surplus = F.col("n_fields") - F.col("n_columns")
+    treatment = F.when(surplus > 0, "dropped").otherwise("padded")
+    return lines.where(surplus != 0).select(
+        "file_path", "member_path", treatment.alias("treatment"), "n_columns", "n_fields", "record"
+    )
+
+
+def select_registry_copies(registry_files: DataFrame, roles: RegistryRoles = RegistryRoles()) -> DataFrame:
+    """For each registry volume, the copy that is read and its separator, or why the volume gives no providers."""
+    opened = with_optional_roles(
+        open_files(registry_files, LATIN_1, comma_fallback=True), key_at=roles.key, name_at=roles.name
+    )
+    outcome = F.when(not_null("key_at", "name_at"), "usable").otherwise("lacks_key_or_name")
+    copy = F.struct(outcome.alias("outcome"), "copy_kind", "file_path", "separator")
+    chosen = F.min_by(copy, F.when(not_null("header"), copy_preference()))
+    volumes = opened.groupBy("volume_id").agg(chosen.alias("chosen"))
+    return volumes.select("volume_id", "chosen.*").fillna({"outcome": "empty"})
+
+
 def show_column_roles(files: DataFrame, roles: StatementRoles = StatementRoles()) -> DataFrame:
     """Per statement file, its layout and the column that each role would take."""
 

@@ -39,6 +39,12 @@ def statement_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_statement_files(load(spark, data_dir, "statement_files"))
 
 
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all statements that are dropped or padded, so that they can be sent back to their senders."""
+    archives, files = load(spark, data_dir, "statement_archives"), load(spark, data_dir, "statement_files")
+    return deliveries.malformed_records(archives, files)
+
+
 def statement_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of each statement would fill each role, so that a wrong guess is seen before loading."""
     return deliveries.show_column_roles(load(spark, data_dir, "statement_files"))
@@ -49,6 +55,11 @@ def statement_union(spark: SparkSession, data_dir: str, output: str | None = Non
     return unite_statements(load(spark, data_dir, "statement_files"), output or new_folder(spark, "statements")).fill
 
 
+def registry_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which copy of each registry volume is read, and which volumes give no providers at all."""
+    return deliveries.select_registry_copies(load(spark, data_dir, "registry_files"))
+
+
 def conform_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each volume's first readable registry copy in the columns of the provider table."""
     chosen = registry.first_copies(load(spark, data_dir, "registry_files"))

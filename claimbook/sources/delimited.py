@@ -81,15 +81,15 @@ def records(opened: DataFrame) -> DataFrame:
 
 
 def all_records(opened: DataFrame) -> DataFrame:
-    """Every record with its ``fields``, whether it ``is_header``, and its file's ``n_columns``.
+    """Every ``record`` with its ``fields``, whether it ``is_header``, and its file's ``n_columns``.
 
     An empty file gives one row in which these are null, so no file goes unaccounted for.
     """
-    return computed_once(unsplit_records(opened), fields=_split(F.col("record"))).drop("record", "separator")
+    return computed_once(unsplit_records(opened), fields=_split(F.col("record"))).drop("separator")
 
 
 def unsplit_records(opened: DataFrame) -> DataFrame:
-    """Like :func:`all_records`, with the text of each ``record`` instead of its fields."""
+    """Like :func:`all_records`, without the work of splitting the fields."""
     # A block is a bounded number of steps that never end inside quotes, and then the rest of that record.
     steps = rf"(?:{_STEP}){{0,{max(BLOCK_BYTES // _STEP_LENGTH, 1)}}}+"
     block = _pattern(rf"(?!\z){_LINE_ENDS}{steps}(?:{_RECORD})?+{_LINE_ENDS}")

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimbook import filesystem
@@ -31,9 +31,14 @@ def open_registry(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     return open_files(files, encoding, comma_fallback=True).where(F.col("header").isNotNull())
 
 
+def copy_preference() -> Column:
+    """Sorts a volume's local copy before its download."""
+    return F.col("copy_kind") != LOCAL
+
+
 def first_copies(registry_files: DataFrame) -> DataFrame:
     """Open each volume's local copy, or its download if the local one is missing or empty."""
-    preference = Window.partitionBy("volume_id").orderBy(F.col("copy_kind") != LOCAL, "file_path")
+    preference = Window.partitionBy("volume_id").orderBy(copy_preference())
     ranked = open_registry(registry_files).withColumn("choice", F.row_number().over(preference))
     return ranked.where(F.col("choice") == 1).drop("choice")
 

@@ -61,6 +61,18 @@ def test_statement_file_audit(spark, data_dir):
     assert_same_rows(files.statement_file_audit(spark, data_dir), expected)
 
 
+def test_malformed_records(spark, data_dir):
+    loose = [(path, None, sheet) for path, _, sheet in by_hand.loose_statements(data_dir)]
+    expected = [
+        (path, member, "dropped" if len(row) > len(sheet.header) else "padded", len(sheet.header), len(row), row)
+        for path, member, sheet in (*by_hand.archived_statements(data_dir), *loose)
+        for row in sheet.rows
+        if len(row) != len(sheet.header) and not sheet.has_collision()
+    ]
+    found = files.malformed_records(spark, data_dir).collect()
+    assert_same_rows([(*row[:-1], by_hand.Sheet.parse(row.record.encode("latin-1")).header) for row in found], expected)
+
+
 def test_statement_column_roles(spark, data_dir):
     roles = (["DESC"], ["SALDO", "VALOR"], ["REG", "CD_OPS"], ["REG", "CD_OPS", "CNPJ"], ["ANO"], ["TRI"])
     expected = [
@@ -87,6 +99,18 @@ def test_statement_union(spark, data_dir, tmp_path):
         assert_same_rows(united, [tuple(map(row.get, united.columns)) for row in rows])
 
 
+def test_registry_selection(spark, data_dir):
+    copies, expected = by_hand.registry_copies(data_dir), {}
+    for file in sorted(by_hand.table(data_dir, "registry_files"), key=lambda file: file["copy_kind"] == "local"):
+        volume, kind = file["volume_id"], file["copy_kind"]
+        expected.setdefault(volume, (volume, "empty", None, None, None))
+        if (volume, kind) in copies:
+            outcome = "lacks_key_or_name" if copies[volume, kind] is None else "usable"
+            separator = ";" if len(by_hand.Sheet.parse(file["file_bytes"]).header) > 1 else ","
+            expected[volume] = (volume, outcome, kind, file["file_path"], separator)
+    assert_same_rows(files.registry_selection(spark, data_dir), expected.values())
+
+
 def test_conform_providers(spark, data_dir):
     assert_same_rows(files.conform_providers(spark, data_dir), by_hand.providers(data_dir))
 
