@@ -1,5 +1,8 @@
 """Loading claims as archives and statement lines land."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -64,7 +67,7 @@ class ClaimLoad(StreamJob):
     )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        claims = parsed_claims(feed).dropDuplicates(list(LINE_ID))
+        claims = _thin_out_copies(parsed_claims(feed)).dropDuplicates(list(LINE_ID))
         return claims.writeStream.format("parquet").option("path", f"{self.location}/table")
 
     def claims(self) -> DataFrame:
@@ -74,3 +77,16 @@ class ClaimLoad(StreamJob):
     def result(self) -> DataFrame:
         """The number and total of the loaded lines per provider and period."""
         return self.claims().groupBy(KEY, *PERIOD).agg(F.count("*").alias("n_lines"), total_of(AMOUNT).alias("total"))
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, before the shuffle.
+
+    Unlike a batch query, a stream does not do this by itself, and would send every copy of a line to one task.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema)

@@ -11,7 +11,7 @@ import pytest
 from claimbook.errors import ClaimbookError
 from claimbook.queries import streams
 from claimbook.sources.tables import feed
-from claimbook.streaming.intake import ArchiveIngest
+from claimbook.streaming.intake import ArchiveIngest, ClaimLoad
 from claimbook.streaming.tables import UpsertTable
 from tests import awkward, by_hand
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -92,6 +92,16 @@ def test_each_archive_is_loaded_exactly_once(spark, awkward_dir, tmp_path):
     assert_same_rows(loaded, by_hand.claims(by_hand.archived_statements(awkward_dir)))
 
 
+def test_copies_of_a_line_do_not_all_reach_one_task(spark, tmp_path):
+    line = ("a.csv", 1, awkward.NEW_YEAR, 2023, "1T", "7", None, "Evento", "1,00", None)
+    data_dir = awkward.write_tables(tmp_path, {"statement_lines": [line] * 50_000})
+    job = ClaimLoad(spark, str(tmp_path / "job"))
+    query = job.start(feed(spark, data_dir, "statement_lines"))
+    query.awaitTermination()
+    assert_same_rows(job.result(), [(7, 2023, "1T", 1, 1.0)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_upsert_table_compacts_and_refuses_a_foreign_checkpoint(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("claimbook.streaming.tables.BATCHES_PER_COMPACTION", 2)
     schema = "key int, value int"
