@@ -12,6 +12,7 @@ from claimbook.errors import ClaimbookError
 from claimbook.queries import streams
 from claimbook.sources.tables import feed
 from claimbook.streaming.intake import ArchiveIngest, ClaimLoad
+from claimbook.streaming.registry import RegistryState
 from claimbook.streaming.tables import UpsertTable
 from tests import awkward, by_hand
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -34,10 +35,11 @@ class Deliveries:
     def deliver(self, number: int) -> None:
         for name in FEEDS:
             portion = awkward.arrow_table(name, self.tables[name][number::N_DELIVERIES])
-            path = f"{self.data_dir}/{name}.parquet/{number}.parquet"
+            path = Path(self.data_dir, "incoming")
             pq.write_table(portion, path)
             dated = (awkward.NEW_YEAR - timedelta(days=100 * number)).timestamp()
             os.utime(path, (dated, dated))
+            path.rename(f"{self.data_dir}/{name}.parquet/{number}.parquet")
 
 
 def forget_commit(output: Path, batch_id: int) -> None:
@@ -102,6 +104,22 @@ def test_copies_of_a_line_do_not_all_reach_one_task(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
 
 
+def test_a_running_job_takes_in_new_deliveries_and_leaves_the_session_as_it_was(spark, tmp_path):
+    deliveries, job = Deliveries(tmp_path / "data"), RegistryState(spark, str(tmp_path / "job"))
+    settings = spark.conf.getAll
+    query = job.start(feed(spark, deliveries.data_dir, "operadora_updates"), every="200 milliseconds")
+    try:
+        for number in range(2):
+            deliveries.deliver(number)
+            # The first wait can be ended by a look for new files that began just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_matches_sql(job.result(), streams.STREAM_REGISTRY_STATE_SQL, deliveries.data_dir)
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_upsert_table_compacts_and_refuses_a_foreign_checkpoint(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("claimbook.streaming.tables.BATCHES_PER_COMPACTION", 2)
     schema = "key int, value int"
