@@ -14,7 +14,9 @@ from claimbook.functions.text import swap
 from claimbook.operators.joins import join_spread
 from claimbook.operators.partitions import spread
 
-GRAM_LENGTHS = (3, 2, 1)
+# Terms are filed under pieces of these lengths. A piece is as rare as its rarest three characters.
+PIECE_LENGTHS = (8, 3, 2, 1)
+_COUNTED_LENGTH = 3
 
 
 def fold(text: Column) -> Column:
@@ -33,11 +35,11 @@ def search_all(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """Each row once per term that it matches, with that ``term``.
 
     ``terms`` has one column, ``term``, of distinct values of :func:`fold`. Terms are not tried against
-    all rows: each is filed under its rarest piece of up to three literal characters, and meets only
-    the rows that contain that piece.
+    all rows: each is filed under its rarest piece of literal characters, and meets only the rows
+    that contain that piece.
     """
     folded = spread(rows, *rows.columns).withColumn("_text", F.when(F.col(text).isNotNull(), fold(F.col(text))))
-    pieces = F.array_distinct(F.concat(*(_grams(F.col("_text"), ".", length) for length in GRAM_LENGTHS)))
+    pieces = F.array_distinct(F.concat(*(_grams(F.col("_text"), ".", length) for length in PIECE_LENGTHS)))
     # Every row has the empty piece, under which terms without literal characters are filed.
     by_piece = folded.withColumn("_piece", F.explode(F.array_append(F.coalesce(pieces, F.array()), "")))
     candidates = join_spread(by_piece, _file_terms(terms, folded), ["_piece"])
@@ -53,13 +55,15 @@ def search_all(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
 def _file_terms(terms: DataFrame, folded: DataFrame) -> DataFrame:
     """Each term with the piece it is filed under and, if it has wildcards, its regular expression."""
     term = F.col("term")
-    literal = [_grams(term, "[^%_]", length) for length in GRAM_LENGTHS]
-    longest = F.coalesce(*(F.when(F.size(grams) > 0, grams) for grams in literal), F.array(F.lit("")))
-    options = terms.select("term", F.explode(longest).alias("_piece"))
-    occurrences = folded.select(F.explode(_grams(F.col("_text"), ".", GRAM_LENGTHS[0])).alias("_piece"))
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "_piece")
+    long, counted, *shorter = (_grams(term, "[^%_]", length) for length in PIECE_LENGTHS)
+    choices = [F.when(F.size(pieces) > 0, pieces) for pieces in (F.concat(long, counted), *shorter)]
+    options = terms.select("term", F.explode(F.coalesce(*choices, F.array(F.lit("")))).alias("_piece")).withColumn(
+        "_counted", F.explode_outer(_grams(F.col("_piece"), ".", _COUNTED_LENGTH))
+    )
+    occurrences = folded.select(F.explode(_grams(F.col("_text"), ".", _COUNTED_LENGTH)).alias("_counted"))
+    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("_piece"), "_piece")
     return (
-        options.join(occurrences.groupBy("_piece").count(), "_piece", "left")
+        options.join(occurrences.groupBy("_counted").count(), "_counted", "left")
         .groupBy("term")
         .agg(F.min_by("_piece", rarity).alias("_piece"))
         .withColumn("_expression", F.when(term.rlike("[%_]"), _expression(term)))
