@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.operators.columns import not_null
+from claimbook.operators.partitions import estimated_bytes
 from claimbook.scratch import pin, stage
 
 # A key with more rows than this is split.
@@ -22,7 +23,7 @@ MAX_HOT_KEYS = 10_000
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,7 +66,8 @@ def join_salted(
     hot_keys = F.broadcast(pin(_hot_keys(rows, on)))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # The salt does not depend on row order, so a task that is run again routes its rows the same way.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), n_salts)
     salted = join_null_safe(rows, hot_keys, on, "left").withColumns({"_salt": salt, "_found": F.lit(True)})
     repeated = join_null_safe(lookup, hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))

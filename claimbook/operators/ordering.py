@@ -65,12 +65,12 @@ def rank_with_running_total(rows: DataFrame, order: Order, amount: str) -> DataF
     return _number(sliced, "place").withColumns(totals).drop(SLICE, INDEX)
 
 
-def with_runs(rows: DataFrame, column: str, name: str) -> DataFrame:
+def with_runs(rows: DataFrame, column: str, name: str, rows_per_run: int | None = None) -> DataFrame:
     """Add a run number that rises with a numeric column of mostly different values, however they are distributed.
 
     Unlike :func:`cut_into_slices` this moves no row: a few sampled values become the borders of the runs.
     """
-    sample = rows.select(F.col(column).cast("double")).sample(1 / ROWS_PER_RUN, seed=0)
+    sample = rows.select(F.col(column).cast("double")).sample(1 / (rows_per_run or ROWS_PER_RUN), seed=0)
     borders = {value for (value,) in sample.orderBy(F.xxhash64(column)).take(MAX_RUNS)}
     splits = [-math.inf, *sorted(borders or {0.0}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)

@@ -4,6 +4,14 @@ from pyspark.sql import DataFrame
 
 from claimbook.session import shuffle_partitions
 
+# Spark's file scans make no split smaller than this by default.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash the rows over all cores, or over the number of shuffle partitions if that is more.
@@ -13,3 +21,13 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """
     spark = rows.sparkSession
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *columns)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a scan of the rows has too few bytes to give every core a split."""
+    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over all cores. A large one has enough splits already and is not shuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
