@@ -7,3 +7,7 @@ class ClaimbookError(Exception):
 
 class MissingInputError(ClaimbookError):
     """A job's input does not exist or holds nothing that the job can use."""
+
+
+class StalledError(ClaimbookError):
+    """An iteration has stopped getting closer to its result."""

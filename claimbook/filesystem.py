@@ -1,7 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
+import re
+import sys
+from typing import Any
+from urllib.parse import quote
+
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Tasks receive these helpers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -29,6 +40,44 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small JSON file. Fails rather than replace an existing one."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def arrow_location(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a result of :func:`qualify`. Unlike the rest here, this also works in tasks."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", qualified_path), safe=":/@"))
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _resolve(spark, path)

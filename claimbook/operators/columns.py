@@ -1,6 +1,5 @@
 """Selecting, renaming and computing columns."""
 
-from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
 from operator import and_
@@ -31,15 +30,6 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
-def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Trim and upper-case the column names; names that then collide are an error."""
-    names = [name.strip(" ").upper() for name in rows.columns]
-    repeated = sorted(name for name, count in Counter(names).items() if count > 1)
-    if repeated:
-        raise ValueError(f"columns differ only in case or outer spaces: {repeated}")
-    return rows.toDF(*names)
-
-
 def select_by_role(rows: DataFrame, **roles: Role) -> DataFrame:
     """Select the column that fills each role, under the argument's name."""
     found = {alias: role.find(rows.columns) for alias, role in roles.items()}

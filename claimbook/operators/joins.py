@@ -18,6 +18,8 @@ ROWS_PER_SALT = 25_000
 MAX_SALTS = 100_000
 # Bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows and joins unsalted.
 MAX_HOT_KEYS = 10_000
+# Bounds the broadcast Bloom filter, of which only the words in use are sent. Ten million keys let 6% of others pass.
+BLOOM_WORDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -79,6 +81,27 @@ def join_salted(
     return joined.drop("_salt", "_n_salts", "_found")
 
 
+def mark_possible_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a flag that is true for every row whose key is in ``wanted``, and for few others. No row is shuffled.
+
+    Null equals null, and the key columns must have the same types on both sides. Each wanted key sets three bits in
+    one word of a Bloom filter.
+    """
+    code = F.xxhash64(*on)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, shift).cast("int")) for shift in (40, 46, 52)
+    )
+    word, bits = F.pmod(code, BLOOM_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    return probed.withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
+def keep_possible_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most of the rows that a later join with ``wanted`` would drop, before anything is shuffled."""
+    return mark_possible_matches(rows, wanted, on, "_may_match").where("_may_match").drop("_may_match")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hot keys and their numbers of salts. The sample only steers the split; it cannot change the result."""
     fraction = min(1.0, HOT_KEY_SIGHTINGS / HOT_KEY_ROWS)

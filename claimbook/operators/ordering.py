@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.aggregates import MONEY_TOTAL
+from claimbook.operators.partitions import index_in_partition
 from claimbook.scratch import pin
 
 Order = Sequence[Column | str]
@@ -22,8 +23,6 @@ SLICE, INDEX = "slice", "index_in_slice"
 # The mean length of a run. Runs grow longer once a table would have more than the maximum.
 ROWS_PER_RUN = 250_000
 MAX_RUNS = 100_000
-# ``monotonically_increasing_id`` keeps a row's index within its partition in the low 33 bits.
-_INDEX_MASK = (1 << 33) - 1
 
 
 def top(rows: DataFrame, by: str, ties: Sequence[str], k: int) -> DataFrame:
@@ -47,7 +46,7 @@ def cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     """
     # Rows that tie in the whole order are told apart by where they were read, so that copies spread too.
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    position = {SLICE: F.spark_partition_id(), INDEX: F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)}
+    position = {SLICE: F.spark_partition_id(), INDEX: index_in_partition()}
     return pin(ranged.sortWithinPartitions(*order).withColumns(position).drop("_origin"))
 
 

@@ -1,6 +1,7 @@
 """Partitioning for steps whose cost lies in computing, not in bytes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimbook.session import shuffle_partitions
 
@@ -8,11 +9,22 @@ from claimbook.session import shuffle_partitions
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
+def index_in_partition() -> Column:
+    """Each row's number within its partition, from 0. ``monotonically_increasing_id`` keeps it in the low 33 bits."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources that the rows come from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash the rows over all cores, or over the number of shuffle partitions if that is more.
 
@@ -23,11 +35,12 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *columns)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a scan of the rows has too few bytes to give every core a split."""
-    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
+def has_few_splits(rows: DataFrame) -> bool:
+    """Whether the rows come from too few bytes and too few files to give every core a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES and len(rows.inputFiles()) < cores
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out over all cores. A large one has enough splits already and is not shuffled."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+    """Deal a small input out over all cores. One that has enough splits already is not shuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if has_few_splits(rows) else rows
