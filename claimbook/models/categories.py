@@ -1,22 +1,18 @@
 """Guessing a provider's category from its name, its state and the shape of its spending."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.analytics.providers import smallest_attributes
 from claimbook.analytics.totals import positive_lines, provider_quarter_totals
 from claimbook.model import KEY, UNKNOWN_CATEGORY
+from claimbook.operators.joins import join_spread
 from claimbook.scratch import stage
 
 # Every fifth key is kept out of training, so that the accuracy can be measured on it.
 TEST_EVERY = 5
-# The model is a table of this many traits by this many categories at most, the commonest of each.
-MAX_TRAITS = 5000
-MAX_CATEGORIES = 200
-# Rarer traits, mostly proper names, say nothing about other providers.
-MIN_TRAIT_PROVIDERS = 3
+# Added to the count of every trait in every category.
+SMOOTHING = 0.5
 # A quarter of the year is high or low if its log totals differ this much from the provider's mean.
 SEASON_STEP = 0.08
 
@@ -24,22 +20,43 @@ SEASON_STEP = 0.08
 def predict_categories(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     """Every provider with its known category, its ``subset`` and the category ``predicted`` by naive Bayes.
 
-    Only the ``train`` subset's categories are learned from; ``test`` is held out and ``unknown`` has none.
+    Only the ``train`` subset's categories are learned from; ``test`` is held out and ``unknown`` has none. The model
+    is a table of the traits and categories that occur together, so neither is limited in number. A provider gets
+    the likeliest category that shares a trait with it, or else the commonest.
     """
     described = stage(_describe(expenses, providers))
     training = described.where(F.col("subset") == "train")
-    categories = _commonest(training.select("modalidade"), MAX_CATEGORIES, 1)
-    vocabulary = _commonest(training.select(F.explode("traits")), MAX_TRAITS, MIN_TRAIT_PROVIDERS)
-    category_list = F.lit(categories).cast("array<string>")
-    if len(categories) < 2 or not vocabulary:
-        scored = described.withColumn("prediction", F.lit(0))
-    else:
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-        labelled = training.withColumn("label", F.array_position(category_list, F.col("modalidade")) - 1)
-        model = NaiveBayes(smoothing=0.5).fit(vectors.transform(labelled.where(F.col("label") >= 0)))
-        scored = model.transform(vectors.transform(described))
-    predicted = F.get(category_list, F.col("prediction").cast("int"))
-    return scored.select(KEY, "modalidade", "subset", predicted.alias("predicted"))
+    categories = training.groupBy("modalidade").agg(F.count("*").alias("size"), F.sum(F.size("traits")).alias("n_all"))
+    commonest = categories.orderBy(F.desc("size"), "modalidade").first()
+
+    traits = described.select(KEY, F.explode("traits").alias("trait"))
+    evidence = (
+        join_spread(traits, _learn(training, categories), ["trait"])
+        .groupBy(KEY, "modalidade", "log_prior", "log_unseen")
+        .agg(F.sum("lift").alias("lift"), F.sum("is_first").alias("n_firsts"))
+    )
+    n_known_traits = F.sum("n_firsts").over(Window.partitionBy(KEY))
+    scored = evidence.withColumn("score", F.col("log_prior") + n_known_traits * F.col("log_unseen") + F.col("lift"))
+    best = scored.groupBy(KEY).agg(F.min_by("modalidade", F.struct(-F.col("score"), "modalidade")).alias("predicted"))
+    predicted = F.coalesce("predicted", F.lit(commonest and commonest.modalidade))
+    return described.join(best, KEY, "left").select(KEY, "modalidade", "subset", predicted.alias("predicted"))
+
+
+def _learn(training: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each trait and category seen together, with the ``lift`` of its log-probability over that of an unseen trait.
+
+    Lifts are decimals, so their sums do not depend on the order. ``is_first`` is 1 in one row of each trait.
+    """
+    counts = stage(training.select("modalidade", F.explode("traits").alias("trait")).groupBy("trait", "modalidade").count())
+    vocabulary = counts.groupBy("trait").agg(F.min("modalidade").alias("first_category"))
+    return join_spread(join_spread(counts, vocabulary, ["trait"]), categories, ["modalidade"]).select(
+        "trait",
+        "modalidade",
+        F.log("size").alias("log_prior"),
+        F.log(SMOOTHING / (F.col("n_all") + SMOOTHING * vocabulary.count())).alias("log_unseen"),
+        F.log1p(F.col("count") / SMOOTHING).cast("decimal(8,6)").alias("lift"),
+        (F.col("modalidade") == F.col("first_category")).cast("int").alias("is_first"),
+    )
 
 
 def _describe(expenses: DataFrame, providers: DataFrame) -> DataFrame:
@@ -68,9 +85,3 @@ def _spending_traits(expenses: DataFrame) -> DataFrame:
 
 def _trait(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}="), value.cast("string"))
-
-
-def _commonest(values: DataFrame, limit: int, at_least: int) -> list[str]:
-    """The most frequent values of a one-column table, the commonest first."""
-    counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= at_least)
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.analytics.totals import positive_lines, provider_quarter_totals
+from claimbook.errors import StalledError
 from claimbook.functions.periods import period_columns
 from claimbook.model import KEY
 from claimbook.scratch import pin
@@ -97,10 +98,15 @@ def _solve(pool: Pooling, n_providers: np.ndarray, centred: np.ndarray, is_free:
     direction = residual / n_providers
     error = residual @ direction
     acceptable = error * _TOLERANCE**2
-    while error > acceptable:
+    least_error, n_idle_steps = error, 0
+    while not error <= acceptable:
+        # Without rounding, the method would be done after one step per period.
+        if n_idle_steps > 2 * len(centred) + 10:
+            raise StalledError("the cost index does not converge")
         response = (n_providers * direction - pool(direction)) * is_free
         step = error / (direction @ response)
         effect, residual = effect + step * direction, residual - step * response
         error, earlier_error = residual @ (residual / n_providers), error
         direction = residual / n_providers + error / earlier_error * direction
+        least_error, n_idle_steps = (error, 0) if error < least_error else (least_error, n_idle_steps + 1)
     return effect

@@ -26,8 +26,6 @@ TREND_PENALTY = 10
 # A quarter this far from the line, in logarithms, counts half in the next fit.
 OUTLIER_SCALE = 0.2
 REFITS = 2
-# A trend is not followed further than this many quarters past a provider's last filing.
-MAX_HORIZON = 8
 # The least noise ever assumed, so that a very steady provider is not flagged over pennies.
 MIN_NOISE = 0.02
 
@@ -35,9 +33,12 @@ _MEDIAN_TO_DEVIATION = 1.4826
 
 
 def forecast_expenses(
-    expenses: DataFrame, providers: DataFrame, year: int = DEFAULT_YEAR, quarter: str = "4T"
+    expenses: DataFrame, providers: DataFrame, year: int = DEFAULT_YEAR, quarter: str = "4T", max_horizon: int = 8
 ) -> DataFrame:
-    """Forecast one period from the earlier ones, beside their plain mean (``baseline``) and the ``actual`` total."""
+    """Forecast one period from the earlier ones, beside their plain mean (``baseline``) and the ``actual`` total.
+
+    A trend is followed for at most ``max_horizon`` quarters past a provider's last filing, and is level from there.
+    """
     target = year * 4 + QUARTERS.index(quarter)
     filings = _filings(expenses.where(F.col("ano") <= year), providers)
     fitted = _fit(filings.where(F.col("quarter") < target))
@@ -49,7 +50,7 @@ def forecast_expenses(
             "is_latest": F.col("quarter") == F.max("quarter").over(provider),
         }
     ).where("is_latest")
-    horizon = F.least(target - F.col("quarter"), F.lit(MAX_HORIZON))
+    horizon = F.least(target - F.col("quarter"), F.lit(max_horizon))
     change = horizon * (F.col("drift") + F.col("slope")) + _season(F.lit(target)) - _season(F.col("quarter"))
     actuals = filings.where(F.col("quarter") == target).select(KEY, F.col("total").cast("double").alias("actual"))
     return latest.join(actuals, KEY, "left").select(

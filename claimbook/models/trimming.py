@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.analytics.totals import positive_lines
+from claimbook.errors import StalledError
 from claimbook.functions.aggregates import mean_of
 from claimbook.functions.periods import has_valid_period, period_columns, quarter_index
 from claimbook.model import AMOUNT
@@ -42,7 +43,11 @@ def trimmed_market_average(expenses: DataFrame, deviations: float = 3.0) -> Data
         .withColumn("band", F.floor(F.col("log") * BANDS_PER_UNIT))
     )
     cells = _mark(_summarize(lines, F.lit(0)), deviations)
-    while not cells.where("is_unsure").isEmpty():
+    n_cells = 0
+    while (tally := cells.agg(F.count("*").alias("n_cells"), F.bool_or("is_unsure").alias("is_unsure")).first()).is_unsure:
+        if tally.n_cells <= n_cells:
+            raise StalledError("splitting has made no cell any finer")
+        n_cells = tally.n_cells
         cells = _mark(cells.where("not is_unsure").unionByName(_split(lines, cells.where("is_unsure"))), deviations)
 
     def kept(name: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.errors import StalledError
 from claimbook.operators.joins import join_spread
 from claimbook.scratch import stage
 
@@ -30,7 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two non-null integer columns. The smallest nodes themselves get no row.
     """
     links = _merge_parents(edges.toDF("node", "parent"))
-    while not _is_settled(links):
+    shapes = set()
+    while (shape := _unsettled_shape(links)) is not None:
+        if shape in shapes:
+            raise StalledError("merging components no longer changes any link")
+        shapes.add(shape)
         links = _merge_parents(_skip_to_grandparents(links))
     return links.withColumnRenamed("parent", "component")
 
@@ -47,11 +52,12 @@ def _merge_parents(links: DataFrame) -> DataFrame:
     return stage(thinned.repartition("node").mapInArrow(_merge_partition, _LINKS))
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node has a single parent, which has none itself."""
+def _unsettled_shape(links: DataFrame) -> int | None:
+    """A checksum of the nodes' degrees, or None if every node has a single parent, which has none itself."""
     ends = links.select("node", F.lit(1).alias("n_parents")).union(links.select("parent", F.lit(0)))
     degrees = ends.groupBy("node").agg(F.sum("n_parents").alias("n_parents"), F.count("*").alias("n_links"))
-    return degrees.where((F.col("n_parents") > 0) & (F.col("n_links") > 1)).isEmpty()
+    is_unsettled = F.bool_or((F.col("n_parents") > 0) & (F.col("n_links") > 1))
+    return degrees.agg(F.when(is_unsettled, F.bit_xor(F.xxhash64(*degrees.columns)))).first()[0]
 
 
 def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -234,3 +234,12 @@ def test_held_out_categories_are_not_learned_from(spark, awkward_dir):
     )
     assert_same_rows(after, before)
     assert {predicted for _, predicted in untrained} == {None}
+
+
+def test_every_one_of_many_categories_can_be_predicted(spark, empty_dir):
+    code = F.translate((F.col("id") % 1201).cast("string"), "0123456789", "ABCDEFGHIJ")
+    name = F.concat_ws(" ", *(F.concat(F.lit(letter), code) for letter in "VWXYZ"))
+    providers = spark.range(1201 * 3).select("id", name, F.lit(None).cast("string"), code)
+    providers = providers.toDF("registro_ans", "razao_social", "uf", "modalidade")
+    rows = predict_categories(load(spark, empty_dir, "despesas"), providers).where("subset = 'test'").collect()
+    assert len(rows) == 721 and all(row.predicted == row.modalidade for row in rows)
