@@ -1,6 +1,6 @@
 """What was delivered, looked at before anything is loaded."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,31 +16,51 @@ from claimbook.sources.statements import REPEATED_HEADER, open_statements, usabl
 
 # The names under which a quarter's archive is published, in order of preference.
 ARCHIVE_NAMES = ("{quarter}{year}.zip", "{quarter} {year}.zip", "Demonstracoes_Contabeis_{quarter}{year}.zip")
-WANTED_QUARTERS = ("1T", "2T", "3T")
 
 
-def select_archives(
-    archives: DataFrame, year: int = DEFAULT_YEAR, quarters: Sequence[str] = WANTED_QUARTERS
-) -> DataFrame:
-    """For each delivery folder of the year and each quarter, the first sound archive among its possible names.
+@dataclass(frozen=True)
+class WantedQuarters:
+    """The quarters to take from each delivery folder that is named after their year."""
+
+    year: int = DEFAULT_YEAR
+    quarters: tuple[str, ...] = ("1T", "2T", "3T")
+
+    def names(self) -> dict[str, list[str]]:
+        """The possible names of each quarter's archive."""
+        return {one: [form.format(quarter=one, year=self.year) for form in ARCHIVE_NAMES] for one in self.quarters}
+
+    def is_in_delivery(self) -> Column:
+        """Whether ``file_path`` lies directly in a folder of the year."""
+        return base_name(_folder()) == str(self.year)
+
+    def is_candidate(self) -> Column:
+        """Whether ``file_path`` also has one of the possible names."""
+        names = [name for candidates in self.names().values() for name in candidates]
+        return self.is_in_delivery() & base_name(F.col("file_path")).isin(names)
+
+
+def select_archives(archives: DataFrame, wanted: WantedQuarters = WantedQuarters()) -> DataFrame:
+    """For each delivery folder and wanted quarter, the first sound archive among its possible names.
 
     Only archives with one of those names are unpacked.
     """
-    path, name = F.col("file_path"), F.col("name")
-    names = {quarter: [form.format(quarter=quarter, year=year) for form in ARCHIVE_NAMES] for quarter in quarters}
-    is_candidate = name.isin([candidate for candidates in names.values() for candidate in candidates])
+    return choose_archives(archives, archives.where(wanted.is_candidate()).where(is_sound(F.col("file_bytes"))), wanted)
+
+
+def choose_archives(archives: DataFrame, sound: DataFrame, wanted: WantedQuarters) -> DataFrame:
+    """Like :func:`select_archives`, given the ``file_path`` of each sound candidate. No content is read."""
+    name, names = base_name(F.col("file_path")), wanted.names()
+    delivered = archives.where(wanted.is_in_delivery()).select("file_path", F.lit(False).alias("is_sound"))
     folders = (
-        archives.withColumns({"folder": F.regexp_extract(path, "(?s)^(.*)/", 1), "name": base_name(path)})
-        .where(base_name(F.col("folder")) == str(year))
-        .withColumn("is_sound", is_sound(F.when(is_candidate, F.col("file_bytes")).otherwise(F.lit(b""))))
-        .groupBy("folder")
+        delivered.union(sound.select("file_path", F.lit(True)))
+        .groupBy(_folder().alias("folder"))
         .agg(
-            F.collect_set(F.when(is_candidate, name)).alias("delivered"),
+            F.collect_set(F.when(wanted.is_candidate(), name)).alias("delivered"),
             F.collect_set(F.when(F.col("is_sound"), name)).alias("sound"),
         )
     )
-    wanted = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    tried = folders.select("*", F.explode(wanted).alias("trimestre", "candidates")).select(
+    candidates = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    tried = folders.select("*", F.explode(candidates).alias("trimestre", "candidates")).select(
         "folder",
         "trimestre",
         F.array_intersect("candidates", "delivered").alias("delivered"),
@@ -117,3 +137,7 @@ def show_column_roles(files: DataFrame, roles: StatementRoles = StatementRoles()
             column_for(roles.quarter).alias("quarter_column"),
         )
     )
+
+
+def _folder() -> Column:
+    return F.regexp_extract("file_path", "(?s)^(.*)/", 1)

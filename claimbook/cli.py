@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.analytics import growth, history, lookups, market, rankings
+from claimbook.analytics.deliveries import WantedQuarters
 from claimbook.catalog import all_queries
 from claimbook.errors import ClaimbookError, MissingInputError
+from claimbook.functions.periods import QUARTERS
 from claimbook.functions.roles import Role, StatementRoles
 from claimbook.model import DEFAULT_YEAR
 from claimbook.plans.full_run import Workspace
@@ -40,6 +42,12 @@ _ARGUMENTS = {
     "--database": {"help": "also declare the tables in this database of Spark's catalog"},
     "--amount-column": {"help": "read amounts from this statement column instead of the leftmost balance"},
     "--period-from-file-name": {"action": "store_true", "help": "date lines by names like 2T2023.csv"},
+    "--one-archive-per-quarter": {
+        "type": int,
+        "metavar": "YEAR",
+        "help": "from each folder named YEAR, take only the first sound archive of every quarter",
+    },
+    "--quarters": {"nargs": "+", "choices": QUARTERS, "default": WantedQuarters.quarters, "help": "those quarters"},
     "--refresh": {"action": "store_true", "help": "also run the stages that are finished"},
     "--search": {"help": "text that the name must contain; %% and _ are wildcards"},
     "--page": {"type": int, "default": 1},
@@ -65,7 +73,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimbook", description=__doc__)
-    parser.set_defaults(registry=None, database=None, amount_column=None, period_from_file_name=False)
+    parser.set_defaults(
+        registry=None, database=None, amount_column=None, period_from_file_name=False, one_archive_per_quarter=None
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, summary: str, action: Callable[[Arguments], object], arguments: str = "") -> None:
@@ -74,9 +84,10 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
 
+    reading = "--amount-column --one-archive-per-quarter --quarters"
     loading = "--registry --database --period-from-file-name"
-    add("run", "run or resume all four stages", _run, f"landing workspace --refresh --amount-column {loading}")
-    add("ingest", "stage 1: consolidate the claims", _ingest, "landing workspace --amount-column")
+    add("run", "run or resume all four stages", _run, f"landing workspace --refresh {reading} {loading}")
+    add("ingest", "stage 1: consolidate the claims", _ingest, f"landing workspace {reading}")
     add("placeholders", "stage 2: write a stand-in registry", _derive_placeholders, "workspace")
     add("summary", "stage 3: write the expense summary", _summarize, "workspace --registry")
     add("load", "stage 4: replace the warehouse tables", _load, f"workspace {loading}")
@@ -157,6 +168,7 @@ def _run_query(arguments: Arguments) -> None:
 
 def _workspace(arguments: Arguments) -> Workspace:
     amount = Role.named(arguments.amount_column.upper()) if arguments.amount_column else StatementRoles.amount
+    year = arguments.one_archive_per_quarter
     return Workspace(
         build_session(),
         arguments.workspace,
@@ -164,6 +176,7 @@ def _workspace(arguments: Arguments) -> Workspace:
         database=arguments.database,
         period_from_file_name=arguments.period_from_file_name,
         roles=StatementRoles(amount=amount),
+        one_archive_per=WantedQuarters(year, tuple(arguments.quarters)) if year else None,
     )
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook import filesystem
+from claimbook.analytics.deliveries import WantedQuarters
 from claimbook.analytics.summary import SUMMARY_SCHEMA
 from claimbook.errors import MissingInputError
 from claimbook.functions.aggregates import total_of
 from claimbook.functions.roles import StatementRoles
 from claimbook.model import AMOUNT, KEY
 from claimbook.operators.joins import join_null_safe
-from claimbook.plans.ingest import IngestResult, ingest_claims
+from claimbook.plans.ingest import IngestResult, ingest_claims, ingest_selected_archives
 from claimbook.plans.load import LoadReport, load_warehouse
 from claimbook.plans.placeholder_registry import write_placeholder_registry
 from claimbook.plans.progress import Progress
@@ -24,7 +25,7 @@ from claimbook.sinks.locale_csv import read_locale_csv
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sinks.warehouse import Warehouse
 from claimbook.sources.consolidated import ClaimExport
-from claimbook.sources.files import fingerprint, scan_files
+from claimbook.sources.files import fingerprint, scan_files, scan_written
 from claimbook.sources.registry import first_available, open_registry
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ class Workspace:
     """An output location and the stages that fill it. Each stage reads what the earlier ones published.
 
     ``registries`` are the places to look for the real registry, in order. They are only read, and the
-    first that holds one is used instead of the stand-in.
+    first that holds one is used instead of the stand-in. With ``one_archive_per`` quarter, the ingest takes
+    only each delivery's first sound archive for these quarters, and no loose files.
     """
 
     def __init__(
@@ -45,12 +47,14 @@ class Workspace:
         database: str | None = None,
         period_from_file_name: bool = False,
         roles: StatementRoles = StatementRoles(),
+        one_archive_per: WantedQuarters | None = None,
     ):
         location = location.rstrip("/")
         self.spark = spark
         self.registries = registries
         self.period_from_file_name = period_from_file_name
         self.roles = roles
+        self.one_archive_per = one_archive_per
         self.claims = VersionedFolder(spark, f"{location}/claims")
         self.placeholders = VersionedFolder(spark, f"{location}/placeholder_registry")
         self.report = VersionedFolder(spark, f"{location}/summary")
@@ -115,7 +119,10 @@ class Workspace:
         )
 
     def _ingest(self, archives: DataFrame, files: DataFrame, landed: str) -> IngestResult:
-        result = ingest_claims(archives, files, self.claims.path, self.roles)
+        if self.one_archive_per:
+            result = ingest_selected_archives(archives, self.claims.path, self.one_archive_per, self.roles)
+        else:
+            result = ingest_claims(archives, files, self.claims.path, self.roles)
         if result.folder is None:
             raise MissingInputError("none of the landed files is a usable statement")
         self._progress.record("ingest", (landed, *self._inputs("ingest")))
@@ -131,7 +138,7 @@ class Workspace:
         """The published versions and the settings that a stage's output stands or falls with."""
         claims = basename(self.claims.current() or "")
         if stage == "ingest":
-            return claims, self.roles
+            return claims, self.roles, self.one_archive_per
         if stage == "placeholders":
             return (claims,)
         present = [path for path in self.registries if filesystem.exists(self.spark, path)]
@@ -145,5 +152,5 @@ class Workspace:
     def _registry(self, required: bool = True) -> DataFrame | None:
         registry = first_available(self.spark, self.registries)
         if registry is None and (required or self.placeholders.current()):
-            return open_registry(scan_files(self.spark, self.placeholders.require(), "csv"))
+            return open_registry(scan_written(self.spark, self.placeholders.require()))
         return registry

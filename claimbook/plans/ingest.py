@@ -1,36 +1,43 @@
 """From landed archives and statement files to consolidated claims."""
 
+import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook.analytics.deliveries import WantedQuarters, choose_archives
 from claimbook.functions.roles import StatementRoles
-from claimbook.model import SOURCE_FILE_HEADER
-from claimbook.operators.columns import column_named
-from claimbook.scratch import pin
-from claimbook.sinks.locale_csv import read_locale_csv, write_locale_csv
-from claimbook.sinks.versions import publish_table
+from claimbook.functions.text import swap
+from claimbook.model import MONEY, SOURCE_FILE_HEADER
+from claimbook.operators.columns import computed_once
+from claimbook.operators.joins import join_spread
+from claimbook.scratch import stage
+from claimbook.sinks.locale_csv import csv_field, read_locale_csv, write_locale_records
+from claimbook.sinks.versions import VersionedFolder, publish_table, read_table
 from claimbook.sources import statements
 from claimbook.sources.archives import list_members, unpack
+from claimbook.sources.delimited import field, records
 from claimbook.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 # The columns that lead a consolidated file. Later stages take the leftmost header that fits a role,
 # so they find these, whatever each statement called them.
-ROLE_HEADERS = {
+LEADING_HEADERS = {
     "file_path": "LINHA_CAMINHO",
     "registro": "LINHA_REGISTRO",
     "descricao": "LINHA_DESCRICAO",
     "valor": "LINHA_VALOR",
     "ano": "LINHA_ANO",
     "trimestre": "LINHA_TRIMESTRE",
+    "arquivo_origem": SOURCE_FILE_HEADER,
 }
 
-_CLAIM_SCHEMA = "file_path string, arquivo_origem string, registro string, descricao string, valor decimal(18,2)"
+_CLAIM_SCHEMA = ", ".join(f"{name} {MONEY if name == 'valor' else 'string'}" for name in LEADING_HEADERS)
+_CELLS_SCHEMA = "cells map<string, string>"
 _FILL_SCHEMA = "column_name string, n_files bigint, n_values bigint, n_nulls bigint"
 
 
@@ -58,60 +65,70 @@ def ingest_claims(
 ) -> IngestResult:
     """Write the claim lines of all statements, with every source column, as CSV to ``output``.
 
-    One pass takes stock of headers and defects, and a second writes the lines. The skipped files are
-    listed in the table ``<output>/skipped``. If no file is usable, nothing is written.
+    The archives are unpacked once, to shared storage. Then one pass takes stock of headers and defects, and a second
+    writes the lines. The skipped files are listed in the table ``<output>/skipped``. If no file is usable, nothing
+    is written.
     """
-    checked = statements.require_description(statements.open_statements(archives, files), roles)
-    files_by_column, skipped = _take_stock(checked)
-    columns = list(files_by_column)
-    spark = checked.sparkSession
-    if not columns:
-        log.warning("no usable statement; nothing was written")
-        return IngestResult(empty_table(spark, _CLAIM_SCHEMA), skipped, None, 0)
+    unpacked = stage(statements.open_statements(archives=archives))
+    return _consolidate(unpacked.unionByName(statements.open_statements(files=files)), output, roles)
 
-    headers = {role: _unused(header, columns) for role, header in ROLE_HEADERS.items()}
-    consolidated = statements.keep_claims(statements.statement_records(checked, roles, columns)).select(
-        *(F.col(role).alias(header) for role, header in headers.items()), *statements.united_columns(columns)
-    )
-    counter = Observation()
-    folder = write_locale_csv(consolidated.observe(counter, F.count("*").alias("n_rows")), output)
-    _publish_skipped(skipped, output)
-    n_rows = counter.get["n_rows"]
-    log.info("wrote %d claim lines to %s", n_rows, folder)
 
-    claims = read_locale_csv(spark, output, consolidated.schema).select(
-        F.col(headers["file_path"]).alias("file_path"),
-        F.col(SOURCE_FILE_HEADER).alias("arquivo_origem"),
-        *(F.col(headers[role]).alias(role) for role in ("registro", "descricao", "valor")),
-    )
-    return IngestResult(claims, skipped, folder, n_rows)
+def ingest_selected_archives(
+    archives: DataFrame, output: str, wanted: WantedQuarters = WantedQuarters(), roles: StatementRoles = StatementRoles()
+) -> IngestResult:
+    """Like :func:`ingest_claims`, but only from the first sound archive of each delivery folder and wanted quarter.
+
+    So a quarter that was delivered under two names counts once. Lines are dated by their archive. The table
+    ``<output>/selection`` tells for each quarter which archive was taken and how many damaged ones were passed over.
+    """
+    opened = stage(statements.open_statements(archives=archives.where(wanted.is_candidate())))
+    sound = opened.where(statements.is_receipt() & F.col("is_sound"))
+    selection = stage(choose_archives(archives, sound, wanted))
+    for outcome, count, example in selection.groupBy("outcome").agg(F.count("*"), F.min("folder")).collect():
+        if outcome != "found":
+            log.warning("%d quarters have no sound archive (%s), for example in %s", count, outcome, example)
+
+    periods = selection.select("file_path", F.col("trimestre").alias("filed_quarter")).dropna()
+    dated = join_spread(opened, periods, ["file_path"], "left").withColumn("filed_year", F.lit(str(wanted.year)))
+    result = _consolidate(dated.where(F.col("filed_quarter").isNotNull() | ~F.col("is_sound")), output, roles)
+    if result.folder:
+        publish_table(selection, f"{output}/selection")
+    return result
 
 
 def unite_statements(files: DataFrame, output: str) -> UnionResult:
     """Write all records of all statement files to one table at ``output``, as text, united by column name.
 
-    The skipped files are listed in the table ``<output>/skipped``.
+    A record is stored as a map of the cells that it has, so any number of different names costs nothing;
+    :func:`read_united` makes columns of them. The skipped files are listed in the table ``<output>/skipped``.
     """
-    opened = statements.open_statements(files=files)
+    spark, opened = files.sparkSession, statements.open_statements(files=files)
     files_by_column, skipped = _take_stock(opened)
-    columns = list(files_by_column)
-    if not columns:
+    if files_by_column.isEmpty():
         log.warning("no usable statement; nothing was written")
-        return UnionResult(None, empty_table(files.sparkSession, _FILL_SCHEMA), skipped)
-
-    lines = statements.statement_records(opened, columns=columns)
-    table = publish_table(lines.select(statements.united_columns(columns)), output)
-    _publish_skipped(skipped, output)
-    fill = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(n_files).cast("bigint").alias("n_files"),
-            F.count(column_named(name)).alias("n_values"),
-            (F.count("*") - F.count(column_named(name))).alias("n_nulls"),
-        )
-        for name, n_files in files_by_column.items()
-    ]
-    return UnionResult(table, table.agg(F.array(*fill).alias("fill")).select(F.inline("fill")), skipped)
+        return UnionResult(None, empty_table(spark, _FILL_SCHEMA), skipped)
+
+    lines = records(statements.usable(opened).withColumn("names", F.col("header")))
+    filled = F.map_filter(
+        F.map_from_entries(F.arrays_zip("names", "fields")), lambda name, text: (name != SOURCE_FILE_HEADER) & (text != "")
+    )
+    cells = F.map_concat(filled, F.create_map(F.lit(SOURCE_FILE_HEADER), "arquivo_origem"))
+    with VersionedFolder(spark, output).publishing() as folder:
+        lines.select(cells.alias("cells")).write.parquet(folder)
+        table = spark.read.schema(_CELLS_SCHEMA).parquet(folder)
+        values = table.select(F.explode(F.map_keys("cells")).alias("column_name")).groupBy("column_name").count()
+        fill = files_by_column.join(values.toDF("column_name", "n_values"), "column_name", "left").fillna(0)
+        fill.withColumn("n_nulls", table.count() - F.col("n_values")).write.parquet(f"{folder}/_columns/fill")
+    publish_table(skipped, f"{output}/skipped")
+    return UnionResult(table, _read_fill(spark, folder), skipped)
+
+
+def read_united(spark: SparkSession, output: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The table of :func:`unite_statements` with a column for each of these names, or for all in name order."""
+    if names is None:
+        fill = _read_fill(spark, VersionedFolder(spark, output).require())
+        names = sorted(name for (name,) in fill.select("column_name").collect())
+    return read_table(spark, output).select([F.col("cells")[name].alias(name) for name in names])
 
 
 def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
@@ -123,17 +140,69 @@ def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
     return list_members(publish_table(unpack(archives), output))
 
 
-def _take_stock(opened: DataFrame) -> tuple[dict[str, int], DataFrame]:
+def _consolidate(opened: DataFrame, output: str, roles: StatementRoles) -> IngestResult:
+    """Write the claims of opened statements. A ``filed_year`` and ``filed_quarter`` overrule the lines' own period."""
+    spark, checked = opened.sparkSession, statements.require_description(opened, roles)
+    files_by_column, skipped = _take_stock(checked)
+    # These names are the header of the output, so they have to fit into one line of it anyway.
+    names = {name for (name,) in files_by_column.select("column_name").collect()}
+    if not names:
+        log.warning("no usable statement; nothing was written")
+        return IngestResult(empty_table(spark, _CLAIM_SCHEMA), skipped, None, 0)
+    columns = sorted(names - {SOURCE_FILE_HEADER})
+    leading = [_unused(header, columns) for header in LEADING_HEADERS.values()]
+
+    laid_out = computed_once(statements.usable(checked), layout=_layout(columns))
+    claims = statements.keep_claims(statements.statement_records(laid_out, roles))
+    if "filed_year" in opened.columns:
+        claims = claims.withColumns({"ano": F.col("filed_year"), "trimestre": F.col("filed_quarter")})
+    claims = claims.withColumn("valor", swap(F.col("valor").cast("string"), ".", ","))
+    record = F.concat(F.concat_ws(";", *(csv_field(F.col(name)) for name in LEADING_HEADERS)), _source_fields())
+    folder, n_rows = write_locale_records(claims.select(record), [*leading, *columns], output)
+    publish_table(skipped, f"{output}/skipped")
+    log.info("wrote %d claim lines to %s", n_rows, folder)
+
+    written = read_locale_csv(spark, output).select(leading).toDF(*LEADING_HEADERS)
+    return IngestResult(written.withColumn("valor", swap(F.col("valor"), ",", ".").cast(MONEY)), skipped, folder, n_rows)
+
+
+def _layout(columns: Sequence[str]) -> Column:
+    """A file's own columns in the united order: each one's ``position`` in the file, and the separators before it.
+
+    A last entry without position holds the separators after them. So a record costs nothing for a column that its
+    file lacks, beyond that one separator.
+    """
+    united = F.from_json(F.lit(json.dumps(columns)), "array<string>")
+
+    def cell(place: Column, position: Column) -> Column:
+        return F.struct(place.cast("int").alias("place"), position.cast("int").alias("position"))
+
+    def with_gaps(cells: Column) -> Column:
+        return F.transform(
+            cells, lambda one, i: one.withField("gap", one["place"] - F.coalesce(F.get(cells, i - 1)["place"], F.lit(0)))
+        )
+
+    own = F.transform("header", lambda name, i: cell(F.array_position(united, name), i + 1))
+    ordered = F.sort_array(F.filter(own, lambda one: one["place"] > 0))
+    return F.transform(F.array(F.array_append(ordered, cell(F.lit(len(columns)), F.lit(None)))), with_gaps)[0]
+
+
+def _source_fields() -> Column:
+    fields = F.transform("layout", lambda one: F.concat(F.repeat(F.lit(";"), one["gap"]), csv_field(field(one["position"]))))
+    return F.array_join(fields, "")
+
+
+def _take_stock(opened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The united columns with their number of files, and the skipped files, which are also logged."""
-    stock = pin(opened.select("file_path", "member_path", "part_no", "header", "defect"))
+    stock = stage(opened.select("file_path", "member_path", "part_no", "header", "defect"))
     skipped = statements.skipped(stock)
     for defect, count, example in skipped.groupBy("defect").agg(F.count("*"), F.min("file_path")).collect():
         log.warning("skipped %d files as %s, for example in %s", count, defect, example)
     return statements.count_files_by_column(stock), skipped
 
 
-def _publish_skipped(skipped: DataFrame, output: str) -> None:
-    publish_table(skipped, f"{output}/skipped")
+def _read_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_FILL_SCHEMA).parquet(f"{folder}/_columns/fill")
 
 
 def _unused(name: str, taken: Collection[str]) -> str:

@@ -11,6 +11,8 @@ from claimbook.scratch import new_folder
 from claimbook.sources import consolidated, registry, statements
 from claimbook.sources.tables import load
 
+_RECORD_COLUMNS = ("arquivo_origem", *statements.ROLE_COLUMNS, "defect")
+
 
 def archive_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack every archive into storage and list what it held, marking the damaged ones."""
@@ -25,13 +27,13 @@ def archive_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_statement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the statements inside sound archives, claim or not, with its fields named by role."""
     opened = statements.open_statements(archives=load(spark, data_dir, "statement_archives"))
-    return statements.statement_records(opened)
+    return statements.statement_records(opened).select("file_path", "member_path", *_RECORD_COLUMNS)
 
 
 def loose_statement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the loose statement files, claim or not, with its fields named by role."""
     opened = statements.open_statements(files=load(spark, data_dir, "statement_files"))
-    return statements.statement_records(opened).drop("member_path")
+    return statements.statement_records(opened).select("file_path", *_RECORD_COLUMNS)
 
 
 def statement_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

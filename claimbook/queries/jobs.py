@@ -14,11 +14,21 @@ from claimbook.sources.consolidated import ClaimFiles
 from claimbook.sources.registry import first_copies
 from claimbook.sources.tables import load
 
+_CLAIM_COLUMNS = ("arquivo_origem", "registro", "descricao", "valor")
+
 
 def ingest_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Consolidate the claim lines of all archives and loose statements, and return them."""
     archives, files = load(spark, data_dir, "statement_archives"), load(spark, data_dir, "statement_files")
-    return ingest.ingest_claims(archives, files, output or new_folder(spark, "claims")).claims
+    claims = ingest.ingest_claims(archives, files, output or new_folder(spark, "claims")).claims
+    return claims.select("file_path", *_CLAIM_COLUMNS)
+
+
+def ingest_selected_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Consolidate the claim lines of one sound archive per delivery and wanted quarter, and return them."""
+    archives = load(spark, data_dir, "statement_archives")
+    claims = ingest.ingest_selected_archives(archives, output or new_folder(spark, "claims")).claims
+    return claims.select("file_path", claims.ano.cast("int"), "trimestre", *_CLAIM_COLUMNS)
 
 
 def summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

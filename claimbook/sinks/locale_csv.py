@@ -1,11 +1,17 @@
 """Brazilian-format CSV: a header, ``;`` between fields, a decimal comma and no thousands marks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, StringType, StructField, StructType
 
+from claimbook import filesystem
 from claimbook.functions.text import swap
 from claimbook.operators.columns import column_named
+from claimbook.operators.partitions import index_in_partition
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sources.delimited import UTF_8
 
@@ -23,6 +29,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WITHOUT_EXPONENT = "0.0" + "#" * 29
+_NEED_QUOTES = ';"\r\n'
+_HEADER_FILE = "_header.json"
 
 
 def write_locale_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> str:
@@ -35,21 +43,54 @@ def write_locale_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> str:
     text = rows.withColumns({field.name: _with_comma(field) for field in fractions})
     with VersionedFolder(rows.sparkSession, path).publishing() as folder:
         text.write.options(**_DIALECT, encoding=encoding, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+        filesystem.write_json(rows.sparkSession, f"{folder}/{_HEADER_FILE}", rows.columns)
     return folder
 
 
+def csv_field(text: Column) -> Column:
+    """A text as a field of a record: in quotes if it needs them, and empty if null."""
+    quoted = F.concat(F.lit('"'), swap(text, '"', '""'), F.lit('"'))
+    return F.coalesce(F.when(reduce(or_, map(text.contains, _NEED_QUOTES)), quoted), text, F.lit(""))
+
+
+def write_locale_records(records: DataFrame, header: Sequence[str], path: str) -> tuple[str, int]:
+    """Like :func:`write_locale_csv` in UTF-8, from one column of finished records. Also returns their number.
+
+    Spark's CSV writer needs a column of the plan for each field. This one takes any number of fields.
+    """
+    spark, counter = records.sparkSession, Observation()
+    names = (name if set(name).isdisjoint(_NEED_QUOTES) else '"' + name.replace('"', '""') + '"' for name in header)
+    first_line = F.lit(";".join(names))
+    starts_file = index_in_partition() % RECORDS_PER_FILE == 0
+    lines = records.toDF("record").select(F.concat_ws("\n", F.when(starts_file, first_line), "record").alias("line"))
+    with VersionedFolder(spark, path).publishing() as folder:
+        lines.observe(counter, F.count("*").alias("n")).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+        if not counter.get["n"]:
+            spark.range(0, 1, numPartitions=1).select(first_line.alias("line")).write.mode("append").text(folder)
+        for name in filesystem.list_names(spark, folder):
+            if name.endswith(".txt") and filesystem.size(spark, f"{folder}/{name}"):
+                filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.csv")
+        filesystem.write_json(spark, f"{folder}/{_HEADER_FILE}", header)
+    return folder, counter.get["n"]
+
+
 def read_locale_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, encoding: str = UTF_8
 ) -> DataFrame:
     """Read the export that :func:`write_locale_csv` last wrote to ``path``; without a schema, as text."""
-    reader, folder = spark.read.options(**_DIALECT, encoding=encoding, multiLine=True), VersionedFolder(spark, path)
+    folder = VersionedFolder(spark, path).require()
     if schema is None:
-        return reader.csv(folder.require())
+        schema = _texts(filesystem.read_json(spark, f"{folder}/{_HEADER_FILE}"))
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = reader.schema(StructType([StructField(field.name, StringType()) for field in fields])).csv(folder.require())
+    reader = spark.read.options(**_DIALECT, encoding=encoding, multiLine=True, maxColumns=len(fields) + 1)
+    text = reader.schema(_texts(fields.names)).csv(folder)
     return text.withColumns({field.name: _from_text(field) for field in fields if field.dataType != StringType()})
 
 
+def _texts(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _with_comma(field: StructField) -> Column:
     value = column_named(field.name)
     if isinstance(field.dataType, DecimalType):

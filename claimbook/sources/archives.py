@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from claimbook.functions.text import is_csv_name
 
 # Members leave the task in parts of about this size, so their unpacked size is not limited by memory.
-PART_BYTES = 16 << 20
+PART_BYTES = 1 << 20
+# Parts wait in memory until their archive has proved sound. One that unpacks to more is inflated a second time.
+HELD_BYTES = 256 << 20
 
 _PARTS = pa.schema(
     [
@@ -76,7 +78,7 @@ def is_sound(content: Column) -> Column:
     """Whether the bytes are a ZIP archive whose members all unpack with the right checksum."""
 
     def check(contents: pa.Array) -> pa.Array:
-        return pa.array([_open_sound(item.as_py()) is not None for item in contents], pa.bool_())
+        return pa.array([_unpacks(item.as_py()) for item in contents], pa.bool_())
 
     return F.arrow_udf(check, "boolean")(content)
 
@@ -92,7 +94,7 @@ def list_members(parts: DataFrame) -> DataFrame:
     )
 
 
-def _open_sound(content: bytes) -> zipfile.ZipFile | None:
+def _unpacks(content: bytes) -> bool:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         for member in archive.infolist():
@@ -100,23 +102,37 @@ def _open_sound(content: bytes) -> zipfile.ZipFile | None:
                 while stream.read(PART_BYTES):
                     pass
     except _DAMAGE:
-        return None
-    return archive
+        return False
+    return True
 
 
 def _archive_rows(path: str, content: bytes, csv_only: bool, part_bytes: int) -> Iterator[dict]:
-    archive = _open_sound(content)
-    status = {"file_path": path, "is_sound": archive is not None}
+    held, n_bytes = [], 0
+    try:
+        for part in _member_parts(content, csv_only, part_bytes):
+            held.append(part)
+            if (n_bytes := n_bytes + _size(part)) > HELD_BYTES:
+                held.clear()
+    except _DAMAGE:
+        yield {"file_path": path, "is_sound": False}
+        return
+    status = {"file_path": path, "is_sound": True}
     yield status
-    for number, member in enumerate(archive.infolist() if archive else ()):
+    for part in held if n_bytes <= HELD_BYTES else _member_parts(content, csv_only, part_bytes):
+        yield status | part
+
+
+def _member_parts(content: bytes, csv_only: bool, part_bytes: int) -> Iterator[dict]:
+    """The parts of the wanted members. The others are read too, for their checksums."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    for number, member in enumerate(archive.infolist()):
         is_csv = member.filename.lower().endswith(".csv")
-        if member.is_dir() or (csv_only and not is_csv):
-            continue
-        identity = status | {"member_no": number, "member_path": member.filename, "n_bytes": member.file_size}
+        identity = {"member_no": number, "member_path": member.filename, "n_bytes": member.file_size}
         header = b""
         with archive.open(member) as stream:
             for part_no, part in enumerate(_parts(stream, part_bytes, is_csv)):
-                yield identity | {"part_no": part_no, "header_bytes": header, "content": part}
+                if not member.is_dir() and (is_csv or not csv_only):
+                    yield identity | {"part_no": part_no, "header_bytes": header, "content": part}
                 if is_csv and not header:
                     header = _HEADER_LINE.match(part)[1] or b""
 
@@ -138,9 +154,13 @@ def _to_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     held, held_bytes = [], 0
     for row in rows:
         held.append(row)
-        held_bytes += len(row.get("content", b"")) + sys.getsizeof(row)
+        held_bytes += _size(row)
         if held_bytes >= PART_BYTES:
             yield pa.RecordBatch.from_pylist(held, _PARTS)
             held, held_bytes = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, _PARTS)
+
+
+def _size(row: dict) -> int:
+    return len(row.get("content", b"")) + sys.getsizeof(row)

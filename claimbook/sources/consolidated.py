@@ -58,8 +58,9 @@ class ClaimExport:
             (F.lit(defaults.get(name)).cast("string") if header is None else column_named(header)).alias(name)
             for name, header in found.items()
         ]
-        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-        lines = self.table.select("_metadata.file_path", landed_at, *values)
+        file = self.table.metadataColumn("_metadata")
+        origin = file["file_path"].alias("file_path"), file["file_modification_time"].alias("landed_at")
+        lines = self.table.select(*origin, *values)
         return lines if all(found[name] is not None or name in defaults for name in roles) else lines.limit(0)
 
 

@@ -6,7 +6,7 @@ scan that never leaves the JVM:
 
 1. :func:`open_files` decodes each file and takes its header;
 2. :func:`with_roles` works out, once per file, at which positions the wanted columns stand;
-3. :func:`records` spreads the text over the cluster and gives one row per record;
+3. :func:`records` gives one row per record, in the task that read the file unless that would hold up the job;
 4. :func:`field` picks a value by position.
 
 Records end in LF or CRLF, and blank lines are not records. A field that starts with a double quote
@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from claimbook.functions.roles import Role
 from claimbook.functions.text import swap
 from claimbook.operators.columns import computed_once
-from claimbook.operators.partitions import spread
+from claimbook.operators.partitions import has_few_splits, input_bytes, spread
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
-CONTENT_COLUMNS = ("text", "separator", "header")
+CONTENT_COLUMNS = ("text", "n_bytes", "separator", "header")
 
-# A file above this size is cut into blocks of whole records, which are split by different tasks.
+# A file above this size is cut into blocks of whole records, which different tasks can split.
 BLOCK_BYTES = 64 << 10
+# A task gets through a file of this size in about a second, and no row can hold one above the second size.
+LARGE_FILE_BYTES = 16 << 20
+MAX_FILE_BYTES = 2 << 30
 
 # Patterns for ';'; another separator is substituted for it. The possessive quantifiers (``*+``, ``++``)
 # keep Java's matcher from recursing, so a field may be of any length.
@@ -45,7 +48,7 @@ _STEP = rf'[^"]{{1,{_STEP_LENGTH}}}+|{_QUOTED_AT_FIELD_START}|"'
 def open_files(
     files: DataFrame, encoding: str, comma_fallback: bool = False, tidy_name: Callable[[Column], Column] | None = None
 ) -> DataFrame:
-    """Replace ``file_bytes`` by ``text``, ``separator`` and ``header``, an array that is null for an empty file.
+    """Replace ``file_bytes`` by ``text``, ``n_bytes``, ``separator`` and ``header``, an array or null if it is empty.
 
     The separator is ``;``. With ``comma_fallback`` it is ``,`` where ``;`` would give a single column.
     """
@@ -58,7 +61,8 @@ def open_files(
 
     # Exploding an array of one keeps the optimizer from searching the text again for each use of the header.
     header = F.explode(F.transform(F.array(F.regexp_substr("text", _pattern(_RECORD))), names))
-    return files.withColumns({"text": text, "separator": separator}).withColumn("header", header).drop("file_bytes")
+    decoded = files.withColumns({"text": text, "n_bytes": F.zeroifnull(F.length("file_bytes")), "separator": separator})
+    return decoded.withColumn("header", header).drop("file_bytes")
 
 
 def with_roles(opened: DataFrame, **roles: Role) -> DataFrame:
@@ -77,7 +81,12 @@ def records(opened: DataFrame) -> DataFrame:
     Records with more fields than the header are dropped. Short ones stay, and :func:`field` gives
     null for what they lack.
     """
-    return all_records(opened).where("NOT is_header AND size(fields) <= n_columns")
+    return all_records(opened).where(is_data_record())
+
+
+def is_data_record() -> Column:
+    """Whether a row of :func:`all_records` is one of :func:`records`."""
+    return F.expr("NOT is_header AND size(fields) <= n_columns")
 
 
 def all_records(opened: DataFrame) -> DataFrame:
@@ -90,19 +99,9 @@ def all_records(opened: DataFrame) -> DataFrame:
 
 def unsplit_records(opened: DataFrame) -> DataFrame:
     """Like :func:`all_records`, without the work of splitting the fields."""
-    # A block is a bounded number of steps that never end inside quotes, and then the rest of that record.
-    steps = rf"(?:{_STEP}){{0,{max(BLOCK_BYTES // _STEP_LENGTH, 1)}}}+"
-    block = _pattern(rf"(?!\z){_LINE_ENDS}{steps}(?:{_RECORD})?+{_LINE_ENDS}")
-    cut = F.when(F.octet_length("text") > BLOCK_BYTES, F.regexp_extract_all("text", block, 0))
-    blocks = opened.select(
-        "*",
-        F.array_size("header").alias("n_columns"),
-        F.posexplode_outer(cut.otherwise(F.array("text"))).alias("block_no", "block"),
-    ).drop("text", "header")
-    file_identity = [name for name in opened.columns if name not in CONTENT_COLUMNS]
     found = F.regexp_extract_all("block", _pattern(_RECORD), 0)
     return (
-        spread(blocks, *file_identity, "block_no")
+        _balanced_blocks(opened)
         .select("*", F.posexplode_outer(found).alias("record_no", "record"))
         .withColumn("is_header", F.expr("block_no + record_no = 0"))
         .drop("block", "block_no", "record_no")
@@ -118,6 +117,32 @@ def field(position: Column | str, absent: str | None = None) -> Column:
     return value if absent is None else F.nvl2(position, value, F.lit(absent))
 
 
+def _balanced_blocks(opened: DataFrame) -> DataFrame:
+    """The files' blocks. They are shuffled only if the scan leaves cores idle, or a file outweighs a core's share."""
+    identity = [*(name for name in opened.columns if name not in CONTENT_COLUMNS), "block_no"]
+    if opened.isStreaming:
+        return _blocks(opened)
+    if has_few_splits(opened) or not opened.inputFiles():
+        return spread(_blocks(opened), *identity)
+    share = max(LARGE_FILE_BYTES, input_bytes(opened) // opened.sparkSession.sparkContext.defaultParallelism)
+    if share >= MAX_FILE_BYTES:
+        return _blocks(opened)
+    is_large = F.col("n_bytes") > share
+    return _blocks(opened.where(~is_large)).unionByName(spread(_blocks(opened.where(is_large)), *identity))
+
+
+def _blocks(opened: DataFrame) -> DataFrame:
+    # A block is a bounded number of steps that never end inside quotes, and then the rest of that record.
+    steps = rf"(?:{_STEP}){{0,{max(BLOCK_BYTES // _STEP_LENGTH, 1)}}}+"
+    block = _pattern(rf"(?!\z){_LINE_ENDS}{steps}(?:{_RECORD})?+{_LINE_ENDS}")
+    cut = F.when(F.col("n_bytes") > BLOCK_BYTES, F.regexp_extract_all("text", block, 0))
+    return opened.select(
+        "*",
+        F.array_size("header").alias("n_columns"),
+        F.posexplode_outer(cut.otherwise(F.array("text"))).alias("block_no", "block"),
+    ).drop("text", "n_bytes", "header")
+
+
 def _decode(content: Column, encoding: str) -> Column:
     if encoding.upper() == UTF_8:
         return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))

@@ -1,27 +1,67 @@
-"""Landed files in folders."""
+"""Files in folders, as rows of ``file_path``, ``landed_at`` and ``file_bytes``. A file must be under 2 GB."""
 
+import re
+from datetime import UTC
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook import filesystem
 from claimbook.errors import MissingInputError
 
+# A task reads files until it has this many bytes, where opening one counts as much as reading the second figure.
+TASK_BYTES = 128 << 20
+OPENING_BYTES = 1 << 20
+
+# Where Spark's writers keep files that are not committed.
+_UNCOMMITTED = re.compile(r"/_temporary/[0-9]+/")
+
 
 def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
-    """Every file at any depth under ``root`` with this extension, in any letter case.
+    """Every file at any depth under ``root`` with this extension, in any letter case, whatever its name or size.
 
-    Spark's listing passes over zero-byte files and names that begin with ``_`` or ``.``, and it
-    cannot hold a file of more than 2 GB in a row.
+    Spark's own listing would pass over empty files and over names that begin with ``_`` or ``.``, so Arrow lists
+    the folder. Contents are read in tasks, and only by a plan that uses them.
     """
-    if not filesystem.exists(spark, root):
+    root = filesystem.qualify(spark, root)
+    system, base = filesystem.arrow_location(root)
+    top = system.get_file_info(base)
+    if top.type == fs.FileType.NotFound:
         raise MissingInputError(f"{root} does not exist")
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}")
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    entries = [top] if top.is_file else system.get_file_info(fs.FileSelector(base, recursive=True))
+    wanted = {
+        below: entry
+        for entry in entries
+        if entry.is_file and entry.path.lower().endswith(f".{extension.lower()}")
+        if not _UNCOMMITTED.search(below := entry.path.removeprefix(base))
+    }
+
+    costs = np.array([entry.size + OPENING_BYTES for entry in wanted.values()], np.int64)
+    task_bytes = min(TASK_BYTES, costs.sum() // spark.sparkContext.defaultParallelism + 1)
+    tasks, task_numbers = np.unique((costs.cumsum() - costs) // task_bytes, return_inverse=True)
+    times = pa.array([entry.mtime.astimezone(UTC) for entry in wanted.values()], pa.timestamp("us", "UTC"))
+    listing = pa.table({"below": pa.array(wanted.keys(), pa.string()), "landed_at": times, "task": task_numbers})
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        def read(path: str) -> bytes:
+            with system.open_input_file(base + path) as file:
+                return file.read()
+
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
+
+    dealt = spark.createDataFrame(listing).repartitionById(max(len(tasks), 1), F.col("task").cast("int"))
+    file_path = F.concat(F.lit(root), "below").alias("file_path")
+    return dealt.select(file_path, "landed_at", content("below").alias("file_bytes"))
+
+
+def scan_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The data files that one of Spark's writers has committed to a folder."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select("path", "modificationTime", "content").toDF("file_path", "landed_at", "file_bytes")
 
 
 def fingerprint(files: DataFrame) -> str:

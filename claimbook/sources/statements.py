@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.errors import ClaimbookError
 from claimbook.functions.numbers import statement_amount
 from claimbook.functions.roles import StatementRoles
 from claimbook.functions.text import CLAIM_WORDS, base_name, is_csv_name, mentions, normalize_name
 from claimbook.model import DEFAULT_QUARTER, DEFAULT_YEAR, SOURCE_FILE_HEADER
 from claimbook.operators.columns import union_by_name
 from claimbook.sources.archives import unpack
-from claimbook.sources.delimited import LATIN_1, field, open_files, records, with_optional_roles
+from claimbook.sources.delimited import LATIN_1, all_records, field, is_data_record, open_files, with_optional_roles
 
 # Why a file or an archive is skipped.
 DAMAGED_ARCHIVE = "damaged_archive"
@@ -20,8 +19,7 @@ EMPTY = "empty"
 REPEATED_HEADER = "repeated_header"
 NO_DESCRIPTION = "no_description"
 
-# More column names than this mean that files without a header row were landed.
-MAX_UNITED_COLUMNS = 10_000
+ROLE_COLUMNS = ("registro", "descricao", "valor", "ano", "trimestre")
 
 
 def open_statements(
@@ -31,7 +29,7 @@ def open_statements(
 
     Each row has ``file_path``, ``member_path``, the base name ``arquivo_origem``, the text, the trimmed and
     upper-cased ``header``, and a ``defect`` that is null if the file can be read. A large member comes in
-    several rows, counted by ``part_no``. Each archive also has a row for itself, without ``part_no`` or text.
+    several rows, counted by ``part_no``. Each archive also has a row for itself, its receipt, without text.
     """
     sources = []
     if archives is not None:
@@ -67,59 +65,46 @@ def skipped(statements: DataFrame) -> DataFrame:
     return statements.where(F.col("defect").isNotNull() & is_first_part).select("file_path", "member_path", "defect")
 
 
-def count_files_by_column(statements: DataFrame) -> dict[str, int]:
-    """The columns of the united table in name order, each with the number of usable files that have it."""
-    names = F.explode(F.array_union("header", F.array(F.lit(SOURCE_FILE_HEADER))))
-    counts = usable(statements).where(F.col("part_no") == 0).select(names.alias("name")).groupBy("name").count()
-    found = counts.orderBy("name").take(MAX_UNITED_COLUMNS + 1)
-    if len(found) > MAX_UNITED_COLUMNS:
-        raise ClaimbookError(f"the statements have more than {MAX_UNITED_COLUMNS} different column names")
-    return dict(found)
+def is_receipt() -> Column:
+    """Whether a row stands for an archive itself and says if it ``is_sound``."""
+    return F.col("part_no").isNull()
+
+
+def count_files_by_column(statements: DataFrame) -> DataFrame:
+    """Each ``column_name`` of the united table, with the number of usable files that have it."""
+    names = F.explode(F.array_union("header", F.array(F.lit(SOURCE_FILE_HEADER)))).alias("column_name")
+    named = usable(statements).where(F.col("part_no") == 0).select(names)
+    return named.groupBy("column_name").agg(F.count("*").alias("n_files"))
 
 
 def statement_records(
-    statements: DataFrame, roles: StatementRoles = StatementRoles(), columns: Sequence[str] = ()
+    statements: DataFrame, roles: StatementRoles = StatementRoles(), with_receipts: bool = False
 ) -> DataFrame:
-    """One row per record of the usable statements, each file read by its own header.
+    """One row per record, with its ``fields`` and its file's columns. Files with a defect are read like the others.
 
     ``registro``, ``descricao``, ``valor``, ``ano`` and ``trimestre`` are the unchanged texts in those
-    roles; a file without period columns gets the default period. ``cells`` holds the values of
-    ``columns``, for :func:`united_columns`.
+    roles; a file without period columns gets the default period.
     """
     bound = with_optional_roles(
-        usable(statements),
+        statements,
         key_at=roles.key,
         description_at=roles.description,
         amount_at=roles.amount,
         year_at=roles.year,
         quarter_at=roles.quarter,
     )
-    cells = []
-    if columns:
-        positions = F.transform(F.lit(list(columns)), lambda name: F.nullifzero(F.array_position("header", name)))
-        bound = bound.withColumn("columns_at", positions.cast("array<int>"))
-        cells = [F.transform("columns_at", lambda position: field(position)).alias("cells")]
-    return records(bound).select(
-        "file_path",
-        "member_path",
-        "arquivo_origem",
-        field("key_at").alias("registro"),
-        field("description_at").alias("descricao"),
-        field("amount_at").alias("valor"),
-        field("year_at", absent=str(DEFAULT_YEAR)).alias("ano"),
-        field("quarter_at", absent=DEFAULT_QUARTER).alias("trimestre"),
-        *cells,
+    texts = (
+        field("key_at"),
+        field("description_at"),
+        field("amount_at"),
+        field("year_at", absent=str(DEFAULT_YEAR)),
+        field("quarter_at", absent=DEFAULT_QUARTER),
     )
+    is_wanted = is_data_record() | is_receipt() if with_receipts else is_data_record()
+    return all_records(bound).where(is_wanted).withColumns(dict(zip(ROLE_COLUMNS, texts)))
 
 
 def keep_claims(lines: DataFrame, words: Sequence[str] = CLAIM_WORDS) -> DataFrame:
-    """Keep the :func:`statement_records` whose description names a claim, and make ``valor`` money."""
-    return lines.where(mentions(F.col("descricao"), words)).withColumn("valor", statement_amount(F.col("valor")))
-
-
-def united_columns(columns: Sequence[str]) -> list[Column]:
-    """The ``cells`` of :func:`statement_records` under their own names, with the file's name in place of its own."""
-    return [
-        F.expr("arquivo_origem" if name == SOURCE_FILE_HEADER else f"cells[{number}]").alias(name)
-        for number, name in enumerate(columns)
-    ]
+    """Keep the :func:`statement_records` whose description names a claim, and any receipts. Make ``valor`` money."""
+    claims = lines.where(is_receipt() | mentions(F.col("descricao"), words))
+    return claims.withColumn("valor", statement_amount(F.col("valor")))

@@ -11,14 +11,13 @@ from claimbook.analytics.statement_lines import LINE_ID, parsed_claims
 from claimbook.functions.aggregates import total_of
 from claimbook.model import AMOUNT, KEY, PERIOD
 from claimbook.sources import statements
-from claimbook.sources.archives import is_sound
 from claimbook.streaming.job import StreamJob
 
 
 class ArchiveIngest(StreamJob):
     """Appends the claim lines of each landed archive, and a receipt that says whether it was sound.
 
-    Both go through one file sink, into a folder each, so they are committed together and exactly once.
+    Both come from one unpacking and go through one file sink, so they are committed together and exactly once.
     """
 
     _SCHEMA = (
@@ -28,11 +27,10 @@ class ArchiveIngest(StreamJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         opened = statements.require_description(statements.open_statements(archives=feed))
-        claims = statements.keep_claims(statements.statement_records(opened)).withColumn("kind", F.lit("claim"))
-        receipts = feed.select(
-            "file_path", is_sound(F.col("file_bytes")).alias("is_sound"), F.lit("receipt").alias("kind")
-        )
-        rows = claims.unionByName(receipts, allowMissingColumns=True)
+        wanted = opened.where(statements.is_receipt() | F.col("defect").isNull())
+        claims = statements.keep_claims(statements.statement_records(wanted, with_receipts=True))
+        kind = F.when(statements.is_receipt(), "receipt").otherwise("claim").alias("kind")
+        rows = claims.select("file_path", "member_path", "arquivo_origem", *statements.ROLE_COLUMNS, "is_sound", kind)
         return rows.writeStream.format("parquet").partitionBy("kind").option("path", f"{self.location}/table")
 
     def claims(self) -> DataFrame:

@@ -116,25 +116,25 @@ def loose_statements(data_dir: str) -> Iterator[tuple[str, str, Sheet]]:
 
 
 def statement_records(statements) -> Iterator[tuple]:
-    """Path, name, base name, key, description, amount, year and quarter of each record, as text."""
+    """Path, name, base name, key, description, amount, year, quarter and file defect of each record, as text."""
     for path, name, sheet in statements:
-        if not sheet.has_collision():
-            columns = (
-                sheet.column(sheet.find("REG", "CD_OPS")),
-                sheet.column(sheet.find("DESC")),
-                sheet.column(sheet.find("SALDO", "VALOR")),
-                sheet.column(sheet.find("ANO"), "2023"),
-                sheet.column(sheet.find("TRI"), "1T"),
-            )
-            yield from ((path, name, name.split("/")[-1], *values) for values in zip(*columns))
+        columns = (
+            sheet.column(sheet.find("REG", "CD_OPS")),
+            sheet.column(sheet.find("DESC")),
+            sheet.column(sheet.find("SALDO", "VALOR")),
+            sheet.column(sheet.find("ANO"), "2023"),
+            sheet.column(sheet.find("TRI"), "1T"),
+        )
+        defect = "repeated_header" if sheet.has_collision() else None
+        yield from ((path, name, name.split("/")[-1], *values, defect) for values in zip(*columns))
 
 
 def claims(statements) -> list[tuple]:
     """Path, base name, key text, description and amount of each claim."""
     return [
         (path, base_name, key, description, money(amount))
-        for path, _, base_name, key, description, amount, _, _ in statement_records(statements)
-        if description and ("evento" in description.lower() or "sinistro" in description.lower())
+        for path, _, base_name, key, description, amount, _, _, defect in statement_records(statements)
+        if not defect and description and ("evento" in description.lower() or "sinistro" in description.lower())
     ]
 
 

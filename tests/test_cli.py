@@ -70,6 +70,20 @@ def test_bad_requests_fail(workspace, tmp_path):
     assert main(["query", "nothing", str(tmp_path)]) == 1
 
 
+def test_a_quarter_delivered_twice_counts_once_and_a_damaged_choice_falls_through(spark, tmp_path, capsys):
+    folder, archive = tmp_path / "landing" / "_late" / "2022", zipped({"_a.csv": (HEADER + "1;Evento;7;0\n").encode()})
+    folder.mkdir(parents=True)
+    for name, content in {"1T2022": archive, "1T 2022": archive, "2T2022": b"", "2T 2022": archive}.items():
+        (folder / f"{name}.zip").write_bytes(content)
+    assert main(["run", f"{tmp_path}/landing", f"{tmp_path}/out", "--one-archive-per-quarter", "2022"]) == 0
+    assert main(["history", f"{tmp_path}/out", "1"]) == 0
+    lines = [tuple(json.loads(line).values())[:3] for line in capsys.readouterr().out.splitlines()]
+    assert lines == [(2022, "2T", 7), (2022, "1T", 7)]
+    selection = read_table(spark, f"{tmp_path}/out/claims/selection").select("trimestre", "outcome", "n_damaged")
+    assert sorted(selection.collect()) == [("1T", "found", 0), ("2T", "found", 1), ("3T", "missing", 0)]
+    assert read_table(spark, f"{tmp_path}/out/claims/skipped").first() == (f"file:{folder}/2T2022.zip", None, "damaged_archive")
+
+
 def test_queries_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "market_average" in capsys.readouterr().out

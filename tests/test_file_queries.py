@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+from claimbook.plans.ingest import read_united
 from claimbook.queries import files, quality, registry, streams
 from claimbook.sinks.versions import read_table
 from tests import by_hand
@@ -94,7 +95,7 @@ def test_statement_union(spark, data_dir, tmp_path):
     expected = [(name, count, n_values[name], len(rows) - n_values[name]) for name, count in n_files.items()]
     assert_same_rows(files.statement_union(spark, data_dir, str(tmp_path)), expected)
     if n_files:
-        united = read_table(spark, str(tmp_path))
+        united = read_united(spark, str(tmp_path))
         assert united.columns == sorted(n_files)
         assert_same_rows(united, [tuple(map(row.get, united.columns)) for row in rows])
 

@@ -10,7 +10,7 @@ import pytest
 
 from claimbook.errors import MissingInputError
 from claimbook.plans.full_run import Workspace
-from claimbook.plans.ingest import ingest_claims
+from claimbook.plans.ingest import ingest_claims, read_united, unite_statements
 from claimbook.plans.load import load_warehouse
 from claimbook.plans.placeholder_registry import STATES, write_placeholder_registry
 from claimbook.plans.summary_report import write_summary_report
@@ -68,6 +68,39 @@ def test_ingest_writes_nothing_without_a_usable_file(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_any_number_of_columns_is_united(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimbook.sinks.locale_csv.RECORDS_PER_FILE", 1)
+    names = [f"C{number}" for number in range(10_002)]
+    wide = f"DESC;{';'.join(names)}\nevento;{';'.join(names).lower()}\n".encode()
+    files = landed(spark, {"wide.csv": wide, "b.csv": RENAMED})
+    result = ingest_claims(landed(spark, {}), files, f"{tmp_path}/claims")
+    sheet = by_hand.written_csv(result.folder)
+    (row,) = (dict(zip(sheet.header, row, strict=True)) for row in sheet.rows if "wide.csv" in row)
+    assert all(row[name] == name.lower() for name in names) and row["VALOR"] == ""
+    assert result.claims.count() == 3 and {len(row) for row in sheet.rows} == {len(sheet.header)}
+
+    fill = unite_statements(files, f"{tmp_path}/union").fill.where("column_name RLIKE '^C[0-9]'")
+    assert_same_rows(fill, [(name, 1, 1, 2) for name in names])
+    united = read_united(spark, f"{tmp_path}/union", ["C10001", "VALOR"])
+    assert_same_rows(united, [("c10001", None), (None, "7,005"), (None, None)])
+
+
+def test_one_archive_is_ingested_per_quarter(spark, data_dir):
+    sound = {
+        archive["file_path"]
+        for archive in by_hand.table(data_dir, "statement_archives")
+        if by_hand.members(archive["file_bytes"]) is not None
+    }
+    chosen = {}
+    for folder in {path.rpartition("/")[0] for path in sound if path.split("/")[-2:-1] == ["2023"]}:
+        for quarter in ("1T", "2T", "3T"):
+            names = (f"{quarter}2023", f"{quarter} 2023", f"Demonstracoes_Contabeis_{quarter}2023")
+            chosen[next((path for name in names if (path := f"{folder}/{name}.zip") in sound), None)] = quarter
+    claims = by_hand.claims(by_hand.archived_statements(data_dir))
+    expected = [(path, 2023, chosen[path], *rest) for path, *rest in claims if path in chosen]
+    assert_same_rows(jobs.ingest_selected_archives(spark, data_dir), expected)
+
+
 def test_summary_report(spark, filled_dir, tmp_path, caplog):
     labels = by_hand.grouped((row[2], row[4:6]) for row in by_hand.providers(filled_dir))
     amounts = by_hand.grouped(
@@ -145,7 +178,7 @@ def test_warehouse_load_fills_tables_that_sql_can_query(spark, data_dir, tmp_pat
     assert_same_rows(result.drop("uf"), [(place, *row) for place, row in enumerate(leaders, 1)])
     assert_same_rows(spark.sql("SELECT * FROM loaded.operadoras"), providers)
     stored = spark.table("loaded.despesas")
-    assert_same_rows(stored.drop("id", "recebido_em", "periodo"), expenses)
+    assert_same_rows(stored.drop("id", "recebido_em"), expenses)
     assert stored.select("id").dropna().distinct().count() == len(expenses)
 
 
@@ -172,7 +205,7 @@ def test_full_run(spark, filled_dir):
 
 
 def test_full_run_resumes_after_a_stop(spark, tmp_path, stop_before_publishing):
-    inputs = landed(spark, {}), landed(spark, {"b.csv": RENAMED})
+    inputs = landed(spark, {}), landed(spark, {"b.csv": RENAMED, "shadow.csv": b"DESC;_metadata\nCaixa;x\n"})
     workspace = Workspace(spark, str(tmp_path))
     claims = workspace.ingest(*inputs).folder
     with stop_before_publishing("summary"):

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from claimbook.errors import ClaimbookError, MissingInputError
+from claimbook.errors import MissingInputError
 from claimbook.functions.roles import Role, StatementRoles
 from claimbook.sources import statements
 from claimbook.sources.archives import unpack
@@ -85,18 +85,22 @@ def test_folders_are_scanned_at_any_depth_with_names_verbatim(spark, tmp_path):
         scan_files(spark, str(tmp_path / "nowhere"), "csv")
 
 
+def test_hidden_and_empty_files_are_scanned_but_uncommitted_ones_are_not(spark, tmp_path):
+    contents = dict.fromkeys(("a.csv", "_b.csv", ".c.csv", "_lote/d.csv", "x=1/[e]*.csv"), STATEMENT) | {"none.csv": b""}
+    for name, content in (contents | {"out/_temporary/0/part.csv": STATEMENT, ".a.csv.crc": b"?"}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    found = scan_files(spark, str(tmp_path), "csv").select("file_path", "file_bytes")
+    assert_same_rows(found, [(f"file:{tmp_path}/{name}", content) for name, content in contents.items()])
+    assert scan_files(spark, str(tmp_path), "zip").isEmpty()
+
+
 def test_a_named_column_overrules_the_leftmost_balance(spark):
     opened = statements.open_statements(files=landed(spark, {"a.csv": STATEMENT}))
     lines = statements.statement_records(opened, StatementRoles(amount=Role.named("VL_SALDO_FINAL")))
     assert statements.keep_claims(lines).where("registro = '1'").first().valor == 9
 
 
-def test_too_many_column_names_are_an_error(spark, monkeypatch):
-    monkeypatch.setattr(statements, "MAX_UNITED_COLUMNS", 3)
-    with pytest.raises(ClaimbookError):
-        statements.count_files_by_column(statements.open_statements(files=landed(spark, {"a.csv": STATEMENT})))
-
-
 def test_the_first_location_with_a_registry_is_used(spark, tmp_path):
     contents = {"empty.csv": b"\n", "commas.csv": b"REG,NOME,CNPJ\n07,SA\xdaDE,001\n", "last.csv": b"REG;NOME\n8;B\n"}
     for name, content in contents.items():
