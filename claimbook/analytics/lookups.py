@@ -1,13 +1,14 @@
 """Finding providers: one lookup at a time, or a table of requests at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.analytics.providers import first_records
 from claimbook.model import KEY, PROVIDER_ATTRIBUTES
 from claimbook.operators.joins import join_spread
-from claimbook.operators.ordering import INDEX, SLICE, cut_into_slices, number_in_groups, number_rows, slice_offsets
-from claimbook.operators.search import fold, search, search_all
+from claimbook.operators.ordering import number_rows
+from claimbook.operators.partitions import spread
+from claimbook.operators.search import comparable, fold, is_match, prepare_terms, search, summarize_matches
 from claimbook.scratch import stage
 
 LISTED_COLUMNS = (KEY, "cnpj", "razao_social", "uf")
@@ -17,6 +18,10 @@ MAX_PAGE_SIZE = 100
 
 # Spark gathers all rows up to the end of a page in one task, so deeper pages are numbered instead.
 MAX_DIRECT_OFFSET = 10_000
+# For bulk requests the sorted provider list is cut into shelves of this many rows.
+SHELF_ROWS = 1024
+
+_PAGE = ["term", "page_no", "page_size"]
 
 
 def search_providers(providers: DataFrame, term: str | None) -> DataFrame:
@@ -68,20 +73,18 @@ def count_search_matches(requests: DataFrame, providers: DataFrame) -> DataFrame
         .agg(F.count("*").alias("n_requests"))
         .withColumn("term", fold(F.col("busca")))
     )
-    names = providers.groupBy("razao_social").agg(F.count("*").alias("n_rows"))
-    matches = search_all(names, "razao_social", asked.select("term").distinct())
-    found = matches.groupBy("term").agg(F.sum("n_rows").alias("n_matches"))
+    names = providers.groupBy("razao_social").agg(F.count("*").alias("n_matches"))
+    found = summarize_matches(names, "razao_social", asked.select("term").distinct(), [], {"n_matches": F.sum})
     counted = asked.join(found, "term", "left").fillna({"n_matches": 0})
     n_pages = F.ceil(F.col("n_matches") / DEFAULT_PAGE_SIZE)
     return counted.select("busca", "n_requests", "n_matches", n_pages.alias("n_pages"))
 
 
-def answer_list_requests(requests: DataFrame, providers: DataFrame) -> DataFrame:
-    """For each ``list`` request the rows of its page, or one row that says it is ``invalid`` or ``empty``.
+def list_pages(requests: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each ``list`` request with the rows of its page in the array ``data``, which is null if the request is invalid.
 
     Each distinct term is searched once and each distinct page is cut once, however often it was asked for.
     """
-    page = ["term", "page_no", "page_size"]
     asked = requests.where(F.col("route") == "list").select(
         "request_id",
         fold(F.col("busca")).alias("term"),
@@ -89,20 +92,56 @@ def answer_list_requests(requests: DataFrame, providers: DataFrame) -> DataFrame
         F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).alias("page_size"),
     )
     is_valid = (F.col("page_no") >= 1) & F.col("page_size").between(1, MAX_PAGE_SIZE)
-    pages = asked.where(is_valid).select(*page).distinct()
-    places = pages.withColumn("place", F.explode(F.sequence(F.lit(1), "page_size"))).withColumn(
-        "rank", (F.col("page_no").cast("bigint") - 1) * F.col("page_size") + F.col("place")
-    )
+    pages = stage(_cut_pages(asked.where(is_valid).select(_PAGE).distinct(), providers))
+    data = F.when(is_valid, F.coalesce("data", F.array())).alias("data")
+    return join_spread(asked, pages, _PAGE, "left").select("request_id", "page_no", "page_size", data)
+
+
+def answer_list_requests(requests: DataFrame, providers: DataFrame) -> DataFrame:
+    """For each ``list`` request the rows of its page, or one row that says it is ``invalid`` or ``empty``."""
+    outcome = F.when(F.col("data").isNull(), "invalid").when(F.size("data") == 0, "empty").otherwise("ok")
+    rows = list_pages(requests, providers).withColumn("outcome", outcome).select("*", F.posexplode_outer("data"))
+    return rows.select("request_id", F.zeroifnull(F.col("pos") + 1).alias("place"), "outcome", "col.*")
+
 
-    listing = cut_into_slices(providers.select(*LISTED_COLUMNS), LIST_ORDER)
-    found = search_all(listing.select("razao_social", SLICE, INDEX), "razao_social", pages.select("term").distinct())
-    matches = stage(found.select("term", SLICE, INDEX))
-    ranked = number_in_groups(matches, slice_offsets(matches, "term"), "term", [INDEX], "rank")
-    # The hint keeps the exploded places, whose size the optimizer underestimates, from being broadcast.
-    entries = places.hint("merge").join(ranked, ["term", "rank"]).join(listing, [SLICE, INDEX])
-
-    answers = join_spread(asked, entries.select(*page, "place", *LISTED_COLUMNS), page, "left")
-    outcome = F.when(~is_valid, "invalid").when(F.col("place").isNull(), "empty").otherwise("ok")
-    return answers.select(
-        "request_id", F.coalesce("place", F.lit(0)).alias("place"), outcome.alias("outcome"), *LISTED_COLUMNS
+def _cut_pages(pages: DataFrame, providers: DataFrame) -> DataFrame:
+    """The ``data`` of each page that has any.
+
+    A term's matches are only counted per shelf. The counts tell which shelves hold a page's rows, and only these
+    shelves are searched again, each within one row. So no match moves unless it is on a page that was asked for.
+    """
+    index, rank_before = F.col("position") - 1, (F.col("page_no").cast("bigint") - 1) * F.col("page_size")
+    listing = number_rows(providers.select(*LISTED_COLUMNS), LIST_ORDER, "position").withColumns(
+        {"shelf": _shelves(index), "spot": (index % SHELF_ROWS + 1).cast("int")}
     )
+    entry = F.struct("spot", comparable(F.col("razao_social")).alias("text"), F.struct(*LISTED_COLUMNS).alias("row"))
+    shelves = stage(listing.groupBy("shelf").agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+
+    spots = listing.selectExpr("razao_social", "shelf", "1L AS n", "spot AS first", "spot AS last")
+    reducers = {"n": F.sum, "first": F.min, "last": F.max}
+    counts = summarize_matches(spots, "razao_social", pages.select("term").distinct(), ["shelf"], reducers)
+    counts = counts.withColumn("n_before", F.sum("n").over(Window.partitionBy("term").orderBy("shelf")) - F.col("n"))
+
+    # Pages meet counts by term and by stretch of ranks, so a term's many pages never meet all of its many shelves.
+    start = F.greatest(rank_before, "n_before")
+    end = F.least(rank_before + F.col("page_size"), F.col("n_before") + F.col("n"))
+    overlaps = (
+        _by_stretch(pages, rank_before, F.col("page_size"))
+        .hint("merge")
+        .join(_by_stretch(counts, F.col("n_before"), F.col("n")), ["term", "stretch"])
+        .where((start < end) & (F.col("stretch") == _shelves(start)))
+    )
+    visits = join_spread(spread(prepare_terms(overlaps), *_PAGE, "shelf"), shelves, ["shelf"])
+    candidates = F.slice("entries", F.col("first"), F.col("last") - F.col("first") + 1)
+    matches = F.filter(candidates, lambda one: is_match(one["text"]))
+    rows = F.slice(matches, (start - F.col("n_before") + 1).cast("int"), (end - start).cast("int"))["row"]
+    parts = visits.select(*_PAGE, F.struct("shelf", rows.alias("rows")).alias("part"))
+    return parts.groupBy(_PAGE).agg(F.flatten(F.sort_array(F.collect_list("part"))["rows"]).alias("data"))
+
+
+def _shelves(n_rows: Column) -> Column:
+    return F.floor(n_rows / SHELF_ROWS)
+
+
+def _by_stretch(rows: DataFrame, n_before: Column, n: Column) -> DataFrame:
+    return rows.withColumn("stretch", F.explode(F.sequence(_shelves(n_before), _shelves(n_before + n - 1))))

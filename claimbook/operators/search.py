@@ -5,14 +5,16 @@ backslash included, stands for itself. Only A-Z match regardless of case. A null
 matches every row, also those whose text is null.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.text import swap
 from claimbook.operators.joins import join_spread
 from claimbook.operators.partitions import spread
+from claimbook.scratch import stage
 
 # Terms are filed under pieces of these lengths. A piece is as rare as its rarest three characters.
 PIECE_LENGTHS = (8, 3, 2, 1)
@@ -31,33 +33,67 @@ def search(rows: DataFrame, text: str, term: str | None) -> DataFrame:
     return rows.where(F.col(text).isNotNull() & F.rlike(fold(F.col(text)), _expression(fold(F.lit(term)))))
 
 
-def search_all(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """Each row once per term that it matches, with that ``term``.
+def comparable(text: Column) -> Column:
+    """A text as :func:`is_match` takes it: folded, but null if it is null."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
-    ``terms`` has one column, ``term``, of distinct values of :func:`fold`. Terms are not tried against
-    all rows: each is filed under its rarest piece of literal characters, and meets only the rows
-    that contain that piece.
-    """
-    folded = spread(rows, *rows.columns).withColumn("_text", F.when(F.col(text).isNotNull(), fold(F.col(text))))
-    pieces = F.array_distinct(F.concat(*(_grams(F.col("_text"), ".", length) for length in PIECE_LENGTHS)))
-    # Every row has the empty piece, under which terms without literal characters are filed.
-    by_piece = folded.withColumn("_piece", F.explode(F.array_append(F.coalesce(pieces, F.array()), "")))
-    candidates = join_spread(by_piece, _file_terms(terms, folded), ["_piece"])
+
+def prepare_terms(terms: DataFrame) -> DataFrame:
+    """Add to each folded ``term`` what :func:`is_match` needs, so that it is not worked out again for every text."""
     term = F.col("term")
-    is_match = (
-        F.when(term == "", True)
-        .when(F.col("_expression").isNull(), F.col("_text").contains(term))
-        .otherwise(F.regexp_instr("_text", F.col("_expression")) > 0)
+    parts = F.array_remove(F.split(term, "[%_]"), "")
+    return terms.withColumns({"_parts": parts, "_expression": F.when(term.rlike("[%_]"), _expression(term))})
+
+
+def is_match(text: Column) -> Column:
+    """Whether a :func:`comparable` text matches the row's prepared term.
+
+    A pattern is compiled whenever the term changes, so it is tried only on texts that hold all its literal parts.
+    """
+    has_parts = F.forall("_parts", lambda part: text.contains(part))
+    return (
+        F.when(F.col("term") == "", True)
+        .when(F.col("_expression").isNull(), text.contains(F.col("term")))
+        .otherwise(has_parts & (F.regexp_instr(text, F.col("_expression")) > 0))
     )
-    return candidates.where(is_match).select(*rows.columns, "term")
+
+
+def summarize_matches(
+    rows: DataFrame, text: str, terms: DataFrame, by: Sequence[str], reducers: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """For each ``term`` and group ``by`` that has matches, some columns reduced over these by sum, min or max.
+
+    ``terms`` has one column, ``term``, of distinct values of :func:`fold`. Terms are not tried against all rows, and
+    matches are reduced in the task that finds them. A term is filed under its rarest piece of literal characters and
+    meets only the rows that contain that piece. One of mere wildcards asks for a least length, and meets no row at all.
+    """
+    measures = [reduce(name).alias(name) for name, reduce in reducers.items()]
+    has_literal = F.col("term").rlike("[^%_]")
+
+    folded = spread(rows, *rows.columns).withColumn("_text", comparable(F.col(text)))
+    pieces = F.array_distinct(F.concat(*(_grams(F.col("_text"), ".", length) for length in PIECE_LENGTHS)))
+    filed = stage(_file_terms(terms.where(has_literal), folded))
+    candidates = join_spread(folded.withColumn("_piece", F.explode(pieces)), filed, ["_piece"])
+    literal = candidates.where(is_match(F.col("_text"))).groupBy("term", *by).agg(*measures)
+
+    # A null text has length -1, which is all that the empty term asks for.
+    length, longest_first = F.col("_length"), Window.partitionBy(*by).orderBy(F.desc("_length"))
+    by_length = rows.groupBy(*by, F.coalesce(F.length(text), F.lit(-1)).alias("_length")).agg(*measures)
+    at_least = by_length.withColumns(
+        {name: reduce(name).over(longest_first) for name, reduce in reducers.items()}
+        | {"_lengths": F.sequence(F.lead(length, default=-2).over(longest_first) + 1, length)}
+    ).withColumn("_length", F.explode("_lengths"))
+    least = F.when(F.col("term") == "", -1).otherwise(F.length(swap(F.col("term"), "%", "")))
+    wild = at_least.drop("_lengths").join(terms.where(~has_literal).withColumn("_length", least).hint("merge"), "_length")
+    return literal.unionByName(wild.drop("_length"))
 
 
 def _file_terms(terms: DataFrame, folded: DataFrame) -> DataFrame:
-    """Each term with the piece it is filed under and, if it has wildcards, its regular expression."""
+    """Each term, prepared, with the piece that it is filed under."""
     term = F.col("term")
     long, counted, *shorter = (_grams(term, "[^%_]", length) for length in PIECE_LENGTHS)
     choices = [F.when(F.size(pieces) > 0, pieces) for pieces in (F.concat(long, counted), *shorter)]
-    options = terms.select("term", F.explode(F.coalesce(*choices, F.array(F.lit("")))).alias("_piece")).withColumn(
+    options = terms.select("term", F.explode(F.coalesce(*choices)).alias("_piece")).withColumn(
         "_counted", F.explode_outer(_grams(F.col("_piece"), ".", _COUNTED_LENGTH))
     )
     occurrences = folded.select(F.explode(_grams(F.col("_text"), ".", _COUNTED_LENGTH)).alias("_counted"))
@@ -66,7 +102,7 @@ def _file_terms(terms: DataFrame, folded: DataFrame) -> DataFrame:
         options.join(occurrences.groupBy("_counted").count(), "_counted", "left")
         .groupBy("term")
         .agg(F.min_by("_piece", rarity).alias("_piece"))
-        .withColumn("_expression", F.when(term.rlike("[%_]"), _expression(term)))
+        .transform(prepare_terms)
     )
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.analytics.history import history_blocks
+from claimbook.analytics.lookups import list_pages
 from claimbook.analytics.rankings import dashboard_document
 from claimbook.sinks.versions import VersionedFolder
 
 _HISTORY_SCHEMA = "registro_ans bigint, block_no int, operadora string, n_lines int, total double, documento string"
+_PAGE_SCHEMA = "request_id bigint, outcome string, page_no int, page_size int, n_rows int, documento string"
 
 
 def publish_dashboard(expenses: DataFrame, providers: DataFrame, output: str) -> DataFrame:
@@ -22,6 +24,20 @@ def publish_histories(expenses: DataFrame, providers: DataFrame, output: str) ->
     return blocks.sparkSession.read.schema(_HISTORY_SCHEMA).json(_publish_json(blocks.drop("despesas"), output))
 
 
+def publish_pages(requests: DataFrame, providers: DataFrame, output: str) -> DataFrame:
+    """Write one JSON line per ``list`` request; return them with ``documento`` as JSON text, null if it is invalid."""
+    is_valid = F.col("data").isNotNull()
+    document = F.struct("data", F.col("page_no").alias("page"), F.col("page_size").alias("limit"))
+    pages = list_pages(requests, providers).withColumns(
+        {
+            "outcome": F.when(is_valid, "ok").otherwise("invalid"),
+            "n_rows": F.array_size("data"),
+            "documento": F.when(is_valid, document),
+        }
+    )
+    return pages.sparkSession.read.schema(_PAGE_SCHEMA).json(_publish_json(pages.drop("data"), output))
+
+
 def _publish_json(rows: DataFrame, output: str) -> str:
     with VersionedFolder(rows.sparkSession, output).publishing() as folder:
         rows.write.json(folder, ignoreNullFields=False)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.analytics import history, lookups
-from claimbook.plans.documents import publish_histories
+from claimbook.plans.documents import publish_histories, publish_pages
 from claimbook.queries.sql_terms import FIRST_RECORDS, SMALLEST_ATTRIBUTES
 from claimbook.scratch import new_folder
 from claimbook.sources.tables import load, load_stored
@@ -34,6 +34,11 @@ FROM asked LEFT JOIN found USING (request_id)
 """
 
 
+def page_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the answer to every provider-list request as a JSON document with its rows, page and limit."""
+    return publish_pages(*_requests_and_providers(spark, data_dir), output or new_folder(spark, "pages"))
+
+
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search term that was sent, how many providers and pages it finds."""
     return lookups.count_search_matches(*_requests_and_providers(spark, data_dir))

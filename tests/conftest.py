@@ -58,6 +58,7 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr("claimbook.operators.joins.HOT_KEY_ROWS", 2)
     monkeypatch.setattr("claimbook.sources.delimited.BLOCK_BYTES", 16)
     monkeypatch.setattr("claimbook.operators.ordering.ROWS_PER_RUN", 10)
+    monkeypatch.setattr("claimbook.analytics.lookups.SHELF_ROWS", 4)
     monkeypatch.setattr("claimbook.models.cost_index.MAX_COLLECTED_PERIODS", 0)
 
 
@@ -83,6 +84,8 @@ def stop_before_publishing():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
