@@ -7,6 +7,7 @@ from claimbook.analytics.providers import smallest_attributes
 from claimbook.functions.aggregates import total_of
 from claimbook.model import AMOUNT, KEY, PERIOD
 from claimbook.operators.columns import not_null
+from claimbook.operators.joins import keep_possible_matches
 from claimbook.operators.ordering import SLICE, number_in_groups, slice_offsets, with_runs
 from claimbook.scratch import stage
 
@@ -24,7 +25,8 @@ def provider_history(expenses: DataFrame, providers: DataFrame, key: int) -> Dat
 def answer_history_requests(requests: DataFrame, expenses: DataFrame, providers: DataFrame) -> DataFrame:
     """The numbered lines of each provider whose ``history`` was asked for, or one ``empty`` or ``not_found`` row."""
     asked = requests.where(F.col("route") == "history").select(KEY).distinct()
-    lines, without_lines = _numbered_lines(expenses, asked.join(_names(providers), KEY, "left"))
+    wanted = stage(asked.join(_names(providers), KEY, "left"))
+    lines, without_lines = _numbered_lines(keep_possible_matches(expenses, wanted.where("is_registered"), [KEY]), wanted)
     notices = without_lines.withColumns(
         {"place": F.lit(0), "outcome": F.when(F.col("is_registered"), "empty").otherwise("not_found")}
     )
