@@ -1,44 +1,71 @@
 """A stored table of the statement lines that currently hold, kept up as corrections arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimbook.analytics.statement_lines import ACCOUNT_KEY, LINE_ID, latest_lines, parse_lines
-from claimbook.model import PERIOD
-from claimbook.operators.columns import not_null
-from claimbook.sinks.period_table import PeriodTable, partition_column
+from claimbook.analytics.statement_lines import ACCOUNT_KEY, ARRIVAL_ORDER, LINE_ID, latest_lines, parse_lines
+from claimbook.operators.columns import not_null, union_by_name
+from claimbook.operators.joins import keep_possible_matches, mark_possible_matches
+from claimbook.sinks.layers import LayeredTable
+from claimbook.sinks.period_table import PARTITION, partition_column
 from claimbook.sources.tables import SCHEMAS
 
-CURRENT_SCHEMA = (
-    "registro_ans bigint, ano int, trimestre string, cd_conta_contabil string, file_path string, line_no bigint, "
-    "saldo_inicial decimal(18,2), saldo_final decimal(18,2), n_versions bigint"
+# The partition of the delivered lines that lack a provider, a period or an account.
+SET_ASIDE = "sem_chave"
+
+_WINNER = (*ARRIVAL_ORDER, "saldo_inicial", "saldo_final")
+_WINNER_SCHEMA = (
+    "registro_ans bigint, ano int, trimestre string, cd_conta_contabil string, landed_at timestamp, file_path string, "
+    "line_no bigint, saldo_inicial decimal(18,2), saldo_final decimal(18,2), n_versions bigint"
 )
 
 
 class StatementLedger:
-    """Every line ever ``delivered``, the ``current`` line of each account, and the lines ``set_aside``."""
+    """Every line ever delivered, the ``current`` line of each account, and the lines ``set_aside``.
+
+    A merge writes only the lines not seen before, and for each of their accounts the last of them. Readers settle the
+    few accounts that later merges have touched, and take all others as they are stored.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._delivered = PeriodTable(spark, f"{location}/delivered", SCHEMAS["statement_lines"])
-        self._current = PeriodTable(spark, f"{location}/current", CURRENT_SCHEMA)
-        self._set_aside = PeriodTable(spark, f"{location}/set_aside", SCHEMAS["statement_lines"])
+        line_schema = f"{SCHEMAS['statement_lines']}, {PARTITION} string"
+        self._delivered = LayeredTable(spark, f"{location}/delivered", line_schema, [PARTITION])
+        self._winners = LayeredTable(spark, f"{location}/current", _WINNER_SCHEMA, combine=_settle)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in statement lines, rewriting only the periods they touch.
+        """Take in statement lines.
 
         Deliveries may come in any order and any number of times; after a stop, merge the delivery again.
         """
-        touched = {partition for (partition,) in delivery.select(partition_column()).distinct().collect()}
-        known = self._delivered.read(touched)
-        self._delivered.replace_periods(known.unionByName(delivery.select(known.columns)).distinct())
-        parsed = parse_lines(self._delivered.read(touched))
-        self._current.replace_periods(latest_lines(parsed, *LINE_ID, "saldo_inicial", "saldo_final"))
-        unkeyed = parsed.where(~not_null(*ACCOUNT_KEY)).select(known.columns)
-        self._set_aside.replace_periods(unkeyed.hint("rebalance", *PERIOD))
+        known = self._delivered.read()
+        partition = F.when(not_null(*ACCOUNT_KEY), partition_column()).otherwise(SET_ASIDE)
+        lines = parse_lines(delivery).withColumn(PARTITION, partition).select(known.columns)
+        if self._delivered.next_number():
+            touched = [name for (name,) in lines.select(PARTITION).distinct().collect()]
+            seen = keep_possible_matches(known.where(F.col(PARTITION).isin(touched)), delivery, ["file_path"])
+            lines = lines.join(seen, list(LINE_ID), "left_anti")
+        self._delivered.append(lines.distinct())
+        for number in range(self._winners.next_number(), self._delivered.next_number()):
+            self._winners.append(latest_lines(parse_lines(self._delivered.added_by(number)), *_WINNER))
 
     def current(self) -> DataFrame:
         """The line that arrived last for each account, and how many versions of it there were."""
-        return self._current.read()
+        winners, *later = self._winners.layers()
+        if later:
+            corrections = union_by_name(later)
+            marked = mark_possible_matches(winners, corrections, ACCOUNT_KEY, "is_touched")
+            settled = _settle(marked.where("is_touched").drop("is_touched").unionByName(corrections))
+            winners = marked.where("NOT is_touched").drop("is_touched").unionByName(settled)
+        return winners.drop("landed_at", "added_in")
 
     def set_aside(self) -> DataFrame:
         """The delivered lines, unchanged, that lack a provider, a period or an account."""
-        return self._set_aside.read()
+        return self._delivered.read().where(F.col(PARTITION) == SET_ASIDE).drop(PARTITION)
+
+
+def _settle(winners: DataFrame) -> DataFrame:
+    """Reduce the winners of several merges to one per account."""
+    accounts = winners.groupBy(*ACCOUNT_KEY).agg(
+        F.max(F.struct(*_WINNER)).alias("line"), F.sum("n_versions").alias("n_versions"), F.max("added_in").alias("added_in")
+    )
+    return accounts.select(*ACCOUNT_KEY, "line.*", "n_versions", "added_in")

@@ -40,7 +40,7 @@ class WithdrawalAlerts(StreamJob):
 
     Either side may come first, however late, so every line must be kept. A stream-stream join would hold
     the whole expense table in its state store. Here both sides are kept as Parquet, and a micro-batch
-    joins its new lines to all withdrawals and its new withdrawals to the earlier lines.
+    joins its new lines to all withdrawals and its new withdrawals to the earlier lines of their spans.
     """
 
     def __init__(self, spark: SparkSession, location: str, updates: DataFrame, days: int = 180):
@@ -48,7 +48,9 @@ class WithdrawalAlerts(StreamJob):
         self.updates = updates
         self.days = days
         line = "id bigint, registro_ans bigint, recebido_em timestamp, valor_despesa decimal(18,2)"
-        self._lines = AppendTable(spark, f"{location}/lines", f"{line}, span bigint")
+        # Withdrawals have no span, which gives them a folder of their own.
+        events = f"{line}, update_id bigint, vigente_em timestamp, span bigint"
+        self._events = AppendTable(spark, f"{location}/events", events, partition_by=["span"])
         self._watches = AppendTable(
             spark, f"{location}/watches", "update_id bigint, registro_ans bigint, withdrawn_at timestamp, span bigint"
         )
@@ -65,33 +67,33 @@ class WithdrawalAlerts(StreamJob):
         return self._alerts.read().select("update_id", "id", KEY, "withdrawn_at", "recebido_em", AMOUNT)
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
-        self._lines.write(events.where(F.col("id").isNotNull()).drop("update_id", "vigente_em"), batch_id)
-        self._watches.write(self._new_watches(events, batch_id), batch_id)
+        self._events.write(events, batch_id)
+        arrived = self._events.added_by(batch_id)
+        self._watches.write(self._new_watches(arrived, batch_id), batch_id)
 
-        alerts = self._pairs(self._lines.added_by(batch_id), self._watches.read())
+        alerts = self._pairs(arrived, self._watches.read())
         if batch_id > 0:
             watches = self._watches.added_by(batch_id)
-            first, last = watches.agg(F.min("span"), F.max("span")).first()
-            if first is not None:
-                # Bounds that are plain constants let Parquet skip the files of all other times.
-                earlier = self._lines.read(before=batch_id).where(F.col("span").between(first, last))
-                alerts = alerts.unionByName(self._pairs(earlier, watches))
+            # The calendar bounds the number of spans. As constants they keep the folders of all others closed.
+            spans = [span for (span,) in watches.select("span").distinct().collect()]
+            earlier = self._events.read(before=batch_id).where(F.col("span").isin(spans))
+            alerts = alerts.unionByName(self._pairs(earlier, watches))
         self._alerts.write(alerts, batch_id)
 
     def _new_watches(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The withdrawals not seen before, once for each span that their watch reaches into."""
         withdrawn_at = F.col("withdrawn_at")
         return (
-            events.where(F.col("update_id").isNotNull())
+            events.where(F.col("span").isNull())
             .select("update_id", KEY, F.col("vigente_em").alias("withdrawn_at"))
             .distinct()
             .join(self._watches.read(before=batch_id), "update_id", "left_anti")
             .withColumn("span", F.explode(F.sequence(_span(withdrawn_at), _span(days_later(withdrawn_at, self.days)))))
         )
 
-    def _pairs(self, lines: DataFrame, watches: DataFrame) -> DataFrame:
+    def _pairs(self, events: DataFrame, watches: DataFrame) -> DataFrame:
         received, withdrawn_at = F.col("recebido_em"), F.col("withdrawn_at")
-        near = join_spread(lines, watches, [KEY, "span"])
+        near = join_spread(events.drop("update_id", "vigente_em"), watches, [KEY, "span"])
         return near.where((received >= withdrawn_at) & (received < days_later(withdrawn_at, self.days))).drop("span")
 
 

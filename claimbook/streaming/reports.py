@@ -15,6 +15,7 @@ from claimbook.functions.aggregates import MONEY_TOTAL, merged_moments
 from claimbook.functions.periods import period_columns
 from claimbook.model import AMOUNT, KEY, PERIOD
 from claimbook.operators.ordering import top_per_group
+from claimbook.scratch import stage
 from claimbook.streaming.job import StreamJob
 from claimbook.streaming.tables import SnapshotTable, UpsertTable
 
@@ -41,9 +42,9 @@ class LiveSummary(StreamJob):
         return self._summary.read().select(*SUMMARY_KEY, "n_lines", *summary_figures(), last_received)
 
     def _merge(self, lines: DataFrame, batch_id: int) -> None:
-        added = summary_moments(lines, self.providers, "recebido_em").withColumn("is_new", F.lit(True))
+        added = stage(summary_moments(lines, self.providers, "recebido_em")).withColumn("is_new", F.lit(True))
         merged = (
-            added.unionByName(self._summary.read(before=batch_id), allowMissingColumns=True)
+            added.unionByName(self._summary.read_around(added, before=batch_id), allowMissingColumns=True)
             .groupBy(*SUMMARY_KEY)
             .agg(*merged_moments(), F.max("recebido_em").alias("recebido_em"), F.bool_or("is_new").alias("is_new"))
         )

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.errors import ClaimbookError
+from claimbook.operators.joins import keep_possible_matches
+from claimbook.sinks.layers import LayeredTable
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sources.tables import read_parquet
 
@@ -27,21 +29,19 @@ class BatchTable(ABC):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given batch."""
-        versions = self._folder.versions()
-        earlier = {number: folder for number, folder in versions.items() if before is None or number < before}
-        return self._assemble(earlier)
+        return self._assemble(self._versions(before))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Publish a batch unless that has been done. The signature suits ``foreachBatch``."""
-        latest = max(self._folder.versions(), default=-1)
-        if batch_id == latest:
+        if _is_published(self._folder, batch_id):
             # A stateful query commits its state only if the batch is read to its end.
             rows.write.format("noop").mode("append").save()
-        elif batch_id == latest + 1:
+        else:
             with self._folder.publishing(batch_id) as folder:
                 self._to_store(rows, batch_id).write.parquet(folder)
-        else:
-            raise ClaimbookError(f"{self._folder.path} is at batch {latest}, but its checkpoint at batch {batch_id}")
+
+    def _versions(self, before: int | None) -> dict[int, str]:
+        return {number: path for number, path in self._folder.versions().items() if before is None or number < before}
 
     def _to_store(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows
@@ -51,15 +51,13 @@ class BatchTable(ABC):
         """The table's rows, given the folder of each batch."""
 
 
-class AppendTable(BatchTable):
+class AppendTable(LayeredTable):
     """Each batch adds rows."""
 
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The rows of one published batch."""
-        return read_parquet(self.spark, self.schema, [self._folder.versions()[batch_id]])
-
-    def _assemble(self, versions: dict[int, str]) -> DataFrame:
-        return read_parquet(self.spark, self.schema, list(versions.values()))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish a batch unless that has been done."""
+        if not _is_published(self.folder, batch_id):
+            self.append(rows)
 
 
 class SnapshotTable(BatchTable):
@@ -80,21 +78,35 @@ class UpsertTable(BatchTable):
         super().__init__(spark, path, schema)
         self.key = key
 
+    def read_around(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows that had these keys before a batch, and perhaps a few more. The others are not shuffled."""
+        return self._newest(keep_possible_matches(self._stored(self._versions(before)), keys, self.key))
+
     def _to_store(self, rows: DataFrame, batch_id: int) -> DataFrame:
         if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
             rows = self._newest(_stamped(rows, batch_id).unionByName(_stamped(self.read(), batch_id - 1)))
         return _stamped(rows, batch_id)
 
     def _assemble(self, versions: dict[int, str]) -> DataFrame:
+        stored = self._stored(versions)
+        return self._newest(stored) if max(versions, default=0) % BATCHES_PER_COMPACTION else stored.drop("batch_id")
+
+    def _stored(self, versions: dict[int, str]) -> DataFrame:
         compacted = max(versions, default=0) // BATCHES_PER_COMPACTION * BATCHES_PER_COMPACTION
         folders = [folder for number, folder in versions.items() if number >= compacted]
-        stored = read_parquet(self.spark, f"{self.schema}, batch_id bigint", folders)
-        return self._newest(stored) if len(folders) > 1 else stored.drop("batch_id")
+        return read_parquet(self.spark, f"{self.schema}, batch_id bigint", folders)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         row = F.struct(*stored.drop("batch_id").columns)
         return stored.groupBy(*self.key).agg(F.max_by(row, "batch_id").alias("newest")).select("newest.*")
 
 
+def _is_published(folder: VersionedFolder, batch_id: int) -> bool:
+    latest = max(folder.versions(), default=-1)
+    if batch_id not in (latest, latest + 1):
+        raise ClaimbookError(f"{folder.path} is at batch {latest}, but its checkpoint at batch {batch_id}")
+    return batch_id == latest
+
+
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
