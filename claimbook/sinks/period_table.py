@@ -1,6 +1,6 @@
 """A Parquet table partitioned by period, in which single periods can be replaced."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,23 +25,23 @@ def partition_column() -> Column:
 
 
 class PeriodTable:
-    """The last full load, overlaid with the periods that were replaced since."""
+    """The last full load, overlaid with the periods that were replaced since. Files are sorted by ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str] = ()):
         self.spark = spark
         self.schema = schema
+        self.order = order
         self._loads = VersionedFolder(spark, path)
 
     def folders(self) -> dict[str, str]:
-        """The folder that now holds each partition."""
+        """The folder that now holds each partition. Only the newest version is opened; it names those that it kept."""
         load = self._loads.current()
-        layers = [load, *self._replacements(load).versions().values()] if load else []
-        return {
-            name.removeprefix(f"{PARTITION}="): f"{layer}/{name}"
-            for layer in layers
-            for name in filesystem.list_names(self.spark, layer)
-            if name.startswith(f"{PARTITION}=")
-        }
+        if load is None:
+            return {}
+        newest = self._replacements(load).current() or load
+        kept = [f"{self._loads.path}/{below}" for below in filesystem.read_json(self.spark, f"{newest}/_kept.json")]
+        own = [f"{newest}/{name}" for name in filesystem.list_names(self.spark, newest) if name.startswith(PARTITION)]
+        return {folder.rpartition("=")[2]: folder for folder in (*kept, *own)}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Read the table, or only the given partitions."""
@@ -50,17 +50,19 @@ class PeriodTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        _publish(rows, self._loads)
+        self._publish(rows, self._loads, [])
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, all or none; the others are not touched."""
         load = self._loads.current()
-        _publish(rows, self._replacements(load) if load else self._loads)
+        self._publish(rows, self._replacements(load) if load else self._loads, self.folders().values())
 
     def _replacements(self, load: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{load}/_replacements")
 
-
-def _publish(rows: DataFrame, target: VersionedFolder) -> None:
-    with target.publishing() as folder:
-        rows.select("*", partition_column()).write.partitionBy(PARTITION).parquet(folder)
+    def _publish(self, rows: DataFrame, target: VersionedFolder, kept: Collection[str]) -> None:
+        ordered = rows.select("*", partition_column()).sortWithinPartitions(PARTITION, *self.order)
+        with target.publishing() as folder:
+            ordered.write.partitionBy(PARTITION).parquet(folder)
+            relative = [path.removeprefix(f"{self._loads.path}/") for path in kept]
+            filesystem.write_json(self.spark, f"{folder}/_kept.json", relative)

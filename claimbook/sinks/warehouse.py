@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook import filesystem
 from claimbook.functions.periods import QUARTERS
-from claimbook.model import EXPENSE_COLUMNS, EXPENSE_SCHEMA, PROVIDER_COLUMNS, PROVIDER_SCHEMA
-from claimbook.sinks.period_table import OTHER_PERIODS, PARTITION, PeriodTable, partition_of
+from claimbook.model import EXPENSE_COLUMNS, EXPENSE_SCHEMA, KEY, PROVIDER_COLUMNS, PROVIDER_SCHEMA
+from claimbook.sinks.period_table import OTHER_PERIODS, PeriodTable, partition_of
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sources.tables import read_parquet
 
@@ -13,8 +13,10 @@ from claimbook.sources.tables import read_parquet
 class Warehouse:
     """``operadoras`` and ``despesas`` under one location. Every change is all or nothing.
 
-    With a ``database``, both are also external tables of that database. The catalog follows each change
-    one partition at a time, so a SQL query that starts in that moment may see old and new periods together.
+    With a ``database``, SQL can query both under these names. There ``despesas`` unites two external tables: one
+    partitioned by ``ano`` and ``trimestre``, so that filters on them prune, and one of the lines without a valid
+    period, whose stray values must not become partitions. The catalog follows each change one partition at a time,
+    so a SQL query that starts in that moment may see old and new periods together.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -24,7 +26,7 @@ class Warehouse:
         self.location = filesystem.qualify(spark, location)
         self.database = database
         self._providers = VersionedFolder(spark, f"{self.location}/operadoras")
-        self._expenses = PeriodTable(spark, f"{self.location}/despesas", EXPENSE_SCHEMA)
+        self._expenses = PeriodTable(spark, f"{self.location}/despesas", EXPENSE_SCHEMA, order=[KEY])
 
     def has_providers(self) -> bool:
         """Whether the provider table has ever been loaded."""
@@ -76,17 +78,23 @@ class Warehouse:
     def _declare_expenses(self) -> None:
         if self.database is None:
             return
-        layout = f"({EXPENSE_SCHEMA}, {PARTITION} string) USING parquet PARTITIONED BY ({PARTITION})"
-        table, nowhere = self._create("despesas", layout)
         folders = self._expenses.folders()
+        undated, nowhere = self._create("despesas_sem_periodo", f"({EXPENSE_SCHEMA}) USING parquet")
+        self.spark.sql(f"ALTER TABLE {undated} SET LOCATION {_literal(folders.pop(OTHER_PERIODS, nowhere))}")
+
+        layout = f"({EXPENSE_SCHEMA}) USING parquet PARTITIONED BY (ano, trimestre)"
+        dated, nowhere = self._create("despesas_por_periodo", layout)
         # A period that is gone is pointed at an empty folder, since dropping a partition can delete files.
-        for (declared,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
-            name = declared.removeprefix(f"{PARTITION}=")
+        for (declared,) in self.spark.sql(f"SHOW PARTITIONS {dated}").collect():
+            name = partition_of(*(part.partition("=")[2] for part in declared.split("/")))
             folder = folders.pop(name, nowhere)
-            self.spark.sql(f"ALTER TABLE {table} {_partition(name)} SET LOCATION {_literal(folder)}")
+            self.spark.sql(f"ALTER TABLE {dated} {_partition(name)} SET LOCATION {_literal(folder)}")
         if folders:
             added = " ".join(f"{_partition(name)} LOCATION {_literal(folder)}" for name, folder in folders.items())
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+            self.spark.sql(f"ALTER TABLE {dated} ADD IF NOT EXISTS {added}")
+
+        both = " UNION ALL ".join(f"SELECT {', '.join(EXPENSE_COLUMNS)} FROM {table}" for table in (dated, undated))
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS `{self.database}`.despesas AS {both}")
 
     def _create(self, name: str, layout: str) -> tuple[str, str]:
         """Create a table over an empty folder if it is absent; return its full name and that folder."""
@@ -99,7 +107,8 @@ class Warehouse:
 
 
 def _partition(name: str) -> str:
-    return f"PARTITION ({PARTITION} = {_literal(name)})"
+    year, _, quarter = name.partition("-")
+    return f"PARTITION (ano = {year}, trimestre = {_literal(quarter)})"
 
 
 def _literal(text: str) -> str:

@@ -8,11 +8,7 @@ import pytest
 from claimbook.errors import ClaimbookError
 from claimbook.queries import files, lookups, market, quality, rankings, statement_lines, summaries
 from claimbook.scratch import new_folder, pin, shared_folder
-
-
-def final_plan(result) -> str:
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+from tests.meter import final_plan
 
 
 def scans_of_amounts(plan: str) -> list[str]:

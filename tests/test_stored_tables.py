@@ -1,7 +1,9 @@
 """Changing stored tables: all or nothing, only what must change, and nothing twice."""
 
+import re
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from claimbook.sources.tables import load
 from tests import by_hand
 from tests.awkward import expense_rows, frame, texts_over
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.meter import final_plan, metered
 
 
 @pytest.fixture
@@ -79,6 +82,18 @@ def test_catalog_tables_follow_every_change(spark, tmp_path):
     assert keys_in_sql() == [6]
 
 
+def test_sql_prunes_by_year_and_quarter_and_files_are_sorted_by_provider(spark, awkward_dir, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    warehouse, expenses = Warehouse(spark, str(tmp_path), "pruned"), load(spark, awkward_dir, "despesas")
+    warehouse.replace_expenses(expenses)
+    assert_same_rows(spark.sql("SELECT * FROM pruned.despesas WHERE ano = 2023"), rows_of(expenses.where("ano = 2023")))
+    plan = final_plan(spark.sql("SELECT * FROM pruned.despesas WHERE ano = 2023 AND trimestre = '1T'"))
+    assert re.search(r"PartitionFilters: \[[^]]*ano#\d+ = 2023[^]]*trimestre#\d+ = 1T", plan)
+    for path in warehouse.expenses().inputFiles():
+        keys = pq.ParquetFile(path).read()["registro_ans"].drop_null().to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_reloading_a_quarter(spark, awkward_dir, warehouse, stop_before_publishing):
     lines, before = load(spark, awkward_dir, "statement_lines"), warehouse.expenses()
     with stop_before_publishing("replacements"):
@@ -122,14 +137,15 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, awkward_di
     lines, ledger = load(spark, awkward_dir, "statement_lines"), StatementLedger(spark, str(tmp_path))
     is_newer = F.col("landed_at") == lines.agg(F.max("landed_at")).scalar()
     ledger.merge(lines.where(is_newer))
-    with stop_before_publishing("replacements"):
+    with stop_before_publishing("current"):
         ledger.merge(lines.where(~is_newer))
     ledger.merge(lines.where(~is_newer))
     files_before = set(ledger.current().inputFiles())
-    ledger.merge(lines.where("ano = 2022 AND trimestre = '1T'"))
+    with metered(spark) as work:
+        ledger.merge(lines.where("ano = 2022 AND trimestre = '1T'"))
 
     assert_matches_sql(ledger.current(), MERGE_RESTATED_LINES_SQL, awkward_dir)
-    assert all("periodo=2022-1T" in path for path in files_before ^ set(ledger.current().inputFiles()))
+    assert files_before <= set(ledger.current().inputFiles()) and work.written == 0
     (n_keyed,) = ledger.current().agg(F.sum("n_versions")).first()
     assert n_keyed + ledger.set_aside().count() == lines.distinct().count()
 
