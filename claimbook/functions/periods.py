@@ -11,6 +11,7 @@ FIRST_YEAR, LAST_YEAR = 1000, 9999
 SECONDS_PER_DAY = 86_400
 
 _PERIOD_IN_NAME = "([1-4]T) ?([0-9]{4})"
+_VALID_PERIOD_IN_NAME = "([1-4]T) ?([1-9][0-9]{3})"
 
 
 def has_valid_period() -> Column:
@@ -68,6 +69,15 @@ def quarter_index_at(instant: Column) -> Column:
 
 def period_in_name(file_name: Column) -> tuple[Column, Column]:
     """The year and quarter that a name like ``2T2023.csv`` or ``2T 2023.csv`` states; nulls if it states none."""
-    year = F.regexp_extract(file_name, _PERIOD_IN_NAME, 2).try_cast("int")
-    quarter = F.nullif(F.regexp_extract(file_name, _PERIOD_IN_NAME, 1), F.lit(""))
+    return _first_period(file_name, _PERIOD_IN_NAME)
+
+
+def valid_period_in_name(file_name: Column) -> tuple[Column, Column]:
+    """Like :func:`period_in_name`, but passing over years before 1000."""
+    return _first_period(file_name, _VALID_PERIOD_IN_NAME)
+
+
+def _first_period(file_name: Column, pattern: str) -> tuple[Column, Column]:
+    year = F.regexp_extract(file_name, pattern, 2).try_cast("int")
+    quarter = F.nullif(F.regexp_extract(file_name, pattern, 1), F.lit(""))
     return year, quarter

@@ -1,8 +1,10 @@
-"""Audits of the stored tables, and a lossless export."""
+"""Audits and cleaning of the stored tables, and a lossless export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.analytics import quality
+from claimbook.model import AMOUNT, KEY, PERIOD
+from claimbook.plans.cleaning import clean_expenses
 from claimbook.queries.sql_terms import TIME, VALID_PERIOD
 from claimbook.scratch import new_folder
 from claimbook.sinks.locale_csv import read_locale_csv, write_locale_csv
@@ -63,6 +65,36 @@ GROUP BY registro_ans, ano, trimestre, valor_despesa, descricao HAVING count(*)
 """
 
 
+def clean_expense_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write an expense table with broken periods repaired, and set aside unusable lines and batches loaded twice."""
+    judged = clean_expenses(*load_stored(spark, data_dir), output or new_folder(spark, "clean_expenses"))
+    return judged.select("id", KEY, *PERIOD, AMOUNT, "repaired", "verdict")
+
+
+CLEAN_EXPENSE_TABLE_SQL = f"""
+WITH named AS (
+    SELECT *, regexp_extract(arquivo_origem, '[1-4]T ?[1-9][0-9][0-9][0-9]') AS stated,
+           ({VALID_PERIOD}) IS NOT TRUE AND coalesce(stated, '') <> '' AS repaired
+    FROM despesas),
+dated AS (
+    SELECT * REPLACE (if(repaired, TRY_CAST(right(stated, 4) AS INT), ano) AS ano,
+                      if(repaired, left(stated, 2), trimestre) AS trimestre)
+    FROM named),
+checked AS (
+    SELECT *, CASE WHEN (registro_ans IN (SELECT registro_ans FROM operadoras)) IS NOT TRUE THEN 'no_provider'
+                   WHEN valor_despesa IS NULL THEN 'no_amount'
+                   WHEN ({VALID_PERIOD}) IS NOT TRUE THEN 'bad_period' END AS fault
+    FROM dated),
+batches AS (
+    SELECT registro_ans, recebido_em, list_sort(list((ano, trimestre, valor_despesa, descricao))) AS lines
+    FROM checked WHERE fault IS NULL GROUP BY ALL),
+judged AS (SELECT *, recebido_em > min(recebido_em) OVER (PARTITION BY registro_ans, lines) AS is_repeat FROM batches)
+SELECT id, registro_ans, ano, trimestre, valor_despesa, repaired,
+       coalesce(fault, if(is_repeat, 'reloaded', 'kept')) AS verdict
+FROM checked LEFT JOIN judged USING (registro_ans, recebido_em)
+"""
+
+
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the summary, the grand total and the state rankings disagree, period by period."""
     return quality.reconcile_totals(*load_stored(spark, data_dir))
