@@ -5,8 +5,9 @@ into four substrings, each with a table of its own. Codes within a Hamming radiu
 it, so probing the tables finds them all (Norouzi, Punjani and Fleet, 2012). They are then ranked by their vectors.
 
 The index is hashed into shards and the queries into blocks, and a task searches one shard for one block. Each query
-widens its radius until it covers the codes that a vector better than its k-th best would probably have. Nothing caps
-the candidates: where neighbours are hardly nearer than other vectors, the search slows down and keeps its recall.
+widens its radius until it covers the codes that a vector better than its k-th best would probably have. A first,
+narrow probe of all shards gives it a k-th best to start from, so a shard without near vectors is left at once. Nothing
+caps the candidates: where neighbours are hardly nearer than other vectors, the search slows down and keeps its recall.
 """
 
 import math
@@ -16,7 +17,8 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimbook.llm.slabs import offsets_of, ranges
@@ -29,6 +31,8 @@ N_SUBSTRINGS = CODE_BITS // SUBSTRING_BITS
 # The mean size of a shard, in vector components, and of a block of queries.
 SHARD_COMPONENTS = 1 << 22
 BLOCK_QUERIES = 512
+# The radius of the first probe.
+NARROW_RADIUS = 11
 # Queries probe together in groups that can meet at most about so many codes.
 _PROBE_PAIRS = 1 << 21
 _SCORED_COMPONENTS = 1 << 17
@@ -83,12 +87,19 @@ class CodeIndex:
 
         ``confidence`` is the chance that a vector just as near as the k-th is found; nearer ones have a better chance.
         """
-        coder, margin = self.coder, NormalDist().inv_cdf(confidence)
-        return self._nearest(queries, k, lambda shard, block: _ProbedShard(shard, coder, margin).search(block, k))
+        coder, margin, queries = self.coder, NormalDist().inv_cdf(confidence), self._prepare(queries)
+
+        def probe(asked: DataFrame, steps: range) -> DataFrame:
+            return self._scores(asked, lambda shard, block: _ProbedShard(shard, coder, margin, steps).search(block, k))
+
+        near = stage(_best(probe(queries, range(NARROW_RADIUS + 1)), k))
+        floors = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+        floored = stage(queries.drop("floor").join(floors, "vec_id", "left").fillna({"floor": -math.inf}))
+        return _best(probe(floored, range(NARROW_RADIUS + 1, CODE_BITS + 1)).unionByName(near.drop("rank")), k)
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """Like :meth:`search`, but by scoring every row."""
-        return self._nearest(queries, k, lambda shard, block: _Shard(shard).search(block, k))
+        return _best(self._scores(self._prepare(queries), lambda shard, block: _Shard(shard).search(block, k)), k)
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of the true ``k`` nearest rows of the queries that are in ``found``."""
@@ -96,23 +107,22 @@ class CodeIndex:
         marked = self.exact_search(queries, k).join(hits, ["query_id", "vec_id"], "left")
         return marked.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
-    def _nearest(self, queries: DataFrame, k: int, search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        if k < 1:
-            raise ValueError("k must be positive")
-        dimensions = len(self.coder.mean)
-        queries = stage(_usable(queries).where(F.size("embedding") == dimensions).distinct())
-        n_shards = max(1, math.ceil(self.n_rows * dimensions / SHARD_COMPONENTS))
+    def _prepare(self, queries: DataFrame) -> DataFrame:
+        """The queries that take part, each with a ``floor`` below which no score is wanted."""
+        usable = _usable(queries).where(F.size("embedding") == len(self.coder.mean))
+        return stage(usable.distinct()).withColumn("floor", F.lit(-math.inf))
+
+    def _scores(self, queries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        n_shards = max(1, math.ceil(self.n_rows * len(self.coder.mean) / SHARD_COMPONENTS))
         n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
 
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
             rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), n_own).cast("int"))
             rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
             return spread(rows, "shard", "block").groupBy("shard", "block")
 
         shards = dealt(self.rows, "shard", n_shards, "block", n_blocks)
-        scores = shards.cogroup(dealt(queries, "block", n_blocks, "shard", n_shards)).applyInArrow(search, _SCORES)
-        best = top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        return shards.cogroup(dealt(queries, "block", n_blocks, "shard", n_shards)).applyInArrow(search, _SCORES)
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 10_000, seed: int = 0) -> CodeIndex:
@@ -171,12 +181,12 @@ class SubstringTables:
 
 
 class _Leaders:
-    """The ``k`` best rows so far of each of some queries, and the score of the k-th."""
+    """The ``k`` best rows so far of each of some queries, and the score of the k-th, or until then its floor."""
 
-    def __init__(self, n_queries: int, k: int) -> None:
+    def __init__(self, floors: np.ndarray, k: int) -> None:
         self._k = k
         self.queries, self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        self.kth_score = np.full(n_queries, -np.inf)
+        self.kth_score = floors.copy()
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         good = scores >= self.kth_score[queries]
@@ -196,12 +206,12 @@ class _Shard:
         self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
 
     def search(self, block: pa.Table, k: int) -> pa.Table:
-        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"])
+        ids, vectors, floors = block["vec_id"].to_numpy(), _matrix(block["embedding"]), block["floor"].to_numpy()
         found = [{"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0)}]
         size = max(1, _PROBE_PAIRS // max(len(self._ids), 1 << SUBSTRING_BITS))
         for first in range(0, len(ids) if len(self._ids) else 0, size):
             group = slice(first, first + size)
-            leaders = _Leaders(len(ids[group]), k)
+            leaders = _Leaders(floors[group], k)
             self._fill(leaders, ids[group], vectors[group])
             found.append({"query_id": ids[group][leaders.queries], "vec_id": leaders.ids, "score": leaders.scores})
         return pa.concat_tables(map(pa.table, found))
@@ -224,17 +234,18 @@ class _Shard:
 
 
 class _ProbedShard(_Shard):
-    """Rows of the index, searched through their substring tables."""
+    """Rows of the index, searched by some steps of probing their substring tables."""
 
-    def __init__(self, rows: pa.Table, coder: BinaryCoder, margin: float) -> None:
+    def __init__(self, rows: pa.Table, coder: BinaryCoder, margin: float, steps: range) -> None:
         super().__init__(rows)
-        self._coder, self._margin, self._tables = coder, margin, SubstringTables(rows["code"].to_numpy())
+        self._coder, self._margin, self._steps = coder, margin, steps
+        self._tables = SubstringTables(rows["code"].to_numpy())
         vectors = self._vectors.reshape(-1, len(coder.mean))
-        self._norms, self._centred_norms = (_extremes(np.linalg.norm(one, axis=1)) for one in (vectors, coder.centre(vectors)))
+        self._norms, self._centred_norms = _norm_range(vectors), _norm_range(coder.centre(vectors))
 
     def _fill(self, leaders: _Leaders, ids: np.ndarray, vectors: np.ndarray) -> None:
-        codes, radii = self._coder.encode(vectors), np.full(len(ids), CODE_BITS, np.uint8)
-        for step in range(CODE_BITS + 1):
+        codes, radii = self._coder.encode(vectors), self._radii(vectors, leaders.kth_score)
+        for step in self._steps:
             if not (active := np.flatnonzero(radii >= step)).size:
                 break
             queries, rows = self._tables.probe(codes[active], step, radii[active])
@@ -257,6 +268,13 @@ class _ProbedShard(_Shard):
         return np.where(np.isfinite(scores), radii.clip(0, CODE_BITS), CODE_BITS).astype(np.uint8)
 
 
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    if k < 1:
+        raise ValueError("k must be positive")
+    best = top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -264,8 +282,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pa.chunked_array(embeddings if isinstance(embeddings, pa.ChunkedArray) else [embeddings]).combine_chunks()
-    return values.flatten().to_numpy().astype(np.float64).reshape(len(values), -1 if len(values) else 0)
+    components = pc.list_flatten(embeddings).to_numpy().astype(np.float64)
+    return components.reshape(len(embeddings), -1 if len(embeddings) else 0)
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -273,8 +291,9 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _extremes(values: np.ndarray) -> tuple[float, float]:
-    return values.min(initial=np.inf), values.max(initial=0)
+def _norm_range(vectors: np.ndarray) -> tuple[float, float]:
+    norms = np.linalg.norm(vectors, axis=1)
+    return norms.min(initial=np.inf), norms.max(initial=0)
 
 
 def _substrings(codes: np.ndarray) -> np.ndarray:
