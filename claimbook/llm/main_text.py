@@ -16,6 +16,8 @@ from claimbook.llm.documents import whole_text
 from claimbook.llm.markup import Line, strip_markup
 
 _BLANK = Line("", 0, 0, False)
+# More characters than a site's name and motto usually have.
+_SOME_PROSE = 100
 
 
 def line_blocks(lengths: Sequence[int], window: int) -> list[int]:
@@ -34,21 +36,28 @@ def surges(blocks: Sequence[int], threshold: float) -> Iterator[range]:
         start += len(heights)
 
 
-def main_text(html: str, window: int = 3, surge: float = 0.6) -> str:
+def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
     """The blocks of a page's article, one per line. A surge must reach this share of the page's highest block.
 
-    The threshold is relative, so that an article of a few words is found too. If the text between surge and dive has
-    no headline, the nearest one before it is added.
+    The threshold is relative, so that an article of a few words is found too. Where a headline rises together with
+    some prose, the article starts there however low that rise is. Otherwise the nearest headline before it is added.
     """
     lines = [one for line in strip_markup(html) for one in (*[_BLANK] * min(line.blank_before, window), line)]
     blocks = line_blocks([line.length for line in lines], window)
-    kept = [number for found in surges(blocks, surge * max(blocks, default=0)) for number in found if lines[number].length]
+    found = list(surges(blocks, surge * max(blocks, default=0)))
+
+    headed = [rise for rise in surges(blocks, _SOME_PROSE) if _opens_an_article([lines[number] for number in rise])]
+    if headed:
+        opening = max(headed, key=lambda rise: sum(blocks[number] for number in rise))
+        found = [opening, *(rise for rise in found if rise.start > opening.start)]
+
+    kept = [number for rise in found for number in rise if lines[number].length]
     if kept and not any(lines[number].is_headline for number in kept):
         kept[:0] = [number for number in range(kept[0]) if lines[number].is_headline][-1:]
     return "\n".join([lines[number].text for number in kept])
 
 
-def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.6) -> DataFrame:
+def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.5) -> DataFrame:
     """Add the :func:`main_text` of each row's whole ``html`` as ``text``, replacing a column so named.
 
     A page that is null, empty or all furniture gives an empty text, and one without tags gives its own words. No
@@ -60,3 +69,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.6) ->
         return pa.array((main_text(html.as_py(), window, surge) for html in htmls), pa.string(), size=len(htmls))
 
     return pages.withColumn("text", page_text(whole_text("html")))
+
+
+def _opens_an_article(lines: Sequence[Line]) -> bool:
+    return {line.is_headline for line in lines if line.length} == {True, False}

@@ -16,6 +16,7 @@ from typing import NamedTuple
 _RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "noframes", "iframe"}
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 _PARAGRAPHS = {*"p h1 h2 h3 h4 h5 h6 br hr ul ol li dl dt dd pre blockquote figure figcaption caption summary".split()}
+_FORMATTING = {*"a b big code em font i s small span strong u".split()}
 _TABLE_PARTS = {"thead", "tbody", "tfoot", "tr", "td", "th"}
 _LAYOUT = {*"div section article main header footer nav aside form table center details dialog menu address".split()}
 _BLOCKS = _PARAGRAPHS | _TABLE_PARTS | _LAYOUT
@@ -25,7 +26,7 @@ _CLOSED_BY["tr"] = {"tr", "td", "th"}
 
 # Elements, ARIA roles, and words in classes and ids that mark what surrounds an article.
 _FURNITURE_TAGS = {"nav", "aside", "footer", "menu", "dialog", "button", "select", "label", "svg", "template"}
-_FURNITURE_ROLES = {*"navigation banner contentinfo complementary search form menu menubar dialog alertdialog alert".split()}
+_FURNITURE_ROLES = {*"alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()}
 _FURNITURE_WORDS = {
     *"ad ads advert adverts advertisement advertising banner promo promotion sponsor sponsored".split(),
     *"breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar topbar".split(),
@@ -34,6 +35,8 @@ _FURNITURE_WORDS = {
     *"aside rail recommended related share sharing side sidebar social trending widget".split(),
     *"copyright foot footer masthead".split(),
 }
+# Within an element so named, a header is that of the article and not of the site.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _TAG = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -46,6 +49,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" describe the content and do not mark furniture.
 _DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+# Eight digits already exceed every code point, and Python refuses to convert thousands.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -76,17 +80,25 @@ class _Element:
     def is_article(self) -> bool:
         return self.tag in ("article", "main") or self.attributes.get("role") in ("article", "main")
 
-    def is_furniture(self, page_chars: int) -> bool:
-        attributes = self.attributes
-        if self.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
-            return True
-        if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
-            return True
-        names = [name for key in ("class", "id") for name in attributes.get(key, "").split() if not _DESCRIPTIVE.search(name)]
-        words = {self.tag, *(word.lower() for name in names for word in _NAME_WORD.findall(name))}
-        suspect = "form" in words or words & _FURNITURE_WORDS or ("header" in words and not self.in_article)
+    def is_hidden(self) -> bool:
+        declared = "hidden" in self.attributes or self.attributes.get("aria-hidden") == "true"
+        return declared or bool(_INVISIBLE.search(self.attributes.get("style", "")))
+
+    def words(self) -> set[str]:
+        """Its tag, and the words in its classes and id."""
+        names = " ".join(self.attributes.get(key, "") for key in ("class", "id")).split()
+        marking = " ".join(name for name in names if not _DESCRIPTIVE.search(name))
+        return {self.tag, *map(str.lower, _NAME_WORD.findall(marking))}
+
+    def classify(self, page_chars: int) -> None:
+        """Decide whether it is stripped, once that is known of its parent."""
+        words = self.words()
+        self.in_article = self.parent.in_article or self.is_article() or not words.isdisjoint(_ARTICLE_WORDS)
+        is_named = "form" in words or bool(words & _FURNITURE_WORDS) or ("header" in words and not self.in_article)
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar in it.
-        return bool(suspect) and not (self.has_headline and (self.has_article or 2 * self.n_chars > page_chars))
+        is_wrapper = self.has_headline and (self.has_article or 2 * self.n_chars > page_chars)
+        is_declared = self.tag in _FURNITURE_TAGS or self.attributes.get("role") in _FURNITURE_ROLES
+        self.stripped = self.parent.stripped or is_declared or self.is_hidden() or (is_named and not is_wrapper)
 
 
 class _Run(NamedTuple):
@@ -96,7 +108,7 @@ class _Run(NamedTuple):
 
 
 class _Page:
-    """The elements of a page in order, and its blocks as runs of text, each with the elements that begin or end before it."""
+    """A page's elements in order, and its blocks: the elements that begin or end before each, and its runs of text."""
 
     def __init__(self, html: str) -> None:
         self.root = self._open = _Element("", {}, None)
@@ -126,7 +138,7 @@ class _Page:
         if text and (runs or not text.isspace()):
             self._open.n_blocks += not runs
             self._open.n_chars += len(text)
-            runs.append(_Run(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text, self._open, self._in_link))
+            runs.append(_Run(unescape(_LONG_NUMBER.sub(r"&#\1", text)), self._open, self._in_link))
 
     def _start(self, name: str, source: str) -> None:
         if name in _BLOCKS and name != "br":
@@ -145,11 +157,11 @@ class _Page:
             self._close()
 
     def _end(self, name: str) -> None:
-        """Close an element and all that are open inside it. An inline element's end does not close a block."""
+        """Close an element and all that are open inside it. The end of mere formatting closes no block."""
         self._in_link &= name != "a"
         if self._n_open[name]:
             wanted = self._n_open[name] - 1
-            while self._n_open[name] > wanted and (name in _BLOCKS or name in _FURNITURE_TAGS or self._open.tag not in _BLOCKS):
+            while self._n_open[name] > wanted and (name not in _FORMATTING or self._open.tag not in _BLOCKS):
                 self._close()
 
     def _close(self) -> None:
@@ -175,20 +187,22 @@ def strip_markup(html: str) -> list[Line]:
     """The lines of a page in order, with character references decoded and white space made single spaces.
 
     Link text does not count towards a line's length, and two or more lines of mere links in a row are a menu and are
-    stripped. Where the page marks its story as an article, the lines around it count as blank, and there are no blank
-    lines within it.
+    stripped. Where the page marks its story as an article or as its main part, the lines around it count as blank.
+    Within an article, layout leaves no blank lines.
     """
     page = _Page(html)
     for element in page.elements:
-        element.in_article = element.parent.in_article or element.is_article()
-        element.stripped = element.parent.stripped or element.is_furniture(page.root.n_chars)
+        element.classify(page.root.n_chars)
     story = _story(page)
+    is_unbroken = story is not None and story.tag == "article"
     for element in page.elements:
-        element.in_story = element is story or element.parent.in_story
+        # An article within an article is a comment on it.
+        is_comment = element.tag == "article" and is_unbroken
+        element.in_story = element is story or (element.parent.in_story and not is_comment)
 
     lines, blank = [], 0
     for borders, runs in page.blocks:
-        blank += _blank_lines(borders) if story is None else 0
+        blank += 0 if is_unbroken else _blank_lines(borders)
         runs = [run for run in runs if not run.element.stripped]
         if text := " ".join("".join([run.text for run in runs]).split()):
             n_linked = sum(len(" ".join(run.text.split())) for run in runs if run.in_link)
@@ -211,12 +225,15 @@ def _story(page: _Page) -> _Element | None:
 
 
 def _blank_lines(borders: list[_Element]) -> int:
-    """A layout element leaves one blank line, or two if it groups blocks. Between two of one kind it leaves none."""
-    layout = {one for one in borders if one.tag in _LAYOUT or (one.tag == "td" and one.n_blocks > 1)}
+    """A layout element leaves one blank line, two if it groups blocks, and three if it is a column of a table.
+
+    Between two elements of one kind, such as sections, there is none.
+    """
+    layout = {one for one in borders if one.tag in _LAYOUT or (one.tag == "td" and one.n_blocks > 2)}
     layout = [one for one in layout if one.n_blocks and not one.stripped and one.tag != "table"]
     kinds = Counter((one.tag, one.attributes.get("class"), one.parent) for one in layout)
     repeated = {kind for kind, n in kinds.items() if n > 1 and (kind[1] or kind[0] == "section")}
-    return 0 if repeated else sum(1 + (one.n_blocks > 1) for one in layout)
+    return 0 if repeated else sum(1 + (one.n_blocks > 1) + (one.tag == "td") for one in layout)
 
 
 def _without_menus(lines: list[tuple[Line, bool]]) -> list[Line]:
