@@ -98,7 +98,8 @@ def sorted_runs(manifest: DataFrame) -> DataFrame:
             batch = pa.record_batch(list(map(list, zip(*sorted(some)))), schema=_ENTRY)
             yield batch.append_column("run", np.full(len(some), run)).append_column("place", np.arange(len(some)))
 
-    return one_task_per_file(manifest).mapInArrow(read, from_arrow_schema(_ENTRY).add("run", "long").add("place", "long"))
+    schema = from_arrow_schema(_ENTRY).add("run", "long").add("place", "long")
+    return one_task_per_file(manifest).mapInArrow(read, schema)
 
 
 def merge_runs(runs: DataFrame) -> DataFrame:
@@ -161,4 +162,5 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous = key
     merged = entries.select(_ENTRY.names).take(order)
     merged = merged.append_column(SLICE, [np.full(len(order), TaskContext.get().partitionId())])
-    yield from merged.append_column(INDEX, [np.arange(len(order))]).append_column("capture_no", [capture_nos]).to_batches()
+    merged = merged.append_column(INDEX, [np.arange(len(order))])
+    yield from merged.append_column("capture_no", [capture_nos]).to_batches()

@@ -55,7 +55,8 @@ def difference(one: Column | str, other: Column | str) -> Column:
         scores[given] = _differences(sides[:, 0], sides[:, 1])
         return pa.array(scores, mask=~given)
 
-    return digest_difference(F.concat(*(F.when(F.length(side) == 2 * DIGEST_BYTES, F.unhex(side)) for side in (one, other))))
+    decoded = (F.when(F.length(side) == 2 * DIGEST_BYTES, F.unhex(side)) for side in (one, other))
+    return digest_difference(F.concat(*decoded))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -70,7 +70,8 @@ class Mixture:
         """The corpus's rows, once for each epoch that takes any of their words, with only those words as ``text``."""
         spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
         takes = self.spans.groupBy(*_PLACE, "epoch", "key", "size").agg(spans, F.sum("n_words").alias("taken"))
-        joined = self._with_rows(takes.select("key", F.when(F.col("taken") < F.col("size"), F.col("spans")).alias("spans")))
+        unless_whole = F.when(F.col("taken") < F.col("size"), F.col("spans"))
+        joined = self._with_rows(takes.select("key", unless_whole.alias("spans")))
         words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
         excerpt = F.btrim(F.array_join(F.flatten(_cut(words, "spans")), ""), F.lit(" \t\n\v\f\r"))
         text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(excerpt)
@@ -132,7 +133,8 @@ def shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     batches = spread(drawn.withColumn("batch", F.explode(starts)), _SOURCE, "batch")
     last = F.least(F.col("batch") + TICKETS_PER_BATCH, "n_draws") - 1
     tickets = batches.withColumn("ticket", F.explode(F.sequence("batch", last)))
-    dealt = tickets.withColumn("place", permuted(F.col("first_ticket") + F.col("ticket"), F.col("n_tickets"), F.lit(seed)))
+    place = permuted(F.col("first_ticket") + F.col("ticket"), F.col("n_tickets"), F.lit(seed))
+    dealt = tickets.withColumn("place", place)
     shards = dealt.groupBy(_SOURCE, "source_size", "quota", _quotient(F.col("place"), shard_blocks).alias("shard"))
     slots = F.sort_array(F.collect_list(F.col("place") % shard_blocks))
     return shards.agg(F.count("*").alias("n_slots"), slots.alias("slots"))
@@ -217,7 +219,8 @@ def _block_numbers(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     n_full = _quotient(size, block_words)
     block = F.when(turn < n_full, permuted(turn, n_full, F.xxhash64(_SOURCE, epoch, F.lit(seed)))).otherwise(turn)
     length = F.least(F.lit(block_words), F.col("quota") - epoch * size - turn * block_words)
-    return slots.select(_SOURCE, "shard", "slot", epoch.alias("epoch"), block.alias("block"), length.alias("block_length"))
+    numbers = epoch.alias("epoch"), block.alias("block"), length.alias("block_length")
+    return slots.select(_SOURCE, "shard", "slot", *numbers)
 
 
 def _join_blocks(slots: DataFrame, placed: DataFrame, block_words: int) -> DataFrame:

@@ -178,7 +178,8 @@ def _queues(
     per_source = sizes.rollup("source").agg(F.sum("n_tokens").alias("n"), (F.grouping("source") == 1).alias("is_all"))
     if proportions:
         per_source = per_source.where(F.col("is_all") | (_queue_of(list(proportions)) < len(proportions)))
-    largest = per_source.orderBy(F.desc("is_all"), F.desc("n"), "source").take(1 + (len(proportions or ()) or MAX_QUEUES))
+    n_own = len(proportions) if proportions else MAX_QUEUES
+    largest = per_source.orderBy(F.desc("is_all"), F.desc("n"), "source").take(1 + n_own)
     sources, lengths = [row.source for row in largest[1:]], [row.n for row in largest[1:]]
     lengths.append(sum(row.n for row in largest[:1]) - sum(lengths))
     if proportions:

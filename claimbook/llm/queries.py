@@ -92,13 +92,11 @@ ARCHIVED_CAPTURES_SQL = """
 """
 
 
-def archived_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every page, and report each record as the index of the written archives has it."""
     pages = spread_if_small(load(spark, data_dir, "pages"))
-    histories = capture_histories(write_archives(pages, output_dir or new_folder(spark, "archives")))
-    return histories.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_no"
-    )
+    histories = capture_histories(write_archives(pages, output or new_folder(spark, "archives")))
+    return histories.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64-bit fingerprint of a whole text, as a long.
 
     A to Z are lower-cased, and every run of ``shingle_words`` words, joined by spaces, is hashed with XXH64. A bit is
-    set if it is set in over half of the hashes. A shorter text is one shingle; a null text or one without words gives 0.
+    set if it is set in over half of the hashes. A shorter text is one shingle; one that is null or blank gives 0.
     """
 
     @F.arrow_udf("long")
@@ -48,7 +48,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Each pair ``low``, ``high`` of values of a distinct ``fingerprint`` column that differ in 1 to ``radius`` bits."""
+    """The pairs ``low``, ``high`` of a distinct ``fingerprint`` column that differ in 1 to ``radius`` bits."""
     if not 0 <= radius < 64:
         raise ValueError("radius must be from 0 to 63")
     borders = [64 * part // (radius + 1) for part in range(radius + 2)]
@@ -95,11 +95,12 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame
 
 
 def _tiles(fingerprints: DataFrame, masks: np.ndarray) -> DataFrame:
-    """The ``members`` of each tile: a ``split``, out of ``n_splits``, of a section's fingerprints with ``ones`` bits."""
+    """The ``members`` of each tile: one ``split`` of a section's fingerprints that have so many ``ones``."""
     value = F.col("fingerprint")
     n_sections = max(1, math.ceil(fingerprints.count() / SECTION_SIZE))
     sections = [F.pmod(F.xxhash64(value.bitwiseAND(mask)), n_sections) for mask in masks.view(np.int64).tolist()]
-    placed = fingerprints.select(value, F.bit_count(value).alias("ones"), F.posexplode(F.array(sections)).alias(*_SECTION))
+    each_section = F.posexplode(F.array(sections)).alias(*_SECTION)
+    placed = fingerprints.select(value, F.bit_count(value).alias("ones"), each_section)
 
     sizes = placed.groupBy(*_SECTION, "ones").count()
     splits = sizes.groupBy(_SECTION).agg(F.ceil(F.max("count") / TILE_SIZE).cast("int").alias("n_splits"))
@@ -114,9 +115,11 @@ def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     offers = tiles.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(radius))))
     offers = offers.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_splits") - 1)))
     left = offers.select(*_SECTION, "ones", "gap", "split", "partner", "members").toDF(*pair, "left")
-    right = offers.select(*_SECTION, F.col("ones") - F.col("gap"), "gap", "partner", "split", "members").toDF(*pair, "right")
+    fewer_ones = F.col("ones") - F.col("gap")
+    right = offers.select(*_SECTION, fewer_ones, "gap", "partner", "split", "members").toDF(*pair, "right")
     pairs = spread(left, *pair).join(spread(right, *pair).hint("merge"), pair)
-    return pairs.where((F.col("gap") > 0) | (F.col("left_split") <= F.col("right_split"))).select("part", "left", "right")
+    is_first_meeting = (F.col("gap") > 0) | (F.col("left_split") <= F.col("right_split"))
+    return pairs.where(is_first_meeting).select("part", "left", "right")
 
 
 def _compare_tiles(left: np.ndarray, right: np.ndarray, radius: int, masks: np.ndarray, part: int) -> pa.RecordBatch:
@@ -135,7 +138,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
     def vote(row: int, shingles: Iterator[bytes]) -> None:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
-        votes[row] += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        votes[row] += bits.sum(axis=0, dtype=np.int32)
         n_shingles[row] += len(hashes)
 
     last_words: dict[int, list[bytes]] = {}

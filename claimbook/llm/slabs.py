@@ -67,7 +67,8 @@ def slabs(
         cut = border.search(data, goal, offsets[last])
         end = cut.start() if cut else offsets[last]
         begin = _CHARACTER_START.search(data, max(start - context, offsets[first])).start()
-        yield Slab(slice(first, last), data[begin:end], offsets[first : last + 1].clip(begin, end) - begin, start - begin)
+        within = offsets[first : last + 1].clip(begin, end) - begin
+        yield Slab(slice(first, last), data[begin:end], within, start - begin)
         start = end
 
 

@@ -7,7 +7,6 @@ So a lost executor leaves at worst an unlisted file.
 
 import base64
 import hashlib
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -17,13 +16,15 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from claimbook import filesystem
 from claimbook.llm.documents import whole_text
 from claimbook.llm.slabs import bounded_batches
-from claimbook.operators.joins import join_spread
+from claimbook.operators.joins import join_spread, keep_possible_matches
+from claimbook.scratch import stage
 
 MANIFEST = "file string, n_records long, n_bytes long"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -70,6 +71,7 @@ def write_archives(
     written alike. Null html is empty, a null URL is ``about:blank``, and what a URL may not hold is percent-encoded.
     Pages without a time in ``time_column`` are dated 1970. No other column is read. No pages give no files.
     """
+    folder = filesystem.qualify(pages.sparkSession, folder)
     micros = F.unix_micros(time_column) if time_column else F.lit(0)
     capture = F.struct(
         F.col("page_id").cast("long").alias("page_id"),
@@ -82,7 +84,7 @@ def write_archives(
     originals = copies.agg(F.max("capture").alias("original"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        captures = chain.from_iterable(batch.to_pylist() for batch in bounded_batches(batches, "payload", _BUFFER_BYTES))
+        captures = (row for batch in bounded_batches(batches, "payload", _BUFFER_BYTES) for row in batch.to_pylist())
         members = (zlib.compress(_record(**row), _COMPRESSION_LEVEL, _GZIP) for row in captures)
         for first in members:
             yield _write_file(f"{folder}/{uuid.uuid4().hex}.warc.gz", chain([first], members), file_bytes)
@@ -111,9 +113,10 @@ def read_pages(manifest: DataFrame) -> DataFrame:
                 pages, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(pages, schema)
 
-    records = one_task_per_file(manifest).mapInArrow(read, "page_id long, url string, digest string, html string")
+    records = stage(one_task_per_file(manifest).mapInArrow(read, from_arrow_schema(schema)))
     responses, revisits = records.where(F.col("html").isNotNull()), records.where(F.col("html").isNull()).drop("html")
-    payloads = responses.select("digest", "html").dropDuplicates(["digest"]).join(revisits.select("digest").distinct(), "digest")
+    revisited = keep_possible_matches(responses, revisits, ["digest"])
+    payloads = revisited.select("digest", "html").dropDuplicates(["digest"])
     return responses.unionByName(join_spread(revisits, payloads, ["digest"])).drop("digest")
 
 
@@ -129,7 +132,7 @@ def file_names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
 
 def read_records(file: str, offset: int = 0) -> Iterator[Record]:
     """Stream the records of an archive file from an offset on. A damaged or cut-off record is an error."""
-    system, path = _locate(file)
+    system, path = filesystem.arrow_location(file)
     with system.open_input_file(path) as raw:
         raw.seek(offset)
         stream, unread = pa.BufferedInputStream(raw, _BUFFER_BYTES), b""
@@ -153,7 +156,7 @@ def _split_headers(message: bytes) -> tuple[dict[str, str], bytes]:
 
 def _write_file(file: str, members: Iterator[bytes], file_bytes: int) -> pa.RecordBatch:
     """Write members until the file is full, and return its row of the manifest."""
-    system, path = _locate(file)
+    system, path = filesystem.arrow_location(file)
     system.create_dir(path.rpartition("/")[0])
     n_records = n_bytes = 0
     with system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
@@ -188,8 +191,3 @@ def _identity(digest: str, page_id: int | None, url: str, micros: int) -> tuple[
     target = quote(url, safe="%/:?#[]@!$&'()*+,;=")
     date = (EPOCH + timedelta(microseconds=micros)).isoformat().replace("+00:00", "Z")
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{target} {date} {page_id} {digest}').urn}>", target, date, page_id
-
-
-def _locate(file: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a name as Spark writes it, which is not percent-encoded."""
-    return fs.FileSystem.from_uri(quote(file, safe=":/@") if ":/" in file else os.path.abspath(file))
