@@ -26,7 +26,8 @@ def answer_history_requests(requests: DataFrame, expenses: DataFrame, providers:
     """The numbered lines of each provider whose ``history`` was asked for, or one ``empty`` or ``not_found`` row."""
     asked = requests.where(F.col("route") == "history").select(KEY).distinct()
     wanted = stage(asked.join(_names(providers), KEY, "left"))
-    lines, without_lines = _numbered_lines(keep_possible_matches(expenses, wanted.where("is_registered"), [KEY]), wanted)
+    nearly_wanted = keep_possible_matches(expenses, wanted.where("is_registered"), [KEY])
+    lines, without_lines = _numbered_lines(nearly_wanted, wanted)
     notices = without_lines.withColumns(
         {"place": F.lit(0), "outcome": F.when(F.col("is_registered"), "empty").otherwise("not_found")}
     )

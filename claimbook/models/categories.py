@@ -47,7 +47,8 @@ def _learn(training: DataFrame, categories: DataFrame) -> DataFrame:
 
     Lifts are decimals, so their sums do not depend on the order. ``is_first`` is 1 in one row of each trait.
     """
-    counts = stage(training.select("modalidade", F.explode("traits").alias("trait")).groupBy("trait", "modalidade").count())
+    seen = training.select("modalidade", F.explode("traits").alias("trait"))
+    counts = stage(seen.groupBy("trait", "modalidade").count())
     vocabulary = counts.groupBy("trait").agg(F.min("modalidade").alias("first_category"))
     return join_spread(join_spread(counts, vocabulary, ["trait"]), categories, ["modalidade"]).select(
         "trait",

@@ -43,11 +43,11 @@ def trimmed_market_average(expenses: DataFrame, deviations: float = 3.0) -> Data
         .withColumn("band", F.floor(F.col("log") * BANDS_PER_UNIT))
     )
     cells = _mark(_summarize(lines, F.lit(0)), deviations)
-    n_cells = 0
-    while (tally := cells.agg(F.count("*").alias("n_cells"), F.bool_or("is_unsure").alias("is_unsure")).first()).is_unsure:
-        if tally.n_cells <= n_cells:
+    n_before, n_if_unsure = 0, F.when(F.bool_or("is_unsure"), F.count("*"))
+    while n_cells := cells.agg(n_if_unsure).first()[0]:
+        if n_cells <= n_before:
             raise StalledError("splitting has made no cell any finer")
-        n_cells = tally.n_cells
+        n_before = n_cells
         cells = _mark(cells.where("not is_unsure").unionByName(_split(lines, cells.where("is_unsure"))), deviations)
 
     def kept(name: str) -> Column:

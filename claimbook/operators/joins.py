@@ -87,10 +87,8 @@ def mark_possible_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str],
     Null equals null, and the key columns must have the same types on both sides. Each wanted key sets three bits in
     one word of a Bloom filter.
     """
-    code = F.xxhash64(*on)
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, shift).cast("int")) for shift in (40, 46, 52)
-    )
+    code, one = F.xxhash64(*on), F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, F.shiftright(code, n).cast("int")) for n in (40, 46, 52))
     word, bits = F.pmod(code, BLOOM_WORDS), first.bitwiseOR(second).bitwiseOR(third)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")

@@ -84,7 +84,8 @@ def summarize_matches(
         | {"_lengths": F.sequence(F.lead(length, default=-2).over(longest_first) + 1, length)}
     ).withColumn("_length", F.explode("_lengths"))
     least = F.when(F.col("term") == "", -1).otherwise(F.length(swap(F.col("term"), "%", "")))
-    wild = at_least.drop("_lengths").join(terms.where(~has_literal).withColumn("_length", least).hint("merge"), "_length")
+    asked = terms.where(~has_literal).withColumn("_length", least)
+    wild = at_least.drop("_lengths").join(asked.hint("merge"), "_length")
     return literal.unionByName(wild.drop("_length"))
 
 

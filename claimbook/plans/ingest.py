@@ -74,7 +74,10 @@ def ingest_claims(
 
 
 def ingest_selected_archives(
-    archives: DataFrame, output: str, wanted: WantedQuarters = WantedQuarters(), roles: StatementRoles = StatementRoles()
+    archives: DataFrame,
+    output: str,
+    wanted: WantedQuarters = WantedQuarters(),
+    roles: StatementRoles = StatementRoles(),
 ) -> IngestResult:
     """Like :func:`ingest_claims`, but only from the first sound archive of each delivery folder and wanted quarter.
 
@@ -109,9 +112,8 @@ def unite_statements(files: DataFrame, output: str) -> UnionResult:
         return UnionResult(None, empty_table(spark, _FILL_SCHEMA), skipped)
 
     lines = records(statements.usable(opened).withColumn("names", F.col("header")))
-    filled = F.map_filter(
-        F.map_from_entries(F.arrays_zip("names", "fields")), lambda name, text: (name != SOURCE_FILE_HEADER) & (text != "")
-    )
+    named = F.map_from_entries(F.arrays_zip("names", "fields"))
+    filled = F.map_filter(named, lambda name, text: (name != SOURCE_FILE_HEADER) & (text != ""))
     cells = F.map_concat(filled, F.create_map(F.lit(SOURCE_FILE_HEADER), "arquivo_origem"))
     with VersionedFolder(spark, output).publishing() as folder:
         lines.select(cells.alias("cells")).write.parquet(folder)
@@ -163,7 +165,8 @@ def _consolidate(opened: DataFrame, output: str, roles: StatementRoles) -> Inges
     log.info("wrote %d claim lines to %s", n_rows, folder)
 
     written = read_locale_csv(spark, output).select(leading).toDF(*LEADING_HEADERS)
-    return IngestResult(written.withColumn("valor", swap(F.col("valor"), ",", ".").cast(MONEY)), skipped, folder, n_rows)
+    written = written.withColumn("valor", swap(F.col("valor"), ",", ".").cast(MONEY))
+    return IngestResult(written, skipped, folder, n_rows)
 
 
 def _layout(columns: Sequence[str]) -> Column:
@@ -178,9 +181,8 @@ def _layout(columns: Sequence[str]) -> Column:
         return F.struct(place.cast("int").alias("place"), position.cast("int").alias("position"))
 
     def with_gaps(cells: Column) -> Column:
-        return F.transform(
-            cells, lambda one, i: one.withField("gap", one["place"] - F.coalesce(F.get(cells, i - 1)["place"], F.lit(0)))
-        )
+        before = F.array_prepend(cells["place"], 0)
+        return F.array_compact(F.zip_with(cells, before, lambda one, last: one.withField("gap", one["place"] - last)))
 
     own = F.transform("header", lambda name, i: cell(F.array_position(united, name), i + 1))
     ordered = F.sort_array(F.filter(own, lambda one: one["place"] > 0))
@@ -188,8 +190,10 @@ def _layout(columns: Sequence[str]) -> Column:
 
 
 def _source_fields() -> Column:
-    fields = F.transform("layout", lambda one: F.concat(F.repeat(F.lit(";"), one["gap"]), csv_field(field(one["position"]))))
-    return F.array_join(fields, "")
+    def after_gap(cell: Column) -> Column:
+        return F.concat(F.repeat(F.lit(";"), cell["gap"]), csv_field(field(cell["position"])))
+
+    return F.array_join(F.transform("layout", after_gap), "")
 
 
 def _take_stock(opened: DataFrame) -> tuple[DataFrame, DataFrame]:

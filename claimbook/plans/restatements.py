@@ -66,6 +66,8 @@ class StatementLedger:
 def _settle(winners: DataFrame) -> DataFrame:
     """Reduce the winners of several merges to one per account."""
     accounts = winners.groupBy(*ACCOUNT_KEY).agg(
-        F.max(F.struct(*_WINNER)).alias("line"), F.sum("n_versions").alias("n_versions"), F.max("added_in").alias("added_in")
+        F.max(F.struct(*_WINNER)).alias("line"),
+        F.sum("n_versions").alias("n_versions"),
+        F.max("added_in").alias("added_in"),
     )
     return accounts.select(*ACCOUNT_KEY, "line.*", "n_versions", "added_in")

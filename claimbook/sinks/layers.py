@@ -69,7 +69,8 @@ class LayeredTable:
         top = self.folder.current() if before is None else self.folder.versions().get(before - 1)
         if top is None:
             return []
-        return [*(f"{self.folder.path}/{name}" for name in filesystem.read_json(self.spark, f"{top}/_beneath.json")), top]
+        beneath = filesystem.read_json(self.spark, f"{top}/_beneath.json")
+        return [*(f"{self.folder.path}/{name}" for name in beneath), top]
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(folder)

@@ -81,7 +81,8 @@ def test_a_quarter_delivered_twice_counts_once_and_a_damaged_choice_falls_throug
     assert lines == [(2022, "2T", 7), (2022, "1T", 7)]
     selection = read_table(spark, f"{tmp_path}/out/claims/selection").select("trimestre", "outcome", "n_damaged")
     assert sorted(selection.collect()) == [("1T", "found", 0), ("2T", "found", 1), ("3T", "missing", 0)]
-    assert read_table(spark, f"{tmp_path}/out/claims/skipped").first() == (f"file:{folder}/2T2022.zip", None, "damaged_archive")
+    skipped = read_table(spark, f"{tmp_path}/out/claims/skipped")
+    assert skipped.collect() == [(f"file:{folder}/2T2022.zip", None, "damaged_archive")]
 
 
 def test_queries_by_name(spark, awkward_dir, tmp_path, capsys):

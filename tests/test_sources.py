@@ -86,7 +86,7 @@ def test_folders_are_scanned_at_any_depth_with_names_verbatim(spark, tmp_path):
 
 
 def test_hidden_and_empty_files_are_scanned_but_uncommitted_ones_are_not(spark, tmp_path):
-    contents = dict.fromkeys(("a.csv", "_b.csv", ".c.csv", "_lote/d.csv", "x=1/[e]*.csv"), STATEMENT) | {"none.csv": b""}
+    contents = dict.fromkeys(("a.csv", "_b.csv", ".c.csv", "_lote/d.csv", "x=1/[e]*.csv"), STATEMENT) | {"0.csv": b""}
     for name, content in (contents | {"out/_temporary/0/part.csv": STATEMENT, ".a.csv.crc": b"?"}).items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)

@@ -58,7 +58,8 @@ def test_only_a_file_that_would_hold_up_the_job_is_shuffled(spark, tmp_path, mon
         assert records(open_files(spark.read.parquet(f"{tmp_path}/files"), LATIN_1)).toArrow().num_rows == 3500
     assert work.shuffled == 0
 
-    landed(spark, {"large.csv": b"a;b\n" + b"2;yyyyyyyyyyyyyyyyy\n" * 100_000}).write.parquet(f"{tmp_path}/files", "append")
+    large = landed(spark, {"large.csv": b"a;b\n" + b"2;yyyyyyyyyyyyyyyyy\n" * 100_000})
+    large.write.parquet(f"{tmp_path}/files", "append")
     lines = records(open_files(spark.read.parquet(f"{tmp_path}/files"), LATIN_1))
     with metered(spark) as work:
         sizes = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]

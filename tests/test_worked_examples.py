@@ -34,7 +34,8 @@ def update(number, key, effective, state="SP", active=True):
 
 def received(*lines):
     """Expense rows from (key, time received, amount)."""
-    return [(n, key, "1T", 2023, amount and Decimal(amount), None, None, at) for n, (key, at, amount) in enumerate(lines)]
+    rows = expense_rows((key, 2023, "1T", amount) for key, _, amount in lines)
+    return [(*row[:-1], at) for row, (_, at, _) in zip(rows, lines)]
 
 
 def line(path, number, landed, period, opening, closing=None, key="7", account="41", wording="Evento"):
@@ -84,7 +85,8 @@ def test_the_cube_tells_a_null_year_from_a_subtotal(run):
 
 
 def test_reconciliation_counts_a_null_key_in_the_summary_but_not_in_the_rankings(run):
-    lines = [(1, 2023, "1T", 100), (1, 2023, "1T", -10), (None, 2023, "1T", 5), (9, 2023, "1T", 2), (1, None, None, None)]
+    lines = [(key, 2023, "1T", amount) for key, amount in ((1, 100), (1, -10), (None, 5), (9, 2))]
+    lines.append((1, None, None, None))
     result = run(quality.reconcile_totals, despesas=expense_rows(lines), operadoras=map(provider, (1, 1, None, None)))
     assert_same_rows(result, [(2023, "1T", 97.0, -10.0, 7.0, 180.0, 212.0, 105.0), (None, None, *[0.0] * 6)])
 
@@ -117,7 +119,8 @@ def test_the_latest_update_wins_and_then_the_highest_id(run):
 def test_a_version_starts_only_with_a_change(run):
     changes = [(0, None), (1, None), (2, "BA"), (2, "RJ"), (400, None)]
     updates = [update(number, 1, day(when), state) for number, (when, state) in enumerate(changes)]
-    result = run(registry.registry_history, operadora_updates=updates).select("version_no", "uf", "valid_from", "valid_to")
+    result = run(registry.registry_history, operadora_updates=updates)
+    result = result.select("version_no", "uf", "valid_from", "valid_to")
     assert_same_rows(result, [(1, None, day(0), day(2)), (2, "RJ", day(2), day(400)), (3, None, day(400), None)])
 
 
@@ -125,7 +128,8 @@ def test_a_move_counts_for_a_quarter_only_before_the_next_begins(run):
     lines = [(1, 2022, "4T", 1), (1, 2023, "1T", 2), (1, 2023, "2T", 4), (1, 2023, "3T", 8)]
     updates = [update(1, 1, day(90) - TICK, "RJ"), update(2, 1, day(90), "MG"), update(3, 1, day(181), None)]
     tables = {"despesas": expense_rows(lines), "operadoras": [provider(1)], "operadora_updates": updates}
-    expected = [("SP", 2022, "4T", 1, 1.0), ("RJ", 2023, "1T", 1, 2.0), ("MG", 2023, "2T", 1, 4.0), ("ND", 2023, "3T", 1, 8.0)]
+    expected = [("SP", 2022, "4T", 1, 1.0), ("RJ", 2023, "1T", 1, 2.0)]
+    expected += [("MG", 2023, "2T", 1, 4.0), ("ND", 2023, "3T", 1, 8.0)]
     assert_same_rows(run(registry.state_totals_as_of, **tables), expected)
 
 
@@ -146,7 +150,8 @@ def test_balances_are_compared_across_years_but_not_across_gaps(run):
 
 
 def test_revenue_from_claims_counts_as_claims(run):
-    accounts = [("1T", "Receita de eventos", "30"), ("1T", "RECEITA", "120"), ("2T", "receita", "-1"), ("3T", "Caixa", "5")]
+    accounts = [("1T", "Receita de eventos", "30"), ("1T", "RECEITA", "120")]
+    accounts += [("2T", "receita", "-1"), ("3T", "Caixa", "5")]
     lines = [
         line("a", number, 0, (2023, quarter), "0", closing, account=str(number), wording=wording)
         for number, (quarter, wording, closing) in enumerate(accounts)
