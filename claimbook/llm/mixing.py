@@ -87,7 +87,7 @@ class Mixture:
         return cut.groupBy("spans.shard", "spans.slot", "source").agg(F.flatten(in_order["words"]).alias("words"))
 
     def _with_rows(self, takes: DataFrame) -> DataFrame:
-        return one_row_per_key(keyed_rows(self.corpus, _key())).join(takes.hint("shuffle_hash"), "key")
+        return one_row_per_key(keyed_rows(self.corpus, _key())).join(takes.hint("merge"), "key")
 
 
 def mix_sources(

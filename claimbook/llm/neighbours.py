@@ -28,9 +28,8 @@ from claimbook.scratch import stage
 
 CODE_BITS, SUBSTRING_BITS = 64, 16
 N_SUBSTRINGS = CODE_BITS // SUBSTRING_BITS
-# The mean size of a shard, in vector components, and of a block of queries.
+# The mean size, in vector components, that a shard or a block of queries does not exceed.
 SHARD_COMPONENTS = 1 << 22
-BLOCK_QUERIES = 512
 # The radius of the first probe.
 NARROW_RADIUS = 11
 # Queries probe together in groups that can meet at most about so many codes.
@@ -113,8 +112,10 @@ class CodeIndex:
         return stage(usable.distinct()).withColumn("floor", F.lit(-math.inf))
 
     def _scores(self, queries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        n_shards = max(1, math.ceil(self.n_rows * len(self.coder.mean) / SHARD_COMPONENTS))
-        n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
+        sizes = (n * len(self.coder.mean) for n in (self.n_rows, queries.count()))
+        n_shards, n_blocks = (max(1, math.ceil(size / SHARD_COMPONENTS)) for size in sizes)
+        # Each further block ships the whole index again, so blocks are smaller only if cores would stay idle.
+        n_blocks = max(n_blocks, queries.sparkSession.sparkContext.defaultParallelism // n_shards)
 
         def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
             rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), n_own).cast("int"))

@@ -55,7 +55,6 @@ def test_recall_on_the_sample(spark, sample_dir):
 @pytest.mark.parametrize(("dimensions", "noise", "norm_spread"), [(12, 1, 1), (96, 0.1, 0)])
 def test_recall_over_shards_with_uneven_norms_or_tight_clusters(spark, monkeypatch, dimensions, noise, norm_spread):
     monkeypatch.setattr("claimbook.llm.neighbours.SHARD_COMPONENTS", 500 * dimensions)
-    monkeypatch.setattr("claimbook.llm.neighbours.BLOCK_QUERIES", 8)
     chance = np.random.default_rng(0)
     centres = 1 + chance.normal(size=(50, dimensions))
     vectors = np.repeat(centres, 30, axis=0) + noise * chance.normal(size=(1500, dimensions))
