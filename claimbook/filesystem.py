@@ -20,12 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, last: int | None = None) -> list[str]:
+    """The sorted names directly inside a folder, or only the last few; none if it does not exist."""
+    system, pattern = _resolve(spark, re.sub(r"[\\*?[\]{}]", r"\\\g<0>", folder) + "/*")
+    # Unlike a plain listing, a pattern's matches come sorted, so only the wanted names have to be fetched.
+    entries = system.globStatus(pattern) or []
+    return [entries[number].getPath().getName() for number in range(len(entries))[-(last or 0) :]]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

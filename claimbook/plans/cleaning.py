@@ -26,7 +26,7 @@ def repair_periods(expenses: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(expenses: DataFrame, providers: DataFrame) -> DataFrame:
+def classify_lines(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     """Every line with its period repaired and the first ``verdict`` that applies.
 
     These are ``no_provider``, ``no_amount``, ``bad_period``, then ``reloaded`` if the batch's remaining lines repeat
@@ -35,25 +35,25 @@ def judge_lines(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     """
     fault = F.when(F.col(AMOUNT).isNull(), "no_amount").when(~has_valid_period().eqNullSafe(True), "bad_period")
     lines = repair_periods(expenses).withColumn("fault", fault)
-    judged = join_spread(lines, _faulty_batches(lines, providers), _BATCH, "left")
+    classified = join_spread(lines, _faulty_batches(lines, providers), _BATCH, "left")
     verdict = F.coalesce(
         F.when(F.col(KEY).isNull() | F.col("is_orphan"), "no_provider"),
         "fault",
         F.when(F.col("is_orphan").isNotNull(), "reloaded"),
         F.lit(KEPT),
     )
-    return judged.select(*expenses.columns, "repaired", verdict.alias("verdict"))
+    return classified.select(*expenses.columns, "repaired", verdict.alias("verdict"))
 
 
 def clean_expenses(expenses: DataFrame, providers: DataFrame, output: str) -> DataFrame:
-    """Store the kept lines with their periods repaired and all others as they were, and return :func:`judge_lines`.
+    """Store the kept lines with their periods repaired and all others as they were, and return :func:`classify_lines`.
 
     Both are folders written in a single pass, so a rerun replaces them together.
     """
     spark, is_kept = expenses.sparkSession, F.col("verdict") == KEPT
-    judged = judge_lines(expenses.select(*EXPENSE_COLUMNS, F.struct(*PERIOD).alias("filed")), providers)
-    stored = judged.withColumns({name: F.when(is_kept, F.col(name)).otherwise(F.col("filed")[name]) for name in PERIOD})
-    stored = stored.drop("filed").withColumn("destination", F.when(is_kept, KEPT).otherwise(QUARANTINE))
+    classified = classify_lines(expenses.select(*EXPENSE_COLUMNS, F.struct(*PERIOD).alias("filed")), providers)
+    period = {name: F.when(is_kept, F.col(name)).otherwise(F.col("filed")[name]) for name in PERIOD}
+    stored = classified.withColumns(period | {"destination": F.when(is_kept, KEPT).otherwise(QUARANTINE)}).drop("filed")
     with VersionedFolder(spark, output).publishing() as folder:
         stored.write.partitionBy("destination").parquet(folder)
     return _read(spark, output, KEPT).unionByName(repair_periods(_read(spark, output, QUARANTINE)))

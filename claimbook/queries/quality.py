@@ -67,8 +67,8 @@ GROUP BY registro_ans, ano, trimestre, valor_despesa, descricao HAVING count(*)
 
 def clean_expense_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write an expense table with broken periods repaired, and set aside unusable lines and batches loaded twice."""
-    judged = clean_expenses(*load_stored(spark, data_dir), output or new_folder(spark, "clean_expenses"))
-    return judged.select("id", KEY, *PERIOD, AMOUNT, "repaired", "verdict")
+    classified = clean_expenses(*load_stored(spark, data_dir), output or new_folder(spark, "clean_expenses"))
+    return classified.select("id", KEY, *PERIOD, AMOUNT, "repaired", "verdict")
 
 
 CLEAN_EXPENSE_TABLE_SQL = f"""
@@ -88,10 +88,10 @@ checked AS (
 batches AS (
     SELECT registro_ans, recebido_em, list_sort(list((ano, trimestre, valor_despesa, descricao))) AS lines
     FROM checked WHERE fault IS NULL GROUP BY ALL),
-judged AS (SELECT *, recebido_em > min(recebido_em) OVER (PARTITION BY registro_ans, lines) AS is_repeat FROM batches)
+repeats AS (SELECT *, recebido_em > min(recebido_em) OVER (PARTITION BY registro_ans, lines) AS is_repeat FROM batches)
 SELECT id, registro_ans, ano, trimestre, valor_despesa, repaired,
        coalesce(fault, if(is_repeat, 'reloaded', 'kept')) AS verdict
-FROM checked LEFT JOIN judged USING (registro_ans, recebido_em)
+FROM checked LEFT JOIN repeats USING (registro_ans, recebido_em)
 """
 
 

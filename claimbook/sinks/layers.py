@@ -38,7 +38,7 @@ class LayeredTable:
 
     def next_number(self) -> int:
         """The number of additions so far."""
-        return max(self.folder.versions(), default=-1) + 1
+        return max(self.folder.versions(1), default=-1) + 1
 
     def layers(self, before: int | None = None) -> list[DataFrame]:
         """The layers, oldest first, now or as they were before an addition. An empty table has one without rows."""
@@ -50,7 +50,7 @@ class LayeredTable:
 
     def added_by(self, number: int) -> DataFrame:
         """The rows of one addition."""
-        return self._read(self.folder.versions()[number]).where(F.col("added_in") == number).drop("added_in")
+        return self._read(self._folder_of(number)).where(F.col("added_in") == number).drop("added_in")
 
     def append(self, rows: DataFrame) -> None:
         """Publish the next addition, all or nothing."""
@@ -65,8 +65,11 @@ class LayeredTable:
             rows.write.partitionBy(*self._partition_by).parquet(folder)
             filesystem.write_json(self.spark, f"{folder}/_beneath.json", [path.rpartition("/")[2] for path in kept])
 
+    def _folder_of(self, number: int) -> str | None:
+        return self.folder.versions(self.next_number() - number).get(number)
+
     def _folders(self, before: int | None = None) -> list[str]:
-        top = self.folder.current() if before is None else self.folder.versions().get(before - 1)
+        top = self.folder.current() if before is None else self._folder_of(before - 1)
         if top is None:
             return []
         beneath = filesystem.read_json(self.spark, f"{top}/_beneath.json")

@@ -23,14 +23,14 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self._markers = f"{self.path}/_published"
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each published version by number, oldest first."""
-        names = filesystem.list_names(self.spark, self._markers)
+    def versions(self, newest: int | None = None) -> dict[int, str]:
+        """The folder of each published version, or of the newest few, by number and oldest first."""
+        names = filesystem.list_names(self.spark, self._markers, newest)
         return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names if name.startswith("v")}
 
     def current(self) -> str | None:
         """The folder of the newest published version, if there is one."""
-        return next(reversed(self.versions().values()), None)
+        return next(iter(self.versions(1).values()), None)
 
     def require(self) -> str:
         """Like :meth:`current`, but an error if nothing has been published."""
@@ -47,7 +47,7 @@ class VersionedFolder:
     def publishing(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to write into, and publish it only if the block succeeds."""
         if number is None:
-            number = max(self.versions(), default=0) + 1
+            number = max(self.versions(1), default=0) + 1
         name = f"v{number:010d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
         filesystem.create_marker(self.spark, f"{self._markers}/{name}")

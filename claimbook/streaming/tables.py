@@ -28,7 +28,7 @@ class BatchTable(ABC):
         self._folder = VersionedFolder(spark, path)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a given batch."""
+        """The table now, or as it was before the batch in progress."""
         return self._assemble(self._versions(before))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -41,7 +41,9 @@ class BatchTable(ABC):
                 self._to_store(rows, batch_id).write.parquet(folder)
 
     def _versions(self, before: int | None) -> dict[int, str]:
-        return {number: path for number, path in self._folder.versions().items() if before is None or number < before}
+        """The versions that can still matter. ``before`` is the batch in progress, which may be published."""
+        recent = self._folder.versions(BATCHES_PER_COMPACTION + 1)
+        return {number: folder for number, folder in recent.items() if before is None or number < before}
 
     def _to_store(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows
@@ -102,7 +104,7 @@ class UpsertTable(BatchTable):
 
 
 def _is_published(folder: VersionedFolder, batch_id: int) -> bool:
-    latest = max(folder.versions(), default=-1)
+    latest = max(folder.versions(1), default=-1)
     if batch_id not in (latest, latest + 1):
         raise ClaimbookError(f"{folder.path} is at batch {latest}, but its checkpoint at batch {batch_id}")
     return batch_id == latest
