@@ -8,7 +8,7 @@ matches every row, also those whose text is null.
 from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.text import swap
@@ -77,15 +77,12 @@ def summarize_matches(
     literal = candidates.where(is_match(F.col("_text"))).groupBy("term", *by).agg(*measures)
 
     # A null text has length -1, which is all that the empty term asks for.
-    length, longest_first = F.col("_length"), Window.partitionBy(*by).orderBy(F.desc("_length"))
     by_length = rows.groupBy(*by, F.coalesce(F.length(text), F.lit(-1)).alias("_length")).agg(*measures)
-    at_least = by_length.withColumns(
-        {name: reduce(name).over(longest_first) for name, reduce in reducers.items()}
-        | {"_lengths": F.sequence(F.lead(length, default=-2).over(longest_first) + 1, length)}
-    ).withColumn("_length", F.explode("_lengths"))
+    satisfied = by_length.withColumn("_length", F.explode(F.sequence(F.lit(-1), "_length")))
+    at_least = satisfied.groupBy(*by, "_length").agg(*measures)
     least = F.when(F.col("term") == "", -1).otherwise(F.length(swap(F.col("term"), "%", "")))
     asked = terms.where(~has_literal).withColumn("_length", least)
-    wild = at_least.drop("_lengths").join(asked.hint("merge"), "_length")
+    wild = at_least.join(asked.hint("merge"), "_length")
     return literal.unionByName(wild.drop("_length"))
 
 
