@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from claimbook.llm.documents import whole_text
 from claimbook.llm.markup import Line, strip_markup
 
-_BLANK = Line("", 0, 0, False)
+_BLANK = Line("", 0, 0, "")
 # More characters than a site's name and motto usually have.
 _SOME_PROSE = 100
+# A short line that ends in a letter or digit, and is no heading, list item or cell, is a name, a date or the like.
+_LONGEST_LABEL = 60
+_NEVER_LABELS = {"h1", "h2", "h3", "li", "dt", "dd", "td", "th", "pre"}
 
 
 def line_blocks(lengths: Sequence[int], window: int) -> list[int]:
@@ -40,20 +43,25 @@ def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
     """The blocks of a page's article, one per line. A surge must reach this share of the page's highest block.
 
     The threshold is relative, so that an article of a few words is found too. Where a headline rises together with
-    some prose, the article starts there however low that rise is. Otherwise the nearest headline before it is added.
+    some prose, the article starts there however low that rise is. Otherwise it starts with the first surge, and the
+    nearest headline before that is added. Later surges continue it, unless they look like signed remarks.
     """
     lines = [one for line in strip_markup(html) for one in (*[_BLANK] * min(line.blank_before, window), line)]
     blocks = line_blocks([line.length for line in lines], window)
     found = list(surges(blocks, surge * max(blocks, default=0)))
 
-    headed = [rise for rise in surges(blocks, _SOME_PROSE) if _opens_an_article([lines[number] for number in rise])]
+    def text_of(rise: range) -> list[Line]:
+        return [lines[number] for number in rise if lines[number].length]
+
+    headed = [rise for rise in surges(blocks, _SOME_PROSE) if _opens_an_article(text_of(rise))]
     if headed:
-        opening = max(headed, key=lambda rise: sum(blocks[number] for number in rise))
+        opening = max(headed, key=lambda rise: sum(line.length for line in text_of(rise)))
         found = [opening, *(rise for rise in found if rise.start > opening.start)]
+    found[1:] = [rise for rise in found[1:] if not _is_a_thread(text_of(rise))]
 
     kept = [number for rise in found for number in rise if lines[number].length]
-    if kept and not any(lines[number].is_headline for number in kept):
-        kept[:0] = [number for number in range(kept[0]) if lines[number].is_headline][-1:]
+    if kept and all(lines[number].tag != "h1" for number in kept):
+        kept[:0] = [number for number in range(kept[0]) if lines[number].tag == "h1"][-1:]
     return "\n".join([lines[number].text for number in kept])
 
 
@@ -72,4 +80,9 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.5) ->
 
 
 def _opens_an_article(lines: Sequence[Line]) -> bool:
-    return {line.is_headline for line in lines if line.length} == {True, False}
+    return {line.tag == "h1" for line in lines} == {True, False}
+
+
+def _is_a_thread(lines: Sequence[Line]) -> bool:
+    short = [line for line in lines if len(line.text) <= _LONGEST_LABEL and line.tag not in _NEVER_LABELS]
+    return 3 * sum(line.text.rstrip(":)").strip()[-1:].isalnum() for line in short) >= len(lines)

@@ -15,7 +15,8 @@ from typing import NamedTuple
 # Kinds of HTML elements.
 _RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "noframes", "iframe"}
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
-_PARAGRAPHS = {*"p h1 h2 h3 h4 h5 h6 br hr ul ol li dl dt dd pre blockquote figure figcaption caption summary".split()}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPHS = _HEADINGS | {*"p br hr ul ol li dl dt dd pre blockquote figure figcaption caption summary".split()}
 _FORMATTING = {*"a b big code em font i s small span strong u".split()}
 _TABLE_PARTS = {"thead", "tbody", "tfoot", "tr", "td", "th"}
 _LAYOUT = {*"div section article main header footer nav aside form table center details dialog menu address".split()}
@@ -37,6 +38,8 @@ _FURNITURE_WORDS = {
 }
 # Within an element so named, a header is that of the article and not of the site.
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# A form with more characters than this, and with nearly all of its page's, is the page.
+_LONGEST_FORM = 1000
 
 _TAG = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -54,12 +57,12 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it counts as prose, the blank lines before it, and whether it is a headline."""
+    """A block's text, how much of it counts as prose, the blank lines before it, and its element's tag."""
 
     text: str
     length: int
     blank_before: int
-    is_headline: bool
+    tag: str
 
 
 @dataclass(slots=True, eq=False)
@@ -85,8 +88,9 @@ class _Element:
         return declared or bool(_INVISIBLE.search(self.attributes.get("style", "")))
 
     def words(self) -> set[str]:
-        """Its tag, and the words in its classes and id."""
-        names = " ".join(self.attributes.get(key, "") for key in ("class", "id")).split()
+        """Its tag, and the words in its classes and id. The id of a heading only repeats its text."""
+        keys = ("class",) if self.tag in _HEADINGS else ("class", "id")
+        names = " ".join(self.attributes.get(key, "") for key in keys).split()
         marking = " ".join(name for name in names if not _DESCRIPTIVE.search(name))
         return {self.tag, *map(str.lower, _NAME_WORD.findall(marking))}
 
@@ -95,10 +99,16 @@ class _Element:
         words = self.words()
         self.in_article = self.parent.in_article or self.is_article() or not words.isdisjoint(_ARTICLE_WORDS)
         is_named = "form" in words or bool(words & _FURNITURE_WORDS) or ("header" in words and not self.in_article)
-        # Some sites wrap the whole page in a form, or name a wrapper after the sidebar in it.
-        is_wrapper = self.has_headline and (self.has_article or 2 * self.n_chars > page_chars)
         is_declared = self.tag in _FURNITURE_TAGS or self.attributes.get("role") in _FURNITURE_ROLES
-        self.stripped = self.parent.stripped or is_declared or self.is_hidden() or (is_named and not is_wrapper)
+        is_furniture = (is_named or is_declared) and not self._wraps_the_story(page_chars, is_declared)
+        self.stripped = self.parent.stripped or is_furniture or self.is_hidden()
+
+    def _wraps_the_story(self, page_chars: int, is_declared: bool) -> bool:
+        """Some sites wrap the whole page in a form, name a wrapper after the sidebar in it, or never close a menu."""
+        share = self.n_chars / max(page_chars, 1)
+        if self.has_headline:
+            return share > 0.5 or (self.has_article and not is_declared)
+        return self.tag == "form" and share > 0.9 and self.n_chars > _LONGEST_FORM
 
 
 class _Run(NamedTuple):
@@ -206,9 +216,9 @@ def strip_markup(html: str) -> list[Line]:
         runs = [run for run in runs if not run.element.stripped]
         if text := " ".join("".join([run.text for run in runs]).split()):
             n_linked = sum(len(" ".join(run.text.split())) for run in runs if run.in_link)
-            is_headline = runs[0].element.block.tag == "h1"
+            tag = runs[0].element.block.tag
             length = max(len(text) - n_linked, 1) if story is None or runs[0].element.in_story else 0
-            lines.append((Line(text, length, blank, is_headline), not is_headline and 3 * n_linked > 2 * len(text)))
+            lines.append((Line(text, length, blank, tag), tag != "h1" and 3 * n_linked > 2 * len(text)))
             blank = 0
     return _without_menus(lines)
 

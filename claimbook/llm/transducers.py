@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from claimbook.llm.slabs import CharacterTable, Slab, binary_array, buffers, offsets_of, ranges
+from claimbook.llm.slabs import CharacterTable, Slab, binary_array, buffers, ranges
 
 CHUNK_SYMBOLS = 32
 # The merge transducer forgets what it has compiled when it holds more transitions than this. No result changes.
@@ -77,7 +77,7 @@ def _split_step(state: State, kind: Kind, afresh: bool) -> tuple[State, int]:
 class WordSplitter:
     """Finds the words within which a byte-level tokenizer merges.
 
-    All chunks of text together have only a few dozen different state maps. They are numbered in advance, so a chunk's
+    All chunks of text together have fewer than twenty different state maps. They are numbered in advance, so a chunk's
     map is one byte and composing two is a table lookup.
     """
 

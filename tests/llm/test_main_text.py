@@ -25,7 +25,7 @@ PARTS = {
     "links": "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 5)}</a>' for n in range(20, 40)) + "</ul>",
     "note": prose(4, 25),
     "long": f"<p>{prose(5, 400)}</p>",
-    "remarks": "".join(f'<div class="r"><div>reader {n}</div><div>{prose(n, 30)}</div></div>' for n in range(6, 16)),
+    "remarks": "".join(f'<div class="r"><div>reader {n}</div><div>{prose(n, 90)}</div></div>' for n in range(6, 16)),
 }
 SCRAPS = '< > </ <p> </p> <td> <tr> <a <b> </b> <nav> </nav> <h1> <article> <!-- = " &# x'.split()
 LAYOUTS = {
@@ -45,6 +45,8 @@ LAYOUTS = {
     "comments inside": "<article>{h1}{body}<section><article>{long}</article></section></article>",
     "crowded main": "<main><div>{h1}{body}</div><div>{remarks}</div><div>{note}</div></main><div>{long}</div>",
     "long notice first": '<div>{long}</div><div class="post"><div class="header">{h1}</div>{body}</div>',
+    "unclosed menu": "<nav>{links}<article>{h1}{body}</article><footer>{note}",
+    "two parts": '<div class="a">{h1}{opening}</div><div class="advert">{note}</div><div class="b">{closing}</div>',
     "headline outside": '<div class="x">{h1}</div><article>{body}</article><div>{note}</div>',
 }
 
