@@ -19,10 +19,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and other sources that the rows come from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+def possible_splits(rows: DataFrame) -> int:
+    """About how many tasks could read the rows' sources side by side. It runs no job."""
+
+    def splits(plan) -> int:
+        if plan.nodeName().startswith("Repartition"):
+            return plan.numPartitions()
+        if plan.nodeName() == "LogicalRDD":
+            return plan.rdd().getNumPartitions()
+        if plan.nodeName() == "LogicalRelation":
+            return int(plan.stats().sizeInBytes()) // SMALLEST_SPLIT_BYTES
+        children = plan.children()
+        return sum(splits(children.apply(number)) for number in range(children.size()))
+
+    return max(splits(rows._jdf.queryExecution().analyzed()), len(rows._jdf.inputFiles()))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -35,12 +45,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *columns)
 
 
-def has_few_splits(rows: DataFrame) -> bool:
-    """Whether the rows come from too few bytes and too few files to give every core a split."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES and len(rows.inputFiles()) < cores
-
-
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores. One that has enough splits already is not shuffled."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if has_few_splits(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if possible_splits(rows) < cores else rows

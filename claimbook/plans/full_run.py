@@ -15,6 +15,7 @@ from claimbook.errors import MissingInputError
 from claimbook.functions.aggregates import total_of
 from claimbook.functions.roles import StatementRoles
 from claimbook.model import AMOUNT, KEY
+from claimbook.operators.columns import union_by_name
 from claimbook.operators.joins import join_null_safe
 from claimbook.plans.ingest import IngestResult, ingest_claims, ingest_selected_archives
 from claimbook.plans.load import LoadReport, load_warehouse
@@ -63,7 +64,7 @@ class Workspace:
 
     def ingest(self, archives: DataFrame, files: DataFrame) -> IngestResult:
         """Stage 1: consolidate the claims of the landed files."""
-        return self._ingest(archives, files, fingerprint(archives.unionByName(files)))
+        return self._ingest(archives, files, fingerprint(union_by_name([archives, files])))
 
     def derive_placeholders(self) -> DataFrame:
         """Stage 2: write a stand-in registry for the providers in the claims."""
@@ -86,7 +87,7 @@ class Workspace:
         A stage is finished once it has completed with the inputs and settings that it would get now. So a
         run after a stop goes on where that one ended, and a run after a new delivery starts from the ingest.
         """
-        ran, landed = [], fingerprint(archives.unionByName(files))
+        ran, landed = [], fingerprint(union_by_name([archives, files]))
         if refresh or not self._progress.is_finished("ingest", (landed, *self._inputs("ingest"))):
             self._ingest(archives, files, landed)
             ran.append("ingest")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.roles import Role
 from claimbook.functions.text import swap
 from claimbook.operators.columns import computed_once
-from claimbook.operators.partitions import has_few_splits, input_bytes, spread
+from claimbook.operators.partitions import SMALLEST_SPLIT_BYTES, possible_splits, spread
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
@@ -45,6 +45,11 @@ _STEP_LENGTH = 128
 _STEP = rf'[^"]{{1,{_STEP_LENGTH}}}+|{_QUOTED_AT_FIELD_START}|"'
 
 
+def with_size(files: DataFrame) -> DataFrame:
+    """Add each file's ``n_bytes``, unless a listing has told them without reading it."""
+    return files if "n_bytes" in files.columns else files.withColumn("n_bytes", F.zeroifnull(F.length("file_bytes")))
+
+
 def open_files(
     files: DataFrame, encoding: str, comma_fallback: bool = False, tidy_name: Callable[[Column], Column] | None = None
 ) -> DataFrame:
@@ -61,7 +66,7 @@ def open_files(
 
     # Exploding an array of one keeps the optimizer from searching the text again for each use of the header.
     header = F.explode(F.transform(F.array(F.regexp_substr("text", _pattern(_RECORD))), names))
-    decoded = files.withColumns({"text": text, "n_bytes": F.zeroifnull(F.length("file_bytes")), "separator": separator})
+    decoded = with_size(files).withColumns({"text": text, "separator": separator})
     return decoded.withColumn("header", header).drop("file_bytes")
 
 
@@ -122,9 +127,10 @@ def _balanced_blocks(opened: DataFrame) -> DataFrame:
     identity = [*(name for name in opened.columns if name not in CONTENT_COLUMNS), "block_no"]
     if opened.isStreaming:
         return _blocks(opened)
-    if has_few_splits(opened) or not opened.inputFiles():
+    splits_per_core = possible_splits(opened) // opened.sparkSession.sparkContext.defaultParallelism
+    if not splits_per_core:
         return spread(_blocks(opened), *identity)
-    share = max(LARGE_FILE_BYTES, input_bytes(opened) // opened.sparkSession.sparkContext.defaultParallelism)
+    share = max(LARGE_FILE_BYTES, splits_per_core * SMALLEST_SPLIT_BYTES)
     if share >= MAX_FILE_BYTES:
         return _blocks(opened)
     is_large = F.col("n_bytes") > share

@@ -24,7 +24,7 @@ def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
     """Every file at any depth under ``root`` with this extension, in any letter case, whatever its name or size.
 
     Spark's own listing would pass over empty files and over names that begin with ``_`` or ``.``, so Arrow lists
-    the folder. Contents are read in tasks, and only by a plan that uses them.
+    the folder, which also gives ``n_bytes``. Contents are read in tasks, and only by a plan that uses them.
     """
     root = filesystem.qualify(spark, root)
     system, base = filesystem.arrow_location(root)
@@ -39,23 +39,25 @@ def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
         if not _UNCOMMITTED.search(below := entry.path.removeprefix(base))
     }
 
-    costs = np.array([entry.size + OPENING_BYTES for entry in wanted.values()], np.int64)
+    sizes = np.array([entry.size for entry in wanted.values()], np.int64)
+    costs = sizes + OPENING_BYTES
     task_bytes = min(TASK_BYTES, costs.sum() // spark.sparkContext.defaultParallelism + 1)
     tasks, task_numbers = np.unique((costs.cumsum() - costs) // task_bytes, return_inverse=True)
     times = pa.array([entry.mtime.astimezone(UTC) for entry in wanted.values()], pa.timestamp("us", "UTC"))
-    listing = pa.table({"below": pa.array(wanted.keys(), pa.string()), "landed_at": times, "task": task_numbers})
+    paths = pa.array(wanted.keys(), pa.string())
+    listing = pa.table({"below": paths, "landed_at": times, "n_bytes": sizes, "task": task_numbers})
 
     @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
+    def content(some_paths: pa.Array) -> pa.Array:
         def read(path: str) -> bytes:
             with system.open_input_file(base + path) as file:
                 return file.read()
 
-        return pa.array(map(read, paths.to_pylist()), pa.binary())
+        return pa.array(map(read, some_paths.to_pylist()), pa.binary())
 
     dealt = spark.createDataFrame(listing).repartitionById(max(len(tasks), 1), F.col("task").cast("int"))
     file_path = F.concat(F.lit(root), "below").alias("file_path")
-    return dealt.select(file_path, "landed_at", content("below").alias("file_bytes"))
+    return dealt.select(file_path, "landed_at", content("below").alias("file_bytes"), "n_bytes")
 
 
 def scan_written(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,15 @@ from claimbook.functions.text import CLAIM_WORDS, base_name, is_csv_name, mentio
 from claimbook.model import DEFAULT_QUARTER, DEFAULT_YEAR, SOURCE_FILE_HEADER
 from claimbook.operators.columns import union_by_name
 from claimbook.sources.archives import unpack
-from claimbook.sources.delimited import LATIN_1, all_records, field, is_data_record, open_files, with_optional_roles
+from claimbook.sources.delimited import (
+    LATIN_1,
+    all_records,
+    field,
+    is_data_record,
+    open_files,
+    with_optional_roles,
+    with_size,
+)
 
 # Why a file or an archive is skipped.
 DAMAGED_ARCHIVE = "damaged_archive"
@@ -34,11 +42,11 @@ def open_statements(
     sources = []
     if archives is not None:
         parts = unpack(archives, csv_only=True).withColumn("file_bytes", F.concat("header_bytes", "content"))
-        sources.append(parts.select("file_path", "member_path", "part_no", "is_sound", "file_bytes"))
+        sources.append(with_size(parts.select("file_path", "member_path", "part_no", "is_sound", "file_bytes")))
     if files is not None:
         whole = {"member_path": F.lit(None).cast("string"), "part_no": F.lit(0), "is_sound": F.lit(True)}
-        csv_files = files.where(is_csv_name(F.col("file_path")))
-        sources.append(csv_files.select("file_path", "file_bytes").withColumns(whole))
+        csv_files = with_size(files).where(is_csv_name(F.col("file_path")))
+        sources.append(csv_files.select("file_path", "file_bytes", "n_bytes").withColumns(whole))
     defect = (
         F.when(~F.col("is_sound"), DAMAGED_ARCHIVE)
         .when(F.isnull("header"), F.when(F.isnotnull("part_no"), EMPTY))

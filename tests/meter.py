@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class Work:
-    """Rows written to shuffles and to files."""
+    """Rows written to shuffles and to files, and the bytes of the former."""
 
     shuffled: int = 0
     written: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -27,6 +28,7 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         stage = context.statusStore().lastStageAttempt(number)
         work.shuffled += stage.shuffleWriteRecords()
         work.written += stage.outputRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
 
 
 def final_plan(result: DataFrame) -> str:

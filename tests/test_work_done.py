@@ -1,5 +1,6 @@
 """Jobs move and write rows in proportion to what is asked or delivered, not to what is stored."""
 
+import random
 import zipfile
 from datetime import timedelta
 from itertools import islice, product
@@ -15,6 +16,8 @@ from claimbook.plans.restatements import StatementLedger
 from claimbook.sinks import layers
 from claimbook.sources import archives
 from claimbook.sources.delimited import LATIN_1, open_files, records
+from claimbook.sources.files import scan_files
+from claimbook.sources.statements import open_statements
 from claimbook.sources.tables import feed, load
 from claimbook.streaming.intake import ArchiveIngest
 from claimbook.streaming.tables import AppendTable
@@ -52,6 +55,7 @@ def test_histories_shuffle_only_the_lines_asked_for(spark, sample_dir, configure
 
 def test_only_a_file_that_would_hold_up_the_job_is_shuffled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("claimbook.sources.delimited.LARGE_FILE_BYTES", 100_000)
+    monkeypatch.setattr("claimbook.sources.delimited.SMALLEST_SPLIT_BYTES", 25_000)
     small = landed(spark, {f"{n}.csv": STATEMENT for n in range(500)})
     small.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/files")
     with metered(spark) as work:
@@ -66,6 +70,14 @@ def test_only_a_file_that_would_hold_up_the_job_is_shuffled(spark, tmp_path, mon
     assert sum(sizes) == 103_500 and max(sizes) < 40_000 and work.shuffled < 100
 
 
+def test_a_folder_of_many_files_shuffles_only_their_names(spark, tmp_path):
+    for number in range(4 * spark.sparkContext.defaultParallelism):
+        (tmp_path / f"{number}.csv").write_bytes(b"a;b\n" + b"1;%b\n" % random.randbytes(100_000).hex().encode())
+    with metered(spark) as work:
+        n_records = records(open_statements(files=scan_files(spark, str(tmp_path), "csv"))).toArrow().num_rows
+    assert n_records == number + 1 and work.shuffled_bytes < 1000 * n_records
+
+
 @pytest.mark.parametrize(("held_bytes", "n_inflations"), [(1 << 20, 1), (100, 2)])
 def test_a_member_is_inflated_once_if_its_archive_fits_in_memory(monkeypatch, held_bytes, n_inflations):
     content, opened, open_member = zipped({"a.csv": STATEMENT}), [], zipfile.ZipFile.open
