@@ -28,7 +28,9 @@ def document_key() -> Column:
 
 def keyed_rows(documents: DataFrame, key: Column) -> DataFrame:
     """Each document as its ``key`` and its whole ``row``."""
-    return documents.select(key.alias("key"), F.struct("*").alias("row"))
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    # All fields of a stored key are nullable. A join would cast to that, and so lose the partitioning by key.
+    return keyed.withColumn("key", F.col("key").cast(keyed.schema["key"].dataType.toNullable()))
 
 
 def one_row_per_key(keyed: DataFrame) -> DataFrame:

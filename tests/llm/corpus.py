@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.meter import final_plan
+
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
@@ -24,6 +26,11 @@ def with_clashes(rows: DataFrame, *more: str) -> DataFrame:
     return rows.withColumns({name: F.create_map(F.lit("own"), F.lit(name)) for name in (*CLASHING, *more)})
 
 
+def shuffles_above_first_scan(result: DataFrame) -> int:
+    """How often the rows of a query's leftmost table are shuffled."""
+    return final_plan(result).partition("Scan")[0].count("Exchange")
+
+
 def sample(sample_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
 

@@ -10,7 +10,7 @@ from claimbook.llm import queries
 from claimbook.llm.mixing import mix_sources, permuted
 from tests.by_hand import grouped
 from tests.compare import assert_same_rows
-from tests.llm.corpus import CLASHING, odd_documents, sample, table, with_clashes
+from tests.llm.corpus import CLASHING, odd_documents, sample, shuffles_above_first_scan, table, with_clashes
 from tests.meter import final_plan
 
 
@@ -59,6 +59,7 @@ def test_odd_rows_with_capped_sources_give_one_mix_in_every_form(spark, scattere
     usage, documents = mixture.usage().collect(), mixture.documents()
     assert_meets_targets(usage, [(row[0], row[1], row[3]) for row in rows])
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(documents))
+    assert shuffles_above_first_scan(documents) == 1
 
     documents = documents.collect()
     in_documents = Counter((row.source, word) for row in documents for word in row.text.split())

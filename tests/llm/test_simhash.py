@@ -9,7 +9,7 @@ import xxhash
 from claimbook.llm import queries
 from claimbook.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash
 from tests.compare import assert_same_rows
-from tests.llm.corpus import CLASHING, odd_documents, prose, sample, table, with_clashes
+from tests.llm.corpus import CLASHING, odd_documents, prose, sample, shuffles_above_first_scan, table, with_clashes
 
 ALL_BITS = (1 << 64) - 1
 
@@ -70,7 +70,9 @@ def test_links_chain_texts_that_are_further_apart_than_the_radius(spark):
 def test_exactly_one_of_each_group_of_odd_rows_stays(spark, scattered):
     rows = odd_documents()
     copies = [(50, rows[6][1].upper() + " more"), (None, rows[0][1]), *((100 + n, rows[1][1]) for n in range(30))]
-    kept = drop_near_duplicates(with_clashes(table(spark, [*rows, *copies]), "fingerprint")).collect()
+    result = drop_near_duplicates(with_clashes(table(spark, [*rows, *copies]), "fingerprint"))
+    assert shuffles_above_first_scan(result) == 1
+    kept = result.collect()
     assert_same_rows([row[:4] for row in kept], [rows[n] for n in (0, 1, 2, 5, 6, 7, 9, 10, 11, 13)])
     assert all(row[name] == {"own": name} for row in kept for name in (*CLASHING, "fingerprint"))
 
