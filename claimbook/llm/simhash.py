@@ -85,7 +85,8 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame
     """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its group. Copies are compared only once."""
     signed = stage(documents.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     distinct = stage(signed.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    components = connected_components(near_links(distinct.select("fingerprint"), radius))
+    # Two Python steps in one task would double the workers that every executor keeps from then on.
+    components = connected_components(stage(near_links(distinct.select("fingerprint"), radius)))
 
     members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))

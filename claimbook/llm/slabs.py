@@ -1,6 +1,8 @@
 """NumPy views of Arrow texts, in slabs whose size depends neither on the batch nor on its longest text."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -73,7 +75,10 @@ def slabs(
 
 
 def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a text or binary column holds at most ``size`` bytes in each, or a single value."""
+    """Cut batches so that a text or binary column holds at most ``size`` bytes in each, or a single value.
+
+    After the last, the memory that the task has freed is given back.
+    """
     for batch in batches:
         _, offsets = buffers(batch[column])
         first = 0
@@ -81,6 +86,14 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) -
             last = max(first + 1, np.searchsorted(offsets, offsets[first] + size, "right") - 1)
             yield batch.slice(first, last - first)
             first = last
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep their peak while the JVM needs room."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

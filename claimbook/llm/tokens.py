@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimbook.llm.documents import whole_text
-from claimbook.llm.slabs import Slab, binary_array, offsets_of, slabs
+from claimbook.llm.slabs import Slab, binary_array, offsets_of, release_memory, slabs
 from claimbook.llm.transducers import MergeTransducer, WordSplitter
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A word is transduced once per slab, so larger slabs save work.
-TOKEN_SLAB_BYTES = 2 << 20
+# A word is transduced once per slab, so larger slabs save work, at about thirty times their size in memory.
+TOKEN_SLAB_BYTES = 1 << 19
 
 # ASCII white space after anything but white space always begins a word, so a slab may end there.
 _WHITE_SPACE = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
@@ -105,6 +105,7 @@ class SharedTokenizer:
         held = self._shared.value
         if "compiled" not in held:
             held["compiled"] = CompiledTokenizer(held["definition"])
+            release_memory()
         return held["compiled"]
 
 
