@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
+Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given,
+whatever their names. Each stage takes nulls in any column, empty and very long texts, repeated rows and empty tables
+as its operator describes: null and empty texts leave with the language filter, and repeated rows with the near copies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +17,24 @@ from claimbook.llm.simhash import drop_near_duplicates
 from claimbook.operators.partitions import spread_if_small
 from claimbook.scratch import stage
 
+# Spark's default of 64 MB is held several times over per core, outside the heap that the sorting stages fill.
+ARROW_BATCH_BYTES = "8m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that are not probably in a language of the corpus's labels."""
-    docs = spread_if_small(docs)
+    docs = _for_python(docs)
     return docs.where(train_language_model(docs.where(~is_held_out())).accepts("text"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHash fingerprints link at two bits."""
-    return drop_near_duplicates(docs, shingle_words=3, radius=2)
+    return drop_near_duplicates(_for_python(docs), shingle_words=3, radius=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occur earlier in the corpus, and drop the documents of which nothing is left."""
-    return _measured(drop_repeated_spans(docs))
+    return _measured(drop_repeated_spans(_for_python(docs)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the mix and cut it into pieces of 2048-token sequences that each have its proportions."""
-    return with_checksums(pack_documents(spread_if_small(docs)))
+    return with_checksums(pack_documents(_for_python(docs)))
 
 
 STAGES = [
@@ -59,6 +64,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _for_python(docs: DataFrame) -> DataFrame:
+    """Have the texts reach Python on all cores and, unless the session has chosen a size, in small batches."""
+    settings, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings.set(name, settings.get(name, ARROW_BATCH_BYTES))
+    return spread_if_small(docs)
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with texts that were cut."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
