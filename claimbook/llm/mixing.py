@@ -67,15 +67,22 @@ class Mixture:
         return rows.select("key.doc_id", "size", "source_size", "target", "taken", "key.source")
 
     def documents(self) -> DataFrame:
-        """The corpus's rows, once for each epoch that takes any of their words, with only those words as ``text``."""
-        spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
-        takes = self.spans.groupBy(*_PLACE, "epoch", "key", "size").agg(spans, F.sum("n_words").alias("taken"))
+        """The corpus's rows, once for each epoch that takes any of their words, with only those words as ``text``.
+
+        Each partition is in the order of the mix, so a document's repeats lie apart and a rerun writes the same files.
+        """
+        takes = self.spans.groupBy(*_PLACE, "epoch", "key", "size").agg(
+            F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"),
+            F.sum("n_words").alias("taken"),
+            F.min(F.struct("shard", "slot", "offset")).alias("turn"),
+        )
         unless_whole = F.when(F.col("taken") < F.col("size"), F.col("spans"))
-        joined = self._with_rows(takes.select("key", unless_whole.alias("spans")))
+        joined = self._with_rows(takes.select("key", "turn", unless_whole.alias("spans")))
         words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
         excerpt = F.btrim(F.array_join(F.flatten(_cut(words, "spans")), ""), F.lit(" \t\n\v\f\r"))
         text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(excerpt)
-        return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        rows = joined.select("turn", F.col("row").withField("text", text).alias("row"))
+        return spread(rows, "turn").sortWithinPartitions("turn").select("row.*")
 
     def blocks(self) -> DataFrame:
         """Each block of the mix: its ``shard``, its ``slot`` there, its ``source`` and its ``words``."""

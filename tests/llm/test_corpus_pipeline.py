@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimbook.scratch import stage
+from claimbook.sinks.versions import read_table
 from tests.llm.corpus import odd_documents, prose, table, with_clashes
 
 
@@ -37,6 +38,7 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids, monkeypatch):
     assert sum(piece.length for piece in pieces) == n_tokens
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert read_table(spark, f"{tmp_path}/sequences").isEmpty()

@@ -59,7 +59,7 @@ def test_odd_rows_with_capped_sources_give_one_mix_in_every_form(spark, scattere
     usage, documents = mixture.usage().collect(), mixture.documents()
     assert_meets_targets(usage, [(row[0], row[1], row[3]) for row in rows])
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(documents))
-    assert shuffles_above_first_scan(documents) == 1
+    assert shuffles_above_first_scan(documents) == 2, "one to join the texts, and one to put them in order"
 
     documents = documents.collect()
     in_documents = Counter((row.source, word) for row in documents for word in row.text.split())
@@ -72,11 +72,10 @@ def test_odd_rows_with_capped_sources_give_one_mix_in_every_form(spark, scattere
 def test_shards_are_full_vary_by_chance_and_do_not_depend_on_partitioning(spark):
     rows = [(n, " ".join(f"{n}-{word}" for word in range(n % 9)), None, "abc"[n % 3]) for n in range(1000)]
     weights, settings = {"a": 1, "c": 3}, {"block_words": 4, "shard_blocks": 40}
-    blocks, again = (
-        sorted(mix_sources(documents, weights, **settings).blocks().collect())
-        for documents in (table(spark, rows), table(spark, rows[::-1]).coalesce(1))
-    )
-    assert blocks == again
+    mixture = mix_sources(table(spark, rows), weights, **settings)
+    again = mix_sources(table(spark, rows[::-1]).coalesce(1), weights, **settings)
+    blocks = sorted(mixture.blocks().collect())
+    assert blocks == sorted(again.blocks().collect()) and mixture.documents().collect() == again.documents().collect()
     assert [block[:2] for block in blocks] == [divmod(place, 40) for place in range(len(blocks))]
     assert sum(len(block.words) != 4 for block in blocks) <= 3
     words = grouped((block.source, word) for block in blocks for word in block.words)
