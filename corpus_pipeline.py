@@ -3,19 +3,26 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given,
 whatever their names. Each stage takes nulls in any column, empty and very long texts, repeated rows and empty tables
 as its operator describes: null and empty texts leave with the language filter, and repeated rows with the near copies.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.llm.language import train_language_model
 from claimbook.llm.mixing import mix_sources
-from claimbook.llm.packing import pack_documents
+from claimbook.llm.packing import assemble_sequences, pack_documents
 from claimbook.llm.queries import SOURCE_WEIGHTS, is_held_out, load, with_checksums
 from claimbook.llm.repeated_spans import drop_repeated_spans
 from claimbook.llm.simhash import drop_near_duplicates
 from claimbook.operators.partitions import spread_if_small
 from claimbook.scratch import stage
+from claimbook.session import build_session
+from claimbook.sinks.versions import publish_table
 
 # Spark's default of 64 MB is held several times over per core, outside the heap that the sorting stages fill.
 ARROW_BATCH_BYTES = "8m"
@@ -64,6 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the packed sequences of a data folder's documents as a Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output", help="where the sequences go; a rerun replaces them")
+    arguments = parser.parse_args(argv)
+    publish_table(assemble_sequences(run(build_session(), arguments.data_dir)), arguments.output)
+
+
 def _for_python(docs: DataFrame) -> DataFrame:
     """Have the texts reach Python on all cores and, unless the session has chosen a size, in small batches."""
     settings, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -74,3 +90,7 @@ def _for_python(docs: DataFrame) -> DataFrame:
 def _measured(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with texts that were cut."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
