@@ -26,7 +26,7 @@ def answer_history_requests(requests: DataFrame, expenses: DataFrame, providers:
     """The numbered lines of each provider whose ``history`` was asked for, or one ``empty`` or ``not_found`` row."""
     asked = requests.where(F.col("route") == "history").select(KEY).distinct()
     wanted = stage(asked.join(_names(providers), KEY, "left"))
-    nearly_wanted = keep_possible_matches(expenses, wanted.where("is_registered"), [KEY])
+    nearly_wanted = keep_possible_matches(_sliced(expenses), wanted.where("is_registered"), [KEY])
     lines, without_lines = _numbered_lines(nearly_wanted, wanted)
     notices = without_lines.withColumns(
         {"place": F.lit(0), "outcome": F.when(F.col("is_registered"), "empty").otherwise("not_found")}
@@ -40,7 +40,7 @@ def history_blocks(expenses: DataFrame, providers: DataFrame, block_size: int =
 
     Blocks keep a document small however many lines its provider has. One without lines gets an empty block.
     """
-    lines, without_lines = _numbered_lines(expenses, _names(providers))
+    lines, without_lines = _numbered_lines(_sliced(expenses), _names(providers))
     entry = F.struct("place", F.struct(*LINE_COLUMNS).alias("line"))
     blocks = lines.groupBy(KEY, F.ceil(F.col("place") / block_size).cast("int").alias("block_no"), "operadora").agg(
         F.count("*").cast("int").alias("n_lines"),
@@ -58,14 +58,17 @@ def _names(providers: DataFrame) -> DataFrame:
     return names.withColumn("is_registered", F.lit(True))
 
 
-def _numbered_lines(expenses: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sliced(expenses: DataFrame) -> DataFrame:
+    """The lines, sliced by period and run of ids, so that even the largest provider is spread over many tasks."""
+    newest_highest = F.struct(*PERIOD, (-F.col("run")).alias("run"))
+    return with_runs(expenses, "id", "run").select(KEY, "id", *LINE_COLUMNS, newest_highest.alias(SLICE))
+
+
+def _numbered_lines(lines: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of the registered providers among ``wanted`` with their ``place``, and the other wanted rows.
 
-    A provider's lines are sliced by period and run of ids, so even the largest is spread over many
-    tasks. Providers are joined to the slices, not to the lines.
+    Providers are joined to the slices, not to the lines.
     """
-    newest_highest = F.struct(*PERIOD, (-F.col("run")).alias("run"))
-    lines = with_runs(expenses, "id", "run").select(KEY, "id", *LINE_COLUMNS, newest_highest.alias(SLICE))
     offsets = stage(wanted.join(slice_offsets(lines, KEY, descending=True), KEY, "left"))
     has_lines = not_null("is_registered", "n_rows")
     is_first_slice = F.coalesce("n_before", F.lit(0)) == 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimbook.analytics.providers import first_records
 from claimbook.model import KEY, PROVIDER_ATTRIBUTES
 from claimbook.operators.joins import join_spread
-from claimbook.operators.ordering import number_rows
+from claimbook.operators.ordering import INDEX, SLICE, cut_into_slices, number_rows
 from claimbook.operators.partitions import spread
 from claimbook.operators.search import comparable, fold, is_match, prepare_terms, search, summarize_matches
 from claimbook.scratch import stage
@@ -18,7 +18,7 @@ MAX_PAGE_SIZE = 100
 
 # Spark gathers all rows up to the end of a page in one task, so deeper pages are numbered instead.
 MAX_DIRECT_OFFSET = 10_000
-# For bulk requests the sorted provider list is cut into shelves of this many rows.
+# For bulk requests the sorted provider list is cut into shelves of at most this many rows.
 SHELF_ROWS = 1024
 
 _PAGE = ["term", "page_no", "page_size"]
@@ -110,12 +110,13 @@ def _cut_pages(pages: DataFrame, providers: DataFrame) -> DataFrame:
     A term's matches are only counted per shelf. The counts tell which shelves hold a page's rows, and only these
     shelves are searched again, each within one row. So no match moves unless it is on a page that was asked for.
     """
-    index, rank_before = F.col("position") - 1, (F.col("page_no").cast("bigint") - 1) * F.col("page_size")
-    listing = number_rows(providers.select(*LISTED_COLUMNS), LIST_ORDER, "position").withColumns(
-        {"shelf": _shelves(index), "spot": (index % SHELF_ROWS + 1).cast("int")}
+    rank_before = (F.col("page_no").cast("bigint") - 1) * F.col("page_size")
+    shelf = F.shiftleft(F.col(SLICE).cast("bigint"), 33) + _shelves(F.col(INDEX))
+    listing = cut_into_slices(providers.select(*LISTED_COLUMNS), LIST_ORDER).withColumns(
+        {"shelf": shelf, "spot": (F.col(INDEX) % SHELF_ROWS + 1).cast("int")}
     )
     entry = F.struct("spot", comparable(F.col("razao_social")).alias("text"), F.struct(*LISTED_COLUMNS).alias("row"))
-    shelves = stage(listing.groupBy("shelf").agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+    shelves = listing.groupBy("shelf").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
     spots = listing.selectExpr("razao_social", "shelf", "1L AS n", "spot AS first", "spot AS last")
     reducers = {"n": F.sum, "first": F.min, "last": F.max}

@@ -19,7 +19,7 @@ from claimbook.sinks.locale_csv import csv_field, read_locale_csv, write_locale_
 from claimbook.sinks.versions import VersionedFolder, publish_table, read_table
 from claimbook.sources import statements
 from claimbook.sources.archives import list_members, unpack
-from claimbook.sources.delimited import field, records
+from claimbook.sources.delimited import records
 from claimbook.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -191,7 +191,7 @@ def _layout(columns: Sequence[str]) -> Column:
 
 def _source_fields() -> Column:
     def after_gap(cell: Column) -> Column:
-        return F.concat(F.repeat(F.lit(";"), cell["gap"]), csv_field(field(cell["position"])))
+        return F.concat(F.repeat(F.lit(";"), cell["gap"]), csv_field(F.try_element_at("fields", cell["position"])))
 
     return F.array_join(F.transform("layout", after_gap), "")
 

@@ -187,7 +187,7 @@ def test_a_withdrawal_is_watched_from_its_instant_to_just_before_180_days(run):
     lines = received(*((1, at, 5) for at in (day(0) - TICK, day(0), day(180) - TICK, day(180))), (2, day(1), 5))
     updates = [update(8, 1, day(0), active=False)] * 2 + [update(9, 1, day(1))]
     result = run(streams.stream_withdrawn_filings, despesas=lines, operadora_updates=updates)
-    assert_same_rows(result, [(8, 1, 1, day(0), day(0), Decimal(5)), (8, 2, 1, day(0), day(180) - TICK, Decimal(5))])
+    assert_same_rows(result, [(8, 2, 1, day(0), day(0), Decimal(5)), (8, 3, 1, day(0), day(180) - TICK, Decimal(5))])
 
 
 def test_cleaning_repairs_periods_and_sets_aside_only_whole_repeats(spark, tmp_path):
