@@ -3,11 +3,15 @@
 Every sentence begins one run and ends one, each just long enough to count. The runs of all documents are joined on
 their hashes, and the sentences under any run but the first of its hash are removed. Only hashes and offsets take part
 in that shuffle; the texts are read again to be cut.
+
+A passage may begin or end inside a long sentence, or have no stop at all. So long sentences are divided into clauses,
+at places that depend only on the words nearby, and a run may begin and end at these too.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,13 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.llm.documents import WORD, document_key, key_of, whole_text
-from claimbook.llm.slabs import bounded_batches, offsets_of
+from claimbook.llm.slabs import bounded_batches, buffers, offsets_of
 from claimbook.operators.joins import join_spread
 from claimbook.scratch import stage
 
 # A sentence ends at a line break, at an ideographic stop, or at . ! ? and any closing marks before white space.
 # The white space after it belongs to it.
 _SENTENCE_END = re.compile(r"""(?:\n|[.!?](?:["')\]]|”|’|»)*+\s|。|！|？)\s*+""".encode())
+_CLAUSE_MARKS = list(b",;:")
 _RUNS = "doc_id long, text_hash long, start int, end int, hash_high long, hash_low long, known_repeat boolean"
 _BATCH_BYTES = 4 << 20
 _DIGEST_BYTES = 16
@@ -32,32 +37,45 @@ _DIGEST_BYTES = 16
 
 @dataclass(frozen=True)
 class RunLength:
-    """A run counts with ``sentences`` sentences that have ``words`` words, or with fewer that have ``long_words``.
+    """A run counts if it holds ``sentences`` whole sentences that have ``words`` words, or has ``long_words`` words.
 
     The first bound on words spares short sentences that follow each other by chance. The second catches passages
-    that consist of one or two very long sentences.
+    within one or two long sentences, whose clauses have at most ``clause_words`` words. Wherever it begins and ends, a
+    repeated passage of ``long_words + 2 * clause_words`` words is removed but for at most a clause at either end.
     """
 
     sentences: int = 3
     words: int = 15
     long_words: int = 25
+    clause_words: int = 12
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.words, self.long_words) < 1:
-            raise ValueError("a run must have at least one sentence and one word")
+        if min(self.sentences, self.words, self.long_words, self.clause_words) < 1:
+            raise ValueError("a run must have at least one sentence, and a run and a clause at least one word")
+
+    def shortest_runs(self, sentences: np.ndarray, clauses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of, and the word after, the shortest run from and to each clause border, in order.
+
+        Borders are given as word numbers, from 0 to the number of words. No such run lies strictly inside another.
+        """
+        n = clauses[-1]
+        firsts = np.concatenate([clauses, n - self._shortest_ends(n - sentences[::-1], n - clauses[::-1])])
+        afters = np.concatenate([self._shortest_ends(sentences, clauses), clauses[::-1]])
+        inside = (firsts >= 0) & (afters <= n)
+        return np.divmod(_sorted_distinct(firsts[inside] * (n + 1) + afters[inside]), n + 1)
 
-    def shortest_ends(self, n_words: np.ndarray) -> np.ndarray:
-        """Given each sentence's words, the sentence after the shortest run from it, or a place beyond the end."""
-        before = offsets_of(n_words)
-        enough = np.maximum(np.arange(len(n_words)) + self.sentences, np.searchsorted(before, before[:-1] + self.words))
-        return np.minimum(enough, np.searchsorted(before, before[:-1] + self.long_words))
+    def _shortest_ends(self, sentences: np.ndarray, clauses: np.ndarray) -> np.ndarray:
+        beyond, first_whole = clauses[-1] + 1, np.searchsorted(sentences, clauses)
+        wordy = np.searchsorted(sentences, sentences[first_whole] + self.words)
+        by_sentences = np.append(sentences, beyond).take(np.maximum(first_whole + self.sentences, wordy), mode="clip")
+        return np.minimum(by_sentences, np.append(clauses, beyond)[np.searchsorted(clauses, clauses + self.long_words)])
 
 
 def repeated_runs(documents: DataFrame, length: RunLength = RunLength()) -> DataFrame:
-    """Each run that occurs earlier, as its document's ``key`` and its ``start`` and ``end`` in UTF-8 bytes.
+    """What the runs that occur earlier cover: a document's ``key``, and a ``start`` and ``end`` in UTF-8 bytes.
 
-    Within a batch all occurrences but one are known to be repeats and are scattered, so however common a passage is,
-    its hash meets in one task at most once per batch.
+    Within a batch all occurrences but one are known to be repeats. These are merged where they touch and then
+    scattered, so however common a passage is, its hash meets in one task at most once per batch.
     """
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,14 +96,14 @@ def repeated_runs(documents: DataFrame, length: RunLength = RunLength()) -> Data
 
 
 def remove_repeated_spans(documents: DataFrame, length: RunLength = RunLength()) -> DataFrame:
-    """Remove from each ``text`` the sentences in any long enough run that occurs earlier, here or in another document.
+    """Remove from each ``text`` every long enough run of sentences that occurs earlier, here or in another document.
 
-    Runs are equal if their sentences have the same words. Earlier means a smaller ``doc_id`` (null last, and equal
-    ids by a hash of the text), then a smaller offset. Rows equal in id and text are one document and get one result.
+    Runs are equal if they have the same words. Earlier means a smaller ``doc_id`` (null last, and equal ids by a hash
+    of the text), then a smaller offset. Rows equal in id and text are one document and get one result.
 
-    Every row is returned with its other columns. ``n_removed_chars`` and ``removed_spans``, the sorted and possibly
-    overlapping byte ranges of the original text, are added or replace columns so named. A null text stays null, a
-    text without repeats stays as it is, and one that is all repeats becomes empty.
+    Every row is returned with its other columns. ``n_removed_chars`` and ``removed_spans``, the sorted and disjoint
+    byte ranges of the original text, are added or replace columns so named. A null text stays null, a text without
+    repeats stays as it is, and one that is all repeats becomes empty.
     """
     n_removed = F.coalesce(F.col("n_chars_before") - F.length("text"), F.lit(0)).cast("long")
     row = F.col("row").withField("text", F.col("text")).withField("n_removed_chars", n_removed)
@@ -101,8 +119,9 @@ def drop_repeated_spans(documents: DataFrame, length: RunLength = RunLength()) -
 
 def _cut_texts(documents: DataFrame, length: RunLength) -> DataFrame:
     """Each ``row`` with its new ``text`` and, if anything was cut, the ``spans`` and its ``n_chars_before``."""
-    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    cuts = repeated_runs(documents, length).groupBy("key").agg(spans)
+    edges = (F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end"))
+    covered = repeated_runs(documents, length).groupBy("key").agg(*edges)
+    cuts = covered.select("key", _united(F.col("start"), F.col("end")).alias("spans"))
     rows = documents.select(
         document_key().alias("key"),
         F.struct("*").withField("text", F.lit("")).alias("row"),
@@ -117,48 +136,105 @@ def _cut_texts(documents: DataFrame, length: RunLength) -> DataFrame:
     )
 
 
+def _united(starts: Column, ends: Column) -> Column:
+    """The disjoint spans that some ranges cover, given their starts and their ends, each sorted on their own."""
+    opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+    closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+
 def _without(data: Column, spans: Column) -> Column:
-    """The text between sorted spans. No shortest run lies strictly inside another, so their ends are sorted too."""
+    """The text between sorted, disjoint spans."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
     return F.array_join(gaps, "")
 
 
+class _Words:
+    """The words of some texts, numbered through all of them, and the word numbers at which ``sentences`` meet."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, self._bounds = buffers(texts)
+        stops = (stop.end() for text in pairwise(self._bounds) for stop in _SENTENCE_END.finditer(data, *text))
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[np.append(self._bounds, np.fromiter(stops, np.int64))] = True
+
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        self._starts = np.flatnonzero(np.append(in_word & (is_border[:-1] | ~np.roll(in_word, 1)), True))
+        lengths = np.flatnonzero(in_word & (is_border[1:] | ~np.roll(in_word, -1))) + 1 - self._starts[:-1]
+        # Each word followed by one space, whatever white space it had.
+        self._plain, self._offsets = np.insert(data[in_word], np.cumsum(lengths), 0x20), offsets_of(lengths + 1)
+        self._first_words = np.searchsorted(self._starts, self._bounds)
+        self.sentences = _sorted_distinct(np.searchsorted(self._starts, np.flatnonzero(is_border)))
+
+    def clauses(self, longest: int) -> np.ndarray:
+        """The word numbers at which clauses meet.
+
+        Of any ``longest`` words in a row, one ends a clause: one that ends a sentence, or else the first with a comma
+        or the like, or else the first with the least hash. This is winnowing (Schleimer, Wilkerson and Aiken, 2003),
+        so a passage is divided alike wherever it stands.
+        """
+        hashes = np.add.reduceat(self._plain, self._offsets[:-1], dtype=np.uint16) * np.uint32(0x9E3779B1) >> 16
+        ranks = np.where(np.isin(self._plain[self._offsets[1:] - 2], _CLAUSE_MARKS), 1, hashes + 2).astype(np.int64)
+        ranks[self.sentences[1:] - 1] = 0
+        ranked_borders = np.pad(ranks << 32 | np.arange(1, len(ranks) + 1), (0, longest))
+        least = reduce(np.minimum, (ranked_borders[shift : shift + len(ranks)] for shift in range(longest)))
+        return _sorted_distinct(np.append(self.sentences, least & 0xFFFFFFFF))
+
+    def rows(self, words: np.ndarray) -> np.ndarray:
+        """The number of the text that each of these words is in."""
+        return np.searchsorted(self._first_words, words, "right") - 1
+
+    def hashes(self, firsts: np.ndarray, afters: np.ndarray) -> pa.Array:
+        """The hash of each of some runs of words."""
+        plain, digests = self._plain.tobytes(), bytearray()
+        for start, end in zip(self._offsets[firsts].data, self._offsets[afters].data):
+            digests += xxhash.xxh3_128_digest(plain[start:end])
+        return pa.Array.from_buffers(pa.binary(_DIGEST_BYTES), len(firsts), [None, pa.py_buffer(digests)])
+
+    def byte_ranges(self, firsts: np.ndarray, afters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs lie in their texts, with the white space after them and any that opens the text."""
+        rows = self.rows(firsts)
+        starts = np.where(firsts == self._first_words[rows], 0, self._starts[firsts] - self._bounds[rows])
+        ends = np.minimum(self._starts[afters], self._bounds[rows + 1]) - self._bounds[rows]
+        return starts.astype(np.int32), ends.astype(np.int32)
+
+
 def _hashed_runs(batch: pa.RecordBatch, length: RunLength) -> pa.RecordBatch:
-    """The runs of a batch, in the order of first occurrence, with repeated rows taken once."""
+    """Each run's first occurrence in a batch, and the stretches that the others cover. Repeated rows are taken once."""
     batch = batch.take(pc.sort_indices(batch, [("doc_id", "ascending"), ("text_hash", "ascending")]))
     keys = [None, *zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())]
     batch = batch.filter(pa.array([before != key for before, key in pairwise(keys)]))
 
-    places, digests = [], bytearray()
-    for row, text in enumerate(batch["text"].to_pylist()):
-        for start, end in pairwise([0, *(found.end() for found in _SENTENCE_END.finditer(text)), len(text)]):
-            if words := text[start:end].split():
-                places += row, start, end, len(words)
-                digests += xxhash.xxh3_128_digest(b" ".join(words))
-    rows, starts, ends, n_words = np.array(places, np.int32).reshape(-1, 4).T
-
-    n, each = len(rows), np.arange(len(rows))
-    firsts = np.concatenate([each, n - length.shortest_ends(n_words[::-1])])
-    afters = np.concatenate([length.shortest_ends(n_words), n - each])
-    inside = (firsts >= 0) & (afters <= n)
-    firsts, afters = np.divmod(np.unique(firsts[inside] * (n + 1) + afters[inside]), n + 1)
-    in_one_text = rows[firsts] == rows[afters - 1]
+    words = _Words(batch["text"])
+    firsts, afters = length.shortest_runs(words.sentences, words.clauses(length.clause_words))
+    in_one_text = words.rows(firsts) == words.rows(afters - 1)
     firsts, afters = firsts[in_one_text], afters[in_one_text]
-
-    stretches = zip((firsts * _DIGEST_BYTES).tolist(), (afters * _DIGEST_BYTES).tolist())
-    hashes = pa.array([xxhash.xxh3_128_digest(digests[a:b]) for a, b in stretches], pa.binary(_DIGEST_BYTES))
+    rows, hashes = words.rows(firsts), words.hashes(firsts, afters)
     # Hashes are numbered as they first occur, so one that does not raise the running maximum has occurred before.
     is_new = np.diff(np.maximum.accumulate(hashes.dictionary_encode().indices.to_numpy()), prepend=-1) > 0
-    halves = np.frombuffer(hashes.buffers()[1], np.int64, 2 * len(hashes))
+
+    repeats = np.flatnonzero(~is_new)
+    opens = (np.diff(rows[repeats], prepend=-1) > 0) | (firsts[repeats] > np.roll(afters[repeats], 1))
+    afters[repeats[opens]] = afters[repeats[np.roll(opens, -1)]]
+    sent = np.append(np.flatnonzero(is_new), repeats[opens])
+
+    starts, ends = words.byte_ranges(firsts[sent], afters[sent])
+    halves = np.frombuffer(hashes.buffers()[1], np.int64).reshape(-1, 2)
     return pa.record_batch(
         {
-            "doc_id": batch["doc_id"].take(rows[firsts]),
-            "text_hash": batch["text_hash"].take(rows[firsts]),
-            "start": starts[firsts],
-            "end": ends[afters - 1],
-            "hash_high": halves[::2],
-            "hash_low": halves[1::2],
-            "known_repeat": ~is_new,
+            "doc_id": batch["doc_id"].take(rows[sent]),
+            "text_hash": batch["text_hash"].take(rows[sent]),
+            "start": starts,
+            "end": ends,
+            "hash_high": halves[sent, 0],
+            "hash_low": halves[sent, 1],
+            "known_repeat": ~is_new[sent],
         }
     )
+
+
+def _sorted_distinct(numbers: np.ndarray) -> np.ndarray:
+    """``np.unique`` for numbers that are not negative and nearly in order, on which merging beats its hashing."""
+    numbers = np.sort(numbers, kind="stable")
+    return numbers[np.diff(numbers, prepend=-1) > 0]

@@ -38,6 +38,37 @@ def test_removal_equals_a_search_through_all_runs(spark, scattered, length):
     assert 20 < sum(row[2] > 0 for row in expected) < 70
 
 
+def rambling(chance, n_words, marks):
+    """Words that occur nowhere else, of which a few end in one of the marks."""
+    ends = chance.choices(["", *marks], [25, *(1 for _ in marks)], k=n_words)
+    return [f"é{chance.getrandbits(48):x}{end} " for end in ends]
+
+
+@pytest.mark.parametrize("marks", ["", ",.\n"])
+def test_fifty_repeated_words_are_found_wherever_they_begin_and_end(spark, scattered, marks):
+    chance, margin = random.Random(1), RunLength().clause_words
+    passages = [rambling(chance, 50, marks) for _ in range(100)]
+    parts = [(rambling(chance, n % 37, marks), passages[n % 100], rambling(chance, n % 31, marks)) for n in range(300)]
+    rows = [(number, "".join(before + passage + after)) for number, (before, passage, after) in enumerate(parts)]
+    result = sorted(remove_repeated_spans(table(spark, chance.sample(rows, len(rows)))).collect())
+    assert [row[:2] for row in result[:100]] == rows[:100]
+    for row, (before, passage, after) in zip(result[100:], parts[100:], strict=True):
+        ends = range(margin + 1)
+        assert row.text in {"".join(before + passage[:a] + passage[50 - b :] + after) for a in ends for b in ends}
+
+
+def test_spans_are_disjoint_and_do_not_depend_on_batches(spark, monkeypatch):
+    first, second, own = prose(1, 60), prose(2, 30), "Só aqui. "
+    documents = table(spark, [(1, first), (2, second), (3, f" {first}\n{second} {own}{first}"), (4, "ha " * 500)])
+    gap = len(first) + len(second) + 3
+    spans = [(0, gap), (gap + len(own.encode()), gap + len(own.encode()) + len(first))]
+    expected = [(1, first, []), (2, second, []), (3, own, spans), (4, "ha ", [(3, 1500)])]
+    for batch_bytes in (1, 1 << 20):
+        monkeypatch.setattr("claimbook.llm.repeated_spans._BATCH_BYTES", batch_bytes)
+        result = remove_repeated_spans(documents.coalesce(1)).select("doc_id", "text", "removed_spans")
+        assert sorted(result.collect()) == expected
+
+
 def test_odd_rows_stay_as_they_are_beside_a_passage_in_most_documents(spark, scattered):
     passage = prose(99, 54)
     carriers = [(100 + n, f"{prose(100 + n, 12)}\n{passage} {prose(300 + n, 6)}") for n in range(60)]
