@@ -73,48 +73,59 @@ class NgramHasher:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages, their log-priors, and a broadcast matrix of log-probabilities, languages by buckets."""
+    """The sorted languages, their log-priors, and a broadcast matrix of log-probabilities, languages by buckets.
+
+    The matrix is 0 in the buckets that no language has filled. Adding a language's two ``noise_offsets``, for each
+    n-gram in a filled and in an unfilled bucket, gives a text's log-odds against noise that fills all buckets evenly.
+    """
 
     hasher: NgramHasher
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: Broadcast
+    noise_offsets: np.ndarray
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the likeliest language of a whole text, ``lang_pred``, and its probability, ``score``.
+        """A struct of a whole text's likeliest language, ``lang_pred``, with its ``score`` and ``fit``.
+
+        The score is its probability among the learned languages, which is high even for a text in none of them. The
+        fit tells these apart: it is the mean log-odds per n-gram against noise, and negative for an unknown script.
 
-        A text that is null or has no letter gets ``und`` and 0, as does every text if nothing was learned.
+        A text that is null or has no letter gets ``und``, 0 and 0, as does every text if nothing was learned.
         Of tied languages the first in code point order wins.
         """
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, fit double")
         def predict_language(texts: pa.Array) -> pa.Array:
             return self._predict_batch(texts)
 
         return predict_language(_padded(text))
 
-    def accepts(self, text: Column | str, min_score: float = 0.5) -> Column:
-        """Whether a text is in one of the learned languages with at least this probability."""
+    def accepts(self, text: Column | str, min_score: float = 0.5, min_fit: float = 0.0) -> Column:
+        """Whether a text is in a learned language: by default one likelier than all the others, and than noise."""
         guess = self.predict(text)
-        return (guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score)
+        return (guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score) & (guess["fit"] >= min_fit)
 
     def _predict_batch(self, texts: pa.Array) -> pa.Array:
-        evidence = np.zeros((len(self.languages), len(texts)))
-        decided = np.zeros(len(texts), bool)
+        evidence, n_ngrams = np.zeros((len(self.languages), len(texts))), np.zeros((len(texts), 2))
+        decided, unfilled = np.zeros(len(texts), bool), ~self.log_probabilities.value.any(axis=0)
         for rows, buckets, counts, lettered in self.hasher.count(texts):
             decided[lettered] = bool(self.languages)
+            n_ngrams += np.bincount(2 * rows + unfilled.take(buckets), counts, n_ngrams.size).reshape(-1, 2)
             firsts = np.flatnonzero(np.diff(rows, prepend=-1))
             for total, weights in zip(evidence, self.log_probabilities.value):
                 total[rows[firsts]] += np.add.reduceat(weights.take(buckets) * counts, firsts)
 
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, (score, fit) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if decided.any():
             # Each n-gram length tells the same text again, so their evidence is averaged rather than summed.
             joint = (evidence[:, decided] + self.log_priors[:, None]) / self.hasher.longest
             best[decided] = joint.argmax(axis=0)
             score[decided] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            against_noise = evidence + self.noise_offsets @ n_ngrams.T
+            fit[decided] = against_noise[best[decided], decided] / n_ngrams[decided].sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(score), pa.array(fit)], ["lang_pred", "score", "fit"])
 
 
 def train_language_model(
@@ -139,7 +150,10 @@ def train_language_model(
     log_probabilities = np.zeros_like(counts)
     log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=np.float64))
     log_priors = np.log([n_examples[language] / sum(n_examples.values()) for language in languages])
-    return LanguageModel(hasher, languages, log_priors, labelled.sparkSession.sparkContext.broadcast(log_probabilities))
+    mean_count = counts.mean(axis=1, dtype=np.float64) + smoothing
+    noise_offsets = np.log([smoothed.sum(axis=1, dtype=np.float64) / mean_count, smoothing / mean_count]).T
+    matrix = labelled.sparkSession.sparkContext.broadcast(log_probabilities)
+    return LanguageModel(hasher, languages, log_priors, matrix, noise_offsets)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

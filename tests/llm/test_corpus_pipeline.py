@@ -27,7 +27,7 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids, monkeypatch):
     def lost(before, after):
         return Counter(row.doc_id for row in before) - Counter(row.doc_id for row in after)
 
-    assert lost(documents.collect(), known) == Counter([3, 4, 5, 6, None])
+    assert lost(documents.collect(), known) == Counter([3, 4, 5, 6, None, 2**63 - 1])
     assert lost(known, distinct) == Counter([8, 24, 25])
     assert lost(distinct, cut) == Counter([22])
     assert {row[:2] for row in cut} - {row[:2] for row in distinct} == {(21, prose(23, 30))}

@@ -11,7 +11,7 @@ import pytest
 
 from claimbook.llm import queries
 from claimbook.llm.language import NgramHasher, identify_languages, train_language_model
-from tests.llm.corpus import CLASHING, odd_documents, sample, table, with_clashes
+from tests.llm.corpus import CLASHING, odd_documents, prose, sample, table, with_clashes
 
 
 def ngrams(text):
@@ -45,6 +45,25 @@ def test_scores_equal_those_of_plain_naive_bayes(spark):
         assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-5)
 
 
+def test_the_fit_is_the_mean_log_odds_against_evenly_filled_buckets(spark):
+    counts, n_buckets = Counter(ngrams("Abba cab, bad")), 1 << 20
+    model = train_language_model(table(spark, [(0, "Abba cab, bad", "aa")] * 5000), bucket_bits=20)
+    total = 5000 * counts.total() + 0.1 * n_buckets
+    texts = table(spark, enumerate(["abba", "cab x", "xyz"]))
+    for text, fit in texts.select("text", model.predict("text")["fit"]).collect():
+        expected = fmean(math.log((5000 * counts[ngram] + 0.1) / total * n_buckets) for ngram in ngrams(text))
+        assert fit == pytest.approx(expected, rel=1e-5)
+
+
+def test_unknown_scripts_are_rejected_and_the_sample_is_kept(spark, sample_dir):
+    documents = queries.load(spark, sample_dir, "documents")
+    model = train_language_model(documents.where(~queries.is_held_out()))
+    assert documents.where((model.predict("text")["fit"] < 1) & documents.text.rlike(r"\p{L}")).isEmpty()
+    scripts = ("абвгдежзиклмнопрст", "αβγδεζηθικλμνξοπρσ", "的一是不了人我在有他这中大来上")
+    foreign = table(spark, enumerate(prose(seed, 40, letters) for letters in scripts for seed in range(10)))
+    assert foreign.where(model.accepts("text")).isEmpty()
+
+
 def test_counts_do_not_depend_on_where_slabs_end(monkeypatch):
     texts = pa.array([" Ab\N{GOTHIC LETTER AHSA}中é  x1 " * 9, "", " a ", "b"])
 
@@ -68,7 +87,8 @@ def test_odd_rows_are_all_kept_and_texts_without_letters_are_undetermined(spark)
     for row in rows:
         assert all(row[name] == {"own": name} for name in CLASHING)
         if any(map(str.isalpha, row.text or "")):
-            assert row.lang_pred in ([row.lang] if row.lang else model.languages) and row.accepted
+            assert row.lang_pred in ([row.lang] if row.lang else model.languages)
+            assert row.accepted == ("中文" not in row.text)
         else:
             assert (row.lang_pred, row.score, row.accepted) == ("und", 0, False)
 
