@@ -10,7 +10,7 @@ import pytest
 
 from claimbook.errors import MissingInputError
 from claimbook.plans.full_run import Workspace
-from claimbook.plans.ingest import ingest_claims, read_united, unite_statements
+from claimbook.plans.ingest import ingest_claims, ingest_selected_archives, read_united, unite_statements
 from claimbook.plans.load import load_warehouse
 from claimbook.plans.placeholder_registry import STATES, write_placeholder_registry
 from claimbook.plans.summary_report import write_summary_report
@@ -101,6 +101,31 @@ def test_one_archive_is_ingested_per_quarter(spark, data_dir):
     assert_same_rows(jobs.ingest_selected_archives(spark, data_dir), expected)
 
 
+def test_the_selective_ingest_reports_what_it_passed_over_and_a_rerun_replaces_it(spark, tmp_path, caplog):
+    def ingest(archives):
+        return ingest_selected_archives(landed(spark, archives), str(tmp_path))
+
+    assert ingest({"d/2023/1T2023.zip": b""}).folder is None and not any(tmp_path.iterdir())
+    ingest({"d/2023/3T2023.zip": zipped({"old.csv": b"DESC\nEvento\n"})})
+    delivered = {
+        "d/2023/1T2023.zip": b"",
+        "d/2023/1T 2023.zip": zipped({"in/a.CSV": b"REG;DESC;VALOR;ANO\n7;Evento;1.234,5;1999\n7;Caixa;1;1999\n"}),
+        "d/2023/2T2023.zip": zipped({"note.txt": b"no statement"}),
+        "d/2023/2T 2023.zip": zipped({"b.csv": b"DESC;EXTRA\nEvento;x\n"}),
+    }
+    with caplog.at_level(logging.INFO, "claimbook"):
+        result = ingest(delivered)
+
+    sheet = by_hand.written_csv(published(spark, tmp_path))
+    assert sheet.header[6:] == ["ARQUIVO_ORIGEM", "ANO", "DESC", "REG", "VALOR"]
+    leading = ["d/2023/1T 2023.zip", "7", "Evento", "1234,50", "2023", "1T", "a.CSV"]
+    assert [list(row) for row in sheet.rows] == [[*leading, "1999", "Evento", "7", "1.234,5"]]
+    assert result.n_rows == 1 and "1 quarters have no sound archive (missing)" in caplog.text
+    assert_same_rows(read_table(spark, f"{tmp_path}/skipped"), [("d/2023/1T2023.zip", None, "damaged_archive")])
+    selection = read_table(spark, f"{tmp_path}/selection").select("trimestre", "outcome", "n_damaged")
+    assert_same_rows(selection, [("1T", "found", 1), ("2T", "found", 0), ("3T", "missing", 0)])
+
+
 def test_summary_report(spark, filled_dir, tmp_path, caplog):
     labels = by_hand.grouped((row[2], row[4:6]) for row in by_hand.providers(filled_dir))
     amounts = by_hand.grouped(
