@@ -9,6 +9,7 @@ from claimbook.model import AMOUNT, KEY, PERIOD
 from claimbook.operators.columns import not_null
 from claimbook.operators.joins import keep_possible_matches
 from claimbook.operators.ordering import SLICE, number_in_groups, slice_offsets, with_runs
+from claimbook.operators.partitions import spread_by_count
 from claimbook.scratch import stage
 
 LINE_COLUMNS = (*PERIOD, AMOUNT, "descricao")
@@ -41,8 +42,10 @@ def history_blocks(expenses: DataFrame, providers: DataFrame, block_size: int =
     Blocks keep a document small however many lines its provider has. One without lines gets an empty block.
     """
     lines, without_lines = _numbered_lines(_sliced(expenses), _names(providers))
+    block_no = F.ceil(F.col("place") / block_size).cast("int")
+    lines = spread_by_count(lines.withColumn("block_no", block_no), expenses.count(), KEY, "block_no")
     entry = F.struct("place", F.struct(*LINE_COLUMNS).alias("line"))
-    blocks = lines.groupBy(KEY, F.ceil(F.col("place") / block_size).cast("int").alias("block_no"), "operadora").agg(
+    blocks = lines.groupBy(KEY, "block_no", "operadora").agg(
         F.count("*").cast("int").alias("n_lines"),
         total_of(AMOUNT).alias("total"),
         F.sort_array(F.collect_list(entry))["line"].alias("despesas"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.aggregates import MONEY_TOTAL
-from claimbook.operators.partitions import index_in_partition
+from claimbook.operators.partitions import index_in_partition, spread_by_count
 from claimbook.scratch import pin
 
 Order = Sequence[Column | str]
@@ -88,10 +88,14 @@ def number_in_groups(rows: DataFrame, offsets: DataFrame, group: str, order: Ord
     """Number each group's rows from 1, by slice and then by ``order``.
 
     ``offsets`` comes from :func:`slice_offsets`. Rows of slices that were taken out of it are left out,
-    and columns that were added to it are carried along. The join and the window share one shuffle.
+    and columns that were added to it are carried along. The join and the window share one shuffle,
+    whose width follows the number of rows. ``offsets`` is read twice, so it should be staged.
     """
     within = F.row_number().over(Window.partitionBy(group, SLICE).orderBy(*order))
-    joined = rows.join(offsets.drop("n_rows"), [group, SLICE])
+    (n_rows,) = offsets.agg(F.sum("n_rows")).first()
+    # All fields of a stored slice are nullable. The join would cast to that, and so lose the partitioning.
+    rows = rows.withColumn(SLICE, F.col(SLICE).cast(offsets.schema[SLICE].dataType))
+    joined = spread_by_count(rows, n_rows or 0, group, SLICE).join(offsets.drop("n_rows"), [group, SLICE])
     return joined.withColumn(name, F.col("n_before") + within).drop("n_before")
 
 

@@ -1,4 +1,6 @@
-"""Partitioning for steps whose cost lies in computing, not in bytes."""
+"""Partitioning for steps whose cost lies in computing or in memory, not in stored bytes."""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from claimbook.session import shuffle_partitions
 
 # Spark's file scans make no split smaller than this by default.
 SMALLEST_SPLIT_BYTES = 4 << 20
+# A task that sorts or groups rows of a few hundred bytes gets about this many.
+ROWS_PER_TASK = 500_000
 
 
 def index_in_partition() -> Column:
@@ -45,6 +49,21 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *columns)
 
 
+def spread_by_count(rows: DataFrame, n_rows: int, *columns: Column | str, in_ranges: bool = False) -> DataFrame:
+    """Deal about ``n_rows`` rows out by hash or by range, over enough tasks that each can hold its share in memory.
+
+    Scans and adaptive execution size their tasks by compressed bytes, of which a row may take under ten, and the
+    session's number of shuffle partitions does not grow with the input. Rows that one task can hold are not moved.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return rows
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    if in_ranges:
+        return rows.repartitionByRange(n_tasks, *columns)
+    return rows.repartition(max(n_tasks, shuffle_partitions(spark)), *columns)
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores. One that has enough splits already is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
