@@ -10,7 +10,7 @@ from claimbook.functions.aggregates import ratio, total_or_zero
 from claimbook.functions.periods import has_valid_period, period_columns, quarter_index
 from claimbook.model import AMOUNT, KEY, PERIOD
 from claimbook.operators.columns import not_null, union_by_name
-from claimbook.operators.joins import join_null_safe
+from claimbook.operators.joins import aggregate_spread, join_null_safe
 from claimbook.operators.median import far_above_median
 
 
@@ -38,10 +38,11 @@ def audit_keys(expenses: DataFrame, providers: DataFrame) -> DataFrame:
 
 def duplicate_lines(expenses: DataFrame) -> DataFrame:
     """Sets of lines equal in provider, period, amount and description, and what the extra copies add."""
-    copies = (
-        expenses.where(not_null(KEY) & (F.col(AMOUNT) != 0))
-        .groupBy(KEY, *PERIOD, AMOUNT, "descricao")
-        .agg(F.min("id").alias("kept_id"), F.count("*").alias("n_copies"))
+    copies = aggregate_spread(
+        expenses.where(not_null(KEY) & (F.col(AMOUNT) != 0)),
+        [KEY, *PERIOD, AMOUNT, "descricao"],
+        F.min("id").alias("kept_id"),
+        F.count("*").alias("n_copies"),
     )
     excess = (F.col(AMOUNT) * (F.col("n_copies") - 1)).cast("double").alias("excess")
     return copies.where(F.col("n_copies") > 1).select("kept_id", KEY, *PERIOD, AMOUNT, "n_copies", excess)

@@ -1,12 +1,12 @@
-"""Equi-joins in which one key may hold a large share of the rows."""
+"""Equi-joins and groupings in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.operators.columns import not_null
-from claimbook.operators.partitions import estimated_bytes
+from claimbook.operators.partitions import estimated_bytes, spread_by_count
 from claimbook.scratch import pin, stage
 
 # A key with more rows than this is split.
@@ -81,6 +81,20 @@ def join_salted(
     return joined.drop("_salt", "_n_salts", "_found")
 
 
+def aggregate_spread(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by a key that is mostly different from row to row, with a bounded number of groups in each task.
+
+    Aggregating such rows where they are read saves little and holds a whole split in memory, so they are shuffled
+    first. Only hot keys are still aggregated before the shuffle, which keeps their rows from meeting in one task.
+    """
+    n_rows = rows.count()
+    if n_rows <= HOT_KEY_ROWS or (hot_keys := pin(_hot_keys(rows, by))).isEmpty():
+        return spread_by_count(rows, n_rows, *by).groupBy(*by).agg(*aggregates)
+    marked, is_hot = join_null_safe(rows, F.broadcast(hot_keys), by, "left"), not_null("_n_salts")
+    others = spread_by_count(marked.where(~is_hot), n_rows, *by).groupBy(*by).agg(*aggregates)
+    return others.unionByName(marked.where(is_hot).groupBy(*by).agg(*aggregates))
+
+
 def mark_possible_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a flag that is true for every row whose key is in ``wanted``, and for few others. No row is shuffled.
 

@@ -1,9 +1,14 @@
 """What one task sorts or groups stays bounded, however few splits and shuffle partitions there are."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from claimbook.analytics.history import answer_history_requests, history_blocks
+from claimbook.analytics.quality import duplicate_lines
+from tests.compare import assert_same_rows
+from tests.meter import metered
 
 N_LINES, TASK_ROWS = 6000, 250
 
@@ -48,3 +53,19 @@ def test_histories_are_numbered_and_nested_in_small_tasks(expenses, providers, c
     assert most_in_a_task(blocks, F.sum("n_lines")) < 4 * TASK_ROWS
     amounts = {(row.registro_ans, row.block_no): [x.valor_despesa for x in row.despesas] for row in blocks.collect()}
     assert amounts == {(0, n + 1) if n < 150 else (n, 1): [*range(20 * n + 1, 20 * n + 21)] for n in range(300)}
+
+
+def test_copies_are_found_in_small_tasks(expenses):
+    twice = expenses.unionByName(expenses.withColumn("id", F.col("id") + N_LINES))
+    copies = duplicate_lines(twice)
+    assert most_in_a_task(copies, F.sum("n_copies")) < 2 * TASK_ROWS
+    assert_same_rows(copies.select("kept_id", "n_copies"), [(n, 2) for n in range(N_LINES)])
+
+
+def test_a_large_set_of_copies_is_counted_before_the_shuffle(spark, expenses, monkeypatch):
+    monkeypatch.setattr("claimbook.operators.joins.HOT_KEY_ROWS", 1000)
+    same = {"valor_despesa": F.lit(2).cast("decimal(18,2)"), "descricao": F.lit(None).cast("string")}
+    with metered(spark) as work:
+        copies = duplicate_lines(expenses.withColumns(same)).select("kept_id", "valor_despesa", "n_copies").toArrow()
+    assert_same_rows(copies, [(0, Decimal("2.00"), 3000), *((n, Decimal("2.00"), 20) for n in range(3000, 6000, 20))])
+    assert work.shuffled < 3500
