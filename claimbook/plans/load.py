@@ -51,7 +51,7 @@ def load_warehouse(
         # Rebalancing gives each period few, large files. Then each writing task counts in a range of its
         # own, so ids have gaps but stay unique even if a task is run again.
         rebalanced = expenses.hint("rebalance", *PERIOD)
-        warehouse.replace_expenses(rebalanced.withColumn("id", F.monotonically_increasing_id() + 1))
+        warehouse.replace_expenses(rebalanced.withColumn("id", F.monotonically_increasing_id() + 1), rebalanced=True)
 
     if not_refreshed:
         warehouse.create_tables()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbook import filesystem
 from claimbook.functions.periods import has_valid_period
+from claimbook.operators.partitions import spread_by_count
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sources.tables import read_parquet
 
@@ -48,14 +49,19 @@ class PeriodTable:
         folders = [folder for name, folder in self.folders().items() if partitions is None or name in partitions]
         return read_parquet(self.spark, self.schema, folders)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._publish(rows, self._loads, [])
+    def replace(self, rows: DataFrame, rebalanced: bool = False) -> None:
+        """Replace the whole table. Rows that the caller has ``rebalanced`` are written by the tasks that hold them."""
+        self._publish(rows if rebalanced else self._in_ranges(rows), self._loads, [])
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, all or none; the others are not touched."""
         load = self._loads.current()
-        self._publish(rows, self._replacements(load) if load else self._loads, self.folders().values())
+        self._publish(self._in_ranges(rows), self._replacements(load) if load else self._loads, self.folders().values())
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows in ranges of the table's order that one task can sort. Their hash divides a long run of ties."""
+        order = partition_column(), *self.order, F.xxhash64(*rows.columns)
+        return spread_by_count(rows, rows.count(), *order, in_ranges=True)
 
     def _replacements(self, load: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{load}/_replacements")

@@ -54,9 +54,9 @@ class Warehouse:
             providers.select(*PROVIDER_COLUMNS).write.parquet(folder)
         self._declare_providers()
 
-    def replace_expenses(self, expenses: DataFrame) -> None:
-        """Replace every expense line."""
-        self._expenses.replace(expenses.select(*EXPENSE_COLUMNS))
+    def replace_expenses(self, expenses: DataFrame, rebalanced: bool = False) -> None:
+        """Replace every expense line. Lines that are ``rebalanced`` by period already are read once and not moved."""
+        self._expenses.replace(expenses.select(*EXPENSE_COLUMNS), rebalanced)
         self._declare_expenses()
 
     def replace_expense_periods(self, expenses: DataFrame) -> None:

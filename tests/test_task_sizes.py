@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbook.analytics.history import answer_history_requests, history_blocks
 from claimbook.analytics.quality import duplicate_lines
+from claimbook.sinks.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.meter import metered
 
@@ -69,3 +70,12 @@ def test_a_large_set_of_copies_is_counted_before_the_shuffle(spark, expenses, mo
         copies = duplicate_lines(expenses.withColumns(same)).select("kept_id", "valor_despesa", "n_copies").toArrow()
     assert_same_rows(copies, [(0, Decimal("2.00"), 3000), *((n, Decimal("2.00"), 20) for n in range(3000, 6000, 20))])
     assert work.shuffled < 3500
+
+
+@pytest.mark.parametrize("replace", [Warehouse.replace_expenses, Warehouse.replace_expense_periods])
+def test_one_period_and_one_provider_are_sorted_by_many_tasks(spark, expenses, tmp_path, replace):
+    warehouse = Warehouse(spark, str(tmp_path))
+    replace(warehouse, expenses)
+    stored = warehouse.expenses()
+    assert max(n for _, n in stored.groupBy(F.input_file_name()).count().collect()) < 2 * TASK_ROWS
+    assert_same_rows(stored.select("id"), [(n,) for n in range(N_LINES)])
