@@ -40,7 +40,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def join_spread(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False, n_rows: int = 0
 ) -> DataFrame:
     """An inner or left join that never sends all ``rows`` of a hot key to one task.
 
@@ -51,15 +51,18 @@ def join_spread(
     if not fits_broadcast(lookup):
         lookup = stage(lookup)
     if not fits_broadcast(lookup):
-        return join_salted(rows, lookup, on, how, null_safe)
+        return join_salted(rows, lookup, on, how, null_safe, n_rows)
     join = join_null_safe if null_safe else DataFrame.join
     return join(rows, F.broadcast(lookup), list(on), how)
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False, n_rows: int = 0
 ) -> DataFrame:
-    """An inner, left or right join that salts the hot keys of ``rows`` and repeats only their lookup rows."""
+    """An inner, left or right join that salts the hot keys of ``rows`` and repeats only their lookup rows.
+
+    Given ``n_rows``, the number of ``rows``, it takes enough tasks for each to sort its share in memory.
+    """
     if how not in ("inner", "left", "right"):
         raise ValueError(f"unsupported join type: {how}")
     join = join_null_safe if null_safe else DataFrame.join
@@ -74,7 +77,8 @@ def join_salted(
     repeated = join_null_safe(lookup, hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))
     )
-    joined = join(salted.drop("_n_salts"), repeated.hint("merge"), [*on, "_salt"], how)
+    salted = spread_by_count(salted.drop("_n_salts"), n_rows, *on, "_salt")
+    joined = join(salted, repeated.hint("merge"), [*on, "_salt"], how)
     if how == "right":
         # A hot key does occur in ``rows``, even if one of its salts happens to get none of them.
         joined = joined.where(F.col("_found") | F.col("_n_salts").isNull())

@@ -35,7 +35,7 @@ def classify_lines(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     """
     fault = F.when(F.col(AMOUNT).isNull(), "no_amount").when(~has_valid_period().eqNullSafe(True), "bad_period")
     lines = repair_periods(expenses).withColumn("fault", fault)
-    classified = join_spread(lines, _faulty_batches(lines, providers), _BATCH, "left")
+    classified = join_spread(lines, _faulty_batches(lines, providers), _BATCH, "left", n_rows=expenses.count())
     verdict = F.coalesce(
         F.when(F.col(KEY).isNull() | F.col("is_orphan"), "no_provider"),
         "fault",
@@ -48,14 +48,16 @@ def classify_lines(expenses: DataFrame, providers: DataFrame) -> DataFrame:
 def clean_expenses(expenses: DataFrame, providers: DataFrame, output: str) -> DataFrame:
     """Store the kept lines with their periods repaired and all others as they were, and return :func:`classify_lines`.
 
-    Both are folders written in a single pass, so a rerun replaces them together.
+    Both are folders of one version, so a rerun replaces them together. Each is written in a pass of its own, since
+    a partitioned write would have every task hold and sort all the lines that it read.
     """
     spark, is_kept = expenses.sparkSession, F.col("verdict") == KEPT
     classified = classify_lines(expenses.select(*EXPENSE_COLUMNS, F.struct(*PERIOD).alias("filed")), providers)
     period = {name: F.when(is_kept, F.col(name)).otherwise(F.col("filed")[name]) for name in PERIOD}
-    stored = classified.withColumns(period | {"destination": F.when(is_kept, KEPT).otherwise(QUARANTINE)}).drop("filed")
+    stored = classified.withColumns(period).drop("filed")
     with VersionedFolder(spark, output).publishing() as folder:
-        stored.write.partitionBy("destination").parquet(folder)
+        stored.where(is_kept).write.parquet(f"{folder}/destination={KEPT}")
+        stored.where(~is_kept).write.parquet(f"{folder}/destination={QUARANTINE}")
     return _read(spark, output, KEPT).unionByName(repair_periods(_read(spark, output, QUARANTINE)))
 
 

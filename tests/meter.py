@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class Work:
-    """Rows written to shuffles and to files, and the bytes of the former."""
+    """Rows written to shuffles and to files, the bytes of the former, and the memory of the stage that wrote most."""
 
     shuffled: int = 0
     written: int = 0
     shuffled_bytes: int = 0
+    largest_write: int = 0
+    held_by_largest_write: int = 0
 
 
 @contextmanager
@@ -29,6 +31,8 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         work.shuffled += stage.shuffleWriteRecords()
         work.written += stage.outputRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()
+        if stage.outputRecords() > work.largest_write:
+            work.largest_write, work.held_by_largest_write = stage.outputRecords(), stage.peakExecutionMemory()
 
 
 def final_plan(result: DataFrame) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbook.analytics.history import answer_history_requests, history_blocks
 from claimbook.analytics.quality import duplicate_lines
+from claimbook.plans.cleaning import classify_lines, clean_expenses, read_clean, read_quarantine
 from claimbook.sinks.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.meter import metered
@@ -79,3 +80,21 @@ def test_one_period_and_one_provider_are_sorted_by_many_tasks(spark, expenses, t
     stored = warehouse.expenses()
     assert max(n for _, n in stored.groupBy(F.input_file_name()).count().collect()) < 2 * TASK_ROWS
     assert_same_rows(stored.select("id"), [(n,) for n in range(N_LINES)])
+
+
+def test_cleaning_writes_lines_without_holding_them(spark, expenses, providers, tmp_path):
+    output, held = str(tmp_path), []
+    for n in (1, 100):
+        lines = expenses.withColumn("id", F.explode(F.sequence(F.col("id") * n, F.col("id") * n + n - 1)))
+        with metered(spark) as work:
+            clean_expenses(lines, providers.where("registro_ans != 150"), output)
+        assert (read_clean(spark, output).count(), read_quarantine(spark, output).count()) == (5980 * n, 20 * n)
+        held.append(work.held_by_largest_write)
+    assert held[1] <= held[0]
+
+
+def test_many_faulty_batches_are_joined_in_small_tasks(expenses, providers, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = classify_lines(expenses.withColumn("valor_despesa", F.lit(2).cast("decimal(18,2)")), providers)
+    assert most_in_a_task(lines, F.count_if(F.col("verdict") == "reloaded")) < 2 * TASK_ROWS
+    assert_same_rows(lines.groupBy("verdict").count(), [("kept", 1510), ("reloaded", 4490)])
