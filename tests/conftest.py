@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Past this many stages Spark forgets skipped ones first, even new ones that a meter has yet to read.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "4g")
