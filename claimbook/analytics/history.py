@@ -1,6 +1,6 @@
 """Providers' expense lines, newest period first and by id within a period."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimbook.analytics.providers import smallest_attributes
@@ -28,7 +28,7 @@ def answer_history_requests(requests: DataFrame, expenses: DataFrame, providers:
     asked = requests.where(F.col("route") == "history").select(KEY).distinct()
     wanted = stage(asked.join(_names(providers), KEY, "left"))
     nearly_wanted = keep_possible_matches(_sliced(expenses), wanted.where("is_registered"), [KEY])
-    lines, without_lines = _numbered_lines(nearly_wanted, wanted)
+    lines, _, without_lines = _numbered_lines(nearly_wanted, wanted)
     notices = without_lines.withColumns(
         {"place": F.lit(0), "outcome": F.when(F.col("is_registered"), "empty").otherwise("not_found")}
     )
@@ -41,9 +41,9 @@ def history_blocks(expenses: DataFrame, providers: DataFrame, block_size: int =
 
     Blocks keep a document small however many lines its provider has. One without lines gets an empty block.
     """
-    lines, without_lines = _numbered_lines(_sliced(expenses), _names(providers))
+    lines, n_lines, without_lines = _numbered_lines(_sliced(expenses), _names(providers))
     block_no = F.ceil(F.col("place") / block_size).cast("int")
-    lines = spread_by_count(lines.withColumn("block_no", block_no), expenses.count(), KEY, "block_no")
+    lines = spread_by_count(lines.withColumn("block_no", block_no), n_lines, KEY, "block_no")
     entry = F.struct("place", F.struct(*LINE_COLUMNS).alias("line"))
     blocks = lines.groupBy(KEY, "block_no", "operadora").agg(
         F.count("*").cast("int").alias("n_lines"),
@@ -67,15 +67,18 @@ def _sliced(expenses: DataFrame) -> DataFrame:
     return with_runs(expenses, "id", "run").select(KEY, "id", *LINE_COLUMNS, newest_highest.alias(SLICE))
 
 
-def _numbered_lines(lines: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of the registered providers among ``wanted`` with their ``place``, and the other wanted rows.
+def _numbered_lines(lines: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """The lines of the registered providers among ``wanted`` with their ``place``, their number, and the other rows.
 
-    Providers are joined to the slices, not to the lines.
+    Providers are joined to the slices, not to the lines. The slices' sizes are added up while they are written.
     """
-    offsets = stage(wanted.join(slice_offsets(lines, KEY, descending=True), KEY, "left"))
-    has_lines = not_null("is_registered", "n_rows")
+    has_lines, counter = not_null("is_registered", "n_rows"), Observation()
+    slices = wanted.join(slice_offsets(lines, KEY, descending=True), KEY, "left")
+    offsets = stage(slices.observe(counter, F.sum(F.when(has_lines, F.col("n_rows"))).alias("n")))
+    n_lines = counter.get["n"] or 0
     is_first_slice = F.coalesce("n_before", F.lit(0)) == 0
     return (
-        number_in_groups(lines, offsets.where(has_lines), KEY, ["id"], "place"),
+        number_in_groups(lines, offsets.where(has_lines), KEY, ["id"], "place", n_lines),
+        n_lines,
         offsets.where(~has_lines & is_first_slice).select(*wanted.columns),
     )

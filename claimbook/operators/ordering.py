@@ -84,18 +84,19 @@ def slice_offsets(rows: DataFrame, group: str, descending: bool = False) -> Data
     return sizes.withColumn("n_before", up_to_here - F.col("n_rows"))
 
 
-def number_in_groups(rows: DataFrame, offsets: DataFrame, group: str, order: Order, name: str) -> DataFrame:
+def number_in_groups(
+    rows: DataFrame, offsets: DataFrame, group: str, order: Order, name: str, n_rows: int
+) -> DataFrame:
     """Number each group's rows from 1, by slice and then by ``order``.
 
     ``offsets`` comes from :func:`slice_offsets`. Rows of slices that were taken out of it are left out,
     and columns that were added to it are carried along. The join and the window share one shuffle,
-    whose width follows the number of rows. ``offsets`` is read twice, so it should be staged.
+    whose width follows ``n_rows``, the number of rows in the slices of ``offsets``.
     """
     within = F.row_number().over(Window.partitionBy(group, SLICE).orderBy(*order))
-    (n_rows,) = offsets.agg(F.sum("n_rows")).first()
     # All fields of a stored slice are nullable. The join would cast to that, and so lose the partitioning.
     rows = rows.withColumn(SLICE, F.col(SLICE).cast(offsets.schema[SLICE].dataType))
-    joined = spread_by_count(rows, n_rows or 0, group, SLICE).join(offsets.drop("n_rows"), [group, SLICE])
+    joined = spread_by_count(rows, n_rows, group, SLICE).join(offsets.drop("n_rows"), [group, SLICE])
     return joined.withColumn(name, F.col("n_before") + within).drop("n_before")
 
 

@@ -1,4 +1,4 @@
-"""How many rows Spark's stages shuffle and write."""
+"""How many rows Spark's stages read, shuffle and write."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class Work:
-    """Rows written to shuffles and to files, the bytes of the former, and the memory of the stage that wrote most."""
+    """Rows read, shuffled and written to files, the bytes shuffled, and the memory of the stage that wrote most."""
 
+    read: int = 0
     shuffled: int = 0
     written: int = 0
     shuffled_bytes: int = 0
@@ -28,6 +29,7 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     for number in {number for job in jobs if job for number in job.stageIds}:
         stage = context.statusStore().lastStageAttempt(number)
+        work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
         work.written += stage.outputRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from claimbook.analytics.history import answer_history_requests
+from claimbook.analytics.history import answer_history_requests, history_blocks
 from claimbook.analytics.lookups import answer_list_requests, count_search_matches
 from claimbook.plans.ingest import ingest_claims
 from claimbook.plans.restatements import StatementLedger
@@ -53,6 +53,26 @@ def test_histories_shuffle_only_the_lines_asked_for(spark, sample_dir, configure
     assert work.shuffled < 1.5 * n_returned + 2 * providers.count() < expenses.count() / 3
 
 
+def test_history_blocks_read_nothing_just_to_count_it(spark, sample_dir):
+    expenses, providers = load(spark, sample_dir, "despesas"), load(spark, sample_dir, "operadoras")
+    with metered(spark) as work:
+        history_blocks(expenses, providers).toArrow()
+    n_slices = work.written
+    assert work.read <= 3 * expenses.count() + providers.count() + 2 * n_slices
+
+
+@pytest.mark.parametrize("keys", [[], [None], [2], [1, 1, 2, None]])
+def test_history_blocks_of_odd_lines_and_of_providers_without_any(spark, as_if_large, monkeypatch, keys):
+    monkeypatch.setattr("claimbook.operators.partitions.ROWS_PER_TASK", 2)
+    lines = [(5, 1, 2023, 1), (5, 1, 2023, 1), (4, 1, None, None), (6, None, 2023, 7), (7, 9, 2023, 8)]
+    expenses = spark.createDataFrame(lines, "id long, registro_ans long, ano int, valor_despesa long").withColumns(
+        {"trimestre": F.lit("1T"), "descricao": F.lit(None).cast("string")}
+    )
+    providers = spark.createDataFrame([(key, None) for key in keys], "registro_ans long, razao_social string")
+    blocks = history_blocks(expenses, providers, block_size=2).select("registro_ans", "block_no", "n_lines", "total")
+    assert_same_rows(blocks, [row for row in [(1, 1, 2, 2.0), (1, 2, 1, None), (2, 1, 0, None)] if row[0] in keys])
+
+
 def test_only_a_file_that_would_hold_up_the_job_is_shuffled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("claimbook.sources.delimited.LARGE_FILE_BYTES", 100_000)
     monkeypatch.setattr("claimbook.sources.delimited.SMALLEST_SPLIT_BYTES", 25_000)
