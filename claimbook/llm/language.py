@@ -29,7 +29,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class _Counts(NamedTuple):
-    """A sparse matrix of texts by buckets, in order of text. ``lettered`` lists the texts that have a letter."""
+    """A sparse matrix of rows by buckets, in order of row. ``lettered`` lists the rows of the texts with a letter."""
 
     rows: np.ndarray
     buckets: np.ndarray
@@ -44,31 +44,47 @@ class NgramHasher:
     longest: int
     bucket_bits: int
 
-    def count(self, texts: pa.Array) -> Iterator[_Counts]:
-        """The counts of each slab. A long text adds up over several."""
+    def count(self, texts: pa.Array, rows: np.ndarray | None = None) -> Iterator[_Counts]:
+        """The counts of each slab. A long text adds up over several.
+
+        Each text has a row of its own, unless ``rows`` gives it one. Texts that share a row are counted together.
+        """
         symbols = CharacterTable(_symbol, np.uint32)
+        rows = np.arange(len(texts)) if rows is None else rows
         for slab in slabs(texts, context=4 * (self.longest - 1)):
-            yield self._count_slab(slab, symbols.translate(slab))
+            yield self._count_slab(slab, symbols.translate(slab), rows[slab.rows])
 
-    def _count_slab(self, slab: Slab, symbols: np.ndarray) -> _Counts:
+    def _count_slab(self, slab: Slab, symbols: np.ndarray, rows: np.ndarray) -> _Counts:
         starts = slab.starts_character()
-        rows, n_repeated = slab.row_of_bytes()[starts], np.count_nonzero(starts[: slab.lead])
+        texts, n_repeated = slab.row_of_bytes()[starts], np.count_nonzero(starts[: slab.lead])
+        firsts, lengths = _runs(texts)
+        rows, lowest = rows[texts[firsts]], rows.min()
+        lettered = rows[np.bitwise_or.reduceat(symbols, firsts) % 2 == 1]
+
+        cells = self._buckets(symbols)
+        cells |= np.repeat((rows - lowest).astype(np.uint32) << self.bucket_bits, lengths)
+        cells, counts = _tally(cells.ravel(), self._is_ngram(symbols, texts, n_repeated).ravel())
+        return _Counts((cells >> self.bucket_bits) + lowest, cells & ((1 << self.bucket_bits) - 1), counts, lettered)
+
+    def _buckets(self, symbols: np.ndarray) -> np.ndarray:
+        """For each length and position, the bucket of the characters that end there."""
+        hashes = np.zeros((self.longest, len(symbols)), np.uint32)
+        np.multiply(symbols, _MULTIPLIER, out=hashes[0])
+        for shorter, longer in zip(hashes[:-1, :-1], hashes[1:, 1:]):
+            np.multiply((shorter >> 15) ^ shorter ^ symbols[1:], _MULTIPLIER, out=longer)
+        hashes >>= 32 - self.bucket_bits
+        return hashes
+
+    def _is_ngram(self, symbols: np.ndarray, texts: np.ndarray, n_repeated: int) -> np.ndarray:
+        """Which of :meth:`_buckets` count: those new in this slab, within one text, without two separators in a row."""
         in_word = symbols != _SEPARATOR
-        joins_next = (rows[:-1] == rows[1:]) & (in_word[:-1] | in_word[1:])
-
-        cells, hashes, whole = [], symbols * _MULTIPLIER, np.ones(len(symbols), bool)
-        for n in range(1, self.longest + 1):
-            if n > 1:
-                hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ symbols[n - 1 :]) * _MULTIPLIER
-                whole = whole[:-1] & joins_next[n - 2 :]
-            fresh = slice(max(0, n_repeated - n + 1), None)
-            cell = rows[n - 1 :] << self.bucket_bits | hashes >> (32 - self.bucket_bits)
-            cells.append(cell[fresh][(whole if n > 1 else in_word)[fresh]])
-
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        lettered = np.flatnonzero(np.bincount(rows, symbols & 1))
-        row, bucket = np.divmod(cells.astype(np.int64), 1 << self.bucket_bits)
-        return _Counts(row + slab.rows.start, bucket, counts, lettered + slab.rows.start)
+        joins_next = (texts[:-1] == texts[1:]) & (in_word[:-1] | in_word[1:])
+        whole = np.zeros((self.longest, len(symbols)), bool)
+        whole[0] = in_word
+        for n in range(1, self.longest):
+            whole[n, 1:] = joins_next & whole[n - 1, :-1] if n > 1 else joins_next
+        whole[:, :n_repeated] = False
+        return whole
 
 
 @dataclass(frozen=True)
@@ -111,10 +127,12 @@ class LanguageModel:
         decided, unfilled = np.zeros(len(texts), bool), ~self.log_probabilities.value.any(axis=0)
         for rows, buckets, counts, lettered in self.hasher.count(texts):
             decided[lettered] = bool(self.languages)
-            n_ngrams += np.bincount(2 * rows + unfilled.take(buckets), counts, n_ngrams.size).reshape(-1, 2)
-            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+            firsts, _ = _runs(rows)
+            present, counts = rows[firsts], counts.astype(np.float64)
+            n_unfilled = np.add.reduceat(unfilled.take(buckets) * counts, firsts)
+            n_ngrams[present] += np.column_stack([np.add.reduceat(counts, firsts) - n_unfilled, n_unfilled])
             for total, weights in zip(evidence, self.log_probabilities.value):
-                total[rows[firsts]] += np.add.reduceat(weights.take(buckets) * counts, firsts)
+                total[present] += np.add.reduceat(weights.take(buckets) * counts, firsts)
 
         best, (score, fit) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if decided.any():
@@ -178,8 +196,8 @@ def _ngram_counts(examples: DataFrame, languages: list[str], hasher: NgramHasher
         totals = np.zeros(n_cells, np.int64)
         for batch in batches:
             labels = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int64)
-            for rows, buckets, counts, _ in hasher.count(batch["text"]):
-                np.add.at(totals, labels[rows] << hasher.bucket_bits | buckets, counts)
+            for rows, buckets, counts, _ in hasher.count(batch["text"], labels):
+                np.add.at(totals, rows << hasher.bucket_bits | buckets, counts)
         filled = np.flatnonzero(totals)
         yield pa.record_batch({"cell": filled, "n": totals[filled]})
 
@@ -190,6 +208,27 @@ def _ngram_counts(examples: DataFrame, languages: list[str], hasher: NgramHasher
     return counts.reshape(len(languages), 1 << hasher.bucket_bits)
 
 
+def _tally(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct wanted values in order, and how often each occurs. ``values`` is unsigned, and is overwritten.
+
+    Selecting them for ``np.unique`` would copy nearly all values twice, which takes longer than sorting them. So the
+    others become zeros, and as many zeros are skipped after the sort.
+    """
+    values *= wanted
+    values.sort()
+    values = values[len(values) - np.count_nonzero(wanted) :]
+    firsts, counts = _runs(values)
+    return values.take(firsts).astype(np.int64), counts
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and its length."""
+    is_border = np.ones(len(values) + 1, bool)
+    np.not_equal(values[:-1], values[1:], out=is_border[1:-1])
+    borders = np.flatnonzero(is_border)
+    return borders[:-1], np.diff(borders)
+
+
 def _padded(text: Column | str) -> Column:
     """Spaces around a text let its first and last word count like the others."""
     return F.concat(F.lit(" "), whole_text(text), F.lit(" "))

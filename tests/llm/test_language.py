@@ -2,10 +2,12 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -79,6 +81,41 @@ def test_counts_do_not_depend_on_where_slabs_end(monkeypatch):
         assert counted() == whole
 
 
+@pytest.mark.parametrize("bits", [8, 22])
+@pytest.mark.parametrize("shared_rows", [None, np.array([2, 1, 3, 0, 1, 2, 1])])
+def test_counts_equal_those_of_hashing_ngrams_one_by_one(bits, shared_rows):
+    def bucket_of(ngram):
+        code = 0
+        for character in ngram:
+            symbol = 2 if character == " " else 2 * ord(character) + 1
+            code = (code ^ code >> 15 ^ symbol) * 0x9E3779B1 % (1 << 32)
+        return code >> (32 - bits)
+
+    texts = [prose(1, 300), None, "", "12 ?", "Été, a 中 b", prose(1, 300), "x"]
+    own = [(row, text or "") for row, text in zip(range(7) if shared_rows is None else shared_rows, texts)]
+    counted, lettered = Counter(), set()
+    for part in NgramHasher(4, bits).count(pa.array([text and f" {text} " for text in texts]), shared_rows):
+        counted.update(dict(zip(zip(part.rows, part.buckets), part.counts)))
+        lettered.update(part.lettered)
+    assert counted == Counter((row, bucket_of(ngram)) for row, text in own for ngram in ngrams(text))
+    assert lettered == {row for row, text in own if ngrams(text)}
+
+
+def test_counting_does_not_hold_copies_of_all_ngrams():
+    def peak_bytes(text):
+        texts = pa.array([text])
+        tracemalloc.start()
+        try:
+            list(NgramHasher(4, 18).count(texts))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    text = "the same few words " * 5000
+    all_hashes = 4 * len(text) * np.dtype(np.uint32).itemsize
+    assert peak_bytes(text) - peak_bytes("words") < 3 * all_hashes
+
+
 def test_odd_rows_are_all_kept_and_texts_without_letters_are_undetermined(spark):
     documents = with_clashes(table(spark, odd_documents()), "score", "lang_pred")
     model = train_language_model(documents)
