full_run_with_restart: read the published claims once for three stages

Symptom: The stand-in registry, the summary and the load each fetched and parsed the whole claims CSV.
Evidence: Three scans of the same 496,477 lines (107 MB) made up half of the 2,852,671 rows read, and none of them uses more than five columns.
Fix: Within one run, keep those columns on the executors' disks after the first read and drop them when the run ends or stops. A stage called alone still reads the files itself.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 938 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.10 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 2704 -> 2679 s, shuffle 1.87 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 26.07 -> 13.27 GB, longest task 46 -> 55 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 905 -> 875 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.10 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -25,7 +25,7 @@ from claimbook.plans.summary_report import write_summary_report
 from claimbook.sinks.locale_csv import read_locale_csv
 from claimbook.sinks.versions import VersionedFolder
 from claimbook.sinks.warehouse import Warehouse
-from claimbook.sources.consolidated import ClaimExport
+from claimbook.sources.consolidated import ClaimExport, Claims
 from claimbook.sources.files import fingerprint, scan_files, scan_written
 from claimbook.sources.registry import first_available, open_registry
 
@@ -66,36 +66,39 @@ class Workspace:
         """Stage 1: consolidate the claims of the landed files."""
         return self._ingest(archives, files, fingerprint(union_by_name([archives, files])))
 
-    def derive_placeholders(self) -> DataFrame:
+    def derive_placeholders(self, claims: Claims | None = None) -> DataFrame:
         """Stage 2: write a stand-in registry for the providers in the claims."""
         with self._recording("placeholders"):
-            return write_placeholder_registry(self._claims(), self.placeholders.path)
+            return write_placeholder_registry(claims or self._claims(), self.placeholders.path)
 
-    def summarize(self, require_registry: bool = True) -> DataFrame:
+    def summarize(self, require_registry: bool = True, claims: Claims | None = None) -> DataFrame:
         """Stage 3: write the summary report."""
         with self._recording("summary"):
-            return write_summary_report(self._claims(), self._registry(require_registry), self.report.path)
+            return write_summary_report(claims or self._claims(), self._registry(require_registry), self.report.path)
 
-    def load(self) -> LoadReport:
+    def load(self, claims: Claims | None = None) -> LoadReport:
         """Stage 4: replace both warehouse tables."""
         with self._recording("load"):
-            return load_warehouse(self.warehouse, self._claims(), self._registry(), self.period_from_file_name)
+            claims = claims or self._claims()
+            return load_warehouse(self.warehouse, claims, self._registry(), self.period_from_file_name)
 
     def run(self, archives: DataFrame, files: DataFrame, refresh: bool = False) -> list[str]:
         """Run the stages that are not finished, and return their names. ``refresh`` runs them all.
 
         A stage is finished once it has completed with the inputs and settings that it would get now. So a
         run after a stop goes on where that one ended, and a run after a new delivery starts from the ingest.
+        The later stages share one read of the published ``claims``; called alone, each reads them itself.
         """
         ran, landed = [], fingerprint(union_by_name([archives, files]))
         if refresh or not self._progress.is_finished("ingest", (landed, *self._inputs("ingest"))):
             self._ingest(archives, files, landed)
             ran.append("ingest")
         later_stages = {"placeholders": self.derive_placeholders, "summary": self.summarize, "load": self.load}
-        for name, run_stage in later_stages.items():
-            if not self._progress.is_finished(name, self._inputs(name)):
-                run_stage()
-                ran.append(name)
+        with self._claims().read_once() as claims:
+            for name, run_stage in later_stages.items():
+                if not self._progress.is_finished(name, self._inputs(name)):
+                    run_stage(claims=claims)
+                    ran.append(name)
         if "load" not in ran:
             self.warehouse.create_tables()
         log.info("stages run: %s", ", ".join(ran) or "none, all were finished")

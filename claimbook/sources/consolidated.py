@@ -1,9 +1,11 @@
 """Consolidated claims: UTF-8 CSV with ``;`` and a decimal comma, whose columns are found by role."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.numbers import plain_amount, whole_number
@@ -13,6 +15,8 @@ from claimbook.model import AMOUNT, DEFAULT_QUARTER, DEFAULT_YEAR, EXPENSE_DESCR
 from claimbook.operators.columns import column_named, computed_once
 from claimbook.sources.delimited import UTF_8, field, open_files, records, with_optional_roles, with_roles
 
+_SOURCE_FILE = Role.named(SOURCE_FILE_HEADER)
+
 
 class Claims(Protocol):
     """Consolidated claim files, however they are held."""
@@ -44,10 +48,14 @@ class ClaimFiles:
 
 
 class ClaimExport:
-    """Files with one header, as Spark's CSV reader gives them in text columns. It skips the columns not asked for."""
+    """Files with one header, as Spark's CSV reader gives them in text columns. It skips the columns not asked for.
+
+    Each record's ``file_path`` and ``landed_at`` come from the reader, unless ``origin`` gives these two columns.
+    """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, origin: Sequence[Column] = ()):
         self.table = table
+        self._origin = origin or _origin_of(table)
 
     def have(self, **roles: Role) -> bool:
         return all(role.find(self.table.columns) is not None for role in roles.values())
@@ -58,11 +66,23 @@ class ClaimExport:
             (F.lit(defaults.get(name)).cast("string") if header is None else column_named(header)).alias(name)
             for name, header in found.items()
         ]
-        file = self.table.metadataColumn("_metadata")
-        origin = file["file_path"].alias("file_path"), file["file_modification_time"].alias("landed_at")
-        lines = self.table.select(*origin, *values)
+        lines = self.table.select(*self._origin, *values)
         return lines if all(found[name] is not None or name in defaults for name in roles) else lines.limit(0)
 
+    @contextmanager
+    def read_once(self, roles: ClaimRoles = ClaimRoles()) -> Iterator[Claims]:
+        """Yield the claims for several jobs, of which only the first parses the files.
+
+        Only the columns of these roles and the source file are kept, on the executors' disks and until the block ends.
+        """
+        found = {role.find(self.table.columns) for role in (*vars(roles).values(), _SOURCE_FILE)}
+        wanted = [column_named(header) for header in self.table.columns if header in found]
+        kept = self.table.select(*wanted, *self._origin).persist(StorageLevel.DISK_ONLY)
+        try:
+            yield ClaimExport(kept, [F.col("file_path"), F.col("landed_at")])
+        finally:
+            kept.unpersist()
+
 
 def claim_keys(claims: Claims, roles: ClaimRoles = ClaimRoles()) -> DataFrame:
     """The distinct provider keys, null included, of the files that have a key column."""
@@ -88,7 +108,7 @@ def conform_expenses(
         amount=roles.amount,
         year=roles.year,
         trimestre=roles.quarter,
-        arquivo_origem=Role.named(SOURCE_FILE_HEADER),
+        arquivo_origem=_SOURCE_FILE,
     )
     return texts.select(
         "file_path",
@@ -108,3 +128,8 @@ def date_by_file_name(expenses: DataFrame) -> DataFrame:
     return expenses.withColumns(
         {"ano": F.coalesce(year, "ano"), "trimestre": F.coalesce(quarter, "trimestre"), "from_name": year.isNotNull()}
     )
+
+
+def _origin_of(table: DataFrame) -> list[Column]:
+    file = table.metadataColumn("_metadata")
+    return [file["file_path"].alias("file_path"), file["file_modification_time"].alias("landed_at")]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimbook.analytics.history import answer_history_requests, history_blocks
 from claimbook.analytics.lookups import answer_list_requests, count_search_matches
+from claimbook.plans.full_run import Workspace
 from claimbook.plans.ingest import ingest_claims
 from claimbook.plans.restatements import StatementLedger
 from claimbook.sinks import layers
@@ -73,6 +74,25 @@ def test_history_blocks_of_odd_lines_and_of_providers_without_any(spark, as_if_l
     assert_same_rows(blocks, [row for row in [(1, 1, 2, 2.0), (1, 2, 1, None), (2, 1, 0, None)] if row[0] in keys])
 
 
+def test_a_run_reads_the_claims_once_and_leaves_nothing_cached(spark, tmp_path, stop_before_publishing):
+    # Made-up lines: repeated, without key, without amount, short, and under headers that the reader uses itself.
+    odd = b'1;EVENTO;2,50;a;b\n1;EVENTO;2,50;a;b\n;EVENTO;1;;\n2;"EVENTO\n;";x;;\n03;SINISTRO\n'
+    inputs = landed(spark, {}), landed(spark, {"2T2022.csv": b"REG;DESC;VALOR;file_path;landed_at\n" + odd * 100})
+    workspace = Workspace(spark, str(tmp_path), period_from_file_name=True)
+    n_lines, cached = workspace.ingest(*inputs).n_rows, set(spark.sparkContext._jsc.getPersistentRDDs())
+    with stop_before_publishing("placeholder_registry"):
+        workspace.run(*inputs)
+    with metered(spark) as work:
+        assert workspace.run(*inputs) == ["placeholders", "summary", "load"]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    totals = [(None, 100, 100.0, 100.0), (1, 200, 500.0, 500.0), (2, 100, None, None), (3, 100, None, None)]
+    assert_same_rows(workspace.compare_outputs().drop("razao_social"), totals)
+    origins = workspace.warehouse.expenses().groupBy("ano", "trimestre", "arquivo_origem").agg(F.count("recebido_em"))
+    assert_same_rows(origins, [(2022, "2T", "2T2022.csv", 500)])
+    assert n_lines <= work.read < 2.5 * n_lines
+
+
 def test_only_a_file_that_would_hold_up_the_job_is_shuffled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("claimbook.sources.delimited.LARGE_FILE_BYTES", 100_000)
     monkeypatch.setattr("claimbook.sources.delimited.SMALLEST_SPLIT_BYTES", 25_000)
