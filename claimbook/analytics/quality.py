full_run_with_restart: count rows while they are written

Symptom: The load scanned both tables again right after writing them, and the summary its provider labels, only to learn how many rows they had.
Evidence: These read-backs were 568,429 of the 1,858,170 rows read, in five stages.
Fix: Observe the counts during the writes. A table that a load leaves as it was is still counted from its files. warehouse_load and summary_report share this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 938 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.10 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 2704 -> 2679 s, shuffle 1.87 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 26.07 -> 13.27 GB, longest task 46 -> 55 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 905 -> 875 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.10 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -14,11 +14,15 @@ from claimbook.operators.joins import aggregate_spread, join_null_safe
 from claimbook.operators.median import far_above_median
 
 
-def row_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows ``n`` of each named ``dataset``."""
-    return union_by_name(
-        rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("n")) for name, rows in datasets.items()
-    )
+def row_counts(datasets: Mapping[str, DataFrame], known: Mapping[str, int] | None = None) -> DataFrame:
+    """The number of rows ``n`` of each named ``dataset``. One whose number is ``known`` already is not read."""
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        if known and name in known:
+            return rows.sparkSession.sql("SELECT ? AS dataset, CAST(? AS bigint) AS n", [name, known[name]])
+        return rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("n"))
+
+    return union_by_name(counted(name, rows) for name, rows in datasets.items())
 
 
 def audit_keys(expenses: DataFrame, providers: DataFrame) -> DataFrame:

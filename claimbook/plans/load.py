@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimbook.analytics.quality import row_counts
@@ -36,11 +36,16 @@ def load_warehouse(
     roles: ClaimRoles = ClaimRoles(),
 ) -> LoadReport:
     """Replace both tables from consolidated claim files and opened registry files."""
-    not_refreshed = []
+    not_refreshed, counters = [], {}
+
+    def counting(table: str, rows: DataFrame) -> DataFrame:
+        counters[table] = Observation()
+        return rows.observe(counters[table], F.count("*").alias("n"))
+
     if registry is None or with_key_and_name(registry).isEmpty():
         not_refreshed.append("operadoras")
     else:
-        warehouse.replace_providers(conform_providers(registry))
+        warehouse.replace_providers(counting("operadoras", conform_providers(registry)))
 
     if not claims.have(key=roles.key, amount=roles.amount):
         not_refreshed.append("despesas")
@@ -51,12 +56,15 @@ def load_warehouse(
         # Rebalancing gives each period few, large files. Then each writing task counts in a range of its
         # own, so ids have gaps but stay unique even if a task is run again.
         rebalanced = expenses.hint("rebalance", *PERIOD)
-        warehouse.replace_expenses(rebalanced.withColumn("id", F.monotonically_increasing_id() + 1), rebalanced=True)
+        numbered = rebalanced.withColumn("id", F.monotonically_increasing_id() + 1)
+        warehouse.replace_expenses(counting("despesas", numbered), rebalanced=True)
 
     if not_refreshed:
         warehouse.create_tables()
         log.warning("no usable file for %s; the old rows stay", " and ".join(not_refreshed))
-    n_rows = dict(row_counts({"operadoras": warehouse.providers(), "despesas": warehouse.expenses()}).collect())
+    tables = {"operadoras": warehouse.providers(), "despesas": warehouse.expenses()}
+    n_written = {table: counter.get["n"] for table, counter in counters.items()}
+    n_rows = dict(row_counts(tables, n_written).collect())
     log.info("the warehouse holds %(operadoras)d providers and %(despesas)d expense lines", n_rows)
     return LoadReport(n_rows, not_refreshed)
 

@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from claimbook.analytics.summary import expense_summary, largest_first, top_summary, unlabelled_summary
 from claimbook.errors import MissingInputError
@@ -37,7 +38,8 @@ def write_summary_report(
 def _summarize(lines: DataFrame, registry: DataFrame | None) -> DataFrame:
     if registry is None:
         return unlabelled_summary(lines, NO_REGISTRY_NAME)
-    providers = stage(conform_providers(registry).select(KEY, "razao_social", "uf"))
-    if providers.isEmpty() and with_key_and_name(registry).isEmpty():
+    labels, counter = conform_providers(registry).select(KEY, "razao_social", "uf"), Observation()
+    providers = stage(labels.observe(counter, F.count("*").alias("n")))
+    if not counter.get["n"] and with_key_and_name(registry).isEmpty():
         return unlabelled_summary(lines, NO_REGISTRY_NAME if registry.isEmpty() else UNUSABLE_REGISTRY_NAME)
     return expense_summary(lines, providers)

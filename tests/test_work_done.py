@@ -13,11 +13,15 @@ from claimbook.analytics.history import answer_history_requests, history_blocks
 from claimbook.analytics.lookups import answer_list_requests, count_search_matches
 from claimbook.plans.full_run import Workspace
 from claimbook.plans.ingest import ingest_claims
+from claimbook.plans.load import load_warehouse
 from claimbook.plans.restatements import StatementLedger
 from claimbook.sinks import layers
+from claimbook.sinks.warehouse import Warehouse
 from claimbook.sources import archives
+from claimbook.sources.consolidated import ClaimFiles
 from claimbook.sources.delimited import LATIN_1, open_files, records
 from claimbook.sources.files import scan_files
+from claimbook.sources.registry import open_registry
 from claimbook.sources.statements import open_statements
 from claimbook.sources.tables import feed, load
 from claimbook.streaming.intake import ArchiveIngest
@@ -90,7 +94,18 @@ def test_a_run_reads_the_claims_once_and_leaves_nothing_cached(spark, tmp_path,
     assert_same_rows(workspace.compare_outputs().drop("razao_social"), totals)
     origins = workspace.warehouse.expenses().groupBy("ano", "trimestre", "arquivo_origem").agg(F.count("recebido_em"))
     assert_same_rows(origins, [(2022, "2T", "2T2022.csv", 500)])
-    assert n_lines <= work.read < 2.5 * n_lines
+    assert n_lines <= work.read < 1.5 * n_lines
+
+
+@pytest.mark.parametrize("n_copies", [0, 100])
+def test_a_load_counts_its_rows_without_reading_them_back(spark, tmp_path, n_copies):
+    files = landed(spark, {"a.csv": b"REG;NOME;VALOR\n" + b"1;ALFA;2,00\n;;\nx\n" * n_copies})
+    warehouse = Warehouse(spark, str(tmp_path))
+    with metered(spark) as work:
+        report = load_warehouse(warehouse, ClaimFiles(files), open_registry(files))
+    assert (report.n_rows, report.not_refreshed) == ({"operadoras": 3 * n_copies, "despesas": 3 * n_copies}, [])
+    assert warehouse.providers().count() == warehouse.expenses().count() == 3 * n_copies
+    assert work.read < 100
 
 
 def test_only_a_file_that_would_hold_up_the_job_is_shuffled(spark, tmp_path, monkeypatch):
