full_run_with_restart: scan for large statements only if there is one

Symptom: The ingest read the contents of all loose statements three times.
Evidence: One scan read all 5,000 files to find those too large for one task, and passed none on.
Fix: Note the largest file size in the pass that takes stock of headers, and plan that scan only if a file needs it. Large files are still spread over many tasks. ingest_claims and ingest_selected_archives share this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 938 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.10 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 2704 -> 2679 s, shuffle 1.87 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 26.07 -> 13.27 GB, longest task 46 -> 55 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 905 -> 875 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.10 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.analytics.deliveries import WantedQuarters, choose_archives
@@ -106,7 +106,7 @@ def unite_statements(files: DataFrame, output: str) -> UnionResult:
     :func:`read_united` makes columns of them. The skipped files are listed in the table ``<output>/skipped``.
     """
     spark, opened = files.sparkSession, statements.open_statements(files=files)
-    files_by_column, skipped = _take_stock(opened)
+    files_by_column, skipped, _ = _take_stock(opened)
     if files_by_column.isEmpty():
         log.warning("no usable statement; nothing was written")
         return UnionResult(None, empty_table(spark, _FILL_SCHEMA), skipped)
@@ -145,7 +145,7 @@ def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
 def _consolidate(opened: DataFrame, output: str, roles: StatementRoles) -> IngestResult:
     """Write the claims of opened statements. A ``filed_year`` and ``filed_quarter`` overrule the lines' own period."""
     spark, checked = opened.sparkSession, statements.require_description(opened, roles)
-    files_by_column, skipped = _take_stock(checked)
+    files_by_column, skipped, largest_bytes = _take_stock(checked)
     # These names are the header of the output, so they have to fit into one line of it anyway.
     names = {name for (name,) in files_by_column.select("column_name").collect()}
     if not names:
@@ -155,7 +155,7 @@ def _consolidate(opened: DataFrame, output: str, roles: StatementRoles) -> Inges
     leading = [_unused(header, columns) for header in LEADING_HEADERS.values()]
 
     laid_out = computed_once(statements.usable(checked), layout=_layout(columns))
-    claims = statements.keep_claims(statements.statement_records(laid_out, roles))
+    claims = statements.keep_claims(statements.statement_records(laid_out, roles, largest_bytes=largest_bytes))
     if "filed_year" in opened.columns:
         claims = claims.withColumns({"ano": F.col("filed_year"), "trimestre": F.col("filed_quarter")})
     claims = claims.withColumn("valor", swap(F.col("valor").cast("string"), ".", ","))
@@ -196,13 +196,15 @@ def _source_fields() -> Column:
     return F.array_join(F.transform("layout", after_gap), "")
 
 
-def _take_stock(opened: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The united columns with their number of files, and the skipped files, which are also logged."""
-    stock = stage(opened.select("file_path", "member_path", "part_no", "header", "defect"))
+def _take_stock(opened: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The united columns with their number of files, the skipped files, which are also logged, and the largest size."""
+    sizes = Observation()
+    measured = opened.observe(sizes, F.max("n_bytes").alias("largest"))
+    stock = stage(measured.select("file_path", "member_path", "part_no", "header", "defect"))
     skipped = statements.skipped(stock)
     for defect, count, example in skipped.groupBy("defect").agg(F.count("*"), F.min("file_path")).collect():
         log.warning("skipped %d files as %s, for example in %s", count, defect, example)
-    return statements.count_files_by_column(stock), skipped
+    return statements.count_files_by_column(stock), skipped, sizes.get["largest"] or 0
 
 
 def _read_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,19 +94,20 @@ def is_data_record() -> Column:
     return F.expr("NOT is_header AND size(fields) <= n_columns")
 
 
-def all_records(opened: DataFrame) -> DataFrame:
+def all_records(opened: DataFrame, largest_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Every ``record`` with its ``fields``, whether it ``is_header``, and its file's ``n_columns``.
 
     An empty file gives one row in which these are null, so no file goes unaccounted for.
+    ``largest_bytes``, the size of the largest file if it is known, can save a scan for files that need several tasks.
     """
-    return computed_once(unsplit_records(opened), fields=_split(F.col("record"))).drop("separator")
+    return computed_once(unsplit_records(opened, largest_bytes), fields=_split(F.col("record"))).drop("separator")
 
 
-def unsplit_records(opened: DataFrame) -> DataFrame:
+def unsplit_records(opened: DataFrame, largest_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Like :func:`all_records`, without the work of splitting the fields."""
     found = F.regexp_extract_all("block", _pattern(_RECORD), 0)
     return (
-        _balanced_blocks(opened)
+        _balanced_blocks(opened, largest_bytes)
         .select("*", F.posexplode_outer(found).alias("record_no", "record"))
         .withColumn("is_header", F.expr("block_no + record_no = 0"))
         .drop("block", "block_no", "record_no")
@@ -122,7 +123,7 @@ def field(position: Column | str, absent: str | None = None) -> Column:
     return value if absent is None else F.nvl2(position, value, F.lit(absent))
 
 
-def _balanced_blocks(opened: DataFrame) -> DataFrame:
+def _balanced_blocks(opened: DataFrame, largest_bytes: int) -> DataFrame:
     """The files' blocks. They are shuffled only if the scan leaves cores idle, or a file outweighs a core's share."""
     identity = [*(name for name in opened.columns if name not in CONTENT_COLUMNS), "block_no"]
     if opened.isStreaming:
@@ -131,7 +132,7 @@ def _balanced_blocks(opened: DataFrame) -> DataFrame:
     if not splits_per_core:
         return spread(_blocks(opened), *identity)
     share = max(LARGE_FILE_BYTES, splits_per_core * SMALLEST_SPLIT_BYTES)
-    if share >= MAX_FILE_BYTES:
+    if share >= largest_bytes:
         return _blocks(opened)
     is_large = F.col("n_bytes") > share
     return _blocks(opened.where(~is_large)).unionByName(spread(_blocks(opened.where(is_large)), *identity))

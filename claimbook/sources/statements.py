@@ -13,6 +13,7 @@ from claimbook.operators.columns import union_by_name
 from claimbook.sources.archives import unpack
 from claimbook.sources.delimited import (
     LATIN_1,
+    MAX_FILE_BYTES,
     all_records,
     field,
     is_data_record,
@@ -86,7 +87,10 @@ def count_files_by_column(statements: DataFrame) -> DataFrame:
 
 
 def statement_records(
-    statements: DataFrame, roles: StatementRoles = StatementRoles(), with_receipts: bool = False
+    statements: DataFrame,
+    roles: StatementRoles = StatementRoles(),
+    with_receipts: bool = False,
+    largest_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """One row per record, with its ``fields`` and its file's columns. Files with a defect are read like the others.
 
@@ -109,7 +113,7 @@ def statement_records(
         field("quarter_at", absent=DEFAULT_QUARTER),
     )
     is_wanted = is_data_record() | is_receipt() if with_receipts else is_data_record()
-    return all_records(bound).where(is_wanted).withColumns(dict(zip(ROLE_COLUMNS, texts)))
+    return all_records(bound, largest_bytes).where(is_wanted).withColumns(dict(zip(ROLE_COLUMNS, texts)))
 
 
 def keep_claims(lines: DataFrame, words: Sequence[str] = CLAIM_WORDS) -> DataFrame:

@@ -125,6 +125,20 @@ def test_only_a_file_that_would_hold_up_the_job_is_shuffled(spark, tmp_path, mon
     assert sum(sizes) == 103_500 and max(sizes) < 40_000 and work.shuffled < 100
 
 
+@pytest.mark.parametrize("has_large_file", [False, True])
+def test_the_ingest_scans_for_large_files_only_if_there_is_one(spark, tmp_path, monkeypatch, has_large_file):
+    monkeypatch.setattr("claimbook.sources.delimited.LARGE_FILE_BYTES", 500)
+    monkeypatch.setattr("claimbook.sources.delimited.SMALLEST_SPLIT_BYTES", 100)
+    n_lines = [1] * 199 + [100 if has_large_file else 1]
+    files = landed(spark, {f"{n}.csv": b"REG;DESC\n" + b"1;EVENTO\n" * count for n, count in enumerate(n_lines)})
+    files.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/files")
+    with metered(spark) as work:
+        result = ingest_claims(landed(spark, {}), spark.read.parquet(f"{tmp_path}/files"), f"{tmp_path}/claims")
+    assert result.n_rows == sum(n_lines)
+    # The files are scanned for their headers and for their lines, and the stored headers for the column names.
+    assert work.read == (3 + has_large_file) * len(n_lines)
+
+
 def test_a_folder_of_many_files_shuffles_only_their_names(spark, tmp_path):
     for number in range(4 * spark.sparkContext.defaultParallelism):
         (tmp_path / f"{number}.csv").write_bytes(b"a;b\n" + b"1;%b\n" % random.randbytes(100_000).hex().encode())
